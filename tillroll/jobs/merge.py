@@ -1,0 +1,29 @@
+"""Merging later corrections, additions and cancellations into the stored transactions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.reports.corrections import apply_changes
+from tillroll.sources.formats import write_parquet
+from tillroll.sources.tables import CHANGES, TRANSACTIONS
+from tillroll.sources.versioned import Versions
+
+
+def read_merged(spark: SparkSession, transactions_path: str, versions_dir: str) -> DataFrame:
+    """The newest finished version of the table, or the original if no merge has finished."""
+    versions = Versions(spark, versions_dir)
+    latest = versions.latest()
+    return TRANSACTIONS.read(spark, versions.path(latest) if latest >= 0 else transactions_path)
+
+
+def merge_changes(
+    spark: SparkSession, transactions_path: str, changes_path: str, versions_dir: str
+) -> str:
+    """Write the table's next version and return its path.
+
+    Earlier versions are not touched, so they stay readable throughout and after a stop.
+    """
+    current = read_merged(spark, transactions_path, versions_dir)
+    versions = Versions(spark, versions_dir)
+    path = versions.path(versions.latest() + 1)
+    write_parquet(apply_changes(current, CHANGES.read(spark, changes_path)), path)
+    return path

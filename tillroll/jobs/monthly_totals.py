@@ -1,0 +1,70 @@
+"""Saved monthly totals that are brought up to date month by month."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
+from tillroll.reports import feed
+from tillroll.reports.transactions import by_month, by_year, dated
+from tillroll.sources.formats import write_parquet
+from tillroll.sources.tables import FEED, TRANSACTIONS
+from tillroll.sources.workspace import cached, checkpoint_and_measure
+
+log = logging.getLogger(__name__)
+
+FOLDERS = ("year", "month")
+FIGURES = "revenue double, transactions long, unique_customers long, added_rows long"
+
+
+def _monthly_totals(rows: DataFrame) -> DataFrame:
+    return (
+        dated(rows)
+        .groupBy(by_year(), by_month())
+        .agg(
+            to_currency(sum_or_zero(amount_cents())).alias("revenue"),
+            F.count("transaction_id").alias("transactions"),
+            F.count_distinct("customer_id").alias("unique_customers"),
+            F.count_if("added").alias("added_rows"),
+        )
+    )
+
+
+def save_monthly_totals(spark: SparkSession, transactions_path: str, totals_path: str) -> int:
+    """Save the totals of the stored table in one folder per month; return the number of months."""
+    stored = TRANSACTIONS.read(spark, transactions_path).withColumn("added", F.lit(False))
+    return write_parquet(_monthly_totals(stored), totals_path, FOLDERS)
+
+
+def refresh_monthly_totals(
+    spark: SparkSession, transactions_path: str, feed_path: str, totals_path: str
+) -> list[str]:
+    """Replace the months for which the feed has new transactions; return them as yyyy-MM.
+
+    The feed must hold every record that is not in the stored table yet. Counts of different
+    customers cannot be added up, so a touched month is recomputed from its stored and new rows.
+    That also makes a second refresh harmless and lets it repair one that was cut short.
+    """
+    stored = TRANSACTIONS.read(spark, transactions_path)
+    month = F.substring("date", 1, len("yyyy-MM"))
+    with cached(feed.readable_records(FEED.read(spark, feed_path))) as records:
+        new, measured = checkpoint_and_measure(
+            dated(feed.new_transactions(records, stored)).drop("day"), months=F.collect_set(month)
+        )
+    months = sorted(measured["months"])
+    if months:
+        # The range lets Parquet skip row groups; the list then picks the months within it.
+        in_range = F.col("date").between(f"{months[0]}-01", f"{months[-1]}-31")
+        touched = stored.where(in_range & month.isin(months)).withColumn("added", F.lit(False))
+        refreshed = _monthly_totals(touched.union(new.withColumn("added", F.lit(True))))
+        writer = refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*FOLDERS).parquet(totals_path)
+    log.info("Refreshed %d months in %s", len(months), totals_path)
+    return months
+
+
+def read_monthly_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The saved totals."""
+    saved = spark.read.schema(f"{FIGURES}, year int, month int").parquet(totals_path)
+    return saved.select(*FOLDERS, *saved.drop(*FOLDERS).columns)

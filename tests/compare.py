@@ -2,11 +2,15 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillroll.plans.catalogue import with_shared_terms
+
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -53,3 +57,16 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types))
         assert_same_rows(frame, expected.fetchall())
+
+
+def query(data_dir: str | Path, statement: str) -> list[tuple]:
+    """Run a DuckDB statement that may use the shared terms of the SQL definitions."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_terms(statement)).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as Spark prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

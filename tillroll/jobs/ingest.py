@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.reports import feed
-from tillroll.sources.formats import write_parquet
+from tillroll.sources.formats import append_parquet, write_parquet
 from tillroll.sources.tables import FEED, STORED_RECORDS, TRANSACTIONS
 from tillroll.sources.workspace import cached
 
@@ -35,7 +35,7 @@ def append_new(spark: SparkSession, feed_path: str, table_path: str, rejects_pat
         reason = F.when(F.col("readable"), "missing_id").otherwise("unreadable")
         rejects = messages.where(~usable).withColumn("reason", reason).drop("readable")
         write_parquet(rejects, rejects_path)
-        write_parquet(feed.new_transactions(messages.where(usable), stored), table_path, append=True)
+        append_parquet(feed.new_transactions(messages.where(usable), stored), table_path)
 
     added_files = set(TRANSACTIONS.read(spark, table_path).inputFiles()) - earlier_files
     return spark.read.schema(TRANSACTIONS.schema).parquet(*added_files)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tillroll.plans import counting, customers, products, quality, sales, storage, streams
 
 TOPICS = (sales, products, customers, quality, storage, counting, streams)
-SHARED_TERMS = "shared_terms"
+SQL_FOLDER = resources.files(__package__) / "sql"
+SHARED_TERMS = "shared_terms.sql"
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -22,9 +23,16 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def with_shared_terms(statement: str) -> str:
+    """Complete a DuckDB query with the terms that the definitions share, such as ``sales``."""
+    terms = (SQL_FOLDER / SHARED_TERMS).read_text("utf-8")
+    return f"{terms}SELECT * FROM (\n{statement}\n)"
+
+
 def definitions() -> dict[str, str]:
     """DuckDB statements over views named like the tables, for the results that SQL can state."""
-    folder = resources.files(__package__) / "sql"
-    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in folder.iterdir()}
-    terms = texts.pop(SHARED_TERMS)
-    return {name: f"{terms}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+    return {
+        file.name.removesuffix(".sql"): with_shared_terms(file.read_text("utf-8"))
+        for file in sorted(SQL_FOLDER.iterdir(), key=lambda file: file.name)
+        if file.name != SHARED_TERMS
+    }

@@ -88,6 +88,8 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.count("*").alias("total_words"),
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
         )
+        # Grouping by a constant gives no row for an empty text; merging no sketches would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("total_words").alias("total_words"),
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),

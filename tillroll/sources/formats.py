@@ -1,7 +1,8 @@
-"""Parquet, CSV and JSON output, and reading it back. Writers replace earlier output."""
+"""Parquet, CSV and JSON output, and reading it back. A write replaces earlier output."""
 
 import json
 import logging
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -24,6 +25,7 @@ CSV_DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -45,12 +47,22 @@ def _report(written: Observation, path: str) -> int:
     return rows
 
 
-def write_parquet(
-    frame: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False
-) -> int:
-    """Write or extend a Parquet table and return the number of rows written."""
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Write a Parquet table and return its number of rows."""
     writer, written = _counting_writer(frame)
-    writer.partitionBy(*partition_by).parquet(path, mode="append" if append else None)
+    writer.partitionBy(*partition_by).parquet(path)
+    return _report(written, path)
+
+
+def append_parquet(frame: DataFrame, path: str) -> int:
+    """Add rows to a Parquet table and return their number.
+
+    Hadoop's commit publishes all finished task output under the write's attempt number, which is
+    always 0 by default. A number of its own keeps out what a killed write has left behind.
+    """
+    writer, written = _counting_writer(frame)
+    attempt = 1 + secrets.randbelow(2**30)
+    writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(path)
     return _report(written, path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tillroll.plans.catalogue import with_shared_terms
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+WORD_COUNTS = with_shared_terms("SELECT word, count(*) AS count FROM words GROUP BY word")
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

@@ -10,9 +10,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
+from tests.compare import WORD_COUNTS, assert_matches_sql, assert_same_rows, query, rows_of
 from tests.shop import ODD_NAMES, Sale, add_file, frame
-from tillroll.plans.catalogue import definitions
 from tillroll.reports import quality, text
 from tillroll.sources import formats, samples, workspace
 from tillroll.sources.tables import TRANSACTIONS, MissingTableError, read_text_files
@@ -81,7 +80,7 @@ def test_words_are_counted_in_plain_text_files(spark, awkward_dir, tmp_path):
     for name, lines in query(awkward_dir, "SELECT file_name, list(value) FROM text_lines GROUP BY 1"):
         (tmp_path / name).write_text("\r\n".join(line or "" for line in lines), "utf-8")
     counts = text.word_counts(read_text_files(spark, str(tmp_path)))
-    assert_matches_sql(counts, definitions()["word_count"], awkward_dir)
+    assert_matches_sql(counts, WORD_COUNTS, awkward_dir)
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import WORD_COUNTS, assert_matches_sql, rows_of
 from tests.shop import UNREADABLE_PAYLOADS, Sale, add_file, awkward_tables, change, message
 from tillroll.plans.catalogue import all_plans, definitions
 from tillroll.sources.tables import CHANGES, FEED, PRODUCT_COSTS, TRANSACTIONS, stream_text_files
@@ -53,7 +53,7 @@ def test_word_counts_follow_arriving_files(spark, awkward_dir, tmp_path):
             (inbox / f"{part}.txt").write_text("\n".join(lines[part::3]), "utf-8")
         wait_for(start_word_count(stream_text_files(spark, str(inbox), files_per_batch=1), job))
         forget_last_batch(job.folder)
-    assert_matches_sql(job.result(), definitions()["word_count"], awkward_dir)
+    assert_matches_sql(job.result(), WORD_COUNTS, awkward_dir)
 
 
 def test_a_running_job_inserts_updates_removes_and_revives_rows(spark, tmp_path):

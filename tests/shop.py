@@ -17,12 +17,12 @@ from tillroll.sources.tables import (
     FEED,
     KEYED_VALUES,
     PRODUCT_COSTS,
+    SHOP_TABLES,
     TEXT_LINES,
     TRANSACTIONS,
     Table,
 )
 
-TABLES = (TRANSACTIONS, PRODUCT_COSTS, FEED, CHANGES, TEXT_LINES, KEYED_VALUES)
 NEW_YEAR = datetime(2025, 1, 1)
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -83,7 +83,7 @@ def add_file(folder: str | Path, rows: Sequence[tuple], table: Table = TRANSACTI
 
 def write_folder(data_dir: Path, rows: Mapping[str, Sequence[tuple]], files: int = 1) -> str:
     """Write all tables; those without rows are empty."""
-    for table in TABLES:
+    for table in SHOP_TABLES:
         for part in range(files):
             add_file(table.path(str(data_dir)), rows.get(table.name, [])[part::files], table)
     return str(data_dir)
@@ -140,8 +140,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     changes = [change(n, draw.randrange(4), s, draw.random() < 0.3) for n, s in enumerate(changed)]
     changes += [change(500, 0, Sale(2**40)), *changes[:10]]
 
-    pieces = ["The", "the,", "...", ".a.b,", '"Said:', "ÉTÉ", "e\u0301te\u0301", "ДА", *ODD_NAMES[7:]]
-    pieces += [f"w{n}" for n in range(20)]
+    pieces = ["The", "the,", "...", ".a.b,", '"Said:', "ÉTÉ", "e\u0301te\u0301", "ДА"]
+    pieces += [*ODD_NAMES[7:], *(f"w{n}" for n in range(20))]
     spaces = [" ", "  ", "\t", "\u00a0", "\u2003", "\u3000", "\u0085", "\u2028"]
     lines = [None, "", " \t"] + [
         "".join(draw.choice(spaces) + draw.choice(pieces) for _ in range(draw.randrange(30)))

@@ -45,7 +45,8 @@ def test_results_are_printed_explained_or_saved(small_dir, tmp_path, capsys):
     main(["run", "product_revenue_above_price", small_dir, "--explain", "extended"])
     assert "Optimized Logical Plan" in capsys.readouterr().out
     own_sql = ["--statement", "SELECT count(DISTINCT quarter) AS quarters FROM transactions"]
-    main(["run", "adhoc_sql_report", small_dir, *own_sql, "--save", str(tmp_path), "--format", "csv"])
+    as_csv = ["--save", str(tmp_path), "--format", "csv"]
+    main(["run", "adhoc_sql_report", small_dir, *own_sql, *as_csv])
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["quarters\n4\n"]
 
 
@@ -63,3 +64,18 @@ def test_mistakes_get_a_short_message(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["run", "dashboard_kpis", str(tmp_path), "--output-dir", "out"])
     assert "does not take --output-dir" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["--conf", "spark.master", "list"])
+    assert "expected KEY=VALUE" in capsys.readouterr().err
+
+
+def test_a_result_is_not_saved_over_an_input_table(tmp_path, capsys):
+    table = add_file(TRANSACTIONS.path(str(tmp_path)), [Sale()])
+    assert main(["run", "dashboard_kpis", str(tmp_path), "--save", table]) == 1
+    assert "must lie apart" in capsys.readouterr().err
+
+
+def test_predicting_the_days_to_come(small_dir, capsys):
+    assert main(["run", "daily_sales_forecast", small_dir, "--no-backtest"]) == 0
+    printed = capsys.readouterr().out
+    assert "2025-01-" in printed and "actual_revenue" not in printed

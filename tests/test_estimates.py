@@ -18,7 +18,8 @@ from tillroll.sources.tables import TRANSACTIONS
 def crowded_dir(spark, tmp_path_factory):
     """Enough rows and customers that no sketch can hold them all."""
     data_dir = str(tmp_path_factory.mktemp("crowded"))
-    sample_transactions(spark, 600_000, 400_000, days=500).write.parquet(TRANSACTIONS.path(data_dir))
+    transactions = sample_transactions(spark, 600_000, 400_000, days=500)
+    transactions.write.parquet(TRANSACTIONS.path(data_dir))
     return data_dir
 
 

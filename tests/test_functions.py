@@ -68,6 +68,22 @@ def test_only_real_iso_days_are_dates(spark):
     assert evaluate(spark, is_real_day(), "date", shaped + other) == [d is not None for d in days]
 
 
+def test_no_near_miss_passes_for_a_date(spark):
+    def mutations(value):
+        for place in range(len(value) + 1):
+            for mark in ("", *"01-+ T:/\t\0\x7fé"):
+                yield from (value[:place] + mark + value[place + cut :] for cut in (0, 1))
+
+    def expected(value):
+        try:
+            return date.fromisoformat(value).isoformat() == value
+        except ValueError:
+            return False
+
+    texts = sorted({twice for once in mutations("2023-11-21") for twice in mutations(once)})
+    assert evaluate(spark, is_real_day(), "date", texts) == list(map(expected, texts))
+
+
 def test_a_tier_begins_at_its_boundary(spark):
     tiers = {-5.0: "Budget", 99.99: "Budget", 100.0: "Mid-range", 499.99: "Mid-range"}
     tiers |= {500.0: "Premium", None: None}
@@ -84,7 +100,8 @@ def test_a_segment_begins_above_its_boundary(spark):
 def test_boundaries_can_be_moved(spark):
     moved = Boundaries(0.29, 20)
     assert evaluate(spark, price_tier(F.col("price"), moved), "price", [0.29]) == ["Mid-range"]
-    assert evaluate(spark, value_segment(to_cents("price"), moved), "price", [0.29]) == ["Low Value"]
+    segment = value_segment(to_cents("price"), moved)
+    assert evaluate(spark, segment, "price", [0.29]) == ["Low Value"]
 
 
 def test_words_agree_with_pythons_string_methods(spark):

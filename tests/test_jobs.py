@@ -1,6 +1,7 @@
 """What the batch jobs save, and what happens when they are stopped or run again."""
 
 import json
+import threading
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, query, rows_of
 from tests.shop import NEW_YEAR, Sale, add_file, change, message
 from tillroll.jobs import cleaning, ingest, layouts, merge, monthly_totals, reporting
+from tillroll.jobs.concurrency import side_by_side
 from tillroll.jobs.dashboard import run_dashboard
+from tillroll.sources.files import UnsafePathError
 from tillroll.sources.tables import CHANGES, FEED, TRANSACTIONS, MissingTableError
 
 # Made up for the tests: a message that was cut off.
@@ -170,8 +173,8 @@ def test_reporting_resumes_after_a_stop_and_starts_anew_for_a_new_feed(spark, tm
 
 
 def test_a_period_is_read_from_its_own_folders_only(spark, tmp_path):
-    days = ["2022-12-31", "2023-11-30", "2023-12-01", "2024-01-15", "2024-01-16", "2023-12-32", None]
-    sales, store = [Sale(date=day) for day in days], tmp_path / "store"
+    days = ["2022-12-31", "2023-11-30", "2023-12-01", "2024-01-15", "2024-01-16", "2023-12-32"]
+    sales, store = [Sale(date=day) for day in (*days, None)], tmp_path / "store"
     layouts.store_by_month(spark, add_file(tmp_path / "earlier", [Sale()]), str(store))
     assert layouts.store_by_month(spark, add_file(tmp_path / "sales", sales), str(store)) == 7
     assert_same_rows(layouts.BY_MONTH.read(spark, str(store)).drop("year", "month"), sales)
@@ -189,7 +192,9 @@ def test_customer_groups_hold_whole_customers_evenly(spark, request, tmp_path, f
     data_dir, store = request.getfixturevalue(folder), str(tmp_path)
     sizes = layouts.store_by_customer(spark, TRANSACTIONS.path(data_dir), store)
     customers = layouts.customer_price_totals(spark, store)
-    expected = "SELECT customer_id, count(*), sum(price::DECIMAL(18, 2))::DOUBLE FROM sales GROUP BY 1"
+    expected = """
+        SELECT customer_id, count(*), sum(price::DECIMAL(18, 2))::DOUBLE FROM sales GROUP BY 1
+    """
     assert_same_rows(customers.drop("group_no"), query(data_dir, expected))
     groups = rows_of(customers.groupBy("group_no").agg(F.sum("row_count"), F.count("*")))
     assert sizes == {number: rows for number, rows, _ in groups}
@@ -201,7 +206,8 @@ def test_quarantine_reports_its_counts_and_replaces_both_tables(spark, tmp_path)
     valid, refused = str(tmp_path / "valid"), str(tmp_path / "refused")
     dirty = add_file(tmp_path / "dirty", [Sale(), Sale(price=-1.0, date=None), Sale(date="n/a")])
     assert cleaning.quarantine(spark, dirty, valid, refused) == {"processed": 3, "refused": 2}
-    assert_same_rows(spark.read.parquet(refused).select("reason"), zip(["negative_price", "bad_date"]))
+    reasons = spark.read.parquet(refused).select("reason")
+    assert_same_rows(reasons, zip(["negative_price", "bad_date"]))
 
     clean = add_file(tmp_path / "clean", [Sale(None, price=0.0)])
     assert cleaning.quarantine(spark, clean, valid, refused) == {"processed": 1, "refused": 0}
@@ -215,3 +221,69 @@ def test_repairing_a_repaired_table_changes_nothing(spark, awkward_dir, tmp_path
     assert cleaning.repair_categories(spark, once, twice).isEmpty()
     untouched = query(awkward_dir, "SELECT * EXCLUDE (category) FROM shop_transactions")
     assert_same_rows(spark.read.parquet(twice).drop("category"), untouched)
+
+
+def test_standardising_merges_spellings_and_then_has_nothing_left_to_do(spark, tmp_path):
+    sales = [
+        Sale(1),
+        Sale(2, "cust0001", "lamp", "Lighting ", date="15/03/2023"),
+        Sale(3, " CUST0001 ", "Lamp ", "LIGHTING", date="20230315"),
+        Sale(4, "", " ", None, date="30/02/2023"),
+    ]
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    cleaning.standardise(spark, add_file(tmp_path / "sales", sales), once)
+    expected = [Sale(1), Sale(2), Sale(3), Sale(4, None, None, None, date="30/02/2023")]
+    assert_same_rows(spark.read.parquet(once), expected)
+    assert cleaning.standardise(spark, once, twice).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        cleaning.deduplicate,
+        cleaning.repair_categories,
+        cleaning.standardise,
+        layouts.store_by_month,
+        layouts.store_by_customer,
+        monthly_totals.save_monthly_totals,
+    ],
+)
+def test_a_job_never_writes_over_its_own_input(spark, tmp_path, job):
+    table = add_file(tmp_path, [Sale()])
+    with pytest.raises(UnsafePathError):
+        job(spark, table, table)
+    assert rows_of(TRANSACTIONS.read(spark, table)) == [Sale()]
+
+
+@pytest.mark.parametrize("store", [layouts.store_by_month, layouts.store_by_customer])
+def test_a_busy_folder_is_written_by_several_tasks(spark, configure, tmp_path, store):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.files.minPartitionNum": "4",
+        }
+    )
+    for _ in range(4):
+        table = add_file(tmp_path / "sales", list(map(Sale, range(3000))))
+    store(spark, table, str(tmp_path / "store"))
+    written = data_files(tmp_path / "store")
+    assert len({file.parent for file in written}) == 1 and len(written) == 4
+
+
+def test_actions_side_by_side_all_finish_and_stay_in_the_callers_job_group(spark):
+    context, all_running = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def look(name):
+        context.setLocalProperty("own", name)
+        all_running.wait()
+        return context.getLocalProperty("spark.jobGroup.id"), context.getLocalProperty("own")
+
+    actions = {"fails": lambda: 1 / 0, "a": lambda: look("a"), "b": lambda: look("b")}
+    finished = {}
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            finished.update(side_by_side(spark, actions))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert finished == {"a": ("nightly", "a"), "b": ("nightly", "b")}

@@ -100,7 +100,8 @@ def test_fitted_tiers_equal_a_row_by_row_fit(spark, small_dir, max_steps, reach)
 )
 def test_fitted_tiers_on_edge_cases(spark, cents):
     sales = [Sale(price=price) for price in (None, 0.0, -3.0, *(c / 100 for c in cents))]
-    assert_same_rows(price_tiers.fitted_tiers(frame(spark, sales)), fit_tiers_row_by_row(cents, 100))
+    fitted = price_tiers.fitted_tiers(frame(spark, sales))
+    assert_same_rows(fitted, fit_tiers_row_by_row(cents, 100))
 
 
 def test_clusters_are_settled_and_tighter_than_the_fixed_segments(spark, data_dir):
@@ -248,6 +249,25 @@ def test_held_out_days_do_not_influence_predictions(
         assert a[-1] == b[-1] or math.isclose(a[-1], b[-1], rel_tol=1e-7)
 
 
+@pytest.mark.parametrize(
+    ("predict", "cutoff", "outcome"),
+    [
+        (outlook.churn_risk, "2024-07-04", "churned"),
+        (outlook.future_spend, "2024-07-04", "actual_spend"),
+        (forecast.daily_forecast, "2024-12-03", "actual_revenue"),
+    ],
+)
+def test_a_backtest_predicts_what_a_run_on_its_cutoff_day_would_have(
+    spark, small_dir, predict, cutoff, outcome
+):
+    last_days = frame(spark, [Sale(date=cutoff), Sale(date="2024-12-31")])
+    sales = TRANSACTIONS.load(spark, small_dir).where(F.col("date") < "2025").union(last_days)
+    tested = sorted(rows_of(predict(sales).drop(outcome)))
+    ahead = sorted(rows_of(predict(sales.where(F.col("date") <= cutoff), backtest=False)))
+    assert [row[:-1] for row in ahead] == [row[:-1] for row in tested]
+    assert [row[-1] for row in ahead] == pytest.approx([row[-1] for row in tested])
+
+
 @pytest.mark.parametrize(
     "days",
     [

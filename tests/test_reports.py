@@ -1,7 +1,7 @@
 """Worked examples, parameters, and the physical plans that the reports rely on."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.shop import Sale, frame
 from tillroll.plans.catalogue import all_plans
-from tillroll.reports import activity, customers, dashboard, pairs, periods, quality, sql_view
+from tillroll.reports import (
+    activity,
+    customers,
+    dashboard,
+    movements,
+    pairs,
+    periods,
+    quality,
+    sql_view,
+)
+from tillroll.reports.corrections import apply_changes
 from tillroll.reports.rules import apply_rule
-from tillroll.sources.tables import KEYED_VALUES, PRODUCT_COSTS, TRANSACTIONS
+from tillroll.sources.tables import CHANGES, KEYED_VALUES, PRODUCT_COSTS, TRANSACTIONS
 
 
 def steps(plan, name):
@@ -52,8 +62,39 @@ def test_active_customers_expire_and_silent_days_have_rows(spark):
     assert active == [(date(2023, 1, n + 1), c) for n, c in enumerate([1, 2, 2, 2, 0, 0, 0, 1])]
 
 
+def test_the_bridge_splits_growth_into_its_causes(spark):
+    sales = [
+        Sale(price=10.0, quantity=4, date="2022-05-01"),
+        Sale(price=12.0, quantity=5, date="2023-05-01"),
+        Sale(product="Candle", price=3.0, date="2022-05-01"),
+        Sale(product="Torch", price=7.0, date="2023-05-01"),
+    ]
+    bridge = movements.revenue_bridge(frame(spark, sales))
+    assert rows_of(bridge) == [(2023, "Lighting", 43.0, 10.0, 10.0, 7.0, -3.0, 67.0)]
+
+
+def test_a_restatement_foretells_the_merged_tables_revenue(spark, awkward_dir):
+    stored, changes = (table.load(spark, awkward_dir) for table in (TRANSACTIONS, CHANGES))
+    merged = periods.year_month_trend(apply_changes(stored, changes)).where("revenue <> 0")
+    restated = movements.restatement(stored, changes).where("year > 0 AND restated_revenue <> 0")
+    expected = rows_of(merged.select("year", "month", "revenue"))
+    assert_same_rows(restated.select("year", "month", "restated_revenue"), expected)
+
+
+def test_a_spike_and_an_outage_are_unusual_but_busy_weekends_are_not(spark):
+    days = [date(2023, 1, 2) + timedelta(days=n) for n in range(70)]
+    units = {day: 10 if day.weekday() >= 5 else 2 for day in days} | {days[58]: 5, days[59]: 4}
+    del units[days[64]]
+    sales = frame(spark, [Sale(quantity=n, date=day.isoformat()) for day, n in units.items()])
+    assert sorted(rows_of(periods.unusual_days(sales))) == [
+        ("Lighting", days[58], 50.0, 20.0, 20.0, "high"),
+        ("Lighting", days[64], 0.0, 20.0, 20.0, "low"),
+    ]
+
+
 def test_the_numbers_up_to_a_thousand(spark):
-    numbers = frame(spark, [(None, None), *(("AB"[n % 2], n) for n in range(1, 1001))], KEYED_VALUES)
+    rows = [(None, None), *(("AB"[n % 2], n) for n in range(1, 1001))]
+    numbers = frame(spark, rows, KEYED_VALUES)
     assert rows_of(pairs.grand_total(numbers)) == [(500500, 1000)]
     means = pairs.smallest_keys(pairs.mean_by_key(numbers))
     assert rows_of(means) == [("A", 501.0), ("B", 500.0), (None, None)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import WORD_COUNTS, assert_matches_sql, assert_same_rows, query, rows_of
 from tests.shop import ODD_NAMES, Sale, add_file, frame
 from tillroll.reports import quality, text
-from tillroll.sources import formats, samples, workspace
+from tillroll.sources import files, formats, samples, workspace
 from tillroll.sources.tables import TRANSACTIONS, MissingTableError, read_text_files
 from tillroll.sources.versioned import KeyedTable
 
@@ -26,6 +26,30 @@ def test_missing_and_half_written_tables_are_reported(spark, tmp_path):
         TRANSACTIONS.read(spark, str(tmp_path / "stopped"))
 
 
+@pytest.mark.parametrize("write", [formats.write_parquet, formats.write_csv])
+@pytest.mark.parametrize("name", ["notes.txt", ".git", "_drafts"])
+def test_a_write_refuses_to_replace_what_is_not_earlier_output(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(files.UnsafePathError):
+            write(frame(spark, [Sale()]), str(path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_a_write_replaces_what_a_killed_one_left(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "_temporary", tmp_path / "year=2023"):
+        add_file(folder, [Sale(1)])
+    formats.write_parquet(frame(spark, [Sale(2)]), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [Sale(2)]
+
+
+def test_paths_are_compared_in_full(spark):
+    files.require_apart(spark, "/shop/sales", "/shop/sales-new", "/shop/sales2/a")
+    for other in ("/shop/sales/", "file:/shop/sales", "/shop/x/../sales/valid", "/shop", "/"):
+        with pytest.raises(files.UnsafePathError):
+            files.require_apart(spark, "/shop/sales", "/shop/sales-new", other)
+
+
 def test_columns_are_read_by_name_and_widened(spark, tmp_path):
     stored = frame(spark, [Sale()]).withColumn("quantity", F.col("quantity").cast("int"))
     stored.select(*sorted(stored.columns)).write.parquet(str(tmp_path / "table"))
@@ -77,7 +101,8 @@ def test_counts_stay_exact_when_tasks_fail_once(spark, tmp_path):
 
 
 def test_words_are_counted_in_plain_text_files(spark, awkward_dir, tmp_path):
-    for name, lines in query(awkward_dir, "SELECT file_name, list(value) FROM text_lines GROUP BY 1"):
+    texts = query(awkward_dir, "SELECT file_name, list(value) FROM text_lines GROUP BY 1")
+    for name, lines in texts:
         (tmp_path / name).write_text("\r\n".join(line or "" for line in lines), "utf-8")
     counts = text.word_counts(read_text_files(spark, str(tmp_path)))
     assert_matches_sql(counts, WORD_COUNTS, awkward_dir)
@@ -118,6 +143,13 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     ]
 
 
+def test_a_keyed_table_can_be_read_as_it_was_before_its_last_batch(spark, tmp_path):
+    table = KeyedTable.declare(spark, str(tmp_path), TRANSACTIONS.schema, ["product"], 2)
+    for number in range(5):
+        table.upsert(frame(spark, [Sale(number)]), number)
+        assert rows_of(table.read(before=number)) == ([Sale(number - 1)] if number else [])
+
+
 def test_a_keyed_table_ignores_unfinished_batches_and_keeps_what_others_wrote(spark, tmp_path):
     rows = frame(spark, [Sale()])
     KeyedTable.declare(spark, str(tmp_path), rows.schema, ["transaction_id"]).upsert(rows, 0)
@@ -133,7 +165,8 @@ def test_a_keyed_table_ignores_unfinished_batches_and_keeps_what_others_wrote(sp
 def test_sample_transactions_are_clean_and_in_range(spark):
     sales = samples.sample_transactions(spark)
     assert sales.dtypes == frame(spark, []).dtypes
-    assert {row.failed for row in quality.rule_report(sales, samples.sample_costs(spark)).collect()} == {0}
+    faults = quality.rule_report(sales, samples.sample_costs(spark))
+    assert {row.failed for row in faults.collect()} == {0}
     rows = [Sale(*row) for row in rows_of(sales)]
     assert {(sale.product, sale.category) for sale in rows} == {c[:2] for c in samples.CATALOGUE}
     assert {sale.customer_id for sale in rows} == {f"CUST{n:04d}" for n in range(1, 101)}

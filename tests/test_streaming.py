@@ -44,6 +44,20 @@ def test_shuffled_deliveries_and_a_repeated_batch_give_the_same_result(spark, tm
             forget_last_batch(job_folder)
 
 
+@pytest.mark.parametrize(
+    "start", [ingest.start_ingest, sales.start_kpis, sales.start_daily_category_sales]
+)
+def test_copies_are_combined_before_the_shuffle_and_parsed_once(spark, tmp_path, capsys, start):
+    inbox = add_file(tmp_path / "in", [message(n, Sale()) for n in range(50)], FEED)
+    running = start(FEED.stream(spark, inbox), StreamJob(spark, str(tmp_path / "job")))
+    wait_for(running)
+    running.explain()
+    plan = capsys.readouterr().out
+    assert "partial_" in plan.rpartition("Exchange")[2]
+    assert plan.count("FileScan") == plan.count("from_json") == 1
+    assert running.lastProgress.numInputRows == 50
+
+
 def test_word_counts_follow_arriving_files(spark, awkward_dir, tmp_path):
     lines = [line or "" for *_, line in awkward_tables()["text_lines"]]
     inbox, job = tmp_path / "inbox", StreamJob(spark, str(tmp_path / "job"))
@@ -92,14 +106,14 @@ def test_ingest_keeps_unreadable_records_aside_once(spark, awkward_dir, tmp_path
     for _ in range(2):
         STREAMS["stream_transaction_ingest"](spark, awkward_dir, str(tmp_path))
         forget_last_batch(tmp_path)
-    rejects = spark.read.parquet(str(tmp_path / ingest.REJECTED))
+    rejects = spark.read.parquet(str(tmp_path / ingest.REJECTED)).drop("batch")
     assert sorted(rows_of(rejects)) == list(enumerate(UNREADABLE_PAYLOADS, start=1000))
 
 
 def test_ingest_treats_both_zeros_as_one_price(spark, tmp_path):
     sent = [message(1, Sale(price=0.0)), message(2, Sale(price=-0.0))]
     job = StreamJob(spark, str(tmp_path / "job"))
-    wait_for(*ingest.start_ingest(FEED.stream(spark, add_file(tmp_path / "in", sent, FEED)), job))
+    wait_for(ingest.start_ingest(FEED.stream(spark, add_file(tmp_path / "in", sent, FEED)), job))
     assert rows_of(ingest.read_ingested(job)) == [Sale(price=0.0)]
 
 

@@ -15,13 +15,13 @@ from tillroll.jobs.reporting import run_reporting
 from tillroll.plans.catalogue import all_plans
 from tillroll.reports import text
 from tillroll.session import build_session
-from tillroll.sources import samples, tables
+from tillroll.sources import files, samples, tables
 from tillroll.sources.formats import save_table, write_csv, write_parquet
 from tillroll.streaming.runner import StreamJob, wait_for
 from tillroll.streaming.text import start_word_count
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
-PLAN_OPTIONS = ("output_dir", "statement", "rule")
+PLAN_OPTIONS = ("output_dir", "interval", "backtest", "statement", "rule")
 
 
 def _list_plans() -> None:
@@ -40,6 +40,7 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.explain:
         result.explain(args.explain)
     elif args.save:
+        files.require_apart(spark, args.save, *(t.path(args.data_dir) for t in tables.SHOP_TABLES))
         WRITERS[args.format](result, args.save)
     else:
         result.printSchema()
@@ -76,8 +77,23 @@ def _write_samples(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.write.parquet(table.path(args.data_dir))
 
 
+def _setting(argument: str) -> tuple[str, str]:
+    key, equals, value = argument.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {argument!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Sales analytics on Spark.")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be given several times",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 
@@ -85,8 +101,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=all_plans(), metavar="NAME", help="see 'tillroll list'")
     run.add_argument("data_dir", help="folder that holds the tables")
     run.add_argument("--output-dir", help="where a job keeps what it saves")
+    run.add_argument("--interval", help="keep a stream running, for example with '1 minute'")
+    run.add_argument(
+        "--backtest",
+        action=argparse.BooleanOptionalAction,
+        help="predict the latest days and show what happened (the default), or the days to come",
+    )
     run.add_argument("--statement", help="SQL for adhoc_sql_report")
-    run.add_argument("--rule", type=pkgutil.resolve_name, help="module:function for custom_row_rule")
+    run.add_argument("--rule", type=pkgutil.resolve_name, help="custom_row_rule's module:function")
     run.add_argument("--rows", type=int, default=20, help="how many rows to print")
     run.add_argument("--format", choices=WRITERS, default="parquet", help="format for --save")
     instead = run.add_mutually_exclusive_group()
@@ -135,8 +157,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        args.action(build_session(), args)
-    except tables.MissingTableError as error:
+        args.action(build_session(dict(args.conf)), args)
+    except (tables.MissingTableError, files.UnsafePathError) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0

@@ -3,19 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast checks the calendar but also accepts '2023', '2023-1-5', padding and a year zero.
-# This pattern followed by a cast takes about half the time of parsing with a format.
-ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+# Spark's cast checks the digits and the calendar, but also accepts '2023', '2023-1-5', signs,
+# padding, a time of day and a year zero. These tests rule all that out, and together with the cast
+# they take under half the time of a regular expression or of parsing with a format.
+ISO_SHAPE = """
+    octet_length({0}) = 10 AND {0} >= '0001'
+    AND substr({0}, 5, 1) = '-' AND substr({0}, 8, 1) = '-'
+    AND substr({0}, 10) IN ('0', '1', '2', '3', '4', '5', '6', '7', '8', '9')
+"""
+
+
+def _has_iso_shape(text: str) -> Column:
+    return F.expr(ISO_SHAPE.format(f"`{text}`"))
 
 
 def parse_day(text: str = "date") -> Column:
     """The day that the column spells, or null."""
-    return F.when(F.col(text).rlike(ISO_DAY), F.col(text).try_cast("date"))
+    return F.when(_has_iso_shape(text), F.col(text).try_cast("date"))
 
 
 def is_real_day(text: str = "date") -> Column:
     """Whether the column spells a day; never null."""
-    return F.col(text).try_cast("date").isNotNull() & F.col(text).rlike(ISO_DAY)
+    return F.col(text).try_cast("date").isNotNull() & _has_iso_shape(text)
 
 
 def month_start(day: Column | str = "day") -> Column:

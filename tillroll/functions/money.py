@@ -40,6 +40,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """The sum over the rows that meet the condition; 0 if there are none."""
+    return sum_or_zero(F.when(condition, _column(value)))
+
+
 def percent_change(current: Column | str, earlier: Column | str) -> Column:
     """Growth in percent; null if either figure is missing or the earlier one is 0."""
     return F.try_divide(_column(current) - _column(earlier), earlier) * 100

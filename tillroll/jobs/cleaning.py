@@ -1,11 +1,14 @@
 """Jobs that write a cleaner copy of the transactions."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.reports import corrections
+from tillroll.jobs.concurrency import side_by_side
+from tillroll.reports import corrections, spelling
+from tillroll.sources.files import require_apart
 from tillroll.sources.formats import save_table, write_parquet
 from tillroll.sources.tables import TRANSACTIONS
 
@@ -16,23 +19,40 @@ def quarantine(
     spark: SparkSession, transactions_path: str, valid_path: str, quarantine_path: str
 ) -> dict[str, int]:
     """Write the valid rows as a table, and the refused ones with their ``reason`` as another."""
+    require_apart(spark, transactions_path, valid_path, quarantine_path)
     rows = corrections.with_refusal_reason(TRANSACTIONS.read(spark, transactions_path))
-    valid = write_parquet(rows.where(F.col("reason").isNull()).drop("reason"), valid_path)
-    refused = write_parquet(rows.where(F.col("reason").isNotNull()), quarantine_path)
-    log.info("Processed %d rows and refused %d", valid + refused, refused)
-    return {"processed": valid + refused, "refused": refused}
+    faulty = F.col("reason").isNotNull()
+    writes = {
+        "valid": partial(write_parquet, rows.where(~faulty).drop("reason"), valid_path),
+        "refused": partial(write_parquet, rows.where(faulty), quarantine_path),
+    }
+    written = dict(side_by_side(spark, writes))
+    counts = {"processed": sum(written.values()), "refused": written["refused"]}
+    log.info("Processed %(processed)d rows and refused %(refused)d", counts)
+    return counts
 
 
 def deduplicate(spark: SparkSession, transactions_path: str, table_path: str) -> DataFrame:
     """Write each different row once; return the written rows with their id conflicts flagged."""
+    require_apart(spark, transactions_path, table_path)
     different_rows = corrections.without_repeats(TRANSACTIONS.read(spark, transactions_path))
     return corrections.flag_id_conflicts(save_table(different_rows, table_path))
 
 
 def repair_categories(spark: SparkSession, transactions_path: str, table_path: str) -> DataFrame:
     """Write the table with every product in its usual category; return the rows that changed."""
+    require_apart(spark, transactions_path, table_path)
     rows = corrections.with_usual_category(TRANSACTIONS.read(spark, transactions_path))
     old, new = F.col("category"), F.col("new_category")
     write_parquet(rows.withColumn("category", new).select(*TRANSACTIONS.columns), table_path)
     changed = rows.where(~old.eqNullSafe(new))
     return changed.select("transaction_id", "product", old.alias("old_category"), new)
+
+
+def standardise(spark: SparkSession, transactions_path: str, table_path: str) -> DataFrame:
+    """Write the table with one spelling for each name and date; return the values that changed."""
+    require_apart(spark, transactions_path, table_path)
+    rows = spelling.with_standard_spelling(TRANSACTIONS.read(spark, transactions_path))
+    standard = {name: F.col(f"new_{name}") for name in spelling.TEXT_COLUMNS}
+    write_parquet(rows.withColumns(standard).select(*TRANSACTIONS.columns), table_path)
+    return spelling.respellings(rows)

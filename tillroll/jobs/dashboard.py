@@ -1,12 +1,13 @@
 """The sales dashboard: from the stored transactions to one JSON file and three CSV folders."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day
+from tillroll.jobs.concurrency import side_by_side
 from tillroll.reports import dashboard
 from tillroll.reports.transactions import regroup, totals
 from tillroll.sources.formats import read_csv, read_json_object, write_csv, write_json_object
@@ -46,26 +47,39 @@ OVERVIEW_COLUMNS = {
 }
 
 
-def run_dashboard(spark: SparkSession, transactions_path: str, output_dir: str) -> dict[str, int]:
-    """Save the four reports in place of earlier ones; return their row counts and the input's.
-
-    The table is scanned twice, each time for a few columns, and never cached: once by customer,
-    and once by product and month, which is small and serves the other three reports.
-    """
-    transactions = TRANSACTIONS.read(spark, transactions_path)
+def _save_sales_reports(transactions: DataFrame, output_dir: str) -> tuple[dict, dict[str, int]]:
+    """Save the top products and the trend; return the KPIs that these totals give, and counts."""
     cells = checkpoint(totals(transactions, "product", F.month(parse_day()).alias("month")))
-    months = regroup(cells, "month").where(F.col("month").isNotNull())
+    products, months = regroup(cells, "product"), regroup(cells, "month").dropna(subset="month")
     reports = {
-        "top_products": dashboard.top_performers_from_totals(regroup(cells, "product")),
+        "top_products": dashboard.top_performers_from_totals(products),
         "monthly_sales": dashboard.monthly_trend_from_totals(months),
-        "customer_segments": dashboard.customer_segments(transactions),
     }
     counts = {name: write_csv(report, f"{output_dir}/{name}") for name, report in reports.items()}
+    return dashboard.kpis_from_totals(cells, customers=F.lit(None)).first().asDict(), counts
+
+
+def _save_customer_report(transactions: DataFrame, output_dir: str) -> int:
+    return write_csv(dashboard.customer_segments(transactions), f"{output_dir}/customer_segments")
 
-    kpis = dashboard.kpis_from_totals(cells, F.lit(counts["customer_segments"])).first()
-    write_json_object(spark, kpis.asDict(), f"{output_dir}/{KPI_FILE}")
-    log.info("Dashboard of %d transactions saved in %s", kpis.total_transactions, output_dir)
-    return {"transactions": kpis.total_transactions, "kpis": 1, **counts}
+
+def run_dashboard(spark: SparkSession, transactions_path: str, output_dir: str) -> dict[str, int]:
+    """Save the four reports in place of earlier ones; return their row counts and the input's.
+
+    The table is never cached. It is scanned twice at the same time, for a few columns each: by
+    customer, and by product and month, which is small and serves the other three reports.
+    """
+    transactions = TRANSACTIONS.read(spark, transactions_path)
+    halves = {
+        "sales": partial(_save_sales_reports, transactions, output_dir),
+        "customers": partial(_save_customer_report, transactions, output_dir),
+    }
+    saved = dict(side_by_side(spark, halves))
+    kpis, counts = saved["sales"]
+    kpis["unique_customers"] = counts["customer_segments"] = saved["customers"]
+    write_json_object(spark, kpis, f"{output_dir}/{KPI_FILE}")
+    log.info("Dashboard of %d transactions saved in %s", kpis["total_transactions"], output_dir)
+    return {"transactions": kpis["total_transactions"], "kpis": 1, **counts}
 
 
 def read_dashboard(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
@@ -77,7 +91,7 @@ def read_dashboard(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]
 
 
 def read_overview(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All saved rows in one table: an ``item`` with its ``revenue``, a ``tally`` and a ``ratio``."""
+    """All saved rows in one table: an ``item`` with ``revenue``, a ``tally`` and a ``ratio``."""
     parts = (
         report.selectExpr(f"'{name}' AS report", *OVERVIEW_COLUMNS[name])
         for name, report in read_dashboard(spark, output_dir).items()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.reports import feed
+from tillroll.sources.files import require_apart
 from tillroll.sources.formats import append_parquet, write_parquet
 from tillroll.sources.tables import FEED, STORED_RECORDS, TRANSACTIONS
 from tillroll.sources.workspace import cached
@@ -13,6 +14,7 @@ def load_feed(
     spark: SparkSession, feed_path: str, table_path: str, rejects_path: str
 ) -> dict[str, int]:
     """Replace the table with the feed's readable records and keep the others aside."""
+    require_apart(spark, feed_path, table_path, rejects_path)
     with cached(feed.parse(FEED.read(spark, feed_path)).drop("received_at")) as messages:
         readable = messages.where("readable").select(*STORED_RECORDS.columns)
         unreadable = messages.where(~F.col("readable")).select("record_id", "payload")
@@ -22,20 +24,19 @@ def load_feed(
         }
 
 
-def append_new(spark: SparkSession, feed_path: str, table_path: str, rejects_path: str) -> DataFrame:
+def append_new(
+    spark: SparkSession, feed_path: str, table_path: str, rejects_path: str
+) -> DataFrame:
     """Append the transactions that the table does not have yet, and return them as stored.
 
     What is new is decided against the table itself, so a run after a stop adds just the rows that
     are still missing. Unreadable records and those without an id are kept aside.
     """
+    require_apart(spark, feed_path, table_path, rejects_path)
     stored = TRANSACTIONS.read(spark, table_path)
-    earlier_files = set(stored.inputFiles())
     with cached(feed.parse(FEED.read(spark, feed_path))) as messages:
         usable = F.col("readable") & F.col("transaction_id").isNotNull()
         reason = F.when(F.col("readable"), "missing_id").otherwise("unreadable")
         rejects = messages.where(~usable).withColumn("reason", reason).drop("readable")
         write_parquet(rejects, rejects_path)
-        append_parquet(feed.new_transactions(messages.where(usable), stored), table_path)
-
-    added_files = set(TRANSACTIONS.read(spark, table_path).inputFiles()) - earlier_files
-    return spark.read.schema(TRANSACTIONS.schema).parquet(*added_files)
+        return append_parquet(feed.new_transactions(messages.where(usable), stored), table_path)

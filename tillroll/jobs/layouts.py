@@ -3,11 +3,12 @@
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day
 from tillroll.functions.money import to_cents, to_currency
+from tillroll.sources.files import require_apart
 from tillroll.sources.formats import write_parquet
 from tillroll.sources.tables import TRANSACTIONS
 
@@ -17,19 +18,16 @@ BY_MONTH = TRANSACTIONS.in_folders("year", "month")
 BY_CUSTOMER = TRANSACTIONS.in_folders("group_no")
 
 
-def _store(transactions: DataFrame, path: str, **folders: Column) -> int:
-    """Gather each folder's rows into files of a good size.
+def store_by_month(spark: SparkSession, transactions_path: str, store_path: str) -> int:
+    """Write one folder per year and month, and one for the rows without a real date.
 
-    Unlike a repartition by the folder, a rebalance spreads a large folder over many tasks.
+    Left where they are, the rows would make a small file per task and month. A rebalance gathers
+    them into files of a good size, and unlike a repartition it spreads a busy month over tasks.
     """
-    rows = transactions.withColumns(folders).hint("rebalance", *folders)
-    return write_parquet(rows, path, list(folders))
-
-
-def store_by_month(spark: SparkSession, transactions_path: str, store_path: str) -> int:
-    """Write one folder per year and month, and one for the rows without a real date."""
-    transactions, day = TRANSACTIONS.read(spark, transactions_path), parse_day()
-    return _store(transactions, store_path, year=F.year(day), month=F.month(day))
+    require_apart(spark, transactions_path, store_path)
+    folders = {"year": F.year(parse_day()), "month": F.month(parse_day())}
+    rows = TRANSACTIONS.read(spark, transactions_path).withColumns(folders)
+    return write_parquet(rows.hint("rebalance", *folders), store_path, list(folders))
 
 
 def read_period(spark: SparkSession, store_path: str, first: date, last: date) -> DataFrame:
@@ -43,9 +41,15 @@ def read_period(spark: SparkSession, store_path: str, first: date, last: date) -
 def store_by_customer(
     spark: SparkSession, transactions_path: str, store_path: str, groups: int = 10
 ) -> dict[int, int]:
-    """Write folders that each hold all rows of their customers; return the rows per folder."""
+    """Write folders that each hold all rows of their customers; return the rows per folder.
+
+    Nothing is shuffled: every task writes its own rows into the few folders. The folder of the
+    busiest account is therefore written, and later read, by as many tasks as any other.
+    """
+    require_apart(spark, transactions_path, store_path)
     group_no = F.pmod(F.hash("customer_id"), F.lit(groups))
-    _store(TRANSACTIONS.read(spark, transactions_path), store_path, group_no=group_no)
+    rows = TRANSACTIONS.read(spark, transactions_path).withColumn("group_no", group_no)
+    write_parquet(rows, store_path, ["group_no"])
     counted = dict(BY_CUSTOMER.read(spark, store_path).groupBy("group_no").count().collect())
     sizes = {number: counted.get(number, 0) for number in range(groups)}
     log.info("Rows per customer group: %s", sizes)

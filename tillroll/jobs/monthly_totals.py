@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
 from tillroll.reports import feed
 from tillroll.reports.transactions import by_month, by_year, dated
+from tillroll.sources.files import require_apart
 from tillroll.sources.formats import write_parquet
 from tillroll.sources.tables import FEED, TRANSACTIONS
-from tillroll.sources.workspace import cached, checkpoint_and_measure
+from tillroll.sources.workspace import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ def _monthly_totals(rows: DataFrame) -> DataFrame:
 
 def save_monthly_totals(spark: SparkSession, transactions_path: str, totals_path: str) -> int:
     """Save the totals of the stored table in one folder per month; return the number of months."""
+    require_apart(spark, transactions_path, totals_path)
     stored = TRANSACTIONS.read(spark, transactions_path).withColumn("added", F.lit(False))
     return write_parquet(_monthly_totals(stored), totals_path, FOLDERS)
 
@@ -48,10 +50,10 @@ def refresh_monthly_totals(
     """
     stored = TRANSACTIONS.read(spark, transactions_path)
     month = F.substring("date", 1, len("yyyy-MM"))
-    with cached(feed.readable_records(FEED.read(spark, feed_path))) as records:
-        new, measured = checkpoint_and_measure(
-            dated(feed.new_transactions(records, stored)).drop("day"), months=F.collect_set(month)
-        )
+    records = feed.readable_records(FEED.read(spark, feed_path))
+    new, measured = checkpoint_and_measure(
+        dated(feed.new_transactions(records, stored)).drop("day"), months=F.collect_set(month)
+    )
     months = sorted(measured["months"])
     if months:
         # The range lets Parquet skip row groups; the list then picks the months within it.

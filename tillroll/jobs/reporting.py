@@ -1,19 +1,19 @@
 """The whole run from the raw feed, through the stored table, to the saved reports."""
 
-import json
 import logging
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount_cents, sum_or_zero, to_cents, to_currency
+from tillroll.jobs.concurrency import side_by_side
 from tillroll.jobs.ingest import load_feed
 from tillroll.reports import activity, dashboard, periods
 from tillroll.sources import files
-from tillroll.sources.formats import write_json_object, write_parquet
+from tillroll.sources.formats import read_json_fields, write_json_object, write_parquet
 from tillroll.sources.tables import FEED, TRANSACTIONS
 
 log = logging.getLogger(__name__)
@@ -46,59 +46,55 @@ def write_report(spark: SparkSession, output_dir: str, name: str) -> int:
     return write_parquet(REPORTS[name].build(transactions), f"{output_dir}/{name}")
 
 
-def _write_table(spark: SparkSession, feed_path: str, output_dir: str) -> int:
-    return load_feed(spark, feed_path, f"{output_dir}/{TABLE}", f"{output_dir}/{REJECTS}")["stored"]
-
-
-def _finished_stages(spark: SparkSession, output_dir: str, feed: str) -> dict[str, int]:
+def _finished_outputs(spark: SparkSession, output_dir: str, feed: str) -> dict[str, int]:
     """The outputs that an earlier run made from the same feed and that are still whole."""
-    if not files.exists(spark, f"{output_dir}/{PROGRESS_FILE}"):
+    progress = read_json_fields(spark, f"{output_dir}/{PROGRESS_FILE}")
+    if progress.get("feed") != feed:
         return {}
-    progress = json.loads(files.read_text(spark, f"{output_dir}/{PROGRESS_FILE}"))
     return {
         name: rows
         for name, rows in progress["finished"].items()
-        if progress["feed"] == feed and files.is_complete(spark, f"{output_dir}/{name}")
+        if files.is_complete(spark, f"{output_dir}/{name}")
     }
 
 
 def run_reporting(spark: SparkSession, feed_path: str, output_dir: str) -> dict[str, int]:
-    """Run the stages in order and return the number of rows of each output.
+    """Store the feed, then write the reports; return the number of rows of each output.
 
-    Progress is noted in the output folder, so a restart goes on where the last run stopped.
+    Progress is noted in the output folder, so a restart writes only what is still missing.
     If the feed has changed since, everything is made anew.
     """
     FEED.require(spark, feed_path)
     feed = files.fingerprint(spark, feed_path)
-    finished = _finished_stages(spark, output_dir, feed)
-    stages = {
-        TABLE: partial(_write_table, spark, feed_path, output_dir),
-        **{name: partial(write_report, spark, output_dir, name) for name in REPORTS},
-    }
+    finished = _finished_outputs(spark, output_dir, feed)
 
     def note_progress() -> None:
         progress = {"feed": feed, "finished": finished}
         write_json_object(spark, progress, f"{output_dir}/{PROGRESS_FILE}")
 
     note_progress()
-    for name, stage in stages.items():
-        if name in finished:
-            log.info("Keeping %s from the earlier run", name)
-        else:
-            finished[name] = stage()
-            note_progress()
-    return finished
+    if finished:
+        log.info("Keeping %s from the earlier run", ", ".join(finished))
+    if TABLE not in finished:
+        loaded = load_feed(spark, feed_path, f"{output_dir}/{TABLE}", f"{output_dir}/{REJECTS}")
+        finished[TABLE] = loaded["stored"]
+        note_progress()
+    missing = {n: partial(write_report, spark, output_dir, n) for n in REPORTS if n not in finished}
+    for name, rows in side_by_side(spark, missing):
+        finished[name] = rows
+        note_progress()
+    return {name: finished[name] for name in (TABLE, *REPORTS)}
 
 
 def summarise_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows and the revenue in each saved output, as a check on the run."""
-    revenues = {TABLE: amount_cents(), **{n: to_cents(r.revenue) for n, r in REPORTS.items()}}
-    summaries = (
-        spark.read.parquet(f"{output_dir}/{name}").agg(
-            F.lit(name).alias("output"),
-            F.count("*").alias("row_count"),
-            to_currency(sum_or_zero(cents)).alias("revenue"),
-        )
-        for name, cents in revenues.items()
-    )
+
+    def summary(name: str, rows: DataFrame, cents: Column) -> DataFrame:
+        revenue = to_currency(sum_or_zero(cents)).alias("revenue")
+        return rows.agg(F.lit(name).alias("output"), F.count("*").alias("row_count"), revenue)
+
+    summaries = [summary(TABLE, TRANSACTIONS.read(spark, f"{output_dir}/{TABLE}"), amount_cents())]
+    for name, report in REPORTS.items():
+        saved = spark.read.schema(f"{report.revenue} double").parquet(f"{output_dir}/{name}")
+        summaries.append(summary(name, saved, to_cents(report.revenue)))
     return reduce(DataFrame.union, summaries)

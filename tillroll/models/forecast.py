@@ -9,7 +9,7 @@ category's. A factor that the history is too short for is 1.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import sum_or_zero, to_currency
+from tillroll.functions.money import sum_if, to_currency
 from tillroll.models.holdout import Holdout, hold_out
 from tillroll.reports.transactions import dated, spend
 from tillroll.sources.workspace import checkpoint
@@ -48,17 +48,23 @@ def _shop_forecast(daily: DataFrame, holdout: Holdout, horizon: int) -> DataFram
     return shop.select("age", expected.alias("expected")).where(age < 0)
 
 
-def daily_forecast(transactions: DataFrame, horizon: int = 4 * WEEK) -> DataFrame:
-    """Each category's forecast for the latest ``horizon`` days, made without them."""
+def daily_forecast(
+    transactions: DataFrame, horizon: int = 4 * WEEK, backtest: bool = True
+) -> DataFrame:
+    """Each category's forecast for ``horizon`` days.
+
+    A ``backtest`` forecasts the latest days without seeing them and adds what was really sold.
+    Otherwise the forecast is for the days to come.
+    """
     sales = dated(transactions, "category")
     daily = checkpoint(spend(sales, "category", "day").select("category", "day", "cents"))
-    holdout = hold_out(daily, horizon)
+    holdout = hold_out(daily, horizon if backtest else 0)
     daily, age = daily.withColumn("age", holdout.age()).drop("day"), F.col("age")
 
     history = daily.where(age >= 0)
-    last_year = sum_or_zero(F.when(age < YEAR, F.col("cents")))
+    last_year = sum_if(age < YEAR, "cents")
     share = F.try_divide("last_year", history.select(last_year).scalar())
-    return (
+    forecasts = (
         history.groupBy("category")
         .agg(last_year.alias("last_year"))
         .withColumn("age", F.explode(F.sequence(F.lit(-horizon), F.lit(-1))))
@@ -72,3 +78,4 @@ def daily_forecast(transactions: DataFrame, horizon: int = 4 * WEEK) -> DataFram
         )
         .fillna(0.0)
     )
+    return forecasts if backtest else forecasts.drop("actual_revenue")

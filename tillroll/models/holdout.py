@@ -22,7 +22,7 @@ class Holdout(NamedTuple):
 
 
 def hold_out(dated_rows: DataFrame, days: int) -> Holdout:
-    """Split the rows' time span ``days`` before its end."""
+    """Split the rows' time span ``days`` before its end. With 0 days, all of it is history."""
     serial = F.unix_date("day")
     first, last = dated_rows.agg(F.min(serial), F.max(serial)).fillna(0).first()
     return Holdout(last - days, max(0, last - days - first + 1))

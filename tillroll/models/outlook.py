@@ -1,9 +1,11 @@
 """What each customer will do next: stop buying, or spend how much.
 
-Customers are described twice in one pass: as they stood at the cutoff, and as they stood one
-horizon earlier. The models learn from the earlier description, whose outcome was known by the
-cutoff, and are applied to the later one. Days after the cutoff only fill the columns that report
-what really happened.
+Customers are described twice in one aggregation: as they stood at the cutoff, and as they stood
+one horizon earlier. The models learn from the earlier description, whose outcome was known by the
+cutoff, and are applied to the later one.
+
+In a ``backtest`` the cutoff lies one horizon before the latest purchase, and the days after it
+only fill a column that reports what really happened. Otherwise the cutoff is the latest day.
 """
 
 from pyspark.ml import Estimator
@@ -13,13 +15,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import sum_or_zero, to_currency
+from tillroll.functions.money import amount_cents, sum_if, to_currency
 from tillroll.models.holdout import hold_out
-from tillroll.reports.transactions import dated, spend
+from tillroll.reports.transactions import dated
 from tillroll.sources.workspace import checkpoint_and_measure
 
 HORIZON_DAYS = 180
 REGULARISATION = 0.001
+# Activity is noted as one bit per period, which the 64 bits of a number must have room for.
+PERIODS = 60
 
 
 def _log_spend(cents: str) -> Column:
@@ -39,39 +43,50 @@ def _features(horizon: int) -> list[Column]:
     ]
 
 
-def _snapshots(transactions: DataFrame, horizon: int) -> DataFrame:
+def _visits(age: Column, days: int) -> Column:
+    """In how many equal periods of the last ``days`` a customer bought.
+
+    Counting different days instead would take a second shuffle of nearly every row.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (age * PERIODS / days).cast("int"))
+    return F.bit_count(F.bit_or(F.when(age.between(0, days - 1), bit).otherwise(0)))
+
+
+def _snapshots(transactions: DataFrame, horizon: int, backtest: bool) -> DataFrame:
     """Each customer's past and outcome, once for ``training`` and once at the cutoff."""
     purchases = dated(transactions, "customer_id")
-    holdout = hold_out(purchases, horizon)
+    holdout = hold_out(purchases, horizon if backtest else 0)
     # A history shorter than two horizons is halved, to leave both a past and an outcome.
     step_back = min(horizon, holdout.history_days // 2)
-    training, age = F.col("training"), F.col("age")
-    past, recent, outcome = age >= 0, age.between(0, horizon - 1), age < 0
-    return (
-        spend(purchases, "customer_id", "day")
-        .withColumn("training", F.explode(F.lit([True, False])))
-        .where(~training | (holdout.age() >= 0))
-        .withColumn("age", holdout.age() - F.when(training, step_back).otherwise(0))
-        .groupBy("customer_id", "training")
-        .agg(
+
+    def snapshot(training: bool) -> Column:
+        age = F.col("age") - (step_back if training else 0)
+        past, recent = age >= 0, age.between(0, horizon - 1)
+        outcome = age.between(-(step_back if training else horizon), -1)
+        return F.struct(
+            F.lit(training).alias("training"),
             F.min(F.when(past, age)).alias("idle_days"),
             F.max(age).alias("tenure_days"),
-            F.count_if(past).alias("visits"),
-            F.count_if(recent).alias("recent_visits"),
-            F.count_if(outcome).alias("later_visits"),
-            sum_or_zero(F.when(past, F.col("cents"))).alias("lifetime_cents"),
-            sum_or_zero(F.when(recent, F.col("cents"))).alias("recent_cents"),
-            sum_or_zero(F.when(outcome, F.col("cents"))).alias("later_cents"),
+            _visits(age, max(holdout.history_days, 1)).alias("visits"),
+            _visits(age, horizon).alias("recent_visits"),
+            sum_if(past, "cents").alias("lifetime_cents"),
+            sum_if(recent, "cents").alias("recent_cents"),
+            sum_if(outcome, "cents").alias("later_cents"),
+            (~F.bool_or(outcome)).alias("churned"),
         )
-        .where(F.col("visits") > 0)
+
+    return (
+        purchases.select("customer_id", holdout.age().alias("age"), amount_cents().alias("cents"))
+        .groupBy("customer_id")
+        .agg(F.array(snapshot(training=True), snapshot(training=False)).alias("snapshots"))
+        .select("customer_id", F.inline("snapshots"))
+        .where(F.col("idle_days").isNotNull())
     )
 
 
-def _scored(transactions: DataFrame, horizon: int, label: Column, learner: Estimator) -> DataFrame:
+def _scored(snapshots: DataFrame, horizon: int, label: Column, learner: Estimator) -> DataFrame:
     """The customers at the cutoff with the ``score`` of a linear model fitted to ``label``."""
-    snapshots, measured = checkpoint_and_measure(
-        _snapshots(transactions, horizon), examples=F.count_if("training")
-    )
+    snapshots, measured = checkpoint_and_measure(snapshots, examples=F.count_if("training"))
     features, score = _features(horizon), F.lit(0.0)
     if measured["examples"]:
         model = learner.fit(
@@ -84,28 +99,32 @@ def _scored(transactions: DataFrame, horizon: int, label: Column, learner: Estim
     return snapshots.where(~F.col("training")).withColumn("score", score)
 
 
-def churn_risk(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The probability that a customer buys nothing within the horizon, beside whether they did."""
-    churned = F.col("later_visits") == 0
+def churn_risk(
+    transactions: DataFrame, horizon: int = HORIZON_DAYS, backtest: bool = True
+) -> DataFrame:
+    """The probability that a customer buys nothing within the horizon."""
     learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
-    return _scored(transactions, horizon, churned.cast("double"), learner).select(
-        "customer_id",
-        "idle_days",
-        churned.alias("churned"),
-        (1 / (1 + F.exp(-F.col("score")))).alias("risk"),
+    snapshots = _snapshots(transactions, horizon, backtest)
+    risks = _scored(snapshots, horizon, F.col("churned").cast("double"), learner).select(
+        "customer_id", "idle_days", "churned", (1 / (1 + F.exp(-F.col("score")))).alias("risk")
     )
+    return risks if backtest else risks.drop("churned")
 
 
-def future_spend(transactions: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """A customer's likely spend within the horizon, beside their recent and their actual spend.
+def future_spend(
+    transactions: DataFrame, horizon: int = HORIZON_DAYS, backtest: bool = True
+) -> DataFrame:
+    """A customer's likely spend within the horizon, beside their spend in the one before.
 
     The fit is on logarithms, so it aims at the typical outcome and is not swayed by a few huge
     accounts. For the same reason the predictions add up to less than the expected revenue.
     """
     learner = LinearRegression(solver="normal", regParam=REGULARISATION)
-    return _scored(transactions, horizon, _log_spend("later_cents"), learner).select(
+    snapshots = _snapshots(transactions, horizon, backtest)
+    spends = _scored(snapshots, horizon, _log_spend("later_cents"), learner).select(
         "customer_id",
         to_currency("recent_cents").alias("recent_spend"),
         to_currency("later_cents").alias("actual_spend"),
         F.expm1(F.greatest("score", F.lit(0.0))).alias("predicted_spend"),
     )
+    return spends if backtest else spends.drop("actual_spend")

@@ -18,11 +18,12 @@ from tillroll.operators.ranking import top_per_group, with_running_totals
 from tillroll.reports.transactions import dated
 from tillroll.sources.workspace import checkpoint
 
-SHOP_LIST = "shop"
+# A category's list is numbered by a hash of its name, since numbers aggregate without a sort.
+SHOP_LIST, UNCATEGORISED_LIST = 0, 1
 
 
 def _bestsellers(owned: DataFrame) -> DataFrame:
-    """Every product's ``rank`` and ``share`` of buyers on its category's ``list`` and the shop's."""
+    """Each product's ``rank`` and ``share`` of buyers on its category's ``list`` and the shop's."""
     usual_category = F.max_by("category", F.struct(F.isnotnull("category"), "count", "category"))
     products = (
         owned.groupBy("product", "category")
@@ -30,7 +31,7 @@ def _bestsellers(owned: DataFrame) -> DataFrame:
         .groupBy("product")
         .agg(F.sum("count").alias("buyers"), usual_category.alias("category"))
     )
-    lists = F.array(F.lit(SHOP_LIST), F.concat_ws("/", F.lit("category"), "category"))
+    lists = F.array(F.lit(SHOP_LIST), F.coalesce("category", F.lit(UNCATEGORISED_LIST)))
     ranked = with_running_totals(
         products.select("product", "buyers", F.explode(lists).alias("list")),
         order=[F.desc("buyers"), F.asc("product")],
@@ -52,10 +53,11 @@ def recommend(history: DataFrame, k: int = 5, prior: float = 3.0) -> DataFrame:
 
     ``prior`` is how many owned products the shop's general taste weighs against the customer's.
     """
+    category = F.when(F.col("category").isNotNull(), F.xxhash64("category"))
     owned = checkpoint(
         history.dropna(subset=["customer_id", "product"])
         .groupBy("customer_id", "product")
-        .agg(F.min("category").alias("category"))
+        .agg(F.min(category).alias("category"))
     )
     bestsellers = as_lookup(_bestsellers(owned))
 

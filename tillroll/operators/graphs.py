@@ -6,10 +6,12 @@ Every link is given once, and nodes are whole numbers.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import BYTES_PER_VALUE, broadcast_if_small
-from tillroll.sources.workspace import checkpoint, checkpoint_and_measure
+from tillroll.operators.lookups import BYTES_PER_VALUE, broadcast_if_small, may_broadcast
+from tillroll.sources.workspace import cached, checkpoint, checkpoint_and_measure
 
 STEPS_PER_CHECKPOINT = 5
+# No table that is joined by node has more than three columns.
+BYTES_PER_NODE = 3 * BYTES_PER_VALUE
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def _both_directions(links: DataFrame) -> DataFrame:
 
 def _per_node(frame: DataFrame, nodes: int) -> DataFrame:
     """Prepare a frame with at most one row of numbers per node for a join."""
-    return broadcast_if_small(frame, nodes * len(frame.columns) * BYTES_PER_VALUE)
+    return broadcast_if_small(frame, nodes * BYTES_PER_NODE)
 
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -30,14 +32,18 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     ranks, measured = checkpoint_and_measure(edges.groupBy("node").agg(*degree), n=F.count("*"))
     nodes = max(measured["n"], 1)
     ranks = ranks.withColumn("score", F.lit(1 / nodes))
+    if may_broadcast(links.sparkSession, nodes * BYTES_PER_NODE):
+        # The same limit bounds a node's edges. With those in one partition, no step shuffles.
+        edges = edges.repartition("node")
 
     offer = [F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("offer")]
     score = (1 - damping) / nodes + damping * F.sum(F.col("offer") * F.col("weight"))
-    for step in range(steps):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            ranks = checkpoint(ranks)
-        offers = _per_node(ranks.select(*offer), nodes)
-        ranks = edges.join(offers, "neighbour").groupBy("node").agg(*degree, score.alias("score"))
+    with cached(edges):
+        for step in range(1, steps + 1):
+            offers = edges.join(_per_node(ranks.select(*offer), nodes), "neighbour")
+            ranks = offers.groupBy("node").agg(*degree, score.alias("score"))
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                ranks = checkpoint(ranks)
     return ranks.select("node", "neighbours", "score")
 
 

@@ -1,6 +1,6 @@
 """Joining a large table to a lookup table whose size is only known once it is computed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -22,10 +22,14 @@ def _value_bytes(field: StructField) -> Column:
     return F.coalesce(F.octet_length(content), F.lit(0)) + BYTES_PER_VALUE
 
 
+def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether data of this measured size is within the session's broadcast limit."""
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     """Mark a frame for a broadcast join if its size allows, else for a sort-merge join."""
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return frame.hint("broadcast" if size_bytes <= int(limit) else "merge")
+    return frame.hint("broadcast" if may_broadcast(frame.sparkSession, size_bytes) else "merge")
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:

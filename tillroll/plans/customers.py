@@ -72,6 +72,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.cohort_retention(TRANSACTIONS.load(spark, data_dir))
 
 
+def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returned and lapsed customers."""
+    return activity.customer_flow(TRANSACTIONS.load(spark, data_dir))
+
+
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each returning customer waits between purchases."""
     return activity.purchase_gaps(TRANSACTIONS.load(spark, data_dir))
@@ -87,16 +92,17 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.customer_clusters(TRANSACTIONS.load(spark, data_dir))
 
 
-def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_churn_risk(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Each customer's risk of not buying for 180 days, tested on the latest 180."""
-    return outlook.churn_risk(TRANSACTIONS.load(spark, data_dir))
+    return outlook.churn_risk(TRANSACTIONS.load(spark, data_dir), backtest=backtest)
 
 
-def customer_future_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_future_spend(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Each customer's likely spend within 180 days, tested on the latest 180."""
-    return outlook.future_spend(TRANSACTIONS.load(spark, data_dir))
+    return outlook.future_spend(TRANSACTIONS.load(spark, data_dir), backtest=backtest)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Five new products for each customer, chosen without the latest 180 days."""
-    return recommendations.recommend_before(TRANSACTIONS.load(spark, data_dir))
+    recommend = recommendations.recommend_before if backtest else recommendations.recommend
+    return recommend(TRANSACTIONS.load(spark, data_dir))

@@ -26,6 +26,11 @@ def top_products_per_category_month(spark: SparkSession, data_dir: str) -> DataF
     return products.top_per_category_month(TRANSACTIONS.load(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that bring the first 80 %, the next 15 % and the rest of the revenue."""
+    return products.abc_classes(TRANSACTIONS.load(spark, data_dir))
+
+
 def product_revenue_above_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue from sales priced above 100."""
     return products.revenue_above_price(TRANSACTIONS.load(spark, data_dir))

@@ -62,3 +62,11 @@ def category_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Save the transactions with one category per product, and list the repairs."""
     output_dir = output_dir or new_folder(spark, "category-repair")
     return cleaning.repair_categories(spark, TRANSACTIONS.path(data_dir), f"{output_dir}/repaired")
+
+
+def standardise_spelling(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the transactions with one spelling per name and date, and list what was respelled."""
+    output_dir = output_dir or new_folder(spark, "standardise")
+    return cleaning.standardise(spark, TRANSACTIONS.path(data_dir), f"{output_dir}/standardised")

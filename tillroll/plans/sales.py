@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs.dashboard import read_overview, run_dashboard
 from tillroll.jobs.reporting import run_reporting, summarise_outputs
 from tillroll.models import forecast
-from tillroll.reports import dashboard, estimates, periods, sql_view
+from tillroll.reports import dashboard, estimates, movements, periods, sql_view
 from tillroll.reports.transactions import enrich
 from tillroll.sources.formats import save_table
-from tillroll.sources.tables import FEED, TRANSACTIONS
+from tillroll.sources.tables import CHANGES, FEED, TRANSACTIONS
 from tillroll.sources.workspace import new_folder
 
 QUARTERLY_SALES_STATEMENT = """
@@ -73,14 +73,29 @@ def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.daily_category_revenue(TRANSACTIONS.load(spark, data_dir))
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a category sold far more or less than on that weekday before."""
+    return periods.unusual_days(TRANSACTIONS.load(spark, data_dir))
+
+
+def yearly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly growth, split into price, volume, new and dropped products."""
+    return movements.revenue_bridge(TRANSACTIONS.load(spark, data_dir))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later corrections and cancellations alter each month's revenue."""
+    return movements.restatement(TRANSACTIONS.load(spark, data_dir), CHANGES.load(spark, data_dir))
+
+
 def recent_electronics_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of Electronics transactions since June 2023."""
     return periods.count_since(TRANSACTIONS.load(spark, data_dir), "Electronics", date(2023, 6, 1))
 
 
-def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """A four-week revenue forecast per category, beside what was really sold."""
-    return forecast.daily_forecast(TRANSACTIONS.load(spark, data_dir))
+    return forecast.daily_forecast(TRANSACTIONS.load(spark, data_dir), backtest=backtest)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Streaming jobs. Each processes the files that have arrived since it last ran on ``output_dir``."""
+"""Streaming jobs.
+
+Each processes the files that have arrived since it last ran on ``output_dir`` and returns its
+result. Given an ``interval`` such as '1 minute', it keeps running and looks for new files instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,77 +16,77 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return FEED.stream(spark, FEED.path(data_dir))
 
 
-def _job(spark: SparkSession, output_dir: str | None) -> StreamJob:
-    return StreamJob(spark, output_dir or new_folder(spark, "stream"))
+def _job(spark: SparkSession, output_dir: str | None, interval: str | None) -> StreamJob:
+    return StreamJob(spark, output_dir or new_folder(spark, "stream"), interval)
 
 
 def stream_transaction_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Store arriving records as typed transactions, without exact resends."""
-    job = _job(spark, output_dir)
-    wait_for(*ingest.start_ingest(_feed(spark, data_dir), job))
+    job = _job(spark, output_dir, interval)
+    wait_for(ingest.start_ingest(_feed(spark, data_dir), job))
     return ingest.read_ingested(job)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep hourly counts of processed and faulty records."""
-    job = _job(spark, output_dir)
+    job = _job(spark, output_dir, interval)
     wait_for(ingest.start_quality_monitor(_feed(spark, data_dir), job))
     return job.result()
 
 
 def stream_apply_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the latest values of every changed transaction."""
-    job = _job(spark, output_dir)
+    job = _job(spark, output_dir, interval)
     wait_for(ingest.start_applying_changes(CHANGES.stream(spark, CHANGES.path(data_dir)), job))
     return job.result()
 
 
 def stream_dashboard_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the dashboard's headline figures."""
-    job = _job(spark, output_dir)
+    job = _job(spark, output_dir, interval)
     wait_for(sales.start_kpis(_feed(spark, data_dir), job))
     return sales.read_kpis(job)
 
 
 def stream_daily_category_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep sales per day of purchase and category."""
-    job = _job(spark, output_dir)
+    job = _job(spark, output_dir, interval)
     wait_for(sales.start_daily_category_sales(_feed(spark, data_dir), job))
     return job.result()
 
 
 def stream_customer_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each customer's lifetime spend and segment, from the stored history on."""
-    job, stored = _job(spark, output_dir), TRANSACTIONS.load(spark, data_dir)
+    job, stored = _job(spark, output_dir, interval), TRANSACTIONS.load(spark, data_dir)
     wait_for(sales.start_customer_segments(_feed(spark, data_dir), stored, job))
     return job.result()
 
 
 def stream_product_profit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each product's revenue and profit."""
-    job, costs = _job(spark, output_dir), PRODUCT_COSTS.load(spark, data_dir)
+    job, costs = _job(spark, output_dir, interval), PRODUCT_COSTS.load(spark, data_dir)
     wait_for(sales.start_product_profit(_feed(spark, data_dir), costs, job))
     return job.result()
 
 
 def stream_weekly_top_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the five best-selling products of every sliding week."""
-    job = _job(spark, output_dir)
+    job = _job(spark, output_dir, interval)
     wait_for(sales.start_top_products(_feed(spark, data_dir), job))
     return job.result()

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import each_day, month_start
-from tillroll.functions.money import percent_change, sum_or_zero, to_currency
+from tillroll.functions.money import percent_change, sum_if, to_currency
 from tillroll.reports.transactions import by_month, by_year, dated, spend, totals
+from tillroll.sources.workspace import checkpoint_and_measure
 
 
 def _monthly_spend(transactions: DataFrame) -> DataFrame:
@@ -84,6 +85,35 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     )
 
 
+def customer_flow(transactions: DataFrame) -> DataFrame:
+    """Per calendar month, the customers who are new, retained, returned after a pause, or lapsed.
+
+    Lapsed are those who bought in the month before but not in this one, that is last month's
+    customers less the retained, so they need no rows of their own.
+    """
+    history = Window.partitionBy("customer_id").orderBy("day")
+    pause, day = F.col("pause"), F.col("day")
+    kinds = {
+        "new_customers": pause.isNull(),
+        "retained_customers": pause == 1,
+        "returned_customers": pause > 1,
+    }
+    months, measured = checkpoint_and_measure(
+        _monthly_spend(transactions)
+        .withColumn("pause", F.months_between(day, F.lag(day).over(history)))
+        .groupBy("day")
+        .agg(F.count("*").alias("active"), *(F.count_if(c).alias(n) for n, c in kinds.items())),
+        latest=F.max(day),
+    )
+    carried = months.select(F.add_months(day, 1).alias("day"), F.col("active").alias("carried"))
+    lapsed = F.col("carried") - F.col("retained_customers")
+    return (
+        months.join(carried.where(day <= F.lit(measured["latest"])), "day", "full")
+        .fillna(0)
+        .select(by_year(), by_month(), *kinds, lapsed.alias("lapsed_customers"))
+    )
+
+
 def purchase_gaps(transactions: DataFrame) -> DataFrame:
     """The mean, median and longest wait between the purchase days of each returning customer."""
     return (
@@ -120,7 +150,7 @@ def rolling_active_customers(
     reach = F.greatest(F.date_add("start", "length"), F.lead("start").over(timeline))
     age = F.datediff("day", "start")
     active = (
-        sum_or_zero(F.when(age < F.least("length", F.lit(days)), F.col("customers")))
+        sum_if(age < F.least("length", F.lit(days)), "customers")
         for days in periods
     )
     return (

@@ -32,7 +32,8 @@ class Baskets:
         contents = (
             dated(transactions, "customer_id")
             .join(catalogue, "product")
-            .groupBy("customer_id", "day")
+            # Spark sorts by these keys, and days compare faster than ids that all start alike.
+            .groupBy("day", "customer_id")
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
         )
         return cls(contents.select("items"), catalogue)

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.labels import SEGMENT_BOUNDARIES, Boundaries, value_segment
 from tillroll.functions.money import percent_change, sum_or_zero, to_currency
 from tillroll.reports.transactions import by_month, dated, totals
+from tillroll.sources.tables import schema_of
 
 TOP_PRODUCTS = 5
-KPI_SCHEMA = (
-    "total_revenue double, total_transactions long, unique_customers long, avg_order_value double"
+KPI_SCHEMA = schema_of(
+    total_revenue="double",
+    total_transactions="long",
+    unique_customers="long",
+    avg_order_value="double",
 )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
+from tillroll.functions.money import amount_cents, sum_if, to_currency
 from tillroll.reports.text import words
 from tillroll.reports.transactions import by_month, by_year, dated
 
@@ -108,7 +108,7 @@ def sampled_category_revenue(stored: DataFrame, one_in: int = 10, seed: int = 0)
     """
     place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     drawn = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(one_in)) == 0
-    drawn_cents = sum_or_zero(F.when(F.col("drawn"), amount_cents()))
+    drawn_cents = sum_if(F.col("drawn"), amount_cents())
     return (
         stored.withColumn("drawn", drawn)
         .groupBy("category")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
 from tillroll.functions.payloads import open_envelope, parse_envelope
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import BYTES_PER_VALUE, may_broadcast
 from tillroll.reports.transactions import dated
-from tillroll.sources.tables import PAYLOAD_SCHEMA, TRANSACTIONS
+from tillroll.sources.tables import PAYLOAD_SCHEMA
+from tillroll.sources.workspace import checkpoint_and_measure
 
 
 def parse(feed: DataFrame) -> DataFrame:
@@ -43,21 +44,21 @@ def readable_records(feed: DataFrame) -> DataFrame:
 def new_transactions(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The first of the ``records`` for each id that is not yet ``stored``.
 
-    The stored ids are first narrowed to those that came again, so a modest delivery is checked
-    against a huge table without shuffling the table.
+    If the delivered ids are few enough to broadcast, the stored ids are first narrowed to those
+    that came again, so a modest delivery is checked against a huge table without shuffling it.
     """
-    identified = records.where(F.col("transaction_id").isNotNull())
-    delivered = as_lookup(identified.select("transaction_id").distinct())
-    known = stored.select("transaction_id").join(delivered, "transaction_id", "left_semi")
     first = F.min_by(F.struct(*PAYLOAD_SCHEMA.fieldNames()), "record_id").alias("first")
-    return (
-        identified.groupBy("transaction_id")
+    delivered, measured = checkpoint_and_measure(
+        records.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
         .agg(first)
-        .join(known.distinct().withColumn("known", F.lit(True)), "transaction_id", "left")
-        .where(F.col("known").isNull())
-        .select("transaction_id", "first.*")
-        .select(*TRANSACTIONS.columns)
+        .select("transaction_id", "first.*"),
+        ids=F.count("*"),
     )
+    known = stored.select("transaction_id")
+    if may_broadcast(stored.sparkSession, measured["ids"] * BYTES_PER_VALUE):
+        known = known.join(F.broadcast(delivered), "transaction_id", "left_semi")
+    return delivered.join(known.distinct(), "transaction_id", "left_anti")
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:

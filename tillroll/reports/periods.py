@@ -105,8 +105,8 @@ def quarter_category_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def daily_category_revenue(transactions: DataFrame) -> DataFrame:
-    """Each category's revenue on every day of the span, its weekly mean and its year to date."""
+def _gapless_daily_spend(transactions: DataFrame) -> DataFrame:
+    """``cents`` per ``category`` for every ``day`` from the first purchase to the last."""
     daily, span = checkpoint_and_measure(
         spend(dated(transactions), "category", "day").select("category", "day", "cents"),
         first=F.min("day"),
@@ -114,14 +114,42 @@ def daily_category_revenue(transactions: DataFrame) -> DataFrame:
     )
     first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
     zeros = daily.select("category").distinct().select("*", each_day(first, last), F.lit(0))
-    gapless = daily.union(zeros).groupBy("category", "day").agg(sum_or_zero("cents").alias("cents"))
+    return daily.union(zeros).groupBy("category", "day").agg(sum_or_zero("cents").alias("cents"))
 
+
+def daily_category_revenue(transactions: DataFrame) -> DataFrame:
+    """Each category's revenue on every day of the span, its weekly mean and its year to date."""
     week = Window.partitionBy("category").orderBy("day").rowsBetween(-6, Window.currentRow)
     year_so_far = Window.partitionBy("category", F.year("day")).orderBy("day")
-    return gapless.select(
+    return _gapless_daily_spend(transactions).select(
         "category",
         "day",
         to_currency("cents").alias("revenue"),
         to_currency(F.avg("cents").over(week)).alias("mean_7d"),
         to_currency(F.sum("cents").over(year_so_far)).alias("year_to_date"),
     )
+
+
+def unusual_days(transactions: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
+    """The days on which a category's revenue left its usual range by more than ``factor``.
+
+    The usual range is that of the same weekday in the ``weeks`` before. A category is judged only
+    if it had revenue on all of those days, and then a day without any sale is reported too.
+    """
+    same_weekday = Window.partitionBy("category", F.dayofweek("day")).orderBy("day")
+    before, cents = same_weekday.rowsBetween(-weeks, -1), F.col("cents")
+    usual = {"known": F.count(cents), "lowest": F.min(cents), "highest": F.max(cents)}
+    high, low = cents > factor * F.col("highest"), factor * cents < F.col("lowest")
+    return (
+        _gapless_daily_spend(transactions)
+        .withColumns({name: figure.over(before) for name, figure in usual.items()})
+        .where((F.col("known") == weeks) & (F.col("lowest") > 0) & (high | low))
+        .select(
+            "category",
+            "day",
+            to_currency(cents).alias("revenue"),
+            to_currency("lowest").alias("usual_low"),
+            to_currency("highest").alias("usual_high"),
+            F.when(high, "high").otherwise("low").alias("direction"),
+        )
+    )

@@ -1,11 +1,11 @@
 """What each product sells and earns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import CENTS_PER_UNIT, amount_cents, to_cents, to_currency
 from tillroll.operators.lookups import as_lookup
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.ranking import top_per_group, with_running_totals
 from tillroll.reports.transactions import by_month, by_year, dated, regroup, spend, totals
 
 
@@ -44,11 +44,38 @@ def top_per_category_month(transactions: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def abc_classes(transactions: DataFrame, percents: tuple[int, int] = (80, 95)) -> DataFrame:
+    """Products ranked by revenue, in classes A, B and C that end at ``percents`` of the revenue.
+
+    The product that crosses a limit still belongs to the better class. One with more refunds than
+    sales ranks last and has a share of 0.
+    """
+    weight = F.greatest("cents", F.lit(0))
+    ranked = with_running_totals(
+        spend(transactions.dropna(subset="product"), "product").select("product", "cents"),
+        order=[F.desc("cents"), F.asc("product")],
+        terms={"weight": weight, "products": F.lit(1)},
+    )
+    share_before = F.try_divide(F.col("running_weight") - weight, "overall_weight")
+    in_a, in_b = (share_before < percent / 100 for percent in percents)
+    return ranked.select(
+        "product",
+        to_currency("cents").alias("revenue"),
+        F.col("running_products").alias("position"),
+        F.try_divide("running_weight", "overall_weight").alias("cumulative_share"),
+        F.when(in_a, "A").when(in_b, "B").otherwise("C").alias("abc_class"),
+    )
+
+
+def unit_cost_cents() -> Column:
+    """The ``cost`` of a row that was joined to the cost list. An unlisted product costs 0."""
+    return F.coalesce(F.col("cost").cast("long") * CENTS_PER_UNIT, F.lit(0))
+
+
 def with_unit_cost(transactions: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add ``cost_cents`` from the cost list to a table or stream. An unlisted product costs 0."""
-    cost_cents = F.coalesce(F.col("cost").cast("long") * CENTS_PER_UNIT, F.lit(0))
+    """Add ``cost_cents`` from the cost list."""
     costed = transactions.join(as_lookup(costs.select("product", "cost")), "product", "left")
-    return costed.select(*transactions.columns, cost_cents.alias("cost_cents"))
+    return costed.select(*transactions.columns, unit_cost_cents().alias("cost_cents"))
 
 
 def unit_profit(transactions: DataFrame, costs: DataFrame) -> DataFrame:
@@ -58,7 +85,7 @@ def unit_profit(transactions: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def profitability(transactions: DataFrame, costs: DataFrame) -> DataFrame:
-    """Revenue, cost of goods, profit and margin per product, of a table or stream."""
+    """Revenue, cost of goods, profit, margin and sales below cost per product."""
     complete = transactions.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
     revenue, cost = F.sum(amount_cents()), F.sum(F.col("cost_cents") * F.col("quantity"))
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_real_day, parse_day
-from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
+from tillroll.functions.money import amount_cents, sum_if, sum_or_zero, to_currency
 from tillroll.operators.ranking import top_per_group
 
 CUSTOMER_ID_FORMAT = r"^CUST[0-9]{4,}\z"
@@ -96,7 +96,7 @@ def partition_sizes(frame: DataFrame) -> DataFrame:
 
 
 def shuffle_balance(frame: DataFrame, key: str, partitions: int) -> DataFrame:
-    """What each partition would hold after ``repartition(partitions, key)``, without moving rows."""
+    """What each partition would hold after ``repartition(partitions, key)``; no row is moved."""
     partition = F.pmod(F.hash(key), F.lit(partitions)).alias("partition")
     return (
         frame.groupBy(key)
@@ -126,7 +126,7 @@ def reconciliation(transactions: DataFrame) -> DataFrame:
     )
 
     def revenue(where: Column) -> Column:
-        return to_currency(sum_or_zero(F.when(where, F.col("cents"))))
+        return to_currency(sum_if(where, "cents"))
 
     def balance(name: str) -> Column:
         unknown = F.col(f"by_{name}") & F.col(name).isNull()
@@ -134,7 +134,7 @@ def reconciliation(transactions: DataFrame) -> DataFrame:
             F.lit(name).alias("dimension"),
             F.count(name).alias("members"),
             revenue(F.col(name).isNotNull()).alias("attributed_revenue"),
-            sum_or_zero(F.when(unknown, F.col("row_count"))).alias("unattributed_rows"),
+            sum_if(unknown, "row_count").alias("unattributed_rows"),
             revenue(unknown).alias("unattributed_revenue"),
             revenue(F.col(f"by_{name}")).alias("total_revenue"),
         )

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillroll.sources.workspace import is_local
+
 SETTINGS = {
     # A sum of cents that overflows must fail rather than wrap around.
     "spark.sql.ansi.enabled": "true",
@@ -12,12 +14,29 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark removes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Use one partition per core and split small files too, unless told otherwise."""
+    defaults = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to the deployment."""
     builder = SparkSession.builder.appName("tillroll")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark):
+        _fit_to_one_machine(spark)
+    return spark

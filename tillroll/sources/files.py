@@ -1,10 +1,19 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import re
+from collections.abc import Iterator
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Data files, markers, their checksums, work folders and partition folders.
+SPARK_OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
+
+
+class UnsafePathError(ValueError):
+    """Writing to a path would destroy something other than earlier output."""
 
 
 def _hadoop(spark: SparkSession, name: str):
@@ -35,23 +44,37 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def is_unwritten(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder without output, as a write that never finished leaves it."""
-    system, location = _locate(spark, path)
-    if not system.isDirectory(location):
+    if not is_folder(spark, path) or is_complete(spark, path):
         return False
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if name == SUCCESS_MARKER or not name.startswith(("_", ".")):
-            return False
-    return True
+    return all(name.startswith(("_", ".")) for name in names_in(spark, path))
+
+
+def is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether the path is free or holds the output of a Spark write, finished or not."""
+    if not is_folder(spark, path):
+        return not exists(spark, path)
+    return is_complete(spark, path) or all(map(SPARK_OUTPUT_NAME.match, names_in(spark, path)))
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Fail if one path is or holds another, since replacing it would destroy that one too."""
+
+    def in_full(path: str) -> str:
+        system, location = _locate(spark, path)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    for outer, inner in pairwise(sorted(map(in_full, paths))):
+        if inner.startswith(outer):
+            raise UnsafePathError(f"Inputs and outputs must lie apart, but {outer} holds {inner}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, in any order; none if the folder is missing."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

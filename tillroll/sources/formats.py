@@ -1,11 +1,14 @@
-"""Parquet, CSV and JSON output, and reading it back. A write replaces earlier output."""
+"""Parquet, CSV and JSON output, and reading it back.
+
+A write replaces earlier output, but refuses a path that holds anything else.
+"""
 
 import json
 import logging
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,14 +37,13 @@ CSV_DIALECT = {
 UNUSED_NULL_TEXT = "null-5f0c7e52b1d94a3c8e6a"
 
 
-def _counting_writer(frame: DataFrame) -> tuple[DataFrameWriter, Observation]:
+def _replace(frame: DataFrame, path: str, **options) -> int:
     """Rows are counted in the writing stage, where Spark counts a retried task only once."""
+    if not files.is_replaceable(frame.sparkSession, path):
+        raise files.UnsafePathError(f"{path} holds something other than earlier output")
     written = Observation()
     writer = frame.observe(written, F.count("*").alias("rows")).write
-    return writer.mode("overwrite").options(**WRITE_OPTIONS), written
-
-
-def _report(written: Observation, path: str) -> int:
+    writer.save(path, mode="overwrite", **WRITE_OPTIONS, **options)
     rows = written.get["rows"]
     log.info("Wrote %d rows to %s", rows, path)
     return rows
@@ -49,21 +51,21 @@ def _report(written: Observation, path: str) -> int:
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write a Parquet table and return its number of rows."""
-    writer, written = _counting_writer(frame)
-    writer.partitionBy(*partition_by).parquet(path)
-    return _report(written, path)
+    return _replace(frame, path, format="parquet", partitionBy=list(partition_by))
 
 
-def append_parquet(frame: DataFrame, path: str) -> int:
-    """Add rows to a Parquet table and return their number.
+def append_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Add rows to a Parquet table and return them as stored.
 
     Hadoop's commit publishes all finished task output under the write's attempt number, which is
-    always 0 by default. A number of its own keeps out what a killed write has left behind.
+    always 0 by default. A number of its own keeps out what a killed write has left behind, and
+    in the file names it tells the new files from the table's others.
     """
-    writer, written = _counting_writer(frame)
     attempt = 1 + secrets.randbelow(2**30)
-    writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(path)
-    return _report(written, path)
+    prefix = f"part-added{attempt}"
+    options = {"mapreduce.job.application.attempt.id": attempt, "mapreduce.output.basename": prefix}
+    frame.write.save(path, "parquet", mode="append", **WRITE_OPTIONS, **options)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path, pathGlobFilter=f"{prefix}-*")
 
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
@@ -78,9 +80,7 @@ def write_csv(frame: DataFrame, folder: str, rows_per_file: int = 2_000_000) ->
     Values may hold line breaks, so a reader cannot split a file between tasks.
     ``rows_per_file`` keeps each file small enough for one.
     """
-    writer, written = _counting_writer(frame)
-    writer.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
-    return _report(written, folder)
+    return _replace(frame, folder, format="csv", maxRecordsPerFile=rows_per_file, **CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -98,3 +98,8 @@ def write_json_object(spark: SparkSession, fields: dict, path: str) -> None:
 def read_json_object(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_json_object` wrote as one row."""
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+
+
+def read_json_fields(spark: SparkSession, path: str) -> dict:
+    """Read what :func:`write_json_object` wrote as a dictionary, empty if there is no file."""
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,12 +9,16 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 class MissingTableError(FileNotFoundError):
     """An input is absent, or the write that should have made it never finished."""
 
 
-def _schema(**types: str) -> StructType:
+def schema_of(**types: str) -> StructType:
+    """A schema from column names and type names; unlike DDL text it needs no session."""
     schema = StructType()
     for name, type_name in types.items():
         schema.add(name, type_name)
@@ -23,8 +26,9 @@ def _schema(**types: str) -> StructType:
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class Table:
 
     def in_folders(self, *columns: str) -> "Table":
         """The same table, stored in folders by whole-number columns."""
-        folders = _schema(**dict.fromkeys(columns, "integer"))
+        folders = schema_of(**dict.fromkeys(columns, "integer"))
         return Table(self.name, StructType([*self.schema, *folders]))
 
     def require(self, spark: SparkSession, path: str) -> None:
@@ -54,16 +58,11 @@ class Table:
             raise MissingTableError(f"No {self.name} table at {path}")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from any path."""
-        try:
-            frame = spark.read.schema(self.schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise MissingTableError(f"No {self.name} table at {path}") from None
+        """Read the table from any file or folder."""
+        self.require(spark, path)
         if files.is_unwritten(spark, path):
             raise MissingTableError(f"The {self.name} table at {path} has not been written")
-        return frame
+        return spark.read.schema(self.schema).parquet(path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from its place in a data folder."""
@@ -88,20 +87,22 @@ _PURCHASE = {
     "quantity": "long",
     "date": "string",
 }
-PAYLOAD_SCHEMA = _schema(**_PURCHASE)
+PAYLOAD_SCHEMA = schema_of(**_PURCHASE)
 
-TRANSACTIONS = Table("shop_transactions", _schema(transaction_id="long", **_PURCHASE))
-PRODUCT_COSTS = Table("product_costs", _schema(product="string", cost="integer"))
+TRANSACTIONS = Table("shop_transactions", schema_of(transaction_id="long", **_PURCHASE))
+PRODUCT_COSTS = Table("product_costs", schema_of(product="string", cost="integer"))
 FEED = Table(
     "transaction_feed",
-    _schema(record_id="long", received_at="timestamp_ntz", transaction_id="long", payload="string"),
+    schema_of(
+        record_id="long", received_at="timestamp_ntz", transaction_id="long", payload="string"
+    ),
 )
 STORED_RECORDS = Table(
-    "stored_records", _schema(record_id="long", transaction_id="long", **_PURCHASE)
+    "stored_records", schema_of(record_id="long", transaction_id="long", **_PURCHASE)
 )
 CHANGES = Table(
     "transaction_changes",
-    _schema(
+    schema_of(
         change_id="long",
         changed_at="timestamp_ntz",
         cancelled="boolean",
@@ -109,8 +110,9 @@ CHANGES = Table(
         **_PURCHASE,
     ),
 )
-TEXT_LINES = Table("text_lines", _schema(line_id="long", file_name="string", value="string"))
-KEYED_VALUES = Table("keyed_values", _schema(key="string", value="long"))
+TEXT_LINES = Table("text_lines", schema_of(line_id="long", file_name="string", value="string"))
+KEYED_VALUES = Table("keyed_values", schema_of(key="string", value="long"))
+SHOP_TABLES = (TRANSACTIONS, PRODUCT_COSTS, FEED, CHANGES, TEXT_LINES, KEYED_VALUES)
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

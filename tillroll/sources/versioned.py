@@ -5,8 +5,8 @@ goes to a new numbered folder, and readers only see folders whose write has fini
 Each table has one writer at a time.
 """
 
-import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
-from tillroll.sources.formats import write_json_object, write_parquet
+from tillroll.sources.formats import read_json_fields, write_json_object, write_parquet
 from tillroll.sources.tables import MissingTableError
 
+LAYOUT_FILE = "table.json"
 REMOVED = "removed"
 
 
@@ -30,15 +31,17 @@ class Versions:
         """The folder with this number."""
         return f"{self._root}/{self._kind}-{number:08d}"
 
-    def finished(self, after: int = -1) -> list[int]:
-        """The numbers above ``after`` whose write has finished, ascending."""
-        names = (name.rpartition("-") for name in files.list_names(self._spark, self._root))
-        numbers = sorted(int(tail) for kind, _, tail in names if kind == self._kind)
-        return [n for n in numbers if n > after and files.is_complete(self._spark, self.path(n))]
+    def finished(self, after: int = -1, before: float = math.inf) -> Iterator[int]:
+        """The numbers strictly between the two whose write has finished, highest first."""
+        names = (name.rpartition("-") for name in files.names_in(self._spark, self._root))
+        numbers = (int(tail) for kind, _, tail in names if kind == self._kind)
+        for number in sorted(numbers, reverse=True):
+            if after < number < before and files.is_complete(self._spark, self.path(number)):
+                yield number
 
-    def latest(self) -> int:
+    def latest(self, before: float = math.inf) -> int:
         """The highest finished number, or -1."""
-        return max(self.finished(), default=-1)
+        return next(self.finished(before=before), -1)
 
 
 class KeyedTable:
@@ -51,9 +54,9 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, merge_every: int = 20):
-        if not files.exists(spark, f"{root}/table.json"):
+        layout = read_json_fields(spark, f"{root}/{LAYOUT_FILE}")
+        if not layout:
             raise MissingTableError(f"No keyed table at {root}")
-        layout = json.loads(files.read_text(spark, f"{root}/table.json"))
         self._spark, self._merge_every = spark, merge_every
         self._schema, self._key = StructType.fromJson(layout["schema"]), layout["key"]
         self._batches = Versions(spark, root, "batch")
@@ -71,25 +74,25 @@ class KeyedTable:
     ) -> "KeyedTable":
         """Record the table's columns and key for its readers. Existing rows stay."""
         layout = {"key": list(key), "schema": schema.toNullable().jsonValue()}
-        write_json_object(spark, layout, f"{root}/table.json")
+        write_json_object(spark, layout, f"{root}/{LAYOUT_FILE}")
         return cls(spark, root, merge_every)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Save a batch, which holds at most one row per key."""
         self._write(rows, self._batches.path(batch), superseded_by=batch)
         snapshot = self._snapshots.latest()
-        if len(self._batches.finished(after=snapshot)) >= self._merge_every:
+        if len(list(self._batches.finished(after=snapshot))) >= self._merge_every:
             self._write(self._current(), self._snapshots.path(batch), superseded_by=batch + 1)
             # The snapshot before this one stays, for readers that have already begun.
             self._discard_superseded(snapshot)
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished batch."""
-        return self._current().drop(REMOVED)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as of its last finished batch, or of the last one ``before`` a number."""
+        return self._current(before).drop(REMOVED)
 
-    def _current(self) -> DataFrame:
-        snapshot = self._snapshots.latest()
-        batches = self._batches.finished(after=snapshot)
+    def _current(self, before: float = math.inf) -> DataFrame:
+        snapshot = self._snapshots.latest(before)
+        batches = list(self._batches.finished(snapshot, before))
         rows = self._newest_rows(batches)
         if snapshot >= 0:
             older = self._scan(self._snapshots.path(snapshot))

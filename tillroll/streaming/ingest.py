@@ -7,35 +7,42 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.reports.corrections import deciding_changes
 from tillroll.reports.feed import parse
 from tillroll.reports.quality import row_faults
+from tillroll.sources.formats import write_parquet
 from tillroll.sources.tables import TRANSACTIONS
 from tillroll.sources.versioned import REMOVED
+from tillroll.sources.workspace import cached
+from tillroll.streaming.distinct import first_arrivals
 from tillroll.streaming.runner import StreamJob
 
 STORED = "transactions"
 REJECTED = "unreadable_records"
 
 
-def start_ingest(feed: DataFrame, job: StreamJob) -> list[StreamingQuery]:
+def start_ingest(feed: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append each different transaction to a Parquet table, and unreadable records to another.
 
-    Spark's file sink logs the files of every batch, so a repeated batch adds nothing twice.
+    Every batch adds a partition folder of its own, so a repeated batch adds nothing twice.
     """
-    messages = parse(feed)
-    # State keys compare as bytes, where -0.0 and 0.0 would differ; adding 0.0 makes them one.
-    transactions = messages.where("readable").withColumn("price", F.col("price") + 0.0)
-    outputs = {
-        STORED: transactions.select(*TRANSACTIONS.columns).dropDuplicates(),
-        REJECTED: messages.where(~F.col("readable")).select("record_id", "payload"),
-    }
-    return [
-        job.start(rows.writeStream.format("parquet").option("path", job.path(name)), name)
-        for name, rows in outputs.items()
-    ]
+    # Only an unreadable record keeps its number, so resent transactions become equal rows.
+    messages = parse(feed).withColumn("record_id", F.when(~F.col("readable"), F.col("record_id")))
+    rejected = F.col("record_id").isNotNull()
+
+    def save(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            outputs = {
+                STORED: batch.where(~rejected).select(*TRANSACTIONS.columns),
+                REJECTED: batch.where(rejected).select("record_id", "payload"),
+            }
+            for name, rows in outputs.items():
+                write_parquet(rows, job.path(f"{name}/batch={number}"))
+
+    new = first_arrivals(messages.select(*TRANSACTIONS.columns, "record_id", "payload"))
+    return job.on_update(new, save)
 
 
 def read_ingested(job: StreamJob) -> DataFrame:
     """The transactions that :func:`start_ingest` has stored."""
-    return job.spark.read.schema(TRANSACTIONS.schema).parquet(job.path(STORED))
+    return TRANSACTIONS.read(job.spark, job.path(STORED)).drop("batch")
 
 
 def start_quality_monitor(feed: DataFrame, job: StreamJob) -> StreamingQuery:

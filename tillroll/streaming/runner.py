@@ -52,7 +52,9 @@ class StreamJob:
             for key in unset:
                 self.spark.conf.unset(key)
 
-    def on_update(self, totals: DataFrame, save: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def on_update(
+        self, totals: DataFrame, save: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Call ``save`` with the rows of a streaming aggregate that each batch has changed."""
         return self.start(totals.writeStream.outputMode("update").foreachBatch(save))
 

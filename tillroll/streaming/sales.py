@@ -10,41 +10,42 @@ from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
 from tillroll.operators.ranking import top_per_group
 from tillroll.reports.dashboard import KPI_SCHEMA, kpis_from_totals
 from tillroll.reports.feed import readable_records
-from tillroll.reports.products import profitability
+from tillroll.reports.products import unit_cost_cents
 from tillroll.reports.transactions import dated, totals
 from tillroll.sources import files
-from tillroll.sources.formats import read_json_object, write_json_object, write_parquet
+from tillroll.sources.formats import (
+    read_json_fields,
+    read_json_object,
+    write_json_object,
+    write_parquet,
+)
 from tillroll.sources.workspace import cached
+from tillroll.streaming.distinct import group_updates, running_totals
 from tillroll.streaming.runner import StreamJob
 
 KPI_FILE = "kpis.json"
+CUSTOMER_COUNTS_FILE = "customers_by_batch.json"
 
 
-def _with_first_visits(records: DataFrame, *group: str) -> DataFrame:
-    """The records' figures, plus a ``first_visit`` row when a customer is new to a group.
+def start_kpis(feed: DataFrame, job: StreamJob) -> StreamingQuery:
+    """Keep the dashboard's headline figures in a JSON file.
 
-    A stream cannot count different values, and a set of customers in one state row would grow
-    without bound. This way the customers seen are spread over the state by their id.
+    New customers are added to the count as it stood before the batch, so a repeated batch
+    arrives at the same number.
     """
-    figures = records.select(
-        *group, "transaction_id", amount_cents().alias("cents"), F.lit(1).alias("row_count")
-    )
-    visits = records.select(*group, "customer_id").dropDuplicates()
-    return figures.unionByName(visits.withColumn("first_visit", F.lit(1)), allowMissingColumns=True)
-
-
-def start_kpis(feed: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Keep the dashboard's headline figures in a JSON file."""
+    kpis_path, counts_path = job.path(KPI_FILE), job.path(CUSTOMER_COUNTS_FILE)
 
-    def save(batch: DataFrame, _: int) -> None:
-        for kpis in batch.collect():
-            write_json_object(job.spark, kpis.asDict(), job.path(KPI_FILE))
+    def save(batch: DataFrame, number: int) -> None:
+        known = read_json_fields(job.spark, counts_path)[str(number - 1)] if number else 0
+        customers = known + F.sum(F.col("new_customers") + F.col("new_anonymous"))
+        kpis = kpis_from_totals(group_updates(batch, []), customers).first()
+        counts = {number - 1: known, number: kpis.unique_customers}
+        write_json_object(job.spark, counts, counts_path)
+        write_json_object(job.spark, kpis.asDict(), kpis_path)
 
-    figures = _with_first_visits(readable_records(feed))
-    kpis = kpis_from_totals(figures, F.count("first_visit"))
-    if not files.exists(job.spark, job.path(KPI_FILE)):
-        write_json_object(job.spark, dict.fromkeys(kpis.columns, 0), job.path(KPI_FILE))
-    return job.on_update(kpis, save)
+    if not files.exists(job.spark, kpis_path):
+        write_json_object(job.spark, dict.fromkeys(KPI_SCHEMA.fieldNames(), 0), kpis_path)
+    return job.on_update(running_totals(readable_records(feed), []), save)
 
 
 def read_kpis(job: StreamJob) -> DataFrame:
@@ -53,18 +54,32 @@ def read_kpis(job: StreamJob) -> DataFrame:
 
 
 def start_daily_category_sales(feed: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Keep sales per category and day of purchase, however late a record arrives."""
+    """Keep sales per category and day of purchase, however late a record arrives.
+
+    New customers are added to the table as it stood before the batch, so a repeated batch
+    arrives at the same numbers.
+    """
     key = ["day", "category"]
-    sales = (
-        _with_first_visits(dated(readable_records(feed)), *key)
-        .groupBy(*key)
-        .agg(
-            to_currency(sum_or_zero("cents")).alias("total_sales"),
-            F.count("transaction_id").alias("num_transactions"),
-            F.count("customer_id").alias("unique_customers"),
+
+    def sales(batch: DataFrame) -> DataFrame:
+        return group_updates(batch, key).select(
+            *key,
+            to_currency("cents").alias("total_sales"),
+            F.col("transactions").alias("num_transactions"),
+            F.col("new_customers").alias("unique_customers"),
         )
-    )
-    return job.keep_current(sales, key)
+
+    def save(batch: DataFrame, number: int) -> None:
+        # Joining on a struct lets the null category find its row.
+        cell = F.struct(*key).alias("cell")
+        known = table.read(before=number).select(cell, F.col("unique_customers").alias("known"))
+        rows = sales(batch).select("*", cell).join(known, "cell", "left")
+        customers = F.col("unique_customers") + F.coalesce("known", F.lit(0))
+        table.upsert(rows.withColumn("unique_customers", customers).drop("cell", "known"), number)
+
+    updates = running_totals(dated(readable_records(feed)), key)
+    table = job.table(sales(updates), key)
+    return job.on_update(updates, save)
 
 
 def start_customer_segments(
@@ -96,12 +111,17 @@ def start_customer_segments(
 
 
 def start_product_profit(feed: DataFrame, costs: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Keep each product's profit, by the cost list as it was when the job was last started."""
-    profit = profitability(readable_records(feed), costs)
-    return job.keep_current(profit.select("product", "units_sold", "revenue", "profit"), ["product"])
+    """Keep each product's profit. Only its totals meet the cost list, not every record."""
+    complete = readable_records(feed).dropna(subset=["price", "quantity"])
+    sold = totals(complete, "product").join(costs, "product", "left")
+    profit = F.col("cents") - F.col("units_sold") * unit_cost_cents()
+    figures = (to_currency("cents").alias("revenue"), to_currency(profit).alias("profit"))
+    return job.keep_current(sold.select("product", "units_sold", *figures), ["product"])
 
 
-def start_top_products(feed: DataFrame, job: StreamJob, days: int = 7, k: int = 5) -> StreamingQuery:
+def start_top_products(
+    feed: DataFrame, job: StreamJob, days: int = 7, k: int = 5
+) -> StreamingQuery:
     """Keep the ``k`` best-selling products of every sliding period of ``days`` days of arrival.
 
     Each record is added to one daily total rather than to every period that holds it. After each

@@ -39,6 +39,14 @@ def test_from_a_feed_to_reports(tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["customer_segments"] == 1
 
 
+def test_appending_in_place(tmp_path, capsys):
+    feed = add_file(tmp_path / "feed", [message(1, Sale(1)), message(2, Sale(2))], FEED)
+    table = add_file(tmp_path / "table", [Sale(1)])
+    for added in (1, 0):
+        assert main(["append", feed, table, str(tmp_path / "rejects")]) == 0
+        assert json.loads(capsys.readouterr().out) == {"added": added}
+
+
 def test_results_are_printed_explained_or_saved(small_dir, tmp_path, capsys):
     main(["run", "custom_row_rule", small_dir, "--rule", f"{__name__}:bulk", "--rows", "1"])
     assert "bulk: boolean" in capsys.readouterr().out

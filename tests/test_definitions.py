@@ -3,7 +3,9 @@
 import pytest
 
 from tests.compare import assert_matches_sql, plan_of
+from tests.shop import Sale, write_folder
 from tillroll.plans.catalogue import all_plans, definitions
+from tillroll.sources.tables import TRANSACTIONS
 
 PLANS, DEFINITIONS = all_plans(), definitions()
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -25,3 +27,13 @@ def test_other_plans_keep_their_columns_without_data(spark, blank_dir, empty_dir
     assert blank.dtypes == empty.dtypes
     assert len(blank.collect()) <= 1
     assert empty.collect() == []
+
+
+@pytest.mark.parametrize("month", ["0001-01", "1582-10", "9999-12"])
+@pytest.mark.parametrize(
+    "name", ["daily_category_revenue", "customer_rfm_scores", "monthly_customer_flow"]
+)
+def test_days_at_the_ends_and_in_the_gap_of_the_calendar(spark, tmp_path, name, month):
+    sales = [Sale(day, f"C{day}", date=f"{month}-{day:02d}") for day in (6, 9, 12)]
+    data_dir = write_folder(tmp_path, {TRANSACTIONS.name: sales})
+    assert_matches_sql(PLANS[name](spark, data_dir), DEFINITIONS[name], data_dir)

@@ -113,8 +113,9 @@ def test_words_agree_with_pythons_string_methods(spark):
 
 
 def test_damaged_payloads_are_unreadable_and_kept(spark):
-    # Made up for the test; the last one imitates the envelope that payloads are parsed in.
-    payloads = [*UNREADABLE_PAYLOADS, '{"price": 1,}', '{"price": 01}', '{}],"seal":0}']
+    # Made up for the test; those on the second line attack the envelope they are parsed in.
+    payloads = [*UNREADABLE_PAYLOADS, '{"price": 1,}', '{"price": 01}', "{},null", '{"a":[1']
+    payloads += ['{}],"seal":0}', '{}],"x":[{}', '{}],"objects":[{}', '{},{"seal":true}]}']
     parsed = parse_payloads(spark, payloads)
     assert [(row.readable, row.price, row.payload) for row in parsed] == [
         (False, None, payload) for payload in payloads

@@ -182,6 +182,14 @@ def test_forecast_reproduces_a_weekly_pattern(spark, weeks):
     assert [row[3] for row in rows] == pytest.approx([row[2] for row in rows])
 
 
+@pytest.mark.parametrize("spike_day", [130, 180, 400, 530])
+def test_a_bulk_import_on_one_day_hardly_moves_the_forecast(spark, spike_day):
+    sales = [Sale(category=name, date=on_day(day)) for name in "AB" for day in range(560)]
+    sales += [Sale(category="A", date=on_day(spike_day))] * 560
+    forecasts = [row[3] for row in rows_of(forecast.daily_forecast(frame(spark, sales)))]
+    assert forecasts == pytest.approx([10.0] * 56, rel=0.01)
+
+
 def test_recommendations_on_held_out_days(spark, data_dir):
     bought = """
         SELECT customer_id, product, day <= max(day) OVER () - 180

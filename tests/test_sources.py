@@ -50,6 +50,11 @@ def test_paths_are_compared_in_full(spark):
             files.require_apart(spark, "/shop/sales", "/shop/sales-new", other)
 
 
+def test_rows_from_memory_take_the_declared_order(spark):
+    fields = dict(sorted(Sale(2)._asdict().items()))
+    assert rows_of(TRANSACTIONS.from_rows(spark, [Sale(1), fields])) == [Sale(1), Sale(2)]
+
+
 def test_columns_are_read_by_name_and_widened(spark, tmp_path):
     stored = frame(spark, [Sale()]).withColumn("quantity", F.col("quantity").cast("int"))
     stored.select(*sorted(stored.columns)).write.parquet(str(tmp_path / "table"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillroll.jobs.dashboard import run_dashboard
+from tillroll.jobs.ingest import append_new
 from tillroll.jobs.reporting import run_reporting
 from tillroll.plans.catalogue import all_plans
 from tillroll.reports import text
@@ -55,6 +56,11 @@ def _run_reporting(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(run_reporting(spark, args.feed, args.output_dir)))
 
 
+def _append_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    added = append_new(spark, args.feed, args.transactions, args.rejects)
+    print(json.dumps({"added": added.count()}))
+
+
 def _count_words(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.incremental:
         job = StreamJob(spark, args.output_dir)
@@ -126,6 +132,12 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("output_dir", help="reuse it to resume after a stop")
     reporting.set_defaults(action=_run_reporting)
 
+    append = commands.add_parser("append", help="add a feed's new transactions to a table in place")
+    append.add_argument("feed", help="Parquet table of raw records")
+    append.add_argument("transactions", help="Parquet folder of transactions")
+    append.add_argument("rejects", help="where this feed's unusable records go")
+    append.set_defaults(action=_append_feed)
+
     words = commands.add_parser("words", help="count the words in text files")
     words.add_argument("text", help="UTF-8 text file or folder")
     words.add_argument("output_dir")

@@ -27,6 +27,14 @@ def is_real_day(text: str = "date") -> Column:
     return F.col(text).try_cast("date").isNotNull() & _has_iso_shape(text)
 
 
+def from_day_number(number: int | None) -> Column:
+    """The day with a number from ``unix_date``.
+
+    Days go to Python and back as numbers, because dates before 1583 do not survive that trip.
+    """
+    return F.date_from_unix_date(F.lit(number).cast("int"))
+
+
 def month_start(day: Column | str = "day") -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

@@ -1,14 +1,21 @@
 """Strict parsing of JSON payloads.
 
 ``from_json`` stops after the first value and ignores whatever follows, so two messages glued
-together would pass as one. The payload is therefore parsed inside an envelope that ends with the
-payload's own hash, which the parser reaches only if the whole payload was well-formed.
+together would pass as one. The payload is therefore parsed inside an envelope,
+
+    {"<seal>": [<payload>, {"<seal>": true}]}
+
+and is whole only if the sealed object comes second. The seal is a random name, so no payload can
+imitate that object, or close the envelope and open it again.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+SEAL = f"s{secrets.token_hex(6)}"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,13 +25,12 @@ STRICT_JSON = {
 
 def parse_envelope(payload: Column, fields: StructType) -> Column:
     """Parse a payload against ``fields``; pass the result to :func:`open_envelope`."""
-    seal = F.xxhash64(payload).cast("string")
-    text = F.concat(F.lit('{"objects":['), payload, F.lit('],"seal":'), seal, F.lit("}"))
-    schema = StructType().add("objects", ArrayType(fields)).add("seal", "long")
-    return F.from_json(text, schema.add("corrupt", "string"), STRICT_JSON)
+    text = F.concat(F.lit(f'{{"{SEAL}":['), payload, F.lit(f',{{"{SEAL}":true}}]}}'))
+    objects = ArrayType(StructType([*fields]).add(SEAL, "boolean"))
+    return F.from_json(text, StructType().add(SEAL, objects).add("corrupt", "string"), STRICT_JSON)
 
 
-def open_envelope(envelope: Column, payload: Column) -> Column:
+def open_envelope(envelope: Column) -> Column:
     """The payload's fields, or null unless it was exactly one object with the declared types."""
-    intact = envelope["corrupt"].isNull() & (envelope["seal"] == F.xxhash64(payload))
-    return F.when(intact & (F.size(envelope["objects"]) == 1), F.get(envelope["objects"], 0))
+    payload, closing = (F.get(envelope[SEAL], place) for place in (0, 1))
+    return F.when(envelope["corrupt"].isNull() & closing[SEAL], payload)

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import from_day_number
+
 
 class Holdout(NamedTuple):
     """The last day of the history, counted from 1970, and how many days the history spans."""
@@ -14,7 +16,7 @@ class Holdout(NamedTuple):
 
     def cutoff_day(self) -> Column:
         """The last day of the history as a date."""
-        return F.date_from_unix_date(F.lit(self.cutoff))
+        return from_day_number(self.cutoff)
 
     def age(self) -> Column:
         """The days from ``day`` to the cutoff: negative for the days that are kept back."""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import each_day, month_start
+from tillroll.functions.dates import each_day, from_day_number, month_start
 from tillroll.functions.money import percent_change, sum_if, to_currency
 from tillroll.reports.transactions import by_month, by_year, dated, spend, totals
 from tillroll.sources.workspace import checkpoint_and_measure
@@ -103,12 +103,12 @@ def customer_flow(transactions: DataFrame) -> DataFrame:
         .withColumn("pause", F.months_between(day, F.lag(day).over(history)))
         .groupBy("day")
         .agg(F.count("*").alias("active"), *(F.count_if(c).alias(n) for n, c in kinds.items())),
-        latest=F.max(day),
+        latest=F.max(F.unix_date(day)),
     )
     carried = months.select(F.add_months(day, 1).alias("day"), F.col("active").alias("carried"))
     lapsed = F.col("carried") - F.col("retained_customers")
     return (
-        months.join(carried.where(day <= F.lit(measured["latest"])), "day", "full")
+        months.join(carried.where(day <= from_day_number(measured["latest"])), "day", "full")
         .fillna(0)
         .select(by_year(), by_month(), *kinds, lapsed.alias("lapsed_customers"))
     )

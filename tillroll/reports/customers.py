@@ -7,6 +7,7 @@ account is at most one row per day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import from_day_number
 from tillroll.functions.labels import (
     PRICE_TIERS,
     SEGMENT_BOUNDARIES,
@@ -43,9 +44,9 @@ def profiles(transactions: DataFrame) -> DataFrame:
             F.count("transaction_id").alias("num_purchases"),
             F.max("day").alias("last_day"),
         ),
-        latest=F.max("last_day"),
+        latest=F.max(F.unix_date("last_day")),
     )
-    recency = F.datediff(F.lit(measured["latest"]), "last_day")
+    recency = F.datediff(from_day_number(measured["latest"]), "last_day")
     return customers.withColumn("recency_days", recency).drop("last_day")
 
 

@@ -24,12 +24,12 @@ def parse(feed: DataFrame) -> DataFrame:
     envelope = F.explode(F.array(parse_envelope(payload, PAYLOAD_SCHEMA)))
     return (
         feed.withColumn("envelope", envelope)
-        .withColumn("fields", open_envelope(F.col("envelope"), payload))
+        .withColumn("fields", open_envelope(F.col("envelope")))
         .select(
             "record_id",
             "received_at",
             "transaction_id",
-            "fields.*",
+            *(f"fields.{name}" for name in PAYLOAD_SCHEMA.fieldNames()),
             F.col("fields").isNotNull().alias("readable"),
             F.when(F.col("fields").isNull(), payload).alias("payload"),
         )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import each_day, is_real_day, parse_day
+from tillroll.functions.dates import each_day, from_day_number, is_real_day, parse_day
 from tillroll.functions.money import percent_change, sum_or_zero, to_currency
 from tillroll.reports.transactions import by_month, by_year, dated, spend, totals
 from tillroll.sources.workspace import checkpoint_and_measure
@@ -109,10 +109,10 @@ def _gapless_daily_spend(transactions: DataFrame) -> DataFrame:
     """``cents`` per ``category`` for every ``day`` from the first purchase to the last."""
     daily, span = checkpoint_and_measure(
         spend(dated(transactions), "category", "day").select("category", "day", "cents"),
-        first=F.min("day"),
-        last=F.max("day"),
+        first=F.min(F.unix_date("day")),
+        last=F.max(F.unix_date("day")),
     )
-    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    first, last = from_day_number(span["first"]), from_day_number(span["last"])
     zeros = daily.select("category").distinct().select("*", each_day(first, last), F.lit(0))
     return daily.union(zeros).groupBy("category", "day").agg(sum_or_zero("cents").alias("cents"))
 

@@ -20,19 +20,17 @@ DATE_FORMS = {
 }
 
 
-def _folded(name: str) -> Column:
-    return F.lower(F.trim(name)).alias("folded")
-
-
 def _usual_spellings(counts: DataFrame, name: str) -> DataFrame:
-    """The most frequent spelling among those that differ only in case and outer spaces."""
-    return (
-        counts.groupBy(F.trim(name).alias(name))
+    """For each name, the most frequent of those that differ only in case and outer spaces."""
+    trimmed = F.trim(name)
+    names = counts.where(trimmed != "").withColumn("folded", F.lower(trimmed))
+    usual = (
+        names.groupBy("folded", trimmed.alias(name))
         .agg(F.sum("count").alias("count"))
-        .where(F.col(name) != "")
-        .groupBy(_folded(name))
+        .groupBy("folded")
         .agg(F.min_by(name, F.struct(-F.col("count"), name)).alias(f"new_{name}"))
     )
+    return names.select(name, "folded").distinct().join(usual, "folded").drop("folded")
 
 
 def _with_standard_date(rows: DataFrame) -> DataFrame:
@@ -54,8 +52,7 @@ def with_standard_spelling(transactions: DataFrame) -> DataFrame:
     customer_id = F.nullif(F.upper(F.trim("customer_id")), F.lit(""))
     rows = _with_standard_date(transactions).withColumn("new_customer_id", customer_id)
     for name in NAME_COLUMNS:
-        usual = as_lookup(_usual_spellings(counts, name))
-        rows = rows.select("*", _folded(name)).join(usual, "folded", "left").drop("folded")
+        rows = rows.join(as_lookup(_usual_spellings(counts, name)), name, "left")
     return rows
 
 

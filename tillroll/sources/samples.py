@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_currency
+from tillroll.sources.tables import PRODUCT_COSTS
 
 # The sample shop: product, category and wholesale cost, then the ranges that are drawn from.
 CATALOGUE = (
@@ -56,8 +57,7 @@ def sample_transactions(
 
 def sample_costs(spark: SparkSession) -> DataFrame:
     """The cost list that goes with :func:`sample_transactions`."""
-    costs = [(product, cost) for product, _, cost in CATALOGUE]
-    return spark.createDataFrame(costs, "product string, cost int")
+    return PRODUCT_COSTS.from_rows(spark, [(product, cost) for product, _, cost in CATALOGUE])
 
 
 def sample_pairs(spark: SparkSession, rows: int = 100_000, seed: int = 0) -> DataFrame:

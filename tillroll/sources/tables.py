@@ -1,5 +1,6 @@
 """The shop's tables and their declared schemas."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,10 @@ class Table:
         folders = schema_of(**dict.fromkeys(columns, "integer"))
         return Table(self.name, StructType([*self.schema, *folders]))
 
+    def from_rows(self, spark: SparkSession, rows: Iterable[tuple | dict]) -> DataFrame:
+        """A few rows from memory, given as tuples in column order or as dictionaries."""
+        return spark.createDataFrame(rows, self.schema)
+
     def require(self, spark: SparkSession, path: str) -> None:
         """Fail unless there is a file or folder at the path."""
         if not files.exists(spark, path):

@@ -66,8 +66,8 @@ def query(data_dir: str | Path, statement: str) -> list[tuple]:
         return connection.sql(with_shared_terms(statement)).fetchall()
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     """The frame's physical plan as Spark prints it."""
     with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()

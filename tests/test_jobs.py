@@ -8,13 +8,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, plan_of, query, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, query, rows_of
 from tests.shop import NEW_YEAR, Sale, add_file, change, message
-from tillroll.jobs import cleaning, ingest, layouts, merge, monthly_totals, reporting
+from tillroll.jobs import (
+    cleaning,
+    customer_reports,
+    ingest,
+    layouts,
+    merge,
+    monthly_totals,
+    reporting,
+)
 from tillroll.jobs.concurrency import side_by_side
 from tillroll.jobs.dashboard import run_dashboard
+from tillroll.plans.catalogue import definitions
 from tillroll.sources.files import UnsafePathError
 from tillroll.sources.tables import CHANGES, FEED, TRANSACTIONS, MissingTableError
+from tillroll.sources.workspace import cached
 
 # Made up for the tests: a message that was cut off.
 DAMAGED = (99, NEW_YEAR, 99, '{"price": 1')
@@ -287,3 +297,18 @@ def test_actions_side_by_side_all_finish_and_stay_in_the_callers_job_group(spark
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert finished == {"a": ("nightly", "a"), "b": ("nightly", "b")}
+
+
+def test_customer_reports_from_one_scan_equal_their_definitions(spark, awkward_dir, tmp_path):
+    customer_reports.run_customer_reports(spark, TRANSACTIONS.path(awkward_dir), str(tmp_path))
+    for name in customer_reports.REPORTS:
+        saved = spark.read.parquet(str(tmp_path / name))
+        assert_matches_sql(saved, definitions()[name], awkward_dir)
+
+
+def test_reports_on_the_shared_days_do_not_shuffle_customers_again(spark, awkward_dir):
+    days = customer_reports.customer_days(TRANSACTIONS.load(spark, awkward_dir))
+    with cached(days, fill=True):
+        for report in customer_reports.REPORTS.values():
+            above_the_cache, *_ = plan_of(report(days), "simple").partition("InMemoryRelation")
+            assert "hashpartitioning(customer_id" not in above_the_cache

@@ -150,6 +150,21 @@ def test_frequent_sets_in_one_pass_or_several(spark, baskets, candidates_per_pas
     assert sorted(rows_of(found)) == expected
 
 
+def test_long_baskets_are_counted_exactly_in_stripes(spark, monkeypatch, baskets):
+    monkeypatch.setattr(itemsets, "LONG_BASKET", 4)
+    counts = Counter(pair for b in baskets for pair in combinations_with_replacement(b, 2))
+    pairs = itemsets.pair_counts(table(spark, zip([*baskets, []]), "items"))
+    assert "hashpartitioning(stripe" in plan_of(pairs)
+    assert_same_rows(pairs, [(*pair, n) for pair, n in counts.items()])
+
+
+def test_frequent_items_too_many_to_list_give_the_same_sets(spark, monkeypatch, baskets):
+    monkeypatch.setattr(itemsets, "LISTED_ITEMS", 3)
+    counts = Counter(pair for b in baskets for pair in combinations(b, 2))
+    found = itemsets.frequent_sets(table(spark, zip(baskets), "items"), 5, 2)
+    assert sorted(rows_of(found)) == sorted((list(s), n) for s, n in counts.items() if n >= 5)
+
+
 def test_huge_baskets_count_without_being_expanded(spark):
     huge = [list(range(1500))] * 2
     found = itemsets.frequent_sets(table(spark, zip([*huge, [3, 700, 900, 1499]]), "items"), 3, 4)

@@ -13,6 +13,7 @@ from tests.shop import Sale, frame
 from tillroll.plans.catalogue import all_plans
 from tillroll.reports import (
     activity,
+    baskets,
     customers,
     dashboard,
     movements,
@@ -23,6 +24,7 @@ from tillroll.reports import (
 )
 from tillroll.reports.corrections import apply_changes
 from tillroll.reports.rules import apply_rule
+from tillroll.reports.transactions import customer_purchases
 from tillroll.sources.tables import CHANGES, KEYED_VALUES, PRODUCT_COSTS, TRANSACTIONS
 
 
@@ -58,7 +60,7 @@ def test_the_category_summary_comes_in_order(spark, awkward_dir):
 def test_active_customers_expire_and_silent_days_have_rows(spark):
     days = {"A": ["2023-01-01", "2023-01-02"], "B": ["2023-01-02", "2023-01-08"]}
     sales = frame(spark, [Sale(1, name, date=day) for name in days for day in days[name]])
-    active = sorted(rows_of(activity.rolling_active_customers(sales, periods=[3])))
+    active = sorted(rows_of(activity.rolling_active_customers(customer_purchases(sales), [3])))
     assert active == [(date(2023, 1, n + 1), c) for n, c in enumerate([1, 2, 2, 2, 0, 0, 0, 1])]
 
 
@@ -92,6 +94,14 @@ def test_a_spike_and_an_outage_are_unusual_but_busy_weekends_are_not(spark):
     ]
 
 
+def test_a_vast_basket_of_one_off_products_still_counts(spark):
+    one_offs = [Sale(1, "Reseller", f"Lot {n}") for n in range(100_000)]
+    pairs_bought = [Sale(1, name, product) for name in ("Reseller", "A", "B") for product in "XY"]
+    sales = frame(spark, [*one_offs, *pairs_bought, Sale(1, "C", "Rarity")])
+    assert_same_rows(baskets.bought_together(sales), [("X", "Y", 3, 4 / 3)])
+    assert_same_rows(baskets.families(sales), [("X", "Y", "X", 2), ("Y", "X", "X", 2)])
+
+
 def test_the_numbers_up_to_a_thousand(spark):
     rows = [(None, None), *(("AB"[n % 2], n) for n in range(1, 1001))]
     numbers = frame(spark, rows, KEYED_VALUES)

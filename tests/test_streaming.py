@@ -7,7 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import WORD_COUNTS, assert_matches_sql, rows_of
-from tests.shop import UNREADABLE_PAYLOADS, Sale, add_file, awkward_tables, change, message
+from tests.shop import (
+    NEW_YEAR,
+    UNREADABLE_PAYLOADS,
+    Sale,
+    add_file,
+    awkward_tables,
+    change,
+    message,
+    write_folder,
+)
 from tillroll.plans.catalogue import all_plans, definitions
 from tillroll.sources.tables import CHANGES, FEED, PRODUCT_COSTS, TRANSACTIONS, stream_text_files
 from tillroll.streaming import ingest, sales
@@ -44,6 +53,16 @@ def test_shuffled_deliveries_and_a_repeated_batch_give_the_same_result(spark, tm
             forget_last_batch(job_folder)
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_apply_changes"])
+def test_a_batch_without_readable_records_loses_nothing(spark, tmp_path, name):
+    data_dir = write_folder(tmp_path / "data", {})
+    unreadable = (2, NEW_YEAR, 2, None)
+    for delivery in (message(1, Sale(1, "A")), unreadable, message(3, Sale(3, "B"))):
+        add_file(FEED.path(data_dir), [delivery], FEED)
+        result = STREAMS[name](spark, data_dir, str(tmp_path / "job"))
+        assert_matches_sql(result, definitions()[name], data_dir)
+
+
 @pytest.mark.parametrize(
     "start", [ingest.start_ingest, sales.start_kpis, sales.start_daily_category_sales]
 )

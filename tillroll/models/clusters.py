@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.labels import VALUE_SEGMENTS, value_level
 from tillroll.functions.money import to_currency
 from tillroll.reports.customers import profiles
+from tillroll.reports.transactions import customer_purchases
 
 CLUSTERS = len(VALUE_SEGMENTS)
 FEATURES = ("spend", "frequency", "recency")
@@ -94,7 +95,8 @@ def customer_clusters(
     The features are logarithms scaled to unit variance, so that neither the unit of a feature nor
     one huge account decides the groups.
     """
-    customers = profiles(transactions).withColumn("total_spend", to_currency("cents"))
+    purchases = customer_purchases(transactions)
+    customers = profiles(purchases).withColumn("total_spend", to_currency("cents"))
     measures = (F.greatest("total_spend", F.lit(0)), "row_count", "recency_days")
     customers = customers.withColumns(dict(zip(FEATURES, map(F.log1p, measures))))
     cluster = _fit(customers, tolerance, max_steps).alias("cluster")

@@ -15,9 +15,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import amount_cents, sum_if, to_currency
+from tillroll.functions.money import sum_if, to_currency
 from tillroll.models.holdout import hold_out
-from tillroll.reports.transactions import dated
+from tillroll.reports.transactions import customer_purchases
 from tillroll.sources.workspace import checkpoint_and_measure
 
 HORIZON_DAYS = 180
@@ -54,7 +54,7 @@ def _visits(age: Column, days: int) -> Column:
 
 def _snapshots(transactions: DataFrame, horizon: int, backtest: bool) -> DataFrame:
     """Each customer's past and outcome, once for ``training`` and once at the cutoff."""
-    purchases = dated(transactions, "customer_id")
+    purchases = customer_purchases(transactions)
     holdout = hold_out(purchases, horizon if backtest else 0)
     # A history shorter than two horizons is halved, to leave both a past and an outcome.
     step_back = min(horizon, holdout.history_days // 2)
@@ -76,7 +76,7 @@ def _snapshots(transactions: DataFrame, horizon: int, backtest: bool) -> DataFra
         )
 
     return (
-        purchases.select("customer_id", holdout.age().alias("age"), amount_cents().alias("cents"))
+        purchases.withColumn("age", holdout.age())
         .groupBy("customer_id")
         .agg(F.array(snapshot(training=True), snapshot(training=False)).alias("snapshots"))
         .select("customer_id", F.inline("snapshots"))

@@ -13,31 +13,40 @@ ITEMS_PER_CHUNK = 2_000_000
 WORDS_PER_STEP = 200_000
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The baskets in chunks, each as its items end to end and the size of every basket."""
-    items, sizes, held = [], [], 0
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The baskets in chunks of about the same number of items."""
+    pending, held = [], 0
     for batch in batches:
-        baskets = batch.column("items")
-        items.append(baskets.flatten().to_numpy())
-        sizes.append(baskets.value_lengths().to_numpy())
-        held += len(items[-1])
+        pending.append(batch)
+        held += len(batch["items"].flatten())
         if held >= ITEMS_PER_CHUNK:
-            yield np.concatenate(items), np.concatenate(sizes)
-            items, sizes, held = [], [], 0
+            yield pa.Table.from_batches(pending)
+            pending, held = [], 0
     if held:
-        yield np.concatenate(items), np.concatenate(sizes)
+        yield pa.Table.from_batches(pending)
 
 
-def count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _flattened(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The chunk's items end to end, and the size of every basket."""
+    baskets = chunk["items"].combine_chunks()
+    return baskets.flatten().to_numpy(), baskets.value_lengths().to_numpy()
+
+
+def count_partners(batches: Iterable[pa.RecordBatch], stripes: int = 1) -> Iterator[pa.RecordBatch]:
     """For one item at a time, tally what its baskets hold from that item on.
 
     This is the sparse product of the basket matrix with itself, taken row by row. One row never
-    touches more than the chunk's items, however large a basket is.
+    touches more than the chunk's items, however large a basket is. With several ``stripes``, a
+    basket comes with a ``stripe`` and is tallied only for the items that leave this remainder.
     """
-    for items, sizes in _chunks(batches):
+    for chunk in _chunks(batches):
+        items, sizes = _flattened(chunk)
         basket_end = np.repeat(np.cumsum(sizes), sizes)
-        by_item = np.argsort(items)
-        for starts in np.split(by_item, np.flatnonzero(np.diff(items[by_item])) + 1):
+        stripe = np.repeat(chunk["stripe"].to_numpy(), sizes) if stripes > 1 else 0
+        places = np.flatnonzero(items % stripes == stripe)
+        by_item = places[np.argsort(items[places])]
+        _, firsts = np.unique(items[by_item], return_index=True)
+        for starts in np.split(by_item, firsts)[1:]:
             lengths = basket_end[starts] - starts
             shifts = np.repeat(basket_end[starts] - np.cumsum(lengths), lengths)
             partners, counts = np.unique(items[shifts + np.arange(len(shifts))], return_counts=True)
@@ -50,7 +59,7 @@ def count_sets(batches: Iterable[pa.RecordBatch], sets: np.ndarray) -> Iterator[
     wanted = np.unique(sets)
     members = np.searchsorted(wanted, sets)
     counts = np.zeros(len(sets), np.int64)
-    for items, sizes in _chunks(batches):
+    for items, sizes in map(_flattened, _chunks(batches)):
         relevant = np.isin(items, wanted)
         basket = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)[relevant]
         bitmaps = np.zeros((len(wanted), len(sizes) // 64 + 1), np.uint64)

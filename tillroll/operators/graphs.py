@@ -38,9 +38,7 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
 
     offer = [F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("offer")]
     score = (1 - damping) / nodes + damping * F.sum(F.col("offer") * F.col("weight"))
-    with cached(edges):
-        # Fill the cache now, or every step up to the first checkpoint would set out to fill it.
-        edges.count()
+    with cached(edges, fill=True):
         for step in range(1, steps + 1):
             offers = edges.join(_per_node(ranks.select(*offer), nodes), "neighbour")
             ranks = offers.groupBy("node").agg(*degree, score.alias("score"))

@@ -6,7 +6,7 @@ expanded into their combinations. Each task counts its own baskets and only coun
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,17 +20,31 @@ cloudpickle.register_pickle_by_value(basket_counting)
 
 # Bounds the broadcast of one counting pass: 32 MB for sets of four.
 CANDIDATES_PER_PASS = 1_000_000
+# Bounds the list of frequent items that is written into a filter.
+LISTED_ITEMS = 20_000
+# The partners in a basket longer than this are too much for one task and are counted in stripes.
+LONG_BASKET = 4096
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
+def _count_partners(baskets: DataFrame, stripes: int = 1) -> DataFrame:
+    counter = partial(basket_counting.count_partners, stripes=stripes)
+    return baskets.mapInArrow(counter, "item long, partner long, baskets long")
+
+
+def pair_counts(baskets: DataFrame, longest: float = math.inf) -> DataFrame:
     """The number of ``baskets`` that hold both ``item`` and ``partner``, with item <= partner.
 
-    An item paired with itself gives the number of baskets that hold it.
+    An item paired with itself gives the number of baskets that hold it. Knowing that no basket has
+    more than ``longest`` items may save the pass that looks for long ones.
     """
-    partial = baskets.select("items").mapInArrow(
-        basket_counting.count_partners, "item long, partner long, baskets long"
-    )
-    return partial.groupBy("item", "partner").agg(F.sum("baskets").alias("baskets"))
+    is_long = F.size("items") > LONG_BASKET
+    counts = _count_partners(baskets.where(~is_long))
+    if longest > LONG_BASKET:
+        stripes = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        remainders = F.array_distinct(F.transform("items", lambda item: item % stripes))
+        striped = baskets.where(is_long).withColumn("stripe", F.explode(remainders))
+        counts = counts.union(_count_partners(striped.repartition(stripes, "stripe"), stripes))
+    return counts.groupBy("item", "partner").agg(F.sum("baskets").alias("baskets"))
 
 
 def frequent_sets(
@@ -46,8 +60,9 @@ def frequent_sets(
     broadcast may carry take further passes. Spark's FP-growth has no size limit and would list
     every subset of the items that large baskets have in common.
     """
+    baskets, longest = _without_rare_items(baskets, min_baskets)
     level = checkpoint(
-        pair_counts(baskets.where(F.size("items") >= 2))
+        pair_counts(baskets, longest)
         .where((F.col("item") < F.col("partner")) & (F.col("baskets") >= min_baskets))
         .select(F.array("item", "partner").alias("items"), "baskets")
     )
@@ -65,6 +80,20 @@ def frequent_sets(
     return found
 
 
+def _without_rare_items(baskets: DataFrame, min_baskets: int) -> tuple[DataFrame, float]:
+    """Drop what cannot be part of a frequent set; also return a bound on the baskets' length.
+
+    This only saves work, so it is skipped if the frequent items are too many to list.
+    """
+    baskets = baskets.where(F.size("items") >= 2)
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    frequent = counts.where(F.col("count") >= min_baskets).take(LISTED_ITEMS + 1)
+    if len(frequent) > LISTED_ITEMS:
+        return baskets, math.inf
+    listed = ", ".join(f"{row.item}L" for row in frequent) or "NULL"
+    return baskets.selectExpr(f"filter(items, item -> item IN ({listed})) AS items"), len(frequent)
+
+
 def _candidates(smaller: DataFrame, size: int) -> DataFrame:
     """The sets of ``size`` items that stay in ``smaller`` whichever item is left out."""
     endings = smaller.groupBy(F.slice("items", 1, size - 2).alias("stem")).agg(
@@ -88,9 +117,9 @@ def _count(baskets: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     members = candidates.toArrow()["items"].combine_chunks().flatten().to_numpy()
     sets = baskets.sparkSession.sparkContext.broadcast(members.reshape(-1, size))
     count_sets = basket_counting.count_sets
-    partial = (
+    counts = (
         baskets.where(F.size("items") >= size)
         .select("items")
         .mapInArrow(lambda share: count_sets(share, sets.value), "items array<long>, baskets long")
     )
-    return partial.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    return counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))

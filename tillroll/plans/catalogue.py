@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from string import Template
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +31,16 @@ def with_shared_terms(statement: str) -> str:
 
 
 def definitions() -> dict[str, str]:
-    """DuckDB statements over views named like the tables, for the results that SQL can state."""
-    return {
-        file.name.removesuffix(".sql"): with_shared_terms(file.read_text("utf-8"))
+    """DuckDB statements over views named like the tables, for the results that SQL can state.
+
+    A file may include another one's statement as ``$name``.
+    """
+    statements = {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
         for file in sorted(SQL_FOLDER.iterdir(), key=lambda file: file.name)
         if file.name != SHARED_TERMS
     }
+    return {
+        name: with_shared_terms(Template(statement).safe_substitute(statements))
+        for name, statement in statements.items()
+    }

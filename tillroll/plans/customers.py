@@ -1,14 +1,21 @@
 """Customers: their worth, their habits and what they will do next."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.jobs.customer_reports import run_customer_reports
 from tillroll.models import clusters, outlook, recommendations
 from tillroll.reports import activity, customers, dashboard, estimates
+from tillroll.reports.transactions import customer_purchases
 from tillroll.sources.formats import save_table
 from tillroll.sources.tables import TRANSACTIONS
 from tillroll.sources.workspace import new_folder
 
 
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_purchases(TRANSACTIONS.load(spark, data_dir))
+
+
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer id that occurs."""
     return customers.customer_base(TRANSACTIONS.load(spark, data_dir))
@@ -35,12 +42,12 @@ def segment_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' moves between segments from year to year."""
-    return customers.segment_migration(TRANSACTIONS.load(spark, data_dir))
+    return customers.segment_migration(_purchases(spark, data_dir))
 
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each customer entered and left each segment."""
-    return customers.segment_history(TRANSACTIONS.load(spark, data_dir))
+    return customers.segment_history(_purchases(spark, data_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +57,7 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's grades from 1 to 5 for recency, frequency and spend."""
-    return customers.rfm_scores(TRANSACTIONS.load(spark, data_dir))
+    return customers.rfm_scores(_purchases(spark, data_dir))
 
 
 def customer_month_over_month(
@@ -64,27 +71,36 @@ def customer_month_over_month(
 
 def customer_spend_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a customer's spend fell by half or more."""
-    return activity.spend_drops(TRANSACTIONS.load(spark, data_dir))
+    return activity.spend_drops(_purchases(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the customers won in each month come back."""
-    return activity.cohort_retention(TRANSACTIONS.load(spark, data_dir))
+    return activity.cohort_retention(_purchases(spark, data_dir))
 
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new, retained, returned and lapsed customers."""
-    return activity.customer_flow(TRANSACTIONS.load(spark, data_dir))
+    return activity.customer_flow(_purchases(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each returning customer waits between purchases."""
-    return activity.purchase_gaps(TRANSACTIONS.load(spark, data_dir))
+    return activity.purchase_gaps(_purchases(spark, data_dir))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active customers for every day."""
-    return activity.rolling_active_customers(TRANSACTIONS.load(spark, data_dir))
+    return activity.rolling_active_customers(_purchases(spark, data_dir))
+
+
+def customer_reports_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save eight reports on customers over time from one scan, and list their sizes."""
+    output_dir = output_dir or new_folder(spark, "customer-reports")
+    sizes = run_customer_reports(spark, TRANSACTIONS.path(data_dir), output_dir)
+    return spark.createDataFrame(pa.table({"report": [*sizes], "row_count": [*sizes.values()]}))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

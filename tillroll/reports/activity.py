@@ -1,7 +1,8 @@
 """How customers' buying develops over time.
 
 Rows are reduced to one per customer and day or month before any window, so the calendar bounds
-a customer's window however many purchases they made.
+a customer's window however many purchases they made. ``purchases`` are made from the transactions
+by :func:`tillroll.reports.transactions.customer_purchases`.
 """
 
 from collections.abc import Sequence
@@ -11,21 +12,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import each_day, from_day_number, month_start
 from tillroll.functions.money import percent_change, sum_if, to_currency
-from tillroll.reports.transactions import by_month, by_year, dated, spend, totals
+from tillroll.reports.transactions import by_month, by_year, dated, purchases_per, totals
 from tillroll.sources.workspace import checkpoint_and_measure
 
 
-def _monthly_spend(transactions: DataFrame) -> DataFrame:
-    """``cents`` per known customer and calendar month, given by its first ``day``."""
-    months = spend(dated(transactions, "customer_id"), "customer_id", month_start().alias("day"))
-    return months.select("customer_id", "day", "cents")
+def _monthly_spend(purchases: DataFrame) -> DataFrame:
+    """``cents`` per customer and calendar month, given by its first ``day``."""
+    return purchases_per(purchases, month_start().alias("day"))
 
 
-def _purchase_days(transactions: DataFrame) -> DataFrame:
-    """Each ``day`` on which a known customer bought, and the ``gap`` to their next such day."""
+def _purchase_days(purchases: DataFrame) -> DataFrame:
+    """Each ``day`` on which a customer bought, and the ``gap`` to their next such day."""
     next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
-    days = dated(transactions, "customer_id").select("customer_id", "day").distinct()
-    return days.withColumn("gap", F.datediff(next_day, "day"))
+    return purchases_per(purchases, "day").withColumn("gap", F.datediff(next_day, "day"))
 
 
 def month_over_month(transactions: DataFrame, min_price: float = 100) -> DataFrame:
@@ -40,16 +39,16 @@ def month_over_month(transactions: DataFrame, min_price: float = 100) -> DataFra
     )
 
 
-def spend_drops(transactions: DataFrame) -> DataFrame:
+def spend_drops(purchases: DataFrame) -> DataFrame:
     """The months in which a customer spent at most half as much as in the month before.
 
     Each month with spend looks at the month after it, so silent months need no rows of their own.
     """
-    latest = dated(transactions, "customer_id").select(F.max("day")).scalar()
+    latest = purchases.select(F.max("day")).scalar()
     history = Window.partitionBy("customer_id").orderBy("day")
     month_after = F.add_months("day", 1)
     bought_again = F.lead("day").over(history) == month_after
-    following = _monthly_spend(transactions).select(
+    following = _monthly_spend(purchases).select(
         "customer_id",
         F.col("cents").alias("before"),
         F.when(bought_again, F.lead("cents").over(history)).otherwise(0).alias("after"),
@@ -66,12 +65,12 @@ def spend_drops(transactions: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(transactions: DataFrame) -> DataFrame:
+def cohort_retention(purchases: DataFrame) -> DataFrame:
     """For the customers won in each month, how many buy in each later month and for how much."""
     cohort_month = F.min("day").over(Window.partitionBy("customer_id"))
     cohort = Window.partitionBy("cohort_month")
     return (
-        _monthly_spend(transactions)
+        _monthly_spend(purchases)
         .withColumn("cohort_month", cohort_month)
         .groupBy("cohort_month", "day")
         .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
@@ -85,7 +84,7 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     )
 
 
-def customer_flow(transactions: DataFrame) -> DataFrame:
+def customer_flow(purchases: DataFrame) -> DataFrame:
     """Per calendar month, the customers who are new, retained, returned after a pause, or lapsed.
 
     Lapsed are those who bought in the month before but not in this one, that is last month's
@@ -99,7 +98,7 @@ def customer_flow(transactions: DataFrame) -> DataFrame:
         "returned_customers": pause > 1,
     }
     months, measured = checkpoint_and_measure(
-        _monthly_spend(transactions)
+        _monthly_spend(purchases)
         .withColumn("pause", F.months_between(day, F.lag(day).over(history)))
         .groupBy("day")
         .agg(F.count("*").alias("active"), *(F.count_if(c).alias(n) for n, c in kinds.items())),
@@ -114,10 +113,10 @@ def customer_flow(transactions: DataFrame) -> DataFrame:
     )
 
 
-def purchase_gaps(transactions: DataFrame) -> DataFrame:
+def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """The mean, median and longest wait between the purchase days of each returning customer."""
     return (
-        _purchase_days(transactions)
+        _purchase_days(purchases)
         .where(F.col("gap").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -130,7 +129,7 @@ def purchase_gaps(transactions: DataFrame) -> DataFrame:
 
 
 def rolling_active_customers(
-    transactions: DataFrame, periods: Sequence[int] = (1, 7, 30)
+    purchases: DataFrame, periods: Sequence[int] = (1, 7, 30)
 ) -> DataFrame:
     """For every day, the exact number of different customers in the periods that end with it.
 
@@ -140,7 +139,7 @@ def rolling_active_customers(
     """
     longest = max(periods)
     spells = (
-        _purchase_days(transactions)
+        _purchase_days(purchases)
         .groupBy(F.col("day").alias("start"), F.least("gap", F.lit(longest)).alias("length"))
         .agg(F.count("*").alias("customers"))
     )

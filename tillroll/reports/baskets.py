@@ -25,13 +25,18 @@ class Baskets:
     catalogue: DataFrame
 
     @classmethod
-    def of(cls, transactions: DataFrame) -> "Baskets":
-        """The baskets of the rows that have a customer, a product and a real date."""
-        products = transactions.select("product").dropna().distinct().orderBy("product")
-        catalogue = as_lookup(products.withColumn("item", F.monotonically_increasing_id()))
+    def of(cls, transactions: DataFrame, min_baskets: int = 1) -> "Baskets":
+        """The baskets of the rows that have a customer, a product and a real date.
+
+        A product with too few rows to be in ``min_baskets`` is left out, though its baskets stay.
+        """
+        sold = transactions.dropna(subset="product")
+        products = sold.groupBy("product").count().where(F.col("count") >= min_baskets)
+        number = F.monotonically_increasing_id().alias("item")
+        catalogue = as_lookup(products.orderBy("product").select("product", number))
         contents = (
-            dated(transactions, "customer_id")
-            .join(catalogue, "product")
+            dated(sold, "customer_id")
+            .join(catalogue, "product", "left")
             # Spark sorts by these keys, and days compare faster than ids that all start alike.
             .groupBy("day", "customer_id")
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -46,16 +51,18 @@ class Baskets:
 
     def links(self, min_baskets: int = 1) -> DataFrame:
         """The graph of products, weighted by the baskets that they share."""
-        pairs = itemsets.pair_counts(self.contents.where(F.size("items") >= 2))
+        shared = self.contents.where(F.size("items") >= 2)
         linked = (F.col("item") < F.col("partner")) & (F.col("baskets") >= min_baskets)
-        return pairs.where(linked).toDF("node", "neighbour", "weight")
+        pairs = itemsets.pair_counts(shared, longest=self.catalogue.count()).where(linked)
+        return pairs.toDF("node", "neighbour", "weight")
 
 
 def bought_together(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share baskets; ``lift`` says how much more often than by chance."""
-    baskets = Baskets.of(transactions)
+    baskets = Baskets.of(transactions, min_baskets)
     contents, measured = checkpoint_and_measure(baskets.contents, n=F.count("*"))
-    counts = checkpoint(itemsets.pair_counts(contents).where(F.col("baskets") >= min_baskets))
+    pairs = itemsets.pair_counts(contents, longest=baskets.catalogue.count())
+    counts = checkpoint(pairs.where(F.col("baskets") >= min_baskets))
     alone = F.col("item") == F.col("partner")
     singles = as_lookup(
         baskets.named(counts.where(alone), product="item").select("item", "product", "baskets")
@@ -76,7 +83,7 @@ def frequent_bundles(
     max_size: int = 4,
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` products that are in at least ``min_share`` of all baskets."""
-    baskets = Baskets.of(transactions)
+    baskets = Baskets.of(transactions, min_baskets)
     contents, measured = checkpoint_and_measure(baskets.contents, n=F.count("*"))
     needed = max(min_baskets, math.ceil(min_share * measured["n"]))
     places = {f"product_{place + 1}": f"item_{place + 1}" for place in range(max_size)}
@@ -90,7 +97,7 @@ def frequent_bundles(
 
 def families(transactions: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Families of products, formed by linking each to the one it is most often bought with."""
-    baskets = Baskets.of(transactions)
+    baskets = Baskets.of(transactions, min_baskets)
     groups = graphs.strongest_link_groups(baskets.links(min_baskets))
     return baskets.named(groups, product="node", partner="neighbour", family="smallest").select(
         "product", "partner", "family", F.col("members").alias("family_size")

@@ -1,7 +1,8 @@
 """Who the customers are and what they are worth.
 
 Every report adds a customer's rows up before they are shuffled. What is left of even the busiest
-account is at most one row per day.
+account is at most one row per day. ``purchases`` are made from the transactions by
+:func:`tillroll.reports.transactions.customer_purchases`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from tillroll.functions.labels import (
 )
 from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
 from tillroll.operators.ranking import ranked_values, with_running_totals
-from tillroll.reports.transactions import by_year, dated, spend
+from tillroll.reports.transactions import by_year, purchase_sums, purchases_per, spend
 from tillroll.sources.workspace import checkpoint_and_measure
 
 ALL = "All"
@@ -30,20 +31,13 @@ def customer_base(transactions: DataFrame) -> DataFrame:
     return transactions.select("customer_id").distinct()
 
 
-def profiles(transactions: DataFrame) -> DataFrame:
-    """Each known customer's ``cents``, ``row_count``, ``num_purchases`` and ``recency_days``.
+def profiles(purchases: DataFrame) -> DataFrame:
+    """Each customer's ``cents``, ``row_count``, ``num_purchases`` and ``recency_days``.
 
     Recency is counted back from the latest purchase of anyone. The result is checkpointed.
     """
     customers, measured = checkpoint_and_measure(
-        dated(transactions, "customer_id")
-        .groupBy("customer_id")
-        .agg(
-            sum_or_zero(amount_cents()).alias("cents"),
-            F.count("*").alias("row_count"),
-            F.count("transaction_id").alias("num_purchases"),
-            F.max("day").alias("last_day"),
-        ),
+        purchases.groupBy("customer_id").agg(*purchase_sums(), F.max("day").alias("last_day")),
         latest=F.max(F.unix_date("last_day")),
     )
     recency = F.datediff(from_day_number(measured["latest"]), "last_day")
@@ -67,13 +61,13 @@ def revenue_concentration(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(transactions: DataFrame, grades: int = 5) -> DataFrame:
+def rfm_scores(purchases: DataFrame, grades: int = 5) -> DataFrame:
     """Grade customers on recency, frequency and spend by the share of customers who do worse.
 
     The exact distributions give the lowest value that earns each grade. Customers are compared
     with these few thresholds, which avoids a join on values that most of them share.
     """
-    customers = profiles(transactions)
+    customers = profiles(purchases)
     merits = {
         "recency_score": -F.col("recency_days").cast("long"),
         "frequency_score": F.col("num_purchases"),
@@ -147,10 +141,10 @@ def segment_tier_mix(
 
 
 def segment_migration(
-    transactions: DataFrame, boundaries: Boundaries = SEGMENT_BOUNDARIES
+    purchases: DataFrame, boundaries: Boundaries = SEGMENT_BOUNDARIES
 ) -> DataFrame:
     """How many customers go from each segment in one year to each segment in the next."""
-    yearly = spend(dated(transactions, "customer_id"), "customer_id", by_year()).withColumn(
+    yearly = purchases_per(purchases, by_year()).withColumn(
         "segment", value_segment(F.col("cents"), boundaries)
     )
     history, year = Window.partitionBy("customer_id").orderBy("year"), F.col("year")
@@ -184,13 +178,11 @@ def segment_migration(
     )
 
 
-def segment_history(
-    transactions: DataFrame, boundaries: Boundaries = SEGMENT_BOUNDARIES
-) -> DataFrame:
+def segment_history(purchases: DataFrame, boundaries: Boundaries = SEGMENT_BOUNDARIES) -> DataFrame:
     """The periods that each customer spent in a segment; the current one has no end."""
     history = Window.partitionBy("customer_id").orderBy("day")
     return (
-        spend(dated(transactions, "customer_id"), "customer_id", "day")
+        purchases_per(purchases, "day")
         .withColumn("cents_to_date", F.sum("cents").over(history))
         .withColumn("segment", value_segment(F.col("cents_to_date"), boundaries))
         .withColumn("unchanged", F.lag("segment").over(history).eqNullSafe(F.col("segment")))

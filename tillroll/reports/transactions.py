@@ -65,3 +65,28 @@ def regroup(group_totals: DataFrame, *keys: str) -> DataFrame:
 def spend(transactions: DataFrame, *keys: Column | str) -> DataFrame:
     """:func:`totals` in which unknown amounts and quantities count as 0."""
     return totals(transactions, *keys).fillna(0, ["cents", "units_sold"])
+
+
+def customer_purchases(transactions: DataFrame) -> DataFrame:
+    """The rows with a known ``customer_id`` and ``day``, reduced to figures that can be added up.
+
+    Reports on customers over time take these ``purchases``, either as they are or already summed
+    by :func:`purchases_per` day. An unknown amount counts as 0.
+    """
+    return dated(transactions, "customer_id").select(
+        "customer_id",
+        "day",
+        F.coalesce(amount_cents(), F.lit(0)).alias("cents"),
+        F.lit(1).alias("row_count"),
+        F.col("transaction_id").isNotNull().cast("int").alias("num_purchases"),
+    )
+
+
+def purchase_sums() -> list[Column]:
+    """The aggregates that add :func:`customer_purchases` up."""
+    return [F.sum(name).alias(name) for name in ("cents", "row_count", "num_purchases")]
+
+
+def purchases_per(purchases: DataFrame, period: Column | str) -> DataFrame:
+    """Add :func:`customer_purchases` up per customer and period."""
+    return purchases.groupBy("customer_id", period).agg(*purchase_sums())

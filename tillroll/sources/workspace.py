@@ -49,9 +49,15 @@ def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFr
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors within the block. Lost parts are redone from its lineage."""
+def cached(frame: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep a frame on the executors within the block. Lost parts are redone from its lineage.
+
+    ``fill`` computes it at once, so that jobs that start together do not each set out to do so.
+    """
     try:
-        yield frame.persist()
+        frame.persist()
+        if fill:
+            frame.count()
+        yield frame
     finally:
         frame.unpersist()

@@ -24,24 +24,25 @@ from tillroll.streaming.distinct import group_updates, running_totals
 from tillroll.streaming.runner import StreamJob
 
 KPI_FILE = "kpis.json"
-CUSTOMER_COUNTS_FILE = "customers_by_batch.json"
 
 
 def start_kpis(feed: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep the dashboard's headline figures in a JSON file.
 
     New customers are added to the count as it stood before the batch, so a repeated batch
-    arrives at the same number.
+    arrives at the same number. Even and odd batches note their counts in different files.
     """
-    kpis_path, counts_path = job.path(KPI_FILE), job.path(CUSTOMER_COUNTS_FILE)
+    kpis_path = job.path(KPI_FILE)
 
     def save(batch: DataFrame, number: int) -> None:
-        known = read_json_fields(job.spark, counts_path)[str(number - 1)] if number else 0
-        customers = known + F.sum(F.col("new_customers") + F.col("new_anonymous"))
+        before, after = (job.path(f"customers-{n % 2}.json") for n in (number - 1, number))
+        known = read_json_fields(job.spark, before)["customers"] if number else 0
+        customers = known + sum_or_zero(F.col("new_customers") + F.col("new_anonymous"))
         kpis = kpis_from_totals(group_updates(batch, []), customers).first()
-        counts = {number - 1: known, number: kpis.unique_customers}
-        write_json_object(job.spark, counts, counts_path)
-        write_json_object(job.spark, kpis.asDict(), kpis_path)
+        write_json_object(job.spark, {"customers": kpis.unique_customers}, after)
+        # A batch without records brings no totals, and the saved ones still hold.
+        if kpis.total_transactions:
+            write_json_object(job.spark, kpis.asDict(), kpis_path)
 
     if not files.exists(job.spark, kpis_path):
         write_json_object(job.spark, dict.fromkeys(KPI_SCHEMA.fieldNames(), 0), kpis_path)

@@ -1,6 +1,7 @@
 """The command line, from sample data to saved reports."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -22,6 +23,11 @@ def test_every_plan_is_listed_on_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())
 
 
+def test_every_plan_is_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in all_plans() if f"| `{name}` |" not in readme] == []
+
+
 def test_from_sample_data_to_the_dashboard(tmp_path, capsys):
     data_dir, out = str(tmp_path / "data"), tmp_path / "out"
     assert main(["sample", data_dir, "--rows", "2000", "--customers", "30"]) == 0

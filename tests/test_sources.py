@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from tests.compare import WORD_COUNTS, assert_matches_sql, assert_same_rows, query, rows_of
 from tests.shop import ODD_NAMES, Sale, add_file, frame
-from tillroll.reports import quality, text
+from tillroll.reports import feed, quality, text
 from tillroll.sources import files, formats, samples, workspace
-from tillroll.sources.tables import TRANSACTIONS, MissingTableError, read_text_files
+from tillroll.sources.tables import (
+    CHANGES,
+    FEED,
+    TEXT_LINES,
+    TRANSACTIONS,
+    MissingTableError,
+    read_text_files,
+)
 from tillroll.sources.versioned import KeyedTable
 
 
@@ -179,6 +186,15 @@ def test_sample_transactions_are_clean_and_in_range(spark):
     assert 50 <= min(sale.price for sale in rows) < 55 < 1995 < max(s.price for s in rows) <= 2000
 
 
+def test_the_other_samples_fit_their_tables_and_the_sample_transactions(spark):
+    stored, arrived = samples.sample_transactions(spark, 100), samples.sample_feed(spark, 30, 100)
+    changes, lines = samples.sample_changes(spark, 30, 100), samples.sample_text(spark, 30)
+    for rows, table in ((arrived, FEED), (changes, CHANGES), (lines, TEXT_LINES)):
+        assert rows.dtypes == frame(spark, [], table).dtypes and len(rows.collect()) == 30
+    assert feed.new_transactions(feed.readable_records(arrived), stored).count() == 30
+    assert changes.join(stored, "transaction_id", "left_anti").isEmpty()
+
+
 def test_samples_depend_on_the_seed_and_not_on_the_cluster(spark, configure):
     for sample in (samples.sample_transactions, samples.sample_pairs):
         configure({"spark.sql.leafNodeDefaultParallelism": "2"})

@@ -73,10 +73,14 @@ def _count_words(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _write_samples(spark: SparkSession, args: argparse.Namespace) -> None:
-    transactions = samples.sample_transactions(spark, args.rows, args.customers, seed=args.seed)
+    stored, extra = args.rows, args.rows // 10
+    shop = {"customers": args.customers, "seed": args.seed}
     for table, rows in (
-        (tables.TRANSACTIONS, transactions),
+        (tables.TRANSACTIONS, samples.sample_transactions(spark, stored, **shop)),
         (tables.PRODUCT_COSTS, samples.sample_costs(spark)),
+        (tables.FEED, samples.sample_feed(spark, extra, after_id=stored, **shop)),
+        (tables.CHANGES, samples.sample_changes(spark, extra, last_id=stored, **shop)),
+        (tables.TEXT_LINES, samples.sample_text(spark, extra, args.seed)),
         (tables.KEYED_VALUES, samples.sample_pairs(spark, args.pairs, args.seed)),
     ):
         # Sample data must never take the place of a real table, so this does not overwrite.

@@ -21,12 +21,6 @@ def _monthly_spend(purchases: DataFrame) -> DataFrame:
     return purchases_per(purchases, month_start().alias("day"))
 
 
-def _purchase_days(purchases: DataFrame) -> DataFrame:
-    """Each ``day`` on which a customer bought, and the ``gap`` to their next such day."""
-    next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
-    return purchases_per(purchases, "day").withColumn("gap", F.datediff(next_day, "day"))
-
-
 def month_over_month(transactions: DataFrame, min_price: float = 100) -> DataFrame:
     """Spend above ``min_price`` per customer and month of the year, beside their previous one."""
     dear = dated(transactions.where(F.col("price") > min_price))
@@ -114,16 +108,24 @@ def customer_flow(purchases: DataFrame) -> DataFrame:
 
 
 def purchase_gaps(purchases: DataFrame) -> DataFrame:
-    """The mean, median and longest wait between the purchase days of each returning customer."""
+    """The mean, median and longest wait between the purchase days of each returning customer.
+
+    A customer's different days are at most the days of the calendar, so they fit in one row.
+    """
+    days, gaps, n = F.col("days"), F.col("gaps"), F.size("days") - 1
+    waits = F.zip_with(F.slice(days, 2, n), F.slice(days, 1, n), F.datediff)
+    lower_middle, upper_middle = (gaps[(place / 2).cast("int")] for place in (n - 1, n))
     return (
-        _purchase_days(purchases)
-        .where(F.col("gap").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            (F.count("*") + 1).alias("purchase_days"),
-            F.avg("gap").alias("mean_gap_days"),
-            F.median("gap").alias("median_gap_days"),
-            F.max("gap").alias("max_gap_days"),
+        purchases.groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .where(n > 0)
+        .withColumn("gaps", F.sort_array(waits))
+        .select(
+            "customer_id",
+            F.size(days).cast("long").alias("purchase_days"),
+            (F.datediff(days[n], days[0]) / n).alias("mean_gap_days"),
+            ((lower_middle + upper_middle) / 2).alias("median_gap_days"),
+            F.array_max(gaps).alias("max_gap_days"),
         )
     )
 
@@ -138,8 +140,10 @@ def rolling_active_customers(
     and gap are counted together before they are spread over the days that they cover.
     """
     longest = max(periods)
+    next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     spells = (
-        _purchase_days(purchases)
+        purchases_per(purchases, "day")
+        .withColumn("gap", F.datediff(next_day, "day"))
         .groupBy(F.col("day").alias("start"), F.least("gap", F.lit(longest)).alias("length"))
         .agg(F.count("*").alias("customers"))
     )

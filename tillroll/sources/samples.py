@@ -4,13 +4,14 @@ Every value is a hash of the row number and the seed, so the rows are the same o
 after any retry.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_currency
-from tillroll.sources.tables import PRODUCT_COSTS
+from tillroll.sources.tables import PAYLOAD_SCHEMA, PRODUCT_COSTS
 
 # The sample shop: product, category and wholesale cost, then the ranges that are drawn from.
 CATALOGUE = (
@@ -24,14 +25,28 @@ PRICE_CENTS = (50_00, 2000_00)
 QUANTITIES = (1, 5)
 PAIR_KEYS = "ABCDEFGHIJ"
 PAIR_VALUES = (1, 100)
+# What sample reviews say about a product.
+VERDICTS = ("works well", "arrived late", "is good value", "was sent back")
+SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def _draw(purpose: str, seed: int, lowest: int, highest: int) -> Column:
+def _draw(purpose: str, seed: int, lowest: int, highest: int, row: str = "id") -> Column:
     """A whole number from ``lowest`` to ``highest``, independent for each purpose."""
-    noise = F.xxhash64("id", F.lit(seed), F.lit(purpose))
+    noise = F.xxhash64(row, F.lit(seed), F.lit(purpose))
     return F.pmod(noise, F.lit(highest - lowest + 1)) + lowest
 
 
+def _pick(purpose: str, seed: int, choices: Sequence[str]) -> Column:
+    """One of the choices. The same purpose picks the same place in lists of equal length."""
+    return F.lit(list(choices))[_draw(purpose, seed, 0, len(choices) - 1).cast("int")]
+
+
+def _moment(seed: int, within_days: int) -> Column:
+    """A time on or soon after a transaction's date."""
+    seconds = _draw("delay", seed, 0, within_days * SECONDS_PER_DAY, "transaction_id")
+    return F.col("date").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def sample_transactions(
     spark: SparkSession,
     rows: int = 10_000,
@@ -41,20 +56,57 @@ def sample_transactions(
     seed: int = 0,
 ) -> DataFrame:
     """Clean transactions spread evenly over customers, products, prices and days."""
-    products, categories, _ = (F.lit(list(values)) for values in zip(*CATALOGUE))
-    item = _draw("product", seed, 0, len(CATALOGUE) - 1).cast("int")
+    products, categories, _ = zip(*CATALOGUE)
     day = F.date_add(F.lit(first_day), _draw("day", seed, 0, days - 1).cast("int"))
     return spark.range(1, rows + 1).select(
         F.col("id").alias("transaction_id"),
         F.format_string("CUST%04d", _draw("customer", seed, 1, customers)).alias("customer_id"),
-        products[item].alias("product"),
-        categories[item].alias("category"),
+        _pick("product", seed, products).alias("product"),
+        _pick("product", seed, categories).alias("category"),
         to_currency(_draw("price", seed, *PRICE_CENTS)).alias("price"),
         _draw("quantity", seed, *QUANTITIES).alias("quantity"),
         day.cast("string").alias("date"),
     )
 
 
+def sample_feed(
+    spark: SparkSession, rows: int, after_id: int, customers: int = 100, seed: int = 0
+) -> DataFrame:
+    """Raw records of the quarter after the sample year, with ids that follow ``after_id``."""
+    sales = sample_transactions(spark, rows, customers, date(2024, 1, 1), 91, seed + 1)
+    return sales.select(
+        F.col("transaction_id").alias("record_id"),
+        _moment(seed, within_days=2).alias("received_at"),
+        (F.col("transaction_id") + after_id).alias("transaction_id"),
+        F.to_json(F.struct(*PAYLOAD_SCHEMA.fieldNames())).alias("payload"),
+    )
+
+
+def sample_changes(
+    spark: SparkSession, rows: int, last_id: int, customers: int = 100, seed: int = 0
+) -> DataFrame:
+    """Changes to transactions with ids up to ``last_id``; one in five is a cancellation."""
+    sales = sample_transactions(spark, rows, customers, seed=seed + 2)
+    return sales.select(
+        F.col("transaction_id").alias("change_id"),
+        _moment(seed, within_days=30).alias("changed_at"),
+        (_draw("cancelled", seed, 1, 5, "transaction_id") == 1).alias("cancelled"),
+        _draw("target", seed, 1, last_id, "transaction_id").alias("transaction_id"),
+        *PAYLOAD_SCHEMA.fieldNames(),
+    )
+
+
+def sample_text(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:
+    """One-line product reviews, in a file per product."""
+    product = _pick("reviewed", seed, [name for name, *_ in CATALOGUE])
+    verdict = _pick("verdict", seed, VERDICTS)
+    return spark.range(rows).select(
+        F.col("id").alias("line_id"),
+        F.format_string("%s.txt", product).alias("file_name"),
+        F.format_string("My %s order %s.", product, verdict).alias("value"),
+    )
+
+
 def sample_costs(spark: SparkSession) -> DataFrame:
     """The cost list that goes with :func:`sample_transactions`."""
     return PRODUCT_COSTS.from_rows(spark, [(product, cost) for product, _, cost in CATALOGUE])
@@ -62,8 +114,7 @@ def sample_costs(spark: SparkSession) -> DataFrame:
 
 def sample_pairs(spark: SparkSession, rows: int = 100_000, seed: int = 0) -> DataFrame:
     """Pairs of a letter and a score."""
-    letter = _draw("key", seed, 0, len(PAIR_KEYS) - 1).cast("int")
     return spark.range(rows).select(
-        F.lit(list(PAIR_KEYS))[letter].alias("key"),
+        _pick("key", seed, PAIR_KEYS).alias("key"),
         _draw("value", seed, *PAIR_VALUES).alias("value"),
     )

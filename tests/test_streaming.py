@@ -14,6 +14,7 @@ from tests.shop import (
     add_file,
     awkward_tables,
     change,
+    frame,
     message,
     write_folder,
 )
@@ -121,6 +122,24 @@ def test_a_batch_saves_only_its_own_customers(spark, tmp_path):
     assert rows_of(last_batch) == [("CUST0001", 6010.0, 3, "Medium Value")]
 
 
+def test_a_new_cost_list_applies_only_to_later_sales(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), StreamJob(spark, str(tmp_path / "job"))
+    for cost in (4, 9):
+        add_file(inbox, [message(cost, Sale(price=10.1, quantity=2))], FEED)
+        costs = frame(spark, [("Lamp", cost)], PRODUCT_COSTS)
+        wait_for(sales.start_product_profit(FEED.stream(spark, inbox), costs, job))
+    assert rows_of(job.result()) == [("Lamp", 4, 40.4, 14.4)]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_results_can_be_read_before_any_file_has_arrived(spark, empty_dir, tmp_path, name):
+    for table in (TRANSACTIONS, PRODUCT_COSTS):
+        add_file(table.path(str(tmp_path)), [], table)
+    for table in (FEED, CHANGES):
+        Path(table.path(str(tmp_path))).mkdir()
+    assert_matches_sql(STREAMS[name](spark, str(tmp_path)), definitions()[name], empty_dir)
+
+
 def test_ingest_keeps_unreadable_records_aside_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         STREAMS["stream_transaction_ingest"](spark, awkward_dir, str(tmp_path))

@@ -22,8 +22,9 @@ cloudpickle.register_pickle_by_value(basket_counting)
 CANDIDATES_PER_PASS = 1_000_000
 # Bounds the list of frequent items that is written into a filter.
 LISTED_ITEMS = 20_000
-# The partners in a basket longer than this are too much for one task and are counted in stripes.
-LONG_BASKET = 4096
+# A basket longer than this is too much for one task. It is sent to several, and each counts the
+# partners of its own stripe of the items.
+LONG_BASKET, MOST_STRIPES = 4096, 256
 
 
 def _count_partners(baskets: DataFrame, stripes: int = 1) -> DataFrame:
@@ -40,7 +41,8 @@ def pair_counts(baskets: DataFrame, longest: float = math.inf) -> DataFrame:
     is_long = F.size("items") > LONG_BASKET
     counts = _count_partners(baskets.where(~is_long))
     if longest > LONG_BASKET:
-        stripes = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stripes = min(tasks, MOST_STRIPES)
         remainders = F.array_distinct(F.transform("items", lambda item: item % stripes))
         striped = baskets.where(is_long).withColumn("stripe", F.explode(remainders))
         counts = counts.union(_count_partners(striped.repartition(stripes, "stripe"), stripes))

@@ -90,6 +90,16 @@ class KeyedTable:
         """The table as of its last finished batch, or of the last one ``before`` a number."""
         return self._current(before).drop(REMOVED)
 
+    def with_earlier(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add ``earlier``: each key's row as it was before the batch, or null if it had none.
+
+        A batch that builds on these values gives the same result when it is repeated.
+        """
+        # Joining on a struct lets a key with nulls find its row.
+        key = F.struct(*self._key).alias("_key")
+        earlier = self.read(before=batch).select(key, F.struct("*").alias("earlier"))
+        return rows.select("*", key).join(earlier, "_key", "left").drop("_key")
+
     def _current(self, before: float = math.inf) -> DataFrame:
         snapshot = self._snapshots.latest(before)
         batches = list(self._batches.finished(snapshot, before))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.reports.corrections import deciding_changes
 from tillroll.reports.feed import parse
 from tillroll.reports.quality import row_faults
+from tillroll.sources import files
 from tillroll.sources.formats import write_parquet
 from tillroll.sources.tables import TRANSACTIONS
 from tillroll.sources.versioned import REMOVED
@@ -42,6 +43,8 @@ def start_ingest(feed: DataFrame, job: StreamJob) -> StreamingQuery:
 
 def read_ingested(job: StreamJob) -> DataFrame:
     """The transactions that :func:`start_ingest` has stored."""
+    if not files.exists(job.spark, job.path(STORED)):
+        return TRANSACTIONS.from_rows(job.spark, [])
     return TRANSACTIONS.read(job.spark, job.path(STORED)).drop("batch")
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.sources.versioned import KeyedTable
 
@@ -58,13 +59,13 @@ class StreamJob:
         """Call ``save`` with the rows of a streaming aggregate that each batch has changed."""
         return self.start(totals.writeStream.outputMode("update").foreachBatch(save))
 
-    def table(self, rows: DataFrame, key: Sequence[str], name: str = RESULT) -> KeyedTable:
-        """Declare a saved table with the columns of ``rows``."""
-        return KeyedTable.declare(self.spark, self.path(name), rows.schema, key)
+    def table(self, schema: StructType, key: Sequence[str], name: str = RESULT) -> KeyedTable:
+        """Declare one of the job's saved tables."""
+        return KeyedTable.declare(self.spark, self.path(name), schema, key)
 
     def keep_current(self, totals: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """Mirror a streaming aggregate in the job's result table."""
-        return self.on_update(totals, self.table(totals, key).upsert)
+        return self.on_update(totals, self.table(totals.schema, key).upsert)
 
     def result(self) -> DataFrame:
         """The job's result table as of its last finished batch."""

@@ -1,12 +1,12 @@
 """Streams that keep sales figures current as purchase records arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import each_day
 from tillroll.functions.labels import SEGMENT_BOUNDARIES, Boundaries, value_segment
-from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
+from tillroll.functions.money import amount_cents, sum_or_zero, to_cents, to_currency
 from tillroll.operators.ranking import top_per_group
 from tillroll.reports.dashboard import KPI_SCHEMA, kpis_from_totals
 from tillroll.reports.feed import readable_records
@@ -19,11 +19,26 @@ from tillroll.sources.formats import (
     write_json_object,
     write_parquet,
 )
-from tillroll.sources.workspace import cached
+from tillroll.sources.tables import schema_of
+from tillroll.sources.workspace import cached, checkpoint
 from tillroll.streaming.distinct import group_updates, running_totals
 from tillroll.streaming.runner import StreamJob
 
 KPI_FILE = "kpis.json"
+DAILY_SALES_SCHEMA = schema_of(
+    day="date",
+    category="string",
+    total_sales="double",
+    num_transactions="long",
+    unique_customers="long",
+)
+PROFIT_SCHEMA = schema_of(product="string", units_sold="long", revenue="double", profit="double")
+RANKING_SCHEMA = schema_of(last_day="date", position="integer", product="string", revenue="double")
+
+
+def _earlier(name: str) -> Column:
+    """A figure from the key's row before this batch; 0 for a new key."""
+    return F.coalesce(F.col("earlier")[name], F.lit(0))
 
 
 def start_kpis(feed: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -55,32 +70,20 @@ def read_kpis(job: StreamJob) -> DataFrame:
 
 
 def start_daily_category_sales(feed: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Keep sales per category and day of purchase, however late a record arrives.
-
-    New customers are added to the table as it stood before the batch, so a repeated batch
-    arrives at the same numbers.
-    """
+    """Keep sales per category and day of purchase, however late a record arrives."""
     key = ["day", "category"]
+    table = job.table(DAILY_SALES_SCHEMA, key)
 
-    def sales(batch: DataFrame) -> DataFrame:
-        return group_updates(batch, key).select(
+    def save(batch: DataFrame, number: int) -> None:
+        rows = table.with_earlier(group_updates(batch, key), number).select(
             *key,
             to_currency("cents").alias("total_sales"),
             F.col("transactions").alias("num_transactions"),
-            F.col("new_customers").alias("unique_customers"),
+            (_earlier("unique_customers") + F.col("new_customers")).alias("unique_customers"),
         )
+        table.upsert(rows, number)
 
-    def save(batch: DataFrame, number: int) -> None:
-        # Joining on a struct lets the null category find its row.
-        cell = F.struct(*key).alias("cell")
-        known = table.read(before=number).select(cell, F.col("unique_customers").alias("known"))
-        rows = sales(batch).select("*", cell).join(known, "cell", "left")
-        customers = F.col("unique_customers") + F.coalesce("known", F.lit(0))
-        table.upsert(rows.withColumn("unique_customers", customers).drop("cell", "known"), number)
-
-    updates = running_totals(dated(readable_records(feed)), key)
-    table = job.table(sales(updates), key)
-    return job.on_update(updates, save)
+    return job.on_update(running_totals(dated(readable_records(feed)), key), save)
 
 
 def start_customer_segments(
@@ -112,12 +115,26 @@ def start_customer_segments(
 
 
 def start_product_profit(feed: DataFrame, costs: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Keep each product's profit. Only its totals meet the cost list, not every record."""
+    """Keep each product's profit, costing new sales by the list as it was when the job started.
+
+    Only a product's totals meet the cost list, not each of its records.
+    """
+    table, costs = job.table(PROFIT_SCHEMA, ["product"]), checkpoint(costs)
+    earlier_cost = to_cents(_earlier("revenue")) - to_cents(_earlier("profit"))
+    added_cost = (F.col("units_sold") - _earlier("units_sold")) * unit_cost_cents()
+
+    def save(batch: DataFrame, number: int) -> None:
+        rows = table.with_earlier(batch.join(costs, "product", "left"), number).select(
+            "product",
+            "units_sold",
+            to_currency("cents").alias("revenue"),
+            to_currency(F.col("cents") - earlier_cost - added_cost).alias("profit"),
+        )
+        table.upsert(rows, number)
+
     complete = readable_records(feed).dropna(subset=["price", "quantity"])
-    sold = totals(complete, "product").join(costs, "product", "left")
-    profit = F.col("cents") - F.col("units_sold") * unit_cost_cents()
-    figures = (to_currency("cents").alias("revenue"), to_currency(profit).alias("profit"))
-    return job.keep_current(sold.select("product", "units_sold", *figures), ["product"])
+    sold = totals(complete, "product").select("product", "units_sold", "cents")
+    return job.on_update(sold, save)
 
 
 def start_top_products(
@@ -135,22 +152,17 @@ def start_top_products(
         .agg(sum_or_zero(amount_cents()).alias("cents"))
     )
     periods = each_day("day", F.date_add("day", days - 1)).alias("last_day")
-
-    def ranking(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy("last_day", "product").agg(F.sum("cents").alias("cents"))
-        best = top_per_group(sums, ["last_day"], [F.desc("cents"), F.asc("product")], k)
-        return best.select("last_day", "position", "product", to_currency("cents").alias("revenue"))
-
-    daily_table = job.table(daily, ["day", "product"], "daily_revenue")
-    ranking_table = job.table(
-        ranking(daily_table.read().select("*", periods)), ["last_day", "position"]
-    )
+    daily_table = job.table(daily.schema, ["day", "product"], "daily_revenue")
+    ranking_table = job.table(RANKING_SCHEMA, ["last_day", "position"])
 
     def save(batch: DataFrame, number: int) -> None:
         with cached(batch):
             daily_table.upsert(batch, number)
             changed = batch.select(periods).distinct()
             rows = daily_table.read().select("*", periods).join(changed, "last_day", "left_semi")
-            ranking_table.upsert(ranking(rows), number)
+            sums = rows.groupBy("last_day", "product").agg(F.sum("cents").alias("cents"))
+            best = top_per_group(sums, ["last_day"], [F.desc("cents"), F.asc("product")], k)
+            revenue = to_currency("cents").alias("revenue")
+            ranking_table.upsert(best.select("last_day", "position", "product", revenue), number)
 
     return job.on_update(daily, save)

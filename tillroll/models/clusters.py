@@ -2,11 +2,13 @@
 
 The search starts from the fixed value segments, which MLlib's KMeans cannot do. As no step makes
 the groups looser, the result is at least as tight as the segments, and it needs no random seed.
+Most steps are taken on a coarse grid of the customers; the last ones are full passes in Spark.
 """
 
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tillroll.reports.transactions import customer_purchases
 CLUSTERS = len(VALUE_SEGMENTS)
 FEATURES = ("spend", "frequency", "recency")
 NO_VARIANCE = 1e-18
+# With 25 steps along each feature, the grid has at most 26**3 cells per segment.
+GRID_STEPS = 25
 
 Point = list[float]
 
@@ -69,13 +73,37 @@ def _nearest(centres: list[Point], weights: Point) -> Column:
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
 
 
+def _rough_centres(
+    customers: DataFrame, start: Column, cell: list[Column], weights: Point, max_steps: int
+) -> list[Point]:
+    """Where the centres settle if the customers in a grid ``cell`` can only move together."""
+    cells = customers.groupBy(start.alias("cluster"), *cell).agg(
+        F.count("*").alias("size"), *(F.avg(name).alias(name) for name in FEATURES)
+    )
+    cluster, sizes, *axes = map(np.array, cells.select("cluster", "size", *FEATURES).toArrow())
+    points = np.column_stack(axes)
+    for _ in range(max_steps):
+        members = (cluster == number for number in np.unique(cluster))
+        centres = np.array([np.average(points[own], 0, sizes[own]) for own in members])
+        earlier, cluster = cluster, ((points[:, None] - centres) ** 2 @ weights).argmin(axis=1)
+        if (cluster == earlier).all():
+            break
+    return centres.tolist()
+
+
 def _fit(customers: DataFrame, tolerance: float, max_steps: int) -> Column:
     """Move customers to the nearest mean until hardly any would move again."""
-    cluster = value_level(F.col("cents"))
-    size, *variances = customers.agg(F.count("*"), *map(F.var_pop, FEATURES)).first()
-    if not size:
-        return cluster
+    segment = value_level(F.col("cents"))
+    figures = (F.array(*map(aggregate, FEATURES)) for aggregate in (F.var_pop, F.min, F.max))
+    size, variances, lows, highs = customers.agg(F.count("*"), *figures).first()
+    if not size or not max_steps:
+        return segment
     weights = [1 / variance if variance > NO_VARIANCE else 0.0 for variance in variances]
+    cell = [
+        F.width_bucket(name, F.lit(low), F.lit(high), GRID_STEPS)
+        for name, low, high in zip(FEATURES, lows, highs)
+    ]
+    cluster = _nearest(_rough_centres(customers, segment, cell, weights, max_steps), weights)
     groups = _describe(customers, cluster, cluster)
     for _ in range(max_steps):
         proposal = _nearest(_centres(groups, weights), weights)

@@ -148,6 +148,15 @@ def test_future_spend_on_held_out_days(spark, data_dir):
         assert ((predicted - actual) ** 2).mean() < 0.8 * simple
 
 
+@pytest.mark.parametrize("day", ["2023-12-16", "2024-05-05"])
+def test_a_bulk_import_under_one_date_does_not_mislead_the_churn_model(spark, medium_dir, day):
+    imported = F.pmod(F.xxhash64("transaction_id"), F.lit(3)) == 0
+    sales = TRANSACTIONS.load(spark, medium_dir)
+    sales = sales.withColumn("date", F.when(imported, day).otherwise(F.col("date")))
+    known = outlook.churn_risk(sales).toPandas()
+    assert ((known.risk - known.churned) ** 2).mean() < 0.8 * known.churned.var(ddof=0)
+
+
 def test_forecast_on_held_out_days(spark, data_dir):
     daily = """
         SELECT category, day, coalesce(sum(amount), 0)::DOUBLE

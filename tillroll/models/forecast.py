@@ -3,8 +3,7 @@
     forecast = category's share x shop's current level x season x weekday
 
 Level, season and weekday are learned from the whole shop, whose days are far less noisy than one
-category's. A factor that the history is too short for is 1. One-off spikes, such as a bulk import
-under a single date, are left out of the learning, since they say nothing about the weeks ahead.
+category's. A factor that the history is too short for is 1. Spikes in revenue are left out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,24 +19,13 @@ WEEK = 7
 LEVEL_DAYS = 13 * WEEK
 YEAR = 52 * WEEK
 LEARNING_DAYS = YEAR + LEVEL_DAYS
-# A spike is a day with over three times the revenue that 95 % of the days stay within.
-SPIKE_FACTOR, BUSY_DAY_QUANTILE = 3, 0.95
 
 
 def _factor(part: Column, whole: Column) -> Column:
     return F.when((part >= 0) & (whole > 0), part / whole).otherwise(1.0)
 
 
-def _is_ordinary(daily: DataFrame) -> Column:
-    """Whether a row's ``age`` is not that of a spike. There can be only about twenty of those."""
-    shop = daily.where(F.col("age").between(0, LEARNING_DAYS - 1)).groupBy("age").sum("cents")
-    size = F.abs("sum(cents)")
-    limit = SPIKE_FACTOR * F.percentile(size, BUSY_DAY_QUANTILE).over(Window.partitionBy())
-    spikes = shop.withColumn("limit", limit).where(size > F.col("limit")).collect()
-    return ~F.col("age").isin([spike.age for spike in spikes])
-
-
-def _shop_forecast(daily: DataFrame, holdout: Holdout, horizon: int, ordinary: Column) -> DataFrame:
+def _shop_forecast(daily: DataFrame, holdout: Holdout, horizon: int) -> DataFrame:
     """The ``expected`` cents of the whole shop for each ``age`` from -1 to ``-horizon``.
 
     Its windows hold one row per day of the last fifteen months.
@@ -48,7 +36,8 @@ def _shop_forecast(daily: DataFrame, holdout: Holdout, horizon: int, ordinary: C
         F.col("id").cast("int").alias("age"), F.when(F.col("id") >= 0, 0).alias("cents")
     )
     history = daily.where(age.between(0, known_days - 1)).select("age", "cents")
-    shop = history.union(calendar).where(ordinary).groupBy("age").agg(F.sum("cents").alias("cents"))
+    ordinary_days = history.union(calendar).where(holdout.is_ordinary())
+    shop = ordinary_days.groupBy("age").agg(F.sum("cents").alias("cents"))
 
     def mean(youngest: int, days: int, *per: Column) -> Column:
         inside = age.between(youngest, youngest + days - 1)
@@ -71,17 +60,17 @@ def daily_forecast(
     """
     sales = dated(transactions, "category")
     daily = checkpoint(spend(sales, "category", "day").select("category", "day", "cents"))
-    holdout = hold_out(daily, horizon if backtest else 0)
+    holdout = hold_out(daily, horizon if backtest else 0, weight="cents")
     daily, age = daily.withColumn("age", holdout.age()).drop("day"), F.col("age")
 
-    history, ordinary = daily.where(age >= 0), _is_ordinary(daily)
-    last_year = sum_if((age < YEAR) & ordinary, "cents")
+    history = daily.where(age >= 0)
+    last_year = sum_if((age < YEAR) & holdout.is_ordinary(), "cents")
     share = F.try_divide("last_year", history.select(last_year).scalar())
     forecasts = (
         history.groupBy("category")
         .agg(last_year.alias("last_year"))
         .withColumn("age", F.explode(F.sequence(F.lit(-horizon), F.lit(-1))))
-        .join(_shop_forecast(daily, holdout, horizon, ordinary), "age")
+        .join(_shop_forecast(daily, holdout, horizon), "age")
         .join(daily.where(age < 0), ["category", "age"], "left")
         .select(
             "category",

@@ -31,15 +31,17 @@ def _log_spend(cents: str) -> Column:
 
 
 def _features(horizon: int) -> list[Column]:
-    counts = ("idle_days", "tenure_days", "visits", "recent_visits")
+    counts = ("quiet_days", "tenure_days", "visits", "recent_visits")
     # The visits that the customer's usual pace would have brought since the last one.
-    missed_visits = F.col("idle_days") * F.col("visits") / (F.col("tenure_days") + 1)
+    missed_visits = F.col("quiet_days") * F.col("visits") / (F.col("tenure_days") + 1)
+    seen_only_in_spikes = F.col("visits") == 0
     return [
         *map(F.log1p, counts),
         F.log1p(missed_visits),
-        F.least(F.col("idle_days") / horizon, F.lit(2.0)),
+        F.least(F.col("quiet_days") / horizon, F.lit(2.0)),
         _log_spend("lifetime_cents"),
         _log_spend("recent_cents"),
+        seen_only_in_spikes.cast("double"),
     ]
 
 
@@ -49,7 +51,7 @@ def _visits(age: Column, days: int) -> Column:
     Counting different days instead would take a second shuffle of nearly every row.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (age * PERIODS / days).cast("int"))
-    return F.bit_count(F.bit_or(F.when(age.between(0, days - 1), bit).otherwise(0)))
+    return F.bit_count(F.bit_or(F.when(age < days, bit).otherwise(0)))
 
 
 def _snapshots(transactions: DataFrame, horizon: int, backtest: bool) -> DataFrame:
@@ -61,18 +63,21 @@ def _snapshots(transactions: DataFrame, horizon: int, backtest: bool) -> DataFra
 
     def snapshot(training: bool) -> Column:
         age = F.col("age") - (step_back if training else 0)
-        past, recent = age >= 0, age.between(0, horizon - 1)
         outcome = age.between(-(step_back if training else horizon), -1)
+        # The models see only ordinary days, while the reported figures cover all of them.
+        seen = F.when(holdout.is_ordinary() & (age >= 0), age)
         return F.struct(
             F.lit(training).alias("training"),
-            F.min(F.when(past, age)).alias("idle_days"),
-            F.max(age).alias("tenure_days"),
-            _visits(age, max(holdout.history_days, 1)).alias("visits"),
-            _visits(age, horizon).alias("recent_visits"),
-            sum_if(past, "cents").alias("lifetime_cents"),
-            sum_if(recent, "cents").alias("recent_cents"),
-            sum_if(outcome, "cents").alias("later_cents"),
-            (~F.bool_or(outcome)).alias("churned"),
+            F.min(F.when(age >= 0, age)).alias("idle_days"),
+            to_currency(sum_if(age.between(0, horizon - 1), "cents")).alias("recent_spend"),
+            F.coalesce(F.min(seen), F.lit(0)).alias("quiet_days"),
+            F.coalesce(F.max(seen), F.lit(0)).alias("tenure_days"),
+            _visits(seen, max(holdout.history_days, 1)).alias("visits"),
+            _visits(seen, horizon).alias("recent_visits"),
+            sum_if(seen.isNotNull(), "cents").alias("lifetime_cents"),
+            sum_if(seen < horizon, "cents").alias("recent_cents"),
+            sum_if(outcome & holdout.is_ordinary(), "cents").alias("later_cents"),
+            (~F.bool_or(outcome & holdout.is_ordinary())).alias("churned"),
         )
 
     return (
@@ -123,7 +128,7 @@ def future_spend(
     snapshots = _snapshots(transactions, horizon, backtest)
     spends = _scored(snapshots, horizon, _log_spend("later_cents"), learner).select(
         "customer_id",
-        to_currency("recent_cents").alias("recent_spend"),
+        "recent_spend",
         to_currency("later_cents").alias("actual_spend"),
         F.expm1(F.greatest("score", F.lit(0.0))).alias("predicted_spend"),
     )

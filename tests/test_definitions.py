@@ -5,6 +5,7 @@ import pytest
 from tests.compare import assert_matches_sql, plan_of
 from tests.shop import Sale, write_folder
 from tillroll.plans.catalogue import all_plans, definitions
+from tillroll.reports import baskets
 from tillroll.sources.tables import TRANSACTIONS
 
 PLANS, DEFINITIONS = all_plans(), definitions()
@@ -37,3 +38,13 @@ def test_days_at_the_ends_and_in_the_gap_of_the_calendar(spark, tmp_path, name,
     sales = [Sale(day, f"C{day}", date=f"{month}-{day:02d}") for day in (6, 9, 12)]
     data_dir = write_folder(tmp_path, {TRANSACTIONS.name: sales})
     assert_matches_sql(PLANS[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+
+@pytest.mark.parametrize("clique_size", [2, 4, 1000])
+def test_ranks_are_the_same_when_long_baskets_become_cliques(
+    spark, monkeypatch, awkward_dir, clique_size
+):
+    monkeypatch.setattr(baskets, "SMALL_CATALOGUE", 0)
+    monkeypatch.setattr(baskets, "CLIQUE_SIZE", clique_size)
+    ranks = baskets.anchor_rank(TRANSACTIONS.load(spark, awkward_dir))
+    assert_matches_sql(ranks, DEFINITIONS["anchor_product_rank"], awkward_dir)

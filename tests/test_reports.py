@@ -102,6 +102,21 @@ def test_a_vast_basket_of_one_off_products_still_counts(spark):
     assert_same_rows(baskets.families(sales), [("X", "Y", "X", 2), ("Y", "X", "X", 2)])
 
 
+def test_a_vast_basket_is_ranked_without_listing_its_links(spark):
+    n = 20_000
+    lots = [Sale(1, "Reseller", f"Lot {number}") for number in range(n - 1)]
+    sales = frame(spark, [*lots, Sale(1, "Reseller", "X"), Sale(1, "A", "X"), Sale(1, "A", "Y")])
+    links, cliques = baskets.Baskets.of(sales).links_and_cliques()
+    assert (links.count(), cliques.count()) == (1, n)
+
+    ranks = baskets.anchor_rank(sales, steps=1, damping=1.0)
+    received = {"X": (n, 2), "Y": (1, 1 / n), "Lot 7": (n - 1, (n - 2) / (n - 1) + 1 / n)}
+    assert_same_rows(
+        ranks.where(F.col("product").isin(*received)),
+        [(name, partners, got / (n + 1)) for name, (partners, got) in received.items()],
+    )
+
+
 def test_the_numbers_up_to_a_thousand(spark):
     rows = [(None, None), *(("AB"[n % 2], n) for n in range(1, 1001))]
     numbers = frame(spark, rows, KEYED_VALUES)

@@ -3,10 +3,10 @@
 Every link is given once, and nodes are whole numbers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import BYTES_PER_VALUE, broadcast_if_small, may_broadcast
+from tillroll.operators.lookups import BYTES_PER_VALUE, as_lookup, broadcast_if_small, may_broadcast
 from tillroll.sources.workspace import cached, checkpoint, checkpoint_and_measure
 
 STEPS_PER_CHECKPOINT = 5
@@ -25,26 +25,76 @@ def _per_node(frame: DataFrame, nodes: int) -> DataFrame:
     return broadcast_if_small(frame, nodes * BYTES_PER_NODE)
 
 
-def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Each ``node`` with its number of ``neighbours`` and its weighted PageRank ``score``."""
+def _bitmaps(rows: DataFrame, owner: str, member: str) -> DataFrame:
+    """Each owner's set of members, as 64 ``bits`` for each ``word`` that has any."""
+    bits = F.expr(f"bit_or(shiftleft(1L, int({member} & 63)))").alias("bits")
+    return rows.groupBy(owner, F.shiftright(member, 6).alias("word")).agg(bits)
+
+
+def _degrees(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Each node's number of different ``neighbours`` and its ``strength``, or summed weight."""
+    strength = F.sum("weight").alias("strength")
+    if cliques is None:
+        return edges.groupBy("node").agg(F.count("*").alias("neighbours"), strength)
+
+    # A neighbour may be met in several cliques and by a link too, so the sets are united.
+    met = cliques.join(as_lookup(_bitmaps(cliques, "clique", "node")), "clique")
+    reached = (
+        _bitmaps(edges, "node", "neighbour")
+        .union(met.select("node", "word", "bits"))
+        .groupBy("node", "word")
+        .agg(F.bit_count(F.bit_or("bits")).alias("reached"))
+    )
+    reaches_itself = (F.count("clique") > 0).cast("int")
+    return (
+        reached.unionByName(edges, allowMissingColumns=True)
+        .unionByName(cliques, allowMissingColumns=True)
+        .groupBy("node")
+        .agg((F.sum("reached") - reaches_itself).alias("neighbours"), strength)
+    )
+
+
+def _received(ranks: DataFrame, edges: DataFrame, cliques: DataFrame | None, n: int) -> DataFrame:
+    """What a ``node`` is passed along each edge and in each clique, and at what ``weight``."""
+    offer = F.col("offer")
+    offers = _per_node(ranks.select("node", F.expr("score / strength AS offer")), n)
+    received = edges.join(offers.withColumnRenamed("node", "neighbour"), "neighbour").select(
+        "node", "weight", (offer * F.col("weight")).alias("received")
+    )
+    if cliques is None:
+        return received
+    from_the_others = F.sum(offer).over(Window.partitionBy("clique")) - offer
+    return received.union(cliques.join(offers, "node").select("node", "weight", from_the_others))
+
+
+def page_rank(
+    links: DataFrame, steps: int, damping: float, cliques: DataFrame | None = None
+) -> DataFrame:
+    """Each ``node`` with its number of ``neighbours`` and its weighted PageRank ``score``.
+
+    ``cliques`` stand for further links without spelling them out: every two nodes of a ``clique``
+    are linked with weight 1. They have a row per member ``node``, whose ``weight`` is the number
+    of other members.
+    """
     edges = _both_directions(checkpoint(links))
-    degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    ranks, measured = checkpoint_and_measure(edges.groupBy("node").agg(*degree), n=F.count("*"))
+    degrees, measured = checkpoint_and_measure(_degrees(edges, cliques), n=F.count("*"))
     nodes = max(measured["n"], 1)
-    ranks = ranks.withColumn("score", F.lit(1 / nodes))
     if may_broadcast(links.sparkSession, nodes * BYTES_PER_NODE):
-        # The same limit bounds a node's edges. With those in one partition, no step shuffles.
+        # The same limit bounds a node's edges. With those in one partition, no step shuffles them.
         edges = edges.repartition("node")
 
-    offer = [F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("offer")]
-    score = (1 - damping) / nodes + damping * F.sum(F.col("offer") * F.col("weight"))
+    ranks = degrees.withColumn("score", F.lit(1 / nodes))
+    strength = F.sum("weight").alias("strength")
+    score = ((1 - damping) / nodes + damping * F.sum("received")).alias("score")
+    # With cliques a step reads the ranks twice, so the plan would double with every step.
+    interval = STEPS_PER_CHECKPOINT if cliques is None else 1
     with cached(edges, fill=True):
         for step in range(1, steps + 1):
-            offers = edges.join(_per_node(ranks.select(*offer), nodes), "neighbour")
-            ranks = offers.groupBy("node").agg(*degree, score.alias("score"))
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+            ranks = _received(ranks, edges, cliques, nodes).groupBy("node").agg(strength, score)
+            if step % interval == 0 or step == steps:
                 ranks = checkpoint(ranks)
-    return ranks.select("node", "neighbours", "score")
+    scores = _per_node(ranks.select("node", "score"), nodes)
+    return degrees.join(scores, "node").select("node", "neighbours", "score")
 
 
 def strongest_link_groups(links: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from tillroll.operators.lookups import as_lookup
 from tillroll.reports.transactions import dated
 from tillroll.sources.workspace import checkpoint, checkpoint_and_measure
 
+# This many products have at most eight million links between them.
+SMALL_CATALOGUE = 4096
+CLIQUE_SIZE = 256
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -56,6 +60,25 @@ class Baskets:
         pairs = itemsets.pair_counts(shared, longest=self.catalogue.count()).where(linked)
         return pairs.toDF("node", "neighbour", "weight")
 
+    def links_and_cliques(self) -> tuple[DataFrame, DataFrame | None]:
+        """The same graph, with long baskets kept as cliques unless the catalogue is small.
+
+        A small catalogue bounds the number of links however many baskets there are. With a large
+        one, a single long basket could add billions.
+        """
+        if self.catalogue.count() <= SMALL_CATALOGUE:
+            return self.links(), None
+        size = F.size("items")
+        shared, measured = checkpoint_and_measure(self.contents.where(size >= 2), most=F.max(size))
+        links = Baskets(shared.where(size < CLIQUE_SIZE), self.catalogue).links()
+        if (measured["most"] or 0) < CLIQUE_SIZE:
+            return links, None
+        numbered = shared.where(size >= CLIQUE_SIZE).select(
+            "items", F.monotonically_increasing_id().alias("clique"), (size - 1).alias("weight")
+        )
+        members = numbered.select("clique", F.explode("items").alias("node"), "weight")
+        return links, checkpoint(members)
+
 
 def bought_together(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share baskets; ``lift`` says how much more often than by chance."""
@@ -107,7 +130,8 @@ def families(transactions: DataFrame, min_baskets: int = 2) -> DataFrame:
 def anchor_rank(transactions: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each product is among joint purchases, as PageRank scores that add up to 1."""
     baskets = Baskets.of(transactions)
-    ranks = graphs.page_rank(baskets.links(), steps, damping)
+    links, cliques = baskets.links_and_cliques()
+    ranks = graphs.page_rank(links, steps, damping, cliques)
     return baskets.named(ranks, product="node").select(
         "product", F.col("neighbours").alias("partners"), "score"
     )

@@ -1,5 +1,7 @@
 """Every plan against its SQL definition, on realistic, awkward, all-null and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql, plan_of
@@ -12,16 +14,28 @@ PLANS, DEFINITIONS = all_plans(), definitions()
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if name in DEFINITIONS])
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "blank_dir", "empty_dir"])
-def test_plan_matches_its_definition(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
+def compare(spark, data_dir, name):
     result = PLANS[name](spark, data_dir)
     steps = plan_of(result)
     assert not [step for step in FORBIDDEN_STEPS if step in steps]
     assert_matches_sql(result, DEFINITIONS[name], data_dir)
 
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "blank_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcomes of the selected comparisons. Being mostly planning, several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in selected})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name in DEFINITIONS])
+def test_plan_matches_its_definition(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in DEFINITIONS])
 def test_other_plans_keep_their_columns_without_data(spark, blank_dir, empty_dir, name):
     blank, empty = (PLANS[name](spark, folder) for folder in (blank_dir, empty_dir))

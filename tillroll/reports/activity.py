@@ -152,10 +152,7 @@ def rolling_active_customers(
     last_day = F.max("start").over(Window.partitionBy())
     reach = F.greatest(F.date_add("start", "length"), F.lead("start").over(timeline))
     age = F.datediff("day", "start")
-    active = (
-        sum_if(age < F.least("length", F.lit(days)), "customers")
-        for days in periods
-    )
+    active = (sum_if(age < F.least("length", F.lit(days)), "customers") for days in periods)
     return (
         spells.withColumn("end", F.least(reach, last_day))
         .withColumn("day", each_day("start", "end"))

@@ -1,6 +1,6 @@
 """Why revenue moved: from one year to the next, and through later changes to the records."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day
@@ -8,6 +8,7 @@ from tillroll.functions.money import amount_cents, sum_if, to_currency
 from tillroll.operators.lookups import as_lookup
 from tillroll.reports.corrections import deciding_changes
 from tillroll.reports.transactions import by_year, dated, totals
+from tillroll.sources.workspace import checkpoint_and_measure
 
 
 def revenue_bridge(transactions: DataFrame) -> DataFrame:
@@ -42,15 +43,14 @@ def revenue_bridge(transactions: DataFrame) -> DataFrame:
         "dropped_products": sum_if(dropped, -before),
         "revenue": F.sum(after),
     }
-    year, all_years = F.col("year"), Window.partitionBy()
-    compared = (year > F.min(year).over(all_years)) & (year < F.max(year).over(all_years))
-    return (
-        products.groupBy("year", "category")
-        .agg(*(to_currency(part).alias(name) for name, part in parts.items()))
-        .withColumn("compared", compared)
-        .where("compared")
-        .drop("compared")
+    bridges, years = checkpoint_and_measure(
+        products.groupBy("year", "category").agg(
+            *(to_currency(part).alias(name) for name, part in parts.items())
+        ),
+        first=F.min("year"),
+        beyond=F.max("year"),
     )
+    return bridges.where((F.col("year") > years["first"]) & (F.col("year") < years["beyond"]))
 
 
 def restatement(transactions: DataFrame, changes: DataFrame) -> DataFrame:

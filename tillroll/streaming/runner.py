@@ -5,7 +5,9 @@ keys it touched. A batch that is repeated after a stop therefore saves the same
 nothing is counted twice. No job sets a watermark, because no record is ever too late.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 RESULT = "result"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those settings that it lacks; a query copies them when it starts."""
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -44,14 +61,8 @@ class StreamJob:
         """Start the query that makes the named output."""
         when = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**when).option("checkpointLocation", self.path(f"progress/{name}"))
-        unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, STATE_SETTINGS[key])
+        with _state_settings(self.spark):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def on_update(
         self, totals: DataFrame, save: Callable[[DataFrame, int], None]

@@ -78,6 +78,20 @@ def test_copies_are_combined_before_the_shuffle_and_parsed_once(spark, tmp_path,
     assert running.lastProgress.numInputRows == 50
 
 
+def test_a_batch_can_be_repeated_after_its_table_was_merged(spark, awkward_dir, tmp_path):
+    rows, inbox = awkward_tables()[FEED.name], str(tmp_path / "inbox")
+    job = StreamJob(spark, str(tmp_path / "job"), merge_every=2)
+    for parts in (range(4), [4]):
+        for part in parts:
+            add_file(inbox, rows[part::5], FEED)
+        arriving = FEED.stream(spark, inbox, files_per_batch=1)
+        wait_for(sales.start_daily_category_sales(arriving, job))
+        forget_last_batch(job.folder)
+    assert Path(job.path("result/snapshot-00000003")).exists()
+    assert not Path(job.path("result/batch-00000000")).exists()
+    assert_matches_sql(job.result(), definitions()["stream_daily_category_sales"], awkward_dir)
+
+
 def test_word_counts_follow_arriving_files(spark, awkward_dir, tmp_path):
     lines = [line or "" for *_, line in awkward_tables()["text_lines"]]
     inbox, job = tmp_path / "inbox", StreamJob(spark, str(tmp_path / "job"))

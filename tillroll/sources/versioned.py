@@ -18,6 +18,7 @@ from tillroll.sources.formats import read_json_fields, write_json_object, write_
 from tillroll.sources.tables import MissingTableError
 
 LAYOUT_FILE = "table.json"
+MERGE_EVERY = 20
 REMOVED = "removed"
 
 
@@ -53,7 +54,7 @@ class KeyedTable:
     have a boolean column ``removed``, a true value takes the key out of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge_every: int = 20):
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = MERGE_EVERY):
         layout = read_json_fields(spark, f"{root}/{LAYOUT_FILE}")
         if not layout:
             raise MissingTableError(f"No keyed table at {root}")
@@ -70,7 +71,7 @@ class KeyedTable:
         root: str,
         schema: StructType,
         key: Sequence[str],
-        merge_every: int = 20,
+        merge_every: int = MERGE_EVERY,
     ) -> "KeyedTable":
         """Record the table's columns and key for its readers. Existing rows stay."""
         layout = {"key": list(key), "schema": schema.toNullable().jsonValue()}
@@ -83,7 +84,7 @@ class KeyedTable:
         snapshot = self._snapshots.latest()
         if len(list(self._batches.finished(after=snapshot))) >= self._merge_every:
             self._write(self._current(), self._snapshots.path(batch), superseded_by=batch + 1)
-            # The snapshot before this one stays, for readers that have already begun.
+            # The snapshot before this one stays, for readers under way and for a repeated batch.
             self._discard_superseded(snapshot)
 
     def read(self, before: float = math.inf) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.sources.versioned import KeyedTable
+from tillroll.sources.versioned import MERGE_EVERY, KeyedTable
 
 # State that is never dropped outgrows the heap, so it goes to RocksDB unless the session objects.
 STATE_SETTINGS = {
@@ -46,12 +46,14 @@ class StreamJob:
     """Where a streaming job keeps its progress and results, and when it looks for input.
 
     Starting a job on the same ``folder`` resumes it. With an ``interval`` such as '1 minute' it
-    keeps running; without one it processes what has arrived and ends.
+    keeps running; without one it processes what has arrived and ends. Its saved tables merge their
+    batches after ``merge_every`` of them: fewer make reading cheaper and writing dearer.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    merge_every: int = MERGE_EVERY
 
     def path(self, name: str) -> str:
         """The place of one of the job's outputs."""
@@ -72,7 +74,7 @@ class StreamJob:
 
     def table(self, schema: StructType, key: Sequence[str], name: str = RESULT) -> KeyedTable:
         """Declare one of the job's saved tables."""
-        return KeyedTable.declare(self.spark, self.path(name), schema, key)
+        return KeyedTable.declare(self.spark, self.path(name), schema, key, self.merge_every)
 
     def keep_current(self, totals: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """Mirror a streaming aggregate in the job's result table."""

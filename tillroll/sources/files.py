@@ -56,14 +56,15 @@ def is_replaceable(spark: SparkSession, path: str) -> bool:
     return is_complete(spark, path) or all(map(SPARK_OUTPUT_NAME.match, names_in(spark, path)))
 
 
-def require_apart(spark: SparkSession, *paths: str) -> None:
-    """Fail if one path is or holds another, since replacing it would destroy that one too."""
+def in_full(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
 
-    def in_full(path: str) -> str:
-        system, location = _locate(spark, path)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    for outer, inner in pairwise(sorted(map(in_full, paths))):
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Fail if one path is or holds another, since replacing it would destroy that one too."""
+    for outer, inner in pairwise(sorted(f"{in_full(spark, path)}/" for path in paths)):
         if inner.startswith(outer):
             raise UnsafePathError(f"Inputs and outputs must lie apart, but {outer} holds {inner}")
 
@@ -97,15 +98,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file at a path that is still free."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file by renaming a finished draft, so no reader sees half of it."""
     system, target = _locate(spark, path)
     draft = _hadoop(spark, "Path")(target.getParent(), f".{target.getName()}.{uuid4().hex}")
-    stream = system.create(draft)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), text.encode())
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

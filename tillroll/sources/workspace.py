@@ -8,7 +8,16 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillroll.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, measured from the first row on, keep memory low even if single rows are large.
+STAGING_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,6 +57,50 @@ def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFr
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it has ended.
+
+    Otherwise they fill the executors' disks until a garbage collection happens to find them.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def stage(frame: DataFrame, path: str) -> DataFrame:
+    """Write a large intermediate result as compressed Parquet at a new path, and read it back."""
+    with releasing_shuffles(frame.sparkSession):
+        frame.write.options(**STAGING_OPTIONS).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder in the shared one, for tables that are needed only within a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self._folder = spark, new_folder(spark, label)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        files.remove_folder(self.spark, self._folder)
+
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid4().hex}"
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Write a frame to the folder and read it back."""
+        return stage(frame, self.new_path())
+
+
 @contextmanager
 def cached(frame: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
     """Keep a frame on the executors within the block. Lost parts are redone from its lineage.

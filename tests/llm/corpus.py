@@ -19,7 +19,8 @@ CLASHING = "score matches class digest spans ids node row m s part start content
 def prose(seed, words):
     """A text that shares no long passage with that of another seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    syllables = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(text, seed, edits):
@@ -44,7 +45,7 @@ def odd_rows():
         (7, prose("second of one id", 60)),
         (None, prose("no id", 70)),
         (None, None),
-        (-8, "A  b  ▁ c  \r\n d\x00e 😀 İ é ́x <|endoftext|> <s> it's﻿ "),
+        (-8, "A\u00a0 b\u2003 ▁ c  \r\n d\x00e 😀 İ e\u0301 \u0301x <|endoftext|> <s> it's\ufeff "),
         (2**62 + 1, "a" * 3000),
         (2**62 + 2, "ab " * 1000),
     ]

@@ -29,7 +29,8 @@ def planted_rows():
     rows = [(99, f"{prose('a', 20_000)} {ITEMS[1][1]} {prose('b', 9000)} {ODD_ITEMS[3][1]}")]
     for number, item in ITEMS:
         words = item.split()
-        scattered = f" {prose(number, 40)} ".join(" ".join(words[n : n + 9]) for n in range(0, 400, 5))
+        fragments = (" ".join(words[n : n + 9]) for n in range(0, 400, 5))
+        scattered = f" {prose(number, 40)} ".join(fragments)
         forms = [item, item.upper().replace(" ", ",\n"), edited(item, 1, 1), scattered]
         forms += [" ".join(words[: len(words) * tenths // 10]) for tenths in (3, 6, 8, 9)]
         rows += [(100 + 10 * number + n, f"{prose(n, 90)} {form}") for n, form in enumerate(forms)]

@@ -30,12 +30,14 @@ def plain_classes(data):
 @pytest.mark.parametrize("text", ["", "short", "a" * WINDOW, prose(1, 300) + "z" * 99])
 def test_rolling_entropy_equals_that_of_each_window(text):
     data = text.encode()
-    assert fingerprints.entropy_classes(np.frombuffer(data, np.uint8)).tolist() == plain_classes(data)
+    rolled = fingerprints.entropy_classes(np.frombuffer(data, np.uint8))
+    assert rolled.tolist() == plain_classes(data)
 
 
 def test_landmarks_are_the_leftmost_minima_across_tiles_and_texts():
     sizes = [0, 5, 70_000, 19, 20, 66_000, 300]
-    texts = Lists(np.random.default_rng(1).integers(0, 40, sum(sizes), "u1"), np.cumsum([0, *sizes]))
+    data = np.random.default_rng(1).integers(0, 40, sum(sizes), np.uint8)
+    texts = Lists(data, np.cumsum([0, *sizes]))
     found = [row for tile in landmarks(texts, np.asarray, 1, 20) for row in zip(*tile)]
     assert len({place for _, place, _, _ in found}) == len(found)
     assert [(text, n, place) for text, place, a, b in found for n in range(a, b)] == [

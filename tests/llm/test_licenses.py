@@ -22,11 +22,12 @@ def plain_mentions(text):
     words = plain_words(text)
     phrases = [(name.split(), label) for name, label in LICENSE_NAMES.items()]
     places = range(len(words))
-    return [(n, label) for n in places for name, label in phrases if words[n : n + len(name)] == name]
+    return [(n, label) for n in places for own, label in phrases if words[n : n + len(own)] == own]
 
 
 def plain_notices(text, notices, threshold):
-    stride, pairs = max(len(plain_words(n.text)) for n in notices), list(pairwise(plain_words(text)))
+    stride = max(len(plain_words(notice.text)) for notice in notices)
+    pairs = list(pairwise(plain_words(text)))
     for notice in notices:
         template = set(pairwise(plain_words(notice.text)))
         blocks = {n: pairs[n : n + 2 * stride] for n in range(0, len(pairs), stride)}

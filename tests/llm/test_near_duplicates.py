@@ -29,7 +29,8 @@ def plain_classes(rows, threshold=0.8):
     totals = {text: bag.total() for text, bag in bags.items()}
 
     def alike(one, other):
-        shared = sum(min(bags[one][s], bags[other][s]) for s in bags[one].keys() & bags[other].keys())
+        common = bags[one].keys() & bags[other].keys()
+        shared = sum(min(bags[one][shingle], bags[other][shingle]) for shingle in common)
         return shared and shared / (totals[one] + totals[other] - shared) >= threshold
 
     group = plain_components(bags, (pair for pair in combinations(bags, 2) if alike(*pair)))

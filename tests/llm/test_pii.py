@@ -49,8 +49,8 @@ def test_the_common_kinds_equal_the_plain_rules(spark):
     chance = random.Random(1)
     rows = odd_rows() + [(n, "".join(chance.choices(parts, k=n % 60))) for n in range(100, 1500)]
     found = [
-        (doc_id, tuple((s["kind"], s["start"], s["end"]) for s in spans if s["kind"] in PLAIN_RULES))
-        for doc_id, spans in rows_of(find_personal_data(frame_of(spark, rows)))
+        (doc_id, tuple((s["kind"], s["start"], s["end"]) for s in own if s["kind"] in PLAIN_RULES))
+        for doc_id, own in rows_of(find_personal_data(frame_of(spark, rows)))
     ]
     assert Counter(found) == Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
     assert {kind for _, spans in found for kind, *_ in spans} == set(PLAIN_RULES)

@@ -37,9 +37,9 @@ def test_repeats_of_every_shape_are_removed_to_the_byte(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     passage, base = prose("passage", 60), prose("base", 300)
     letters = "".join(random.Random(3).choices("abcdefgh", k=399))
-    texts = [f"{prose(n, n % 50)}{passage[n % 7 : -1 - n % 11]}{prose(-n, n % 9)}" for n in range(150)]
+    texts = [prose(n, n % 50) + passage[n % 7 : -1 - n % 11] + prose(-n, n % 9) for n in range(150)]
     texts += [edited(base, n, 6) for n in range(12)]
-    texts += [f"<{letters[:200]}>", f"[{letters[:200]}]", f"<{letters[200:]}>", f"[{letters[200:]}]"]
+    texts += [part.join(marks) for part in (letters[:200], letters[200:]) for marks in ("<>", "[]")]
     texts += [prose("inner", 50).join("xyz"), "q" * 200, "r" * 201, "0123456" * 12_000]
     texts += [prose("long", 30_000)[65_000:66_000]]
     rows = odd_rows() + list(enumerate(texts, 100))
@@ -55,7 +55,8 @@ def test_chance_repeats_in_a_tiny_alphabet(spark, configure):
 
 
 def test_deliveries_merge_like_binary_counting_and_survive_a_stop(spark, tmp_path, monkeypatch):
-    deliveries = [[(n, prose(n % 5, 60) + prose(-n, 40)) for n in (2 * d, 2 * d + 1)] for d in range(4)]
+    documents = [(n, prose(n % 5, 60) + prose(-n, 40)) for n in range(8)]
+    deliveries = [documents[n : n + 2] for n in range(0, 8, 2)]
     folder, sizes, plans, merge = str(tmp_path / "index"), [], [], suffix_index.merge
 
     def stopping(*arrays):

@@ -22,7 +22,8 @@ from tillroll.llm.token_counts import LengthTable, count_tokens, fit_length_tabl
 from tillroll.llm.tokenizer import Tokenizer, WorkerCache, tokenizer_path
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0  　▁aB1.'sΣé́語😀", "  ", "<|endoftext|>", "<s>"]
+BLANKS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000▁"
+TRICKY = [*BLANKS, *"aB1.'sΣé\u0301語😀", "  ", "<|endoftext|>", "<s>"]
 
 
 @cache
@@ -129,7 +130,7 @@ def test_the_store_returns_odd_rows_in_order_and_any_single_token(spark, tmp_pat
 
     flat = list(chain(*ids))
     inside = [*range(0, len(flat) - 1, 97), len(flat) - 1]
-    asked = spark.createDataFrame([(n,) for n in [*inside, 0, -1, len(flat), None]], "position long")
+    asked = spark.createDataFrame(zip([*inside, 0, -1, len(flat), None]), "position long")
     assert sorted(rows_of(token_store.tokens_at(asked, folder))) == [(n, flat[n]) for n in inside]
     with pytest.raises(AnalysisException):
         token_store.write_token_store(frame_of(spark, rows), folder, tokenizer_path(WORDS), 2)
@@ -171,7 +172,8 @@ def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, text, paddi
 def test_the_pieces_of_the_corpus_cover_every_id_once(spark, small_dir):
     ids = {doc_id: library_ids(text) + [1] for doc_id, text in rows_in(small_dir)}
     covered = Counter()
-    for doc_id, start, length, crc, total, *_ in sorted(queries.packed_pieces(spark, small_dir).collect()):
+    pieces = sorted(queries.packed_pieces(spark, small_dir).collect())
+    for doc_id, start, length, crc, total, *_ in pieces:
         assert (start, total) == (covered[doc_id], len(ids[doc_id]))
         assert crc == checksum(ids[doc_id][start : start + length])
         covered[doc_id] += length

@@ -1,4 +1,4 @@
-"""The lexicon, its folding and what it learns. The insulting sentences are made up for the tests."""
+"""The lexicon, its folding and what it learns. The insults are made up for the tests."""
 
 from collections import Counter
 
@@ -21,7 +21,7 @@ def labels_of(spark, rows):
     [
         ("You IDIOT!", " you idiot "),
         ("1d10t, id!ot; $tup1d b@st4rd", " idiot idiot stupid bastard "),
-        ("іdіоt ＩＤＩＯＴ 𝐢𝐝𝐢𝐨𝐭 ídïót id​iot", " idiot idiot idiot idiot idiot "),
+        ("іdіоt ＩＤＩＯＴ 𝐢𝐝𝐢𝐨𝐭 ídïo\u0301t id\u200biot", " idiot idiot idiot idiot idiot "),
         ("@someone paid $15 in 2024", " someone paid 15 in 2024 "),
         ("a\n\n\x00b", " a b "),
         ("", " "),
@@ -32,7 +32,8 @@ def test_folding(text, folded):
 
 
 def test_terms_count_as_whole_words_outside_exceptions(spark):
-    lexicon = Lexicon({"jerk": 1, "you jerk": 2, "trash": 4}, ["knee jerk", "jerk chicken", "a trash can"])
+    exceptions = ["knee jerk", "jerk chicken", "a trash can"]
+    lexicon = Lexicon({"jerk": 1, "you jerk": 2, "trash": 4}, exceptions)
     cases = {
         "jerk jerk": 2,
         "jerky trashed": 0,
@@ -86,4 +87,5 @@ def test_held_out_labels_do_not_change_any_score(spark, small_dir, tmp_path):
     flipped = labels_of(spark, [(n, toxic ^ (n in held_out)) for n, toxic in labels])
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     load(spark, small_dir).write.parquet(str(tmp_path / "documents.parquet"))
-    assert held_out and sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores)
+    again = queries.toxicity_scores(spark, str(tmp_path)).collect()
+    assert held_out and sorted(again) == sorted(scores)

@@ -14,9 +14,10 @@ def _downwards(one, other) -> list:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between whole numbers in two columns, each ``node`` and its smallest ``root``.
 
-    The roots themselves get no row. In each step a node's smallest neighbour becomes its parent, the
-    node is linked to its grandparent, and its other links move to the parents at both ends (Liu and
-    Tarjan, 2019). That needs aggregates and joins only, so a node's links never meet in one task.
+    The roots themselves get no row. In each step a node's smallest neighbour becomes its parent,
+    the node is linked to its grandparent, and its other links move to the parents at both ends (Liu
+    and Tarjan, 2019). That needs aggregates and joins only, so a node's links never meet in one
+    task.
     """
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
     edges = links.select(*_downwards(*links.columns)).where(node != root)

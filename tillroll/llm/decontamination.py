@@ -58,7 +58,8 @@ def _with_matches(
         sets = Bags.of(rows["text"].combine_chunks(), shingle_words).shingles
         index = rows["item_id"].combine_chunks(), ContainmentIndex(sets, threshold)
         shard = spark.sparkContext.broadcast(index)
-        searched = searched.withColumn(column, F.concat(column, _search(spark, shard, shingle_words)))
+        found = _search(spark, shard, shingle_words)
+        searched = searched.withColumn(column, F.concat(column, found))
         if number < shards - 1:
             # Finishing the pass here means that no worker ever holds two shards.
             path = new_folder(spark, "searched")

@@ -85,14 +85,14 @@ def merged_spans(spans: Column) -> Column:
 
 
 def replace_spans(content: Column, spans: Column, filler: Callable[[Column], Column]) -> Column:
-    """The bytes with each of the ordered, separate spans replaced by the string ``filler`` gives."""
+    """The bytes with each of the ordered, separate spans replaced by its ``filler`` string."""
 
     def rewrite(data: Column, cuts: Column) -> Column:
         def kept_before(n: Column, end: Column) -> Column:
             start = F.coalesce(F.get(cuts, n - 1)["end"], F.lit(0))
             return byte_range(data, start, end).cast("string")
 
-        parts = F.transform(cuts, lambda cut, n: F.concat(kept_before(n, cut["start"]), filler(cut)))
+        parts = F.transform(cuts, lambda c, n: F.concat(kept_before(n, c["start"]), filler(c)))
         return F.concat(F.array_join(parts, ""), kept_before(F.size(cuts), F.length(data)))
 
     return let(content, lambda data: let(spans, lambda cuts: rewrite(data, cuts))).cast("binary")

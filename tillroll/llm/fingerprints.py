@@ -104,6 +104,11 @@ def digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
     return Lists(np.packbits(bits), chains * FILTER_BYTES).to_binary()
 
 
+def _filters(chain: bytes) -> list[int]:
+    starts = range(0, len(chain), FILTER_BYTES)
+    return [int.from_bytes(chain[start : start + FILTER_BYTES], "big") for start in starts]
+
+
 def _shared_bits(one: int, other: int) -> float:
     """The bits that two filters owe to common features."""
     fewer, more = sorted((one.bit_count(), other.bit_count()))
@@ -118,10 +123,7 @@ def compare(one: bytes | None, other: bytes | None) -> float:
         return float(not one and not other)
     if one == other:
         return 1.0
-    left, right = (
-        [int.from_bytes(chain[n : n + FILTER_BYTES], "big") for n in range(0, len(chain), FILTER_BYTES)]
-        for chain in (one, other)
-    )
+    left, right = _filters(one), _filters(other)
     explained, best_of_right = 0.0, [0.0] * len(right)
     for bits in left:
         shared = [_shared_bits(bits, partner) for partner in right]

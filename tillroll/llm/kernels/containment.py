@@ -63,7 +63,8 @@ class Partition(NamedTuple):
         owners = owners_of(counts)
         starts = texts.offsets[owners] + ranges(0, counts) * self.block_size
         # A text's last block is filled up with its last shingle.
-        places = np.minimum(starts + np.arange(self.block_size)[:, None], texts.offsets[owners + 1] - 1)
+        last = texts.offsets[owners + 1] - 1
+        places = np.minimum(starts + np.arange(self.block_size)[:, None], last)
         blocks, agreements = texts.values.astype(np.uint32)[places], []
         for function, (factor, sieve) in enumerate(zip(factors, self.sieve)):
             minima = (blocks * factor).min(axis=0)

@@ -13,7 +13,9 @@ import numpy as np
 
 from tillroll.llm.kernels.arrays import offsets_of
 
-SCHEMA = "struct<alphabet: binary, levels: array<struct<chunks: binary, more: binary, ranks: binary>>>"
+SCHEMA = """
+    struct<alphabet: binary, levels: array<struct<chunks: binary, more: binary, ranks: binary>>>
+"""
 CHUNK_BITS, WORD_BITS, WORDS_PER_RANK = 8, 64, 8
 ID_TYPE = np.dtype("<u4")
 LEVEL_TYPES = {"chunks": np.dtype("u1"), "more": np.dtype("<u8"), "ranks": np.dtype("<u4")}

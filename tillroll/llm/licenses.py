@@ -72,7 +72,8 @@ class _Scanner:
             found.append(starts * len(self.phrases) + number)
         starts, phrase = np.divmod(np.sort(np.concatenate(found)), max(len(self.phrases), 1))
         row = words.owner_at(starts)
-        return struct_lists(row, rows, word=starts - words.offsets[row], label=self.labels.take(phrase))
+        word = starts - words.offsets[row]
+        return struct_lists(row, rows, word=word, label=self.labels.take(phrase))
 
     def _blocks(self, words: Lists, places: np.ndarray, rows: int) -> pa.Array:
         places = places[places + 1 < words.offsets[words.owner_at(places) + 1]]
@@ -103,7 +104,7 @@ class _Scanner:
 
 
 def _token_ranks(blocks: DataFrame, tokens: int) -> np.ndarray:
-    """Each of the templates' tokens' place by the number of blocks that hold it, the rarest first."""
+    """Each template token's place by the number of blocks that hold it, the rarest first."""
     counts = np.zeros(tokens, np.int64)
     for token, count in blocks.select(F.explode("tokens")).groupBy("col").count().collect():
         counts[token] = count
@@ -126,7 +127,8 @@ def _matches(
     )
 
     ordered = F.sort_array(F.transform("tokens", lambda token: F.lit(ranks)[token.cast("int")]))
-    size, needed, common = F.size("tokens"), F.col("needed"), F.array_intersect("tokens", "template")
+    size, needed = F.size("tokens"), F.col("needed")
+    common = F.array_intersect("tokens", "template")
     return (
         blocks.withColumn("tokens", ordered)
         .select("*", F.posexplode("tokens").alias("position", "token"))
@@ -135,7 +137,8 @@ def _matches(
         .where((size >= needed) & (size - F.col("position") >= needed))
         # A pair is verified at its first common token only, so it comes out once.
         .where((F.array_min(common) == F.col("token")) & (F.size(common) >= needed))
-        .select("row", "block", "label", "family", (F.size(common) / F.size("template")).alias("containment"))
+        .withColumn("containment", F.size(common) / F.size("template"))
+        .select("row", "block", "label", "family", "containment")
     )
 
 
@@ -148,9 +151,9 @@ def scan_licenses(
     """Each row's ``doc_id``, ``n_words``, ``mentions``, ``notices``, ``labels`` and ``score``.
 
     ``mentions`` give the ``word`` at which each of the ``names`` starts, counted from 0, and its
-    ``label``. ``notices`` give each matched ``label`` with its best ``containment`` and the ``word``
-    at which the first such block starts. Notices of a family that tie at a place all count.
-    ``labels`` unites both, and ``score`` is the best containment.
+    ``label``. ``notices`` give each matched ``label`` with its best ``containment`` and the
+    ``word`` at which the first such block starts. Notices of a family that tie at a place all
+    count. ``labels`` unites both, and ``score`` is the best containment.
 
     A null or empty text has no words and the score 0, and a very long one is scanned whole.
     Repeated rows and null ids each keep their row, other columns are ignored, and an empty table
@@ -174,12 +177,12 @@ def scan_licenses(
         .groupBy("row", "label")
         .agg(F.max(containment).alias("containment"), first_best.alias("word"))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("label", "containment", "word"))).alias("notices"))
+        .agg(F.collect_list(F.struct("label", "containment", "word")).alias("notices"))
     )
     mentioned = F.when(F.size("mentions") > 0, MENTION_SCORE).otherwise(0.0)
     return (
         scanned.join(found, "row", "left")
-        .withColumn("notices", F.coalesce("notices", F.array()))
+        .withColumn("notices", F.sort_array(F.coalesce("notices", F.array())))
         .select(
             "doc_id",
             "n_words",

@@ -58,7 +58,7 @@ class Likeness:
         return math.ceil(math.log(MISS_PROBABILITY) / math.log(differs))
 
     def sign(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of shingles as ``weight``, and its ``buckets`` if it has any shingle."""
+        """Each text's number of shingles as ``weight``, and its ``buckets`` unless that is 0."""
         bags = Bags.of(texts, self.shingle_words)
         filled = bags.shingles.sizes > 0
         ranks = darts.signatures(bags.shingles, bags.counts.values, self.bands * self.rows_per_band)
@@ -96,8 +96,9 @@ def _nodes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     kind = "struct<weight: long, buckets: array<long>>"
     sign = column_function(documents.sparkSession, likeness.sign, kind, CHUNK_BYTES)
     return (
-        documents.select(document_id(), text_digest().alias("digest"), sign(document_text()).alias("s"))
-        .groupBy("digest", "s.weight", "s.buckets")
+        documents.select(document_id(), text_digest(), sign(document_text()))
+        .toDF("doc_id", "digest", "signature")
+        .groupBy("digest", "signature.weight", "signature.buckets")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -113,9 +114,9 @@ def _members(nodes: DataFrame) -> DataFrame:
 
 def _spokes(members: DataFrame) -> DataFrame:
     """All members but the most central one of their bucket, which is their ``other``."""
-    order = F.struct("centrality", F.col("node").alias("other"), F.col("weight").alias("other_weight"))
-    hubs = members.groupBy("bucket").agg(F.max(order).alias("hub"))
-    spokes = members.join(as_lookup(hubs.select("bucket", "hub.other", "hub.other_weight")), "bucket")
+    hub = F.col("node").alias("other"), F.col("weight").alias("other_weight")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", *hub)).alias("hub"))
+    spokes = members.join(as_lookup(hubs.select("bucket", "hub.*").drop("centrality")), "bucket")
     return spokes.where(F.col("node") != F.col("other")).drop("centrality")
 
 
@@ -152,7 +153,9 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(as_lookup(buckets.where(F.col("classes") > 1).drop("classes")), "bucket")
 
 
-def _hopeful(members: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+def _hopeful(
+    members: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch
+) -> DataFrame:
     """The members whose ``foreign`` weight, on shingles of other classes, could be a link's."""
     involved = scratch.stage(texts.join(members.select("node", "root").distinct(), "node"))
     columns = "node long, root long, shingle long, count long"
@@ -188,10 +191,13 @@ def _crossing_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _roots(documents: DataFrame, nodes: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+def _roots(
+    documents: DataFrame, nodes: DataFrame, likeness: Likeness, scratch: Scratch
+) -> DataFrame:
     """The ``root`` of every ``node`` that is not one itself."""
     members = scratch.stage(_members(nodes))
-    texts, spokes = scratch.stage(_texts(documents, nodes, members)), scratch.stage(_spokes(members))
+    texts = scratch.stage(_texts(documents, nodes, members))
+    spokes = scratch.stage(_spokes(members))
     weights = F.col("weight"), F.col("other_weight")
     similar_size = spokes.where(likeness.could_link(F.least(*weights), *weights))
     roots = connected_components(scratch.stage(_links(similar_size, texts, likeness)))
@@ -207,7 +213,7 @@ def _roots(documents: DataFrame, nodes: DataFrame, likeness: Likeness, scratch:
 
 
 def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """A lookup of the texts in classes of several rows, and whether each is its class's ``first``."""
+    """A lookup of the texts in classes of several rows, and whether each is the ``first``."""
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         nodes = scratch.stage(_nodes(documents, likeness))
         nodes = _rooted(nodes, _roots(documents, nodes, likeness, scratch))
@@ -227,9 +233,9 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     """Each row's ``doc_id``, the smallest id in its class as ``class_id``, and the ``class_size``.
 
     Texts without words, such as null and empty ones, are alike only if they are equal. A very long
-    text is compared whole, and a similarity right at the threshold links. Repeated rows and null ids
-    each keep their row and are classed by their text. Other columns are ignored, and an empty table
-    gives no rows.
+    text is compared whole, and a similarity right at the threshold links. Repeated rows and null
+    ids each keep their row and are classed by their text. Other columns are ignored, and an empty
+    table gives no rows.
     """
     rows = documents.select(document_id(), text_digest().alias("digest"))
     return rows.join(_classes(documents, likeness), "digest", "left").select(
@@ -245,7 +251,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     Null ids come last. Of rows that tie, the same text stays in every run.
     """
     column = free_name(documents, "class")
-    classes, found = _classes(documents, likeness).select(F.struct("*").alias(column)), F.col(column)
+    classes = _classes(documents, likeness).select(F.struct("*").alias(column))
+    found = F.col(column)
     classed = documents.join(classes, text_digest() == found["digest"], "left")
     leading = classed.where(found["first"] & found["class_id"].eqNullSafe(F.col("doc_id")))
     return classed.where(found.isNull()).union(leading.dropDuplicates([column])).drop(column)

@@ -108,7 +108,7 @@ def pack_sequences(
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """A row per boundary record, with its ``sequence_id`` and its own ``ids`` out of the sequence."""
+    """A row per boundary record, with its ``sequence_id`` and its own part of the ``ids``."""
     start, end = F.col("offset"), F.col("offset") + F.col("length")
     own_ids = byte_range(F.col("ids"), start * ID_TYPE.itemsize, end * ID_TYPE.itemsize)
     return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", own_ids)

@@ -175,7 +175,7 @@ def _spans_of(recogniser: Recogniser, order: int, text: Column, content: Column)
             ends(matches, gaps, F.octet_length).alias("byte_end"),
         )
         valid = F.filter(proposed, lambda match: recogniser.valid(match["value"]))
-        return F.transform(valid, lambda match: span(match["value"], match["end"], match["byte_end"]))
+        return F.transform(valid, lambda m: span(m["value"], m["end"], m["byte_end"]))
 
     def placed(matches: Column) -> Column:
         spans = let(F.split(text, recogniser.pattern), lambda gaps: confirmed(matches, gaps))

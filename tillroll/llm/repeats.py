@@ -3,7 +3,8 @@
 The suffix index lists the suffixes that begin alike, and a window can be repeated only among the
 windows that chose such suffixes. Here those windows are compared in full. They are sorted by group
 into even ranges and compared chunk by chunk, so no group has to fit one task. The first and last
-group of a chunk may go on elsewhere; their windows also meet in one more shuffle, by 128-bit digest.
+group of a chunk may go on elsewhere; their windows also meet in one more shuffle, by 128-bit
+digest.
 """
 
 from collections.abc import Iterator
@@ -46,7 +47,7 @@ def _contexts(texts: DataFrame, matches: DataFrame, length: int) -> DataFrame:
 
 
 def _compare(chunks: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
-    """Spans that repeat within a chunk, and with a ``digest`` the windows that may repeat beyond."""
+    """Spans that repeat within a chunk, and with a ``digest`` the windows that may do so beyond."""
     for chunk in chunks:
         groups, keys, starts = (chunk[name].to_numpy() for name in ("group", "doc_key", "start"))
         contexts = arrays.Lists.from_binary(chunk["context"])
@@ -102,7 +103,8 @@ def repeated_spans(index: SuffixIndex, since: int = 0) -> DataFrame:
             .where((F.col("chunks") > 1) & F.isnotnull("doc_key"))
         )
         spans = found.where(F.isnull("digest")).union(across_chunks.drop("chunks"))
-        united = spans.groupBy("doc_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        listed = F.collect_list(F.struct("start", "end"))
+        united = spans.groupBy("doc_key").agg(listed.alias("spans"))
         united = united.withColumn("spans", merged_spans(F.col("spans")))
         return stage(united, new_folder(index.spark, "repeated-spans"))
 
@@ -132,9 +134,10 @@ def remove_repeats(
     """Index the documents in ``batches`` and return them :func:`without_repeats`.
 
     A byte goes if a string of ``min_length`` bytes covers it that also starts anywhere else, in the
-    same document or another. All occurrences go, the first too, so repeated rows lose all their text
-    unless it is shorter than that. A null or empty text keeps nothing, a very long one is searched
-    whole, and null ids keep their row. Other columns are ignored, and an empty table gives no rows.
+    same document or another. All occurrences go, the first too, so repeated rows lose all their
+    text unless it is shorter than that. A null or empty text keeps nothing, a very long one is
+    searched whole, and null ids keep their row. Other columns are ignored, and an empty table gives
+    no rows.
     """
     spark = documents.sparkSession
     index = SuffixIndex(spark, new_folder(spark, "suffix-index"), min_length)

@@ -6,8 +6,8 @@ sorted by their first ``depth`` bytes, within buckets that spread each array ove
 
 A new batch gets an array of its own, which is merge-scanned against each level. Then it joins the
 levels like a carry in binary counting, so ``n`` batches make at most ``log2(n) + 1`` levels and a
-suffix is rewritten at most ``log2(n)`` times. Levels are bucketed, sorted tables: neither a scan nor
-a merge shuffles them.
+suffix is rewritten at most ``log2(n)`` times. Levels are bucketed, sorted tables: neither a scan
+nor a merge shuffles them.
 
 The folder holds the ``texts``, the ``matches`` that each batch brought to light, the
 ``levels``, and ``index.json``, which lists what counts and is replaced last.
@@ -57,8 +57,8 @@ def _prefix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
 def _suffixes(chunks: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Columns]:
     """The chosen suffixes. Those that begin like an earlier one of their chunk get a ``salt``.
 
-    They are known to be matches already, so they may lie in any bucket. That spreads the suffixes of
-    a passage that a large part of the corpus shares.
+    They are known to be matches already, so they may lie in any bucket. That spreads the suffixes
+    of a passage that a large part of the corpus shares.
     """
     depth = 1 << ((min_length // 3).bit_length() - 1)
     for chunk in chunks:
@@ -215,7 +215,8 @@ class SuffixIndex:
         levels, matches = list(self.levels), []
         for batch in sorted(files.names_in(self.spark, f"{self.folder}/{name}")):
             if batch.startswith("batch="):
-                matches.append(self._add_batch(self._read([f"{name}/{batch}"], TEXT_COLUMNS), levels))
+                stored = self._read([f"{name}/{batch}"], TEXT_COLUMNS)
+                matches.append(self._add_batch(stored, levels))
         deliveries = [*self.deliveries, {"texts": name, "matches": matches}]
         state = {"min_length": self.min_length, "buckets": self.buckets}
         state |= {"deliveries": deliveries, "levels": levels}

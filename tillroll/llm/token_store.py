@@ -86,7 +86,8 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 def _tokens_of(segment: pa.RecordBatch) -> Columns:
     positions = segment["positions"].flatten().to_numpy()
     codes = DirectCodes.from_record(segment["ids"][0].as_py())
-    return {"position": positions, "token_id": codes.at(positions - segment["run_start"][0].as_py())}
+    places = positions - segment["run_start"][0].as_py()
+    return {"position": positions, "token_id": codes.at(places)}
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:

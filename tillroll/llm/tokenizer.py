@@ -23,7 +23,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 STRINGS_PER_CALL = 2000
 CACHED_PRETOKENS, LONGEST_CACHED = 200_000, 64
 # Blanks in many arrangements, to try whether a tokenizer ever looks across a pre-token's edge.
-TRIAL_TEXT = "It's one of the  best,\nin a\n\n way. \n  Of 12 345\t x\r\nnaïve ́я 語 <s> ( ) .\nA "
+TRIAL_TEXT = "It's one of the  best,\nin a\n\n way. \n  Of 12 345\t x\r\nï \u0301я 語 <s> ( ) .\nA "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -129,7 +129,7 @@ def _score(measured: Column, lexicon: Lexicon) -> Column:
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
-    """Each row's ``doc_id``, ``score`` from 0 to 1, ``n_words``, ``n_matches`` and their ``weight``.
+    """Each row's ``doc_id``, ``score`` from 0 to 1, ``n_words``, ``n_matches`` and ``weight``.
 
     Only the text counts. A null or empty one gets the score of a text without matches, and a very
     long one is read whole. Terms that overlap all count. Repeated rows and null ids each keep their
@@ -196,8 +196,8 @@ def fit_lexicon(
 ) -> Lexicon:
     """Add the ``max_terms`` most telling words of the labelled documents, and fit the scale.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, and an id labelled both
-    ways is toxic. Without any label the lexicon stays as it is.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, and an id labelled
+    both ways is toxic. Without any label the lexicon stays as it is.
 
     A word counts once for each different word that precedes it. So a toxic text with many copies
     does not turn its harmless words into terms.
@@ -211,7 +211,8 @@ def fit_lexicon(
         counts = (
             contexts.where(F.col("word") != "")
             .groupBy("word")
-            .agg(_different_contexts(True).alias("toxic"), _different_contexts(False).alias("clean"))
+            .agg(_different_contexts(toxic=True), _different_contexts(toxic=False))
+            .toDF("word", "toxic", "clean")
         )
         terms = _learn_terms(scratch.stage(counts), max_terms)
         lexicon = replace(start, weights={**start.weights, **terms})

@@ -63,9 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the sequences.
 
-    Null and empty texts pass the filters as copies of each other, so one of them is packed as a lone
-    end id. Of repeated rows one stays, very long texts are processed whole, further columns are
-    handed on up to the packing, and an empty table gives no sequences.
+    Null and empty texts pass the filters as copies of each other, so one of them is packed as a
+    lone end id. Of repeated rows one stays, very long texts are processed whole, further columns
+    are handed on up to the packing, and an empty table gives no sequences.
     """
     output_dir, docs = output_dir or new_folder(spark, "corpus"), load(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):

@@ -39,11 +39,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date if there is such a column."""
-    masked = mask_personal_data(docs)
+    """Replace personal data by tags. A column ``n_chars`` changes as much as the text's length."""
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return mask_personal_data(docs)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    masked = mask_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

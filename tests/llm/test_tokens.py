@@ -16,10 +16,11 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import frame_of, library_ids, odd_rows, prose, rows_in
-from tillroll.llm import packing, queries, token_store, tokenizer
+from tillroll.llm import packing, queries, token_store
 from tillroll.llm.kernels.direct_codes import DirectCodes
+from tillroll.llm.kernels.id_cache import IdCache
 from tillroll.llm.token_counts import LengthTable, count_tokens, fit_length_table
-from tillroll.llm.tokenizer import Tokenizer, WorkerCache, tokenizer_path
+from tillroll.llm.tokenizer import Tokenizer, tokenizer_path
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLANKS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000▁"
@@ -66,14 +67,18 @@ def test_a_tokenizer_that_looks_across_blanks_gets_whole_texts(tmp_path):
     assert ids == library.encode("one\ntwo three").ids + [0]
 
 
-def test_the_worker_cache_stays_bounded_and_keeps_what_recurs(monkeypatch):
-    monkeypatch.setattr(tokenizer, "CACHED_PRETOKENS", 10)
-    asked = []
-    cached = WorkerCache(lambda keys: asked.extend(keys) or list(map(len, keys)))
+def test_a_crowded_cache_answers_rightly_and_keeps_what_recurs():
+    cached, asked = IdCache(size_bytes=200, highest_id=50_000), []
+
+    def encode(pretokens):
+        asked.extend(pretokens.to_pylist())
+        return loaded(WORDS).encode_pretokens(pretokens)
+
     for number in range(100):
-        assert cached.look_up(pa.array(["the", f"{number:05}"])) == [3, 5]
+        words = ["the", f"the{number}", "the\0", "1234567890", "a" * (number % 30 + 1)]
+        found = cached.look_up(pa.array(words), encode).to_arrow().to_pylist()
+        assert found == list(map(library_ids, words))
     assert asked.count("the") == 1
-    assert len(cached.young) + len(cached.old) <= 24
 
 
 def test_the_length_table_never_answers_for_another_pretoken():

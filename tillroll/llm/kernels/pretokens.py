@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from tillroll.llm.kernels.arrays import Lists
 
-SPACE, LINE_FEED = b" \n"
+SPACE, LINE_FEED, FULL_STOP, COMMA = b" \n.,"
 
 
 class Pretokens(NamedTuple):
@@ -23,7 +23,7 @@ class Pretokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, cut: bool = True) -> "Pretokens":
-        """Cut before every space or line feed that follows something other than a blank.
+        """Cut before a space or line feed after a non-blank, and a stop or comma after A to Z.
 
         Nothing is lost: a text is its pre-tokens end to end. Without ``cut`` it is a single one.
         """
@@ -34,6 +34,8 @@ class Pretokens(NamedTuple):
             # In UTF-8, every blank beyond ASCII begins with C2 or with E1 to E3.
             starts[2:-1] &= data[:-2] != 0xC2
             starts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+            is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+            starts[1:-1] |= ((data[1:] == FULL_STOP) | (data[1:] == COMMA)) & is_letter
         starts[offsets] = True
         bounds = np.flatnonzero(starts)
         encoded = Lists(data, bounds).to_binary().dictionary_encode()

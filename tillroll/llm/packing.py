@@ -26,10 +26,16 @@ FRAGMENT_COLUMNS = """
 """
 
 
+def _narrowed(ids: np.ndarray) -> bytes:
+    """The ids in as few bytes each as the highest needs."""
+    return ids.astype(np.min_scalar_type(ids.max()).newbyteorder("<")).tobytes()
+
+
 def _cut(run: pa.RecordBatch, length: int, whole: bool) -> Columns:
     """The fragments of a run that fill a sequence, or else those that do not."""
     origin = run["run_start"][0].as_py()
-    ids = Lists.from_binary(run["ids"], ID_TYPE).values
+    width = len(run["ids"][0].as_buffer()) // run["run_tokens"][0].as_py()
+    ids = Lists.from_binary(run["ids"], f"<u{width}").values.astype(ID_TYPE)
     doc_ids, doc_tokens = run["documents"].flatten().flatten()
     documents = Lists(ids, offsets_of(doc_tokens.to_numpy()))
     fragments = Lists(ids, np.union1d([0, len(ids)], np.arange(-origin % length, len(ids), length)))
@@ -96,10 +102,10 @@ def pack_sequences(
     if length < 1:
         raise ValueError("A sequence must have room for at least one id")
     texts = documents.select(document_id(), document_text())
-    runs = token_runs.encode_runs(texts, tokenizer_file, end_id, np.ndarray.tobytes, "binary")
+    runs = token_runs.encode_runs(texts, tokenizer_file, end_id, _narrowed, "binary")
     runs = stage(runs, new_folder(documents.sparkSession, "token-runs"))
     runs = token_runs.placed(runs, token_runs.part_starts(runs))
-    runs = runs.select("run_start", "documents", "ids")
+    runs = runs.select("run_start", "run_tokens", "documents", "ids")
     whole, ends = (
         map_chunks(runs, partial(_cut, length=length, whole=wanted), FRAGMENT_COLUMNS, ONE_ROW)
         for wanted in (True, False)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.expressions import document_id, document_text
 from tillroll.llm.kernels.arrays import Lists, hashes_of, struct_lists
 from tillroll.llm.tasks import Columns, column_function, map_partitions
-from tillroll.llm.tokenizer import LONGEST_CACHED, Tokenizer
+from tillroll.llm.tokenizer import Tokenizer
 
 TABLE_ENTRIES = 1 << 16
-SLOTS_PER_ENTRY = 4
+SLOTS_PER_ENTRY, LONGEST_KEY = 4, 32
 SUMMARY_COLUMNS = "summary array<struct<pretoken: string, count: long>>"
 
 
@@ -80,7 +80,7 @@ def fit_length_table(
     def tally(chunk: pa.RecordBatch) -> pa.Table:
         distinct, codes = tokenizer.value.pretokens(chunk["text"])
         counts = pa.table({"pretoken": distinct, "count": np.bincount(codes.values)})
-        return counts.filter(pc.less_equal(pc.binary_length(distinct), LONGEST_CACHED))
+        return counts.filter(pc.less_equal(pc.binary_length(distinct), LONGEST_KEY))
 
     def unpack(chunk: pa.RecordBatch) -> pa.Table:
         return pa.Table.from_struct_array(chunk["summary"].flatten())
@@ -94,7 +94,7 @@ def fit_length_table(
     for mergers in (math.isqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))), 1):
         summaries = summarise(summaries.repartition(mergers), unpack)
     frequent = summaries.toArrow()["summary"].combine_chunks().flatten().field("pretoken")
-    lengths = tokenizer.value.encode_pretokens(frequent.to_pylist()).sizes
+    lengths = tokenizer.value.encode_pretokens(frequent).sizes
     tokenizer.destroy()
     return LengthTable.of(frequent, lengths)
 
@@ -116,7 +116,7 @@ def count_tokens(
         distinct, codes = tokenizer.value.pretokens(texts)
         lengths = first_tier.value.look_up(distinct)
         missed = np.flatnonzero(lengths < 0)
-        lengths[missed] = tokenizer.value.lengths.look_up(distinct.take(missed))
+        lengths[missed] = tokenizer.value.look_up(distinct.take(missed)).sizes
         return Lists(lengths[codes.values], codes.offsets).sums()
 
     return documents.select(document_id(), document_text()).select(

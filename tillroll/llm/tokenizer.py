@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from array import array
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -16,12 +16,13 @@ from pyspark.sql import SparkSession
 
 from tillroll.llm.kernels.arrays import Lists, offsets_of
 from tillroll.llm.kernels.direct_codes import ID_TYPE
+from tillroll.llm.kernels.id_cache import IdCache
 from tillroll.llm.kernels.pretokens import Pretokens
 from tillroll.shipping import ship_library
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-STRINGS_PER_CALL = 2000
-CACHED_PRETOKENS, LONGEST_CACHED = 200_000, 64
+STRINGS_PER_CALL = 128
+CACHE_BYTES = 80 * 1024 * 1024
 # Blanks in many arrangements, to try whether a tokenizer ever looks across a pre-token's edge.
 TRIAL_TEXT = "It's one of the  best,\nin a\n\n way. \n  Of 12 345\t x\r\nï \u0301я 語 <s> ( ) .\nA "
 
@@ -34,33 +35,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class WorkerCache:
-    """Results for recent pre-tokens. When the young half is full, the old half is forgotten."""
-
-    def __init__(self, compute: Callable[[list[str]], Sequence]):
-        self.compute, self.young, self.old = compute, {}, {}
-
-    def look_up(self, pretokens: pa.Array) -> list:
-        """The result for each of these different pre-tokens; the unknown are computed together."""
-        if len(self.young) > CACHED_PRETOKENS:
-            self.young, self.old = {}, self.young
-        keys = pretokens.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self.young.get, keys))
-        absent = [n for n, result in enumerate(results) if result is None]
-        for n in absent:
-            results[n] = self.old.get(keys[n])
-        unknown = [n for n in absent if results[n] is None]
-        for n, result in zip(unknown, self.compute([keys[n] for n in unknown])):
-            results[n] = result
-        self.young.update((keys[n], results[n]) for n in absent if len(keys[n]) <= LONGEST_CACHED)
-        return results
-
-
 class Tokenizer:
     """A ``.model`` file of sentencepiece or a ``.json`` file of tokenizers.
 
     It gives the library's ids without added special tokens, truncation or padding. Only the file's
-    content is sent to the executors; each worker loads it once and keeps its own caches.
+    content is sent to the executors; each worker loads it once and keeps its own cache.
     """
 
     def __init__(self, path: str):
@@ -84,6 +63,12 @@ class Tokenizer:
         library.no_padding()
         return library
 
+    def _vocabulary(self) -> dict[str, int]:
+        if self.is_sentencepiece:
+            ids = list(range(len(self._library)))
+            return dict(zip(self._library.id_to_piece(ids), ids))
+        return self._library.get_vocab()
+
     def _encode(self, strings: list[str]) -> list[list[int]]:
         if self.is_sentencepiece:
             return self._library.encode(strings, num_threads=1)
@@ -104,12 +89,8 @@ class Tokenizer:
     @cached_property
     def is_separable(self) -> bool:
         """Whether a text's ids are those of its pre-tokens. If not, texts are encoded whole."""
-        if self.is_sentencepiece:
-            pieces = self._library.id_to_piece(list(range(len(self._library))))
-        else:
-            pieces = self._library.get_vocab()
         # Vocabularies write a space as ▁ or Ġ and a line feed as Ċ.
-        if any(map(re.compile("[!-~][ \n▁ĠĊ]").search, pieces)):
+        if any(map(re.compile("[!-~][ \n▁ĠĊ]|[A-Za-z][.,]").search, self._vocabulary())):
             return False
         trial = Pretokens.of(pa.array([self._lead + TRIAL_TEXT]))
         parts = self._encode_within(trial.distinct.take(trial.codes.values).to_pylist())
@@ -124,28 +105,26 @@ class Tokenizer:
             texts = Lists(led, offsets_of(content.sizes + filled)).to_binary()
         return Pretokens.of(texts, cut=self.is_separable)
 
-    def encode_pretokens(self, pretokens: list[str]) -> Lists:
+    def encode_pretokens(self, pretokens: pa.Array) -> Lists:
         """The ids of each pre-token, straight from the library."""
         encode = self._encode_within if self.is_separable else self._encode
-        values, sizes = [np.empty(0, ID_TYPE)], []
-        for start in range(0, len(pretokens), STRINGS_PER_CALL):
-            encoded = encode(pretokens[start : start + STRINGS_PER_CALL])
-            values.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            sizes += map(len, encoded)
-        return Lists(np.concatenate(values), offsets_of(sizes))
+        strings, values, sizes = pretokens.to_numpy(False).tolist(), array("I"), array("q")
+        for start in range(0, len(strings), STRINGS_PER_CALL):
+            encoded = encode(strings[start : start + STRINGS_PER_CALL])
+            values.extend(chain.from_iterable(encoded))
+            sizes.extend(map(len, encoded))
+        return Lists(np.array(values, ID_TYPE), offsets_of(sizes))
 
     @cached_property
-    def lengths(self) -> WorkerCache:
-        """The number of ids of each pre-token."""
-        return WorkerCache(lambda pretokens: self.encode_pretokens(pretokens).sizes.tolist())
+    def _cache(self) -> IdCache:
+        return IdCache(CACHE_BYTES, max(self._vocabulary().values()))
 
-    @cached_property
-    def _packed_ids(self) -> WorkerCache:
-        return WorkerCache(lambda found: self.encode_pretokens(found).to_binary().to_numpy(False))
+    def look_up(self, pretokens: pa.Array) -> Lists:
+        """The ids of each pre-token, by way of this worker's cache."""
+        return self._cache.look_up(pretokens, self.encode_pretokens)
 
     def encode(self, texts: pa.Array, end_id: int) -> Lists:
         """The ids of each text, followed by ``end_id``."""
         pretokens = self.pretokens(texts)
-        packed = pa.array(self._packed_ids.look_up(pretokens.distinct), pa.large_binary())
-        ids = pretokens.spread(Lists.from_binary(packed, ID_TYPE))
+        ids = pretokens.spread(self.look_up(pretokens.distinct))
         return Lists(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.sizes + 1))

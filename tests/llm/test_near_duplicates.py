@@ -74,6 +74,15 @@ def test_classes_equal_those_of_all_pairs(spark, threshold):
     assert Counter(rows_of(found)) == Counter(plain_classes(rows, threshold))
 
 
+def test_links_that_no_central_node_reveals_are_found_wave_by_wave(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FIRST_WAVE", 12)
+    monkeypatch.setattr(near_duplicates, "PARTNERS_PER_SALT", 10)
+    # Copies of a text that is itself absent. They link only where their edits happen to coincide.
+    rows = [(n, edited(prose("absent", 110), n, 1 + n % 3)) for n in range(240)]
+    found = near_duplicate_classes(frame_of(spark, rows))
+    assert Counter(rows_of(found)) == Counter(plain_classes(rows))
+
+
 def test_a_large_group_and_a_common_passage_take_few_comparisons(spark, monkeypatch):
     base, passage, compared = prose("base", 300), prose("passage", 150), []
     rows = [(n, edited(base, n, 2)) for n in range(1200)]

@@ -6,9 +6,9 @@ weighted Jaccard similarity reaches the threshold, and a class is what the links
 1. Equal texts become one node, whose signature is cut into bands. A band's value is a bucket.
 2. In each bucket, every node is compared with the most central one. That settles a group of near
    copies of any size with a number of comparisons in proportion to it.
-3. Buckets that still hold several classes are finished exactly. A node leaves if it shares too
-   little with other classes to be linked to any, which is the fate of texts that merely have a
-   passage in common. Only those that stay are compared across classes.
+3. Buckets that still hold several classes are finished without losing a link. Prefix, positional
+   and bitmap filters rule out most pairs, such as texts that merely have a passage in common. A
+   node meets its remaining partners in growing waves, and stops once it has joined their class.
 
 Every comparison is exact, so no false link is made, and the banding misses a pair right at the
 threshold with a probability of at most ``MISS_PROBABILITY``.
@@ -26,7 +26,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.expressions import document_id, document_text, free_name, text_digest
 from tillroll.llm.kernels import darts
 from tillroll.llm.kernels.arrays import Lists, mix, offsets_of, structs
-from tillroll.llm.kernels.shingles import SHINGLE_WORDS, Bags
+from tillroll.llm.kernels.shingles import SHINGLE_WORDS, Bags, shingles
 from tillroll.llm.tasks import Columns, column_function, map_chunks
 from tillroll.operators.lookups import as_lookup
 from tillroll.sources.workspace import Scratch
@@ -34,7 +34,8 @@ from tillroll.sources.workspace import Scratch
 MIN_SIMILARITY = 0.8
 MISS_PROBABILITY = 5e-6
 CHUNK_BYTES = 256 * 1024
-NODES_PER_SALT = 500
+FIRST_WAVE, WAVE_GROWTH, PARTNERS_PER_SALT = 1024, 16, 256
+PARITY_WORDS = 16
 # Bounds on a similarity are eased by this much, so that rounding cannot cost a link.
 SLACK = 1e-9
 
@@ -80,12 +81,22 @@ class Likeness:
         bags = Bags.of(nodes["text"], self.shingle_words)
         owners = bags.shingles.owners()
         return {
-            "node": nodes["node"].take(owners),
-            "root": nodes["root"].take(owners),
+            **{name: nodes[name].take(owners) for name in ("node", "root", "weight")},
             "shingle": bags.shingles.values.view(np.int64),
             "count": bags.counts.values,
         }
 
+    def parities(self, texts: pa.Array) -> pa.Array:
+        """A bitmap in which each shingle flips one bit (Sandes, Teodoro and Melo, 2020).
+
+        Two texts differ in at least as many shingles as their bitmaps do in bits.
+        """
+        found, bits = shingles(texts, self.shingle_words), 64 * PARITY_WORDS
+        places = found.owners() * bits + (found.values % bits).view(np.int64)
+        flips = np.bincount(places, minlength=len(texts) * bits)
+        words = np.packbits(flips & 1).view(np.int64)
+        return Lists(words, np.arange(len(texts) + 1) * PARITY_WORDS).to_arrow()
+
     def could_link(self, overlap: Column, weight: Column, other_weight: Column) -> Column:
         """Whether an overlap of this size would link texts of these weights."""
         return overlap * (1 + self.threshold) >= (self.threshold - SLACK) * (weight + other_weight)
@@ -128,8 +139,8 @@ def _texts(documents: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFr
 
 
 def _links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    others = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-    compared = pairs.select("node", "other").distinct().join(texts, "node").join(others, "other")
+    pairs, texts = pairs.select("node", "other").distinct(), texts.select("node", "text")
+    compared = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
     return map_chunks(compared, likeness.confirm, "node long, other long")
 
 
@@ -137,58 +148,79 @@ def _rooted(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return frame.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several classes, with figures on their bucket."""
-    buckets = (
-        members.groupBy("bucket", "root")
+def _unsettled(members: DataFrame, key: str) -> DataFrame:
+    """The members of the groups that hold several classes, with figures on their group."""
+    groups = (
+        members.groupBy(key, "root")
         .agg(F.count("*").alias("size"), F.min("weight").alias("lightest"))
-        .groupBy("bucket")
+        .groupBy(key)
         .agg(
             F.count("*").alias("classes"),
             F.max(F.struct("size", "root"))["root"].alias("main_root"),
             F.min("lightest").alias("lightest"),
-            F.ceil(F.sum("size") / NODES_PER_SALT).alias("salts"),
+            F.sum("size").alias("size"),
         )
     )
-    return members.join(as_lookup(buckets.where(F.col("classes") > 1).drop("classes")), "bucket")
+    return members.join(as_lookup(groups.where(F.col("classes") > 1).drop("classes")), key)
 
 
-def _hopeful(
-    members: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch
-) -> DataFrame:
-    """The members whose ``foreign`` weight, on shingles of other classes, could be a link's."""
-    involved = scratch.stage(texts.join(members.select("node", "root").distinct(), "node"))
-    columns = "node long, root long, shingle long, count long"
-    shingles = map_chunks(involved, likeness.spell_out, columns)
-    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spread"))
-    foreign = (
-        shingles.join(as_lookup(spread.where("spread").select("shingle")), "shingle")
-        .groupBy("node")
-        .agg(F.sum("count").alias("foreign"))
+def _prefixes(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each node, every ``shingle`` that could be the rarest it shares with a linked stranger.
+
+    ``rest`` is its weight on that and all more frequent shingles of other classes, which bounds the
+    overlap in such a case.
+    """
+    columns = "node long, root long, weight long, shingle long, count long"
+    spelled = map_chunks(nodes.drop("parity"), likeness.spell_out, columns)
+    frequencies = (
+        spelled.groupBy("shingle")
+        .agg(F.count("*").alias("frequency"), (F.min("root") < F.max("root")).alias("spread"))
+        .where("spread")
     )
-    weight = F.col("weight")
-    lightest_partner = F.greatest("lightest", likeness.threshold * weight)
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     return (
-        members.join(foreign, "node")
-        .where(likeness.could_link(F.col("foreign"), weight, lightest_partner))
-        .select("bucket", "node", "root", "weight", "foreign")
+        spelled.join(as_lookup(frequencies.drop("spread")), "shingle")
+        .select("shingle", "node", "weight", F.sum("count").over(frequent_first).alias("rest"))
+        .where(F.col("rest") >= (likeness.threshold - SLACK) * F.col("weight"))
     )
 
 
-def _crossing_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of members from different classes. Those of a bucket's main class never meet."""
-    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), "salts"))
+def _crossing_pairs(members: DataFrame, reach: int, likeness: Likeness) -> DataFrame:
+    """Pair the members outside a shingle's main class with about ``reach`` of all, or with all."""
+    turn = F.floor(F.pmod(F.xxhash64("node"), F.lit(1 << 32)) / (1 << 32) * F.col("size"))
+    partners = members.where(turn < reach).withColumn("salt", F.floor(turn / PARTNERS_PER_SALT))
+    last_salt = F.floor((F.least("size", F.lit(reach)) - 1) / PARTNERS_PER_SALT)
     outsiders = members.where(F.col("root") != F.col("main_root")).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+        "shingle",
+        F.explode(F.sequence(F.lit(0), last_salt)).alias("salt"),
         F.col("node").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("root", "weight", "foreign")),
+        *(F.col(name).alias(f"other_{name}") for name in ("root", "weight", "rest", "parity")),
     )
     once = (F.col("root") == F.col("main_root")) | (F.col("root") < F.col("other_root"))
-    overlap = F.least("foreign", "other_foreign")
-    return salted.join(outsiders, ["bucket", "salt"]).where(
-        once & likeness.could_link(overlap, F.col("weight"), F.col("other_weight"))
-    )
+    weights = F.col("weight"), F.col("other_weight")
+    flips = sum(F.expr(f"bit_count(parity[{n}] ^ other_parity[{n}])") for n in range(PARITY_WORDS))
+    overlap = F.least("rest", "other_rest", (sum(weights) - flips) / 2)
+    pairs = partners.join(outsiders, ["shingle", "salt"])
+    return pairs.where(once & likeness.could_link(overlap, *weights))
+
+
+def _completed(
+    roots: DataFrame, nodes: DataFrame, likeness: Likeness, scratch: Scratch
+) -> DataFrame:
+    """The roots after all links that remain between the classes of these nodes."""
+    parities = column_function(nodes.sparkSession, likeness.parities, "array<long>", CHUNK_BYTES)
+    nodes = scratch.stage(nodes.withColumn("parity", parities("text")))
+    entries, reach = scratch.stage(_prefixes(nodes, likeness)), FIRST_WAVE
+    hopeful = likeness.could_link(F.col("rest"), F.col("weight"), F.col("lightest"))
+    while not entries.isEmpty():
+        members = _unsettled(_rooted(entries, roots), "shingle").where(hopeful)
+        members = scratch.stage(members.join(nodes.select("node", "parity"), "node"))
+        links = scratch.stage(_links(_crossing_pairs(members, reach, likeness), nodes, likeness))
+        if not links.isEmpty():
+            roots = connected_components(roots.union(links))
+        entries = members.where(F.col("size") > reach).select(*entries.columns)
+        reach *= WAVE_GROWTH
+    return roots
 
 
 def _roots(
@@ -201,15 +233,8 @@ def _roots(
     weights = F.col("weight"), F.col("other_weight")
     similar_size = spokes.where(likeness.could_link(F.least(*weights), *weights))
     roots = connected_components(scratch.stage(_links(similar_size, texts, likeness)))
-
-    members = scratch.stage(_unsettled(_rooted(spokes.select("bucket", "node", "weight"), roots)))
-    if members.isEmpty():
-        return roots
-    members = scratch.stage(_hopeful(members, texts, likeness, scratch))
-    if members.isEmpty():
-        return roots
-    links = scratch.stage(_links(_crossing_pairs(_unsettled(members), likeness), texts, likeness))
-    return roots if links.isEmpty() else connected_components(roots.union(links))
+    unsettled = _unsettled(_rooted(spokes, roots), "bucket").select("node", "root", "weight")
+    return _completed(roots, texts.join(unsettled.distinct(), "node"), likeness, scratch)
 
 
 def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:

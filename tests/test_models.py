@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, query, rows_of
 from tests.shop import Sale, frame
 from tillroll.functions.labels import PRICE_TIERS
 from tillroll.models import clusters, forecast, outlook, price_tiers, recommendations
+from tillroll.reports.transactions import dated, totals
 from tillroll.sources.tables import TRANSACTIONS
 
 AT_THE_CUTOFF = """
@@ -148,15 +149,6 @@ def test_future_spend_on_held_out_days(spark, data_dir):
         assert ((predicted - actual) ** 2).mean() < 0.8 * simple
 
 
-@pytest.mark.parametrize("day", ["2023-12-16", "2024-05-05"])
-def test_a_bulk_import_under_one_date_does_not_mislead_the_churn_model(spark, medium_dir, day):
-    imported = F.pmod(F.xxhash64("transaction_id"), F.lit(3)) == 0
-    sales = TRANSACTIONS.load(spark, medium_dir)
-    sales = sales.withColumn("date", F.when(imported, day).otherwise(F.col("date")))
-    known = outlook.churn_risk(sales).toPandas()
-    assert ((known.risk - known.churned) ** 2).mean() < 0.8 * known.churned.var(ddof=0)
-
-
 def test_forecast_on_held_out_days(spark, data_dir):
     daily = """
         SELECT category, day, coalesce(sum(amount), 0)::DOUBLE
@@ -199,6 +191,38 @@ def test_a_bulk_import_on_one_day_hardly_moves_the_forecast(spark, spike_day):
     assert forecasts == pytest.approx([10.0] * 56, rel=0.01)
 
 
+@pytest.mark.parametrize("peak", [("12-09", "12-22"), ("12-12", "12-12")])
+def test_a_peak_that_comes_every_year_is_forecast(spark, medium_dir, peak):
+    factor = F.when(F.substring("date", 6, 5).between(*peak), 4).otherwise(1)
+    sales = TRANSACTIONS.load(spark, medium_dir).withColumn("quantity", F.col("quantity") * factor)
+    known = forecast.daily_forecast(sales).toPandas()
+    age = F.datediff(F.lit(known.day.min()), "day")
+    last_year = totals(dated(sales).where(age.between(1, 364)), "category").collect()
+    flat = known.category.map({row.category: (row.cents or 0) / 100 / 364 for row in last_year})
+    guesses = known.forecast_revenue, flat
+    errors = [((guess - known.actual_revenue) ** 2).sum() for guess in guesses]
+    assert errors[0] < 0.7 * errors[1]
+
+
+def test_a_purchase_on_a_peak_day_counts_as_a_return(spark):
+    sales = [Sale(1, "Regular", date=on_day(day)) for day in range(720)]
+    sales += [Sale(1, f"C{n}", date=on_day(day)) for n in range(100) for day in (3 * n, 600)]
+    risks = outlook.churn_risk(frame(spark, sales), backtest=False).collect()
+    spends = outlook.future_spend(frame(spark, sales), backtest=False).collect()
+    assert max(row.risk for row in risks) < 0.1 and min(row.predicted_spend for row in spends) > 9
+
+
+def test_a_short_history_still_predicts_the_whole_horizon(spark):
+    sales = [Sale(1, f"C{n}", date=on_day(day)) for n in range(5) for day in range(60)]
+    spends = outlook.future_spend(frame(spark, sales), backtest=False).collect()
+    assert [row.predicted_spend for row in spends] == pytest.approx([1800] * 5)
+
+
+def test_a_model_says_when_it_had_nothing_to_learn_from(spark, caplog):
+    outlook.churn_risk(frame(spark, [Sale()]), backtest=False)
+    assert "nothing was learned" in caplog.text
+
+
 def test_recommendations_on_held_out_days(spark, data_dir):
     bought = """
         SELECT customer_id, product, day <= max(day) OVER () - 180

@@ -3,51 +3,66 @@
     forecast = category's share x shop's current level x season x weekday
 
 Level, season and weekday are learned from the whole shop, whose days are far less noisy than one
-category's. A factor that the history is too short for is 1. Spikes in revenue are left out.
+category's. That series has one number per calendar day, so it is fitted in memory. Every day of
+every year takes part; medians and winsorised means keep a single odd one from swaying the result.
+A factor that the history is too short for is 1.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import sum_if, to_currency
+from tillroll.functions.money import to_currency
 from tillroll.models.holdout import Holdout, hold_out
 from tillroll.reports.transactions import dated, spend
-from tillroll.sources.workspace import checkpoint
 
-WEEK = 7
-# Whole weeks, so that weekdays are balanced and line up from year to year.
+WEEK, YEAR = 7, 365.25
 LEVEL_DAYS = 13 * WEEK
-YEAR = 52 * WEEK
-LEARNING_DAYS = YEAR + LEVEL_DAYS
+# A date that sells this many times its week's usual in every year is an event, such as a sale day.
+EVENT_FACTOR = 2
 
 
-def _factor(part: Column, whole: Column) -> Column:
-    return F.when((part >= 0) & (whole > 0), part / whole).otherwise(1.0)
+def _ratio(part, whole):
+    return (part / whole.where(whole > 0)).clip(lower=0)
 
 
-def _shop_forecast(daily: DataFrame, holdout: Holdout, horizon: int) -> DataFrame:
-    """The ``expected`` cents of the whole shop for each ``age`` from -1 to ``-horizon``.
+def _winsorised_mean(values: pd.Series) -> float:
+    return values.clip(*values.quantile([0.05, 0.95])).mean()
 
-    Its windows hold one row per day of the last fifteen months.
-    """
-    age = F.col("age")
-    known_days = min(holdout.history_days, LEARNING_DAYS)
-    calendar = daily.sparkSession.range(-horizon, known_days, 1, 1).select(
-        F.col("id").cast("int").alias("age"), F.when(F.col("id") >= 0, 0).alias("cents")
-    )
-    history = daily.where(age.between(0, known_days - 1)).select("age", "cents")
-    ordinary_days = history.union(calendar).where(holdout.is_ordinary())
-    shop = ordinary_days.groupBy("age").agg(F.sum("cents").alias("cents"))
 
-    def mean(youngest: int, days: int, *per: Column) -> Column:
-        inside = age.between(youngest, youngest + days - 1)
-        return F.avg(F.when(inside, F.col("cents"))).over(Window.partitionBy(*per))
+def _anniversaries(holdout: Holdout, ages: np.ndarray) -> np.ndarray:
+    """For each day, the ages of the same date in every earlier year of the history."""
+    cutoff = np.datetime64(holdout.cutoff, "D")
+    days, years = (cutoff - ages)[:, None], np.arange(1, int(holdout.history_days / YEAR) + 1)
+    months = days.astype("datetime64[M]")
+    return (cutoff - (months - 12 * years + (days - months))).astype(int)
+
+
+def _season(adjusted: pd.Series, earlier: np.ndarray) -> np.ndarray:
+    """How each date compared, in earlier years, with the quarter before the first of them."""
+    smooth = adjusted.rolling(WEEK, center=True, min_periods=1).median()
+    bases = pd.Series([smooth[age + 1 :][:LEVEL_DAYS].median() for age in earlier[0]], dtype=float)
+
+    def in_each_year(series: pd.Series) -> pd.DataFrame:
+        values = series.reindex(earlier.ravel()).to_numpy()
+        return _ratio(pd.DataFrame(values.reshape(earlier.shape)), bases)
+
+    usual, days = in_each_year(smooth).mean(axis=1), in_each_year(adjusted)
+    is_event = (days.count(axis=1) > 1) & (days.min(axis=1) > EVENT_FACTOR * usual)
+    return days.mean(axis=1).where(is_event, usual).fillna(1.0).to_numpy()
+
 
-    week_a_year_ago = Window.orderBy("age").rangeBetween(YEAR - WEEK // 2, YEAR + WEEK // 2)
-    season = _factor(F.avg("cents").over(week_a_year_ago), mean(YEAR, LEVEL_DAYS))
-    weekday = _factor(mean(0, YEAR, F.pmod(age, F.lit(WEEK))), mean(0, YEAR))
-    expected = mean(0, LEVEL_DAYS) * season * weekday
-    return shop.select("age", expected.alias("expected")).where(age < 0)
+def _shop_forecast(cents: pd.Series, holdout: Holdout, horizon: int) -> tuple[float, np.ndarray]:
+    """From the shop's cents by age, its current level and its cents on each day ahead."""
+    cents = cents.reindex(range(holdout.history_days), fill_value=0)
+    ages, weekly = -np.arange(1, horizon + 1), cents.rolling(WEEK, center=True).mean()
+    weekdays = _ratio(cents, weekly).groupby(cents.index % WEEK).agg(_winsorised_mean)
+    weekdays = (weekdays / weekdays.mean()).reindex(range(WEEK)).fillna(1.0).to_numpy()
+    adjusted = _ratio(cents, pd.Series(weekdays[cents.index % WEEK]))
+    recent = weekly[:LEVEL_DAYS] if len(cents) >= WEEK else cents
+    level = float(np.nan_to_num(recent.median()))
+    return level, level * _season(adjusted, _anniversaries(holdout, ages)) * weekdays[ages % WEEK]
 
 
 def daily_forecast(
@@ -58,25 +73,24 @@ def daily_forecast(
     A ``backtest`` forecasts the latest days without seeing them and adds what was really sold.
     Otherwise the forecast is for the days to come.
     """
-    sales = dated(transactions, "category")
-    daily = checkpoint(spend(sales, "category", "day").select("category", "day", "cents"))
-    holdout = hold_out(daily, horizon if backtest else 0, weight="cents")
-    daily, age = daily.withColumn("age", holdout.age()).drop("day"), F.col("age")
-
-    history = daily.where(age >= 0)
-    last_year = sum_if((age < YEAR) & holdout.is_ordinary(), "cents")
-    share = F.try_divide("last_year", history.select(last_year).scalar())
+    sums = spend(dated(transactions, "category"), "category", "day")
+    daily, holdout = hold_out(sums.select("category", "day", "cents"), horizon if backtest else 0)
+    age, cents = F.col("age"), F.col("cents")
+    shop = daily.where(age >= 0).groupBy("age").agg(F.sum(cents).alias("shop_cents"))
+    level, expected = _shop_forecast(pd.Series(dict(shop.collect()), dtype=float), holdout, horizon)
+
+    # In the shares, a day weighs half as much after a year, and a huge day like an ordinary one.
+    weight = F.pow(0.5, age / YEAR) / F.greatest(F.abs("shop_cents"), F.lit(max(level, 1.0)))
+    weighted = daily.join(shop, "age").groupBy("category").agg(F.sum(weight * cents).alias("part"))
+    share = F.try_divide("part", weighted.select(F.sum("part")).scalar())
     forecasts = (
-        history.groupBy("category")
-        .agg(last_year.alias("last_year"))
-        .withColumn("age", F.explode(F.sequence(F.lit(-horizon), F.lit(-1))))
-        .join(_shop_forecast(daily, holdout, horizon), "age")
+        weighted.withColumn("age", F.explode(F.sequence(F.lit(-horizon), F.lit(-1))))
         .join(daily.where(age < 0), ["category", "age"], "left")
         .select(
             "category",
             F.date_sub(holdout.cutoff_day(), age).alias("day"),
-            to_currency("cents").alias("actual_revenue"),
-            to_currency(share * F.col("expected")).alias("forecast_revenue"),
+            to_currency(cents).alias("actual_revenue"),
+            to_currency(share * F.element_at(F.lit(expected), -age)).alias("forecast_revenue"),
         )
         .fillna(0.0)
     )

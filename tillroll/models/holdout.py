@@ -1,55 +1,34 @@
-"""Which days a model may learn from.
-
-The latest days are kept back, so that a prediction can be compared with what happened. One-off
-spikes, such as a bulk import under a single date, say nothing about the time ahead.
-"""
+"""Keeping the latest days back, so that a prediction can be compared with what happened."""
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import from_day_number
-
-# A spike is a day over three times the size that 95 % of the history's days stay within.
-SPIKE_FACTOR, BUSY_DAY_QUANTILE = 3, 0.95
+from tillroll.sources.workspace import checkpoint_and_measure
 
 
 class Holdout(NamedTuple):
-    """The history's last day, counted from 1970, its length and the ages of its spikes."""
+    """The history's last day, counted from 1970, and its length."""
 
     cutoff: int
     history_days: int
-    spike_ages: list[int]
 
     def cutoff_day(self) -> Column:
         """The last day of the history as a date."""
         return from_day_number(self.cutoff)
 
-    def age(self) -> Column:
-        """The days from ``day`` to the cutoff: negative for the days that are kept back."""
-        return self.cutoff - F.unix_date("day")
-
-    def is_ordinary(self) -> Column:
-        """Whether a row's ``age`` is not that of a spike."""
-        return ~F.col("age").isin(self.spike_ages)
-
 
-def hold_out(dated_rows: DataFrame, days: int, weight: str | None = None) -> Holdout:
-    """Split the rows' time span ``days`` before its end. With 0 days, all of it is history.
+def hold_out(daily_totals: DataFrame, days: int) -> tuple[DataFrame, Holdout]:
+    """Compute totals by ``day`` once, and split their time span ``days`` before its end.
 
-    A day's size is its number of rows, or their summed ``weight``. The windows see one row per day.
+    Each row gets its ``age``, the days from it to the cutoff, in place of its day. The age is
+    negative for the days that are kept back. With 0 days, the whole span is history.
     """
-    serial, age, size, calendar = F.col("serial"), F.col("age"), F.col("size"), Window.partitionBy()
-    busy = F.percentile(F.when(age >= 0, size), BUSY_DAY_QUANTILE).over(calendar)
-    last, oldest, spike_ages = (
-        dated_rows.groupBy(F.unix_date("day").alias("serial"))
-        .agg(F.abs(F.sum(weight or F.lit(1))).alias("size"))
-        .withColumn("age", F.max(serial).over(calendar) - days - serial)
-        .withColumn("spike", F.when((age >= 0) & (size > SPIKE_FACTOR * busy), age))
-        .agg(F.max(serial), F.max(age), F.collect_list("spike"))
-        .first()
-    )
-    if last is None:
-        return Holdout(0, 0, [])
-    return Holdout(last - days, max(0, oldest + 1), spike_ages)
+    serial = F.unix_date("day")
+    totals, span = checkpoint_and_measure(daily_totals, first=F.min(serial), last=F.max(serial))
+    holdout = Holdout(0, 0)
+    if span["last"] is not None:
+        holdout = Holdout(span["last"] - days, max(0, span["last"] - days - span["first"] + 1))
+    return totals.withColumn("age", holdout.cutoff - serial).drop("day"), holdout

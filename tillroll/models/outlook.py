@@ -8,6 +8,8 @@ In a ``backtest`` the cutoff lies one horizon before the latest purchase, and th
 only fill a column that reports what really happened. Otherwise the cutoff is the latest day.
 """
 
+import logging
+
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,13 +19,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_if, to_currency
 from tillroll.models.holdout import hold_out
-from tillroll.reports.transactions import customer_purchases
+from tillroll.reports.transactions import customer_purchases, purchases_per
 from tillroll.sources.workspace import checkpoint_and_measure
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 180
 REGULARISATION = 0.001
-# Activity is noted as one bit per period, which the 64 bits of a number must have room for.
-PERIODS = 60
 
 
 def _log_spend(cents: str) -> Column:
@@ -31,62 +33,51 @@ def _log_spend(cents: str) -> Column:
 
 
 def _features(horizon: int) -> list[Column]:
-    counts = ("quiet_days", "tenure_days", "visits", "recent_visits")
+    counts = ("idle_days", "tenure_days", "visits", "recent_visits")
     # The visits that the customer's usual pace would have brought since the last one.
-    missed_visits = F.col("quiet_days") * F.col("visits") / (F.col("tenure_days") + 1)
-    seen_only_in_spikes = F.col("visits") == 0
+    missed_visits = F.col("idle_days") * F.col("visits") / (F.col("tenure_days") + 1)
     return [
         *map(F.log1p, counts),
         F.log1p(missed_visits),
-        F.least(F.col("quiet_days") / horizon, F.lit(2.0)),
+        F.least(F.col("idle_days") / horizon, F.lit(2.0)),
         _log_spend("lifetime_cents"),
         _log_spend("recent_cents"),
-        seen_only_in_spikes.cast("double"),
     ]
 
 
-def _visits(age: Column, days: int) -> Column:
-    """In how many equal periods of the last ``days`` a customer bought.
+def _snapshots(transactions: DataFrame, horizon: int, backtest: bool) -> tuple[DataFrame, float]:
+    """Each customer's past and outcome, once for ``training`` and once at the cutoff.
 
-    Counting different days instead would take a second shuffle of nearly every row.
+    A history shorter than two horizons is halved, to leave both a past and an outcome. The second
+    result is how many times as long the horizon is as the outcome that could be learned.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (age * PERIODS / days).cast("int"))
-    return F.bit_count(F.bit_or(F.when(age < days, bit).otherwise(0)))
-
-
-def _snapshots(transactions: DataFrame, horizon: int, backtest: bool) -> DataFrame:
-    """Each customer's past and outcome, once for ``training`` and once at the cutoff."""
-    purchases = customer_purchases(transactions)
-    holdout = hold_out(purchases, horizon if backtest else 0)
-    # A history shorter than two horizons is halved, to leave both a past and an outcome.
-    step_back = min(horizon, holdout.history_days // 2)
+    days = purchases_per(customer_purchases(transactions), "day")
+    days, holdout = hold_out(days.select("customer_id", "day", "cents"), horizon if backtest else 0)
+    step_back = min(horizon, max(holdout.history_days // 2, 1))
 
     def snapshot(training: bool) -> Column:
         age = F.col("age") - (step_back if training else 0)
+        past, recent = age >= 0, age.between(0, horizon - 1)
         outcome = age.between(-(step_back if training else horizon), -1)
-        # The models see only ordinary days, while the reported figures cover all of them.
-        seen = F.when(holdout.is_ordinary() & (age >= 0), age)
         return F.struct(
             F.lit(training).alias("training"),
-            F.min(F.when(age >= 0, age)).alias("idle_days"),
-            to_currency(sum_if(age.between(0, horizon - 1), "cents")).alias("recent_spend"),
-            F.coalesce(F.min(seen), F.lit(0)).alias("quiet_days"),
-            F.coalesce(F.max(seen), F.lit(0)).alias("tenure_days"),
-            _visits(seen, max(holdout.history_days, 1)).alias("visits"),
-            _visits(seen, horizon).alias("recent_visits"),
-            sum_if(seen.isNotNull(), "cents").alias("lifetime_cents"),
-            sum_if(seen < horizon, "cents").alias("recent_cents"),
-            sum_if(outcome & holdout.is_ordinary(), "cents").alias("later_cents"),
-            (~F.bool_or(outcome & holdout.is_ordinary())).alias("churned"),
+            F.min(F.when(past, age)).alias("idle_days"),
+            F.max(age).alias("tenure_days"),
+            F.count_if(past).alias("visits"),
+            F.count_if(recent).alias("recent_visits"),
+            sum_if(past, "cents").alias("lifetime_cents"),
+            sum_if(recent, "cents").alias("recent_cents"),
+            sum_if(outcome, "cents").alias("later_cents"),
+            (~F.bool_or(outcome)).alias("churned"),
         )
 
-    return (
-        purchases.withColumn("age", holdout.age())
-        .groupBy("customer_id")
+    snapshots = (
+        days.groupBy("customer_id")
         .agg(F.array(snapshot(training=True), snapshot(training=False)).alias("snapshots"))
         .select("customer_id", F.inline("snapshots"))
         .where(F.col("idle_days").isNotNull())
     )
+    return snapshots, horizon / step_back if holdout.history_days > 1 else 1.0
 
 
 def _scored(snapshots: DataFrame, horizon: int, label: Column, learner: Estimator) -> DataFrame:
@@ -101,6 +92,8 @@ def _scored(snapshots: DataFrame, horizon: int, label: Column, learner: Estimato
         )
         terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
         score = sum(terms, F.lit(model.intercept))
+    else:
+        log.warning("Under two days of history: nothing was learned, so all predictions are alike")
     return snapshots.where(~F.col("training")).withColumn("score", score)
 
 
@@ -109,9 +102,11 @@ def churn_risk(
 ) -> DataFrame:
     """The probability that a customer buys nothing within the horizon."""
     learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
-    snapshots = _snapshots(transactions, horizon, backtest)
+    snapshots, periods = _snapshots(transactions, horizon, backtest)
+    # To stay away for the horizon is to stay away in each of the periods that it is made of.
+    risk = F.pow(1 / (1 + F.exp(-F.col("score"))), periods)
     risks = _scored(snapshots, horizon, F.col("churned").cast("double"), learner).select(
-        "customer_id", "idle_days", "churned", (1 / (1 + F.exp(-F.col("score")))).alias("risk")
+        "customer_id", "idle_days", "churned", risk.alias("risk")
     )
     return risks if backtest else risks.drop("churned")
 
@@ -125,11 +120,11 @@ def future_spend(
     accounts. For the same reason the predictions add up to less than the expected revenue.
     """
     learner = LinearRegression(solver="normal", regParam=REGULARISATION)
-    snapshots = _snapshots(transactions, horizon, backtest)
+    snapshots, periods = _snapshots(transactions, horizon, backtest)
     spends = _scored(snapshots, horizon, _log_spend("later_cents"), learner).select(
         "customer_id",
-        "recent_spend",
+        to_currency("recent_cents").alias("recent_spend"),
         to_currency("later_cents").alias("actual_spend"),
-        F.expm1(F.greatest("score", F.lit(0.0))).alias("predicted_spend"),
+        (periods * F.expm1(F.greatest("score", F.lit(0.0)))).alias("predicted_spend"),
     )
     return spends if backtest else spends.drop("actual_spend")

@@ -12,7 +12,6 @@ is exactly that of scoring the whole catalogue for everyone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.holdout import hold_out
 from tillroll.operators.lookups import as_lookup
 from tillroll.operators.ranking import top_per_group, with_running_totals
 from tillroll.reports.transactions import dated
@@ -82,4 +81,5 @@ def recommend(history: DataFrame, k: int = 5, prior: float = 3.0) -> DataFrame:
 def recommend_before(transactions: DataFrame, days: int = 180, k: int = 5) -> DataFrame:
     """What would have been recommended ``days`` before the latest purchase."""
     purchases = dated(transactions, "customer_id", "product")
-    return recommend(purchases.where(hold_out(purchases, days).age() >= 0), k)
+    cutoff = purchases.select(F.date_sub(F.max("day"), days)).scalar()
+    return recommend(purchases.where(F.col("day") <= cutoff), k)

@@ -1,13 +1,15 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
+import json
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.catalogue import with_shared_terms
 
@@ -71,3 +73,41 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
+
+
+def later_events(spark: SparkSession) -> Callable[[str], Iterator[dict]]:
+    """A function that gives the events of one kind that Spark logs from now on."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+
+    def settle() -> None:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+
+    def events(kind: str) -> Iterator[dict]:
+        settle()
+        with log.open("rb") as lines:
+            lines.seek(start)
+            wanted = (line for line in lines if kind.encode() in line[:100] and line[-1:] == b"\n")
+            yield from map(json.loads, wanted)
+
+    settle()
+    start = log.stat().st_size
+    return events
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the number of rows that each of its stages has shuffled."""
+    events, by_stage, result = later_events(spark), Counter(), []
+    yield result
+    for task in events("TaskEnd"):
+        written = task["Task Metrics"]["Shuffle Write Metrics"]
+        by_stage[task["Stage ID"]] += written["Shuffle Records Written"]
+    result.extend(by_stage.values())
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of each of its actions, writes and checkpoints."""
+    events, result = later_events(spark), []
+    yield result
+    result.extend(event["physicalPlanDescription"] for event in events("SQLExecutionStart"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from tillroll.sources.workspace import checkpoint_and_measure
 
@@ -10,16 +10,26 @@ BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A value's slot in a row plus its share of the hash table around it.
 BYTES_PER_VALUE = 24
+# Bounds the Bloom filter of a lookup that is too large to broadcast: 16 MB of numbered words.
+FILTER_WORDS = 1 << 20
 
 
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.col(field.name)
-    elif isinstance(field.dataType, AtomicType):
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, AtomicType):
         return F.lit(BYTES_PER_VALUE)
     else:
-        content = F.to_json(field.name)
-    return F.coalesce(F.octet_length(content), F.lit(0)) + BYTES_PER_VALUE
+        content = F.octet_length(F.to_json(value))
+    return F.coalesce(content, F.lit(0)) + BYTES_PER_VALUE
+
+
+def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+    saved, measured = checkpoint_and_measure(frame, size=F.sum(row_bytes))
+    return saved, measured["size"] or 0
 
 
 def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
@@ -40,6 +50,33 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     instead. A larger one is joined by sort and merge, and since it is read from a checkpoint,
     adaptive execution is free to split the partitions of the large table's hot keys.
     """
-    row_bytes = sum(_value_bytes(field) for field in frame.schema)
-    saved, measured = checkpoint_and_measure(frame, size=F.sum(row_bytes))
-    return broadcast_if_small(saved, measured["size"] or 0)
+    return broadcast_if_small(*_measured(frame))
+
+
+class SparseLookup:
+    """A lookup that few rows of the large table match, such as the ids of one delivery.
+
+    If it is too large to broadcast, a Bloom filter of its keys is broadcast instead. The rows that
+    the filter rules out, null keys among them, then go around the join and are never shuffled.
+    """
+
+    def __init__(self, frame: DataFrame, key: str):
+        (self.rows, self._size), self._key = _measured(frame), key
+
+    def join(self, large: DataFrame, how: str) -> DataFrame:
+        """A ``left``, ``left_semi`` or ``left_anti`` join of the large table with this lookup."""
+        key, lookup = self._key, broadcast_if_small(self.rows, self._size)
+        if may_broadcast(large.sparkSession, self._size):
+            return large.join(lookup, key, how)
+
+        word = F.when(F.isnotnull(key), F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)))
+        bits = (f"shiftleft(1L, int(shiftright(xxhash64({key}), {n}) & 63))" for n in (32, 40, 48))
+        mask = F.expr(" | ".join(bits))
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        sieved = large.join(F.broadcast(words), word == F.col("_word"), "left")
+        may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+        joined = sieved.where(may_match).drop(*words.columns).join(lookup, key, how)
+        if how == "left_semi":
+            return joined
+        others = sieved.where(~may_match).drop(*words.columns)
+        return joined.unionByName(others, allowMissingColumns=True)

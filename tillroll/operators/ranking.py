@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookups import as_lookup
 from tillroll.sources.workspace import checkpoint
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -69,6 +70,22 @@ def with_running_totals(
     return sliced.join(offsets, "_part").withColumns(running).drop("_part", "_slice")
 
 
+def with_successor(frame: DataFrame, group: str, value: str) -> DataFrame:
+    """Add ``successor``: the next greater ``value`` of the row's group, which has no value twice.
+
+    As with running totals, the sorted rows are cut into slices so that no group has to fit one
+    task. The last row of a slice looks at the first of the next.
+    """
+    sliced = frame.repartitionByRange(group, value).withColumn("_slice", F.spark_partition_id())
+    sliced, head = checkpoint(sliced), F.col("_head")
+    heads = sliced.groupBy("_slice").agg(F.min(F.struct(group, value)).alias("_head"))
+    next_heads = heads.withColumn("_head", F.lead(head).over(Window.orderBy("_slice")))
+    within = F.lead(value).over(Window.partitionBy("_slice", group).orderBy(value))
+    successor = F.coalesce(within, F.when(head[group] == F.col(group), head[value]))
+    rows = sliced.join(as_lookup(next_heads), "_slice")
+    return rows.select(*frame.columns, successor.alias("successor"))
+
+
 def ranked_values(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each different value of a group with its exact place among the group's rows.
 

@@ -12,14 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of, shuffled_rows
 from tillroll.operators import basket_counting, graphs, itemsets
-from tillroll.operators.lookups import BROADCAST_LIMIT_SETTING, as_lookup
+from tillroll.operators.lookups import BROADCAST_LIMIT_SETTING, SparseLookup, as_lookup
 from tillroll.operators.ranking import (
     GROUP_LIMIT_SETTING,
     middle_values,
     top_per_group,
     with_running_totals,
+    with_successor,
 )
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -88,6 +89,24 @@ def test_middle_values_give_the_exact_median(spark, configure, scores):
     )
 
 
+def test_successors_reach_across_slices_but_not_across_groups(spark, configure, scores):
+    configure(MANY_SLICES)
+    rows = [(group or "other", n) for group, n, _ in scores]
+    expected = [(g, n, next((m for h, m in rows if h == g and m > n), None)) for g, n in rows]
+    assert_same_rows(with_successor(table(spark, rows, "g", "n"), "g", "n"), expected)
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_rows_that_cannot_match_a_sparse_lookup_are_not_shuffled(spark, configure, how):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    large = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), "id")
+    lookup = spark.range(0, 30_000, 100).select(F.col("id").alias("key"), F.lit("x").alias("value"))
+    expected = rows_of(large.join(lookup, "key", how))
+    with shuffled_rows(spark) as shuffles:
+        assert_same_rows(SparseLookup(lookup, "key").join(large, how), expected)
+    assert 0 < max(shuffles) <= 300
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "5000"})
     large = spark.range(1000)
@@ -141,10 +160,10 @@ def test_set_counts_do_not_depend_on_chunks(baskets, chunk):
     assert counts == Counter(s for b in baskets for s in combinations(b, 3) if s in wanted)
 
 
-@pytest.mark.parametrize("candidates_per_pass", [10**6, 700])
-def test_frequent_sets_in_one_pass_or_several(spark, baskets, candidates_per_pass):
+@pytest.mark.parametrize("candidates_per_task", [10**6, 700])
+def test_frequent_sets_on_a_grid_of_any_shape(spark, baskets, candidates_per_task):
     counts = Counter(s for b in baskets for size in (2, 3, 4) for s in combinations(b, size))
-    found = itemsets.frequent_sets(table(spark, zip(baskets), "items"), 5, 4, candidates_per_pass)
+    found = itemsets.frequent_sets(table(spark, zip(baskets), "items"), 5, 4, candidates_per_task)
     expected = sorted((list(members), n) for members, n in counts.items() if n >= 5)
     assert {len(members) for members, _ in expected} == {2, 3, 4}
     assert sorted(rows_of(found)) == expected
@@ -158,8 +177,8 @@ def test_long_baskets_are_counted_exactly_in_stripes(spark, monkeypatch, baskets
     assert_same_rows(pairs, [(*pair, n) for pair, n in counts.items()])
 
 
-def test_frequent_items_too_many_to_list_give_the_same_sets(spark, monkeypatch, baskets):
-    monkeypatch.setattr(itemsets, "LISTED_ITEMS", 3)
+def test_frequent_items_too_many_to_broadcast_give_the_same_sets(spark, configure, baskets):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
     counts = Counter(pair for b in baskets for pair in combinations(b, 2))
     found = itemsets.frequent_sets(table(spark, zip(baskets), "items"), 5, 2)
     assert sorted(rows_of(found)) == sorted((list(s), n) for s, n in counts.items() if n >= 5)

@@ -3,13 +3,13 @@
 Every link is given once, and nodes are whole numbers.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookups import BYTES_PER_VALUE, as_lookup, broadcast_if_small, may_broadcast
 from tillroll.sources.workspace import cached, checkpoint, checkpoint_and_measure
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 2
 # No table that is joined by node has more than three columns.
 BYTES_PER_NODE = 3 * BYTES_PER_VALUE
 
@@ -31,12 +31,9 @@ def _bitmaps(rows: DataFrame, owner: str, member: str) -> DataFrame:
     return rows.groupBy(owner, F.shiftright(member, 6).alias("word")).agg(bits)
 
 
-def _degrees(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
+def _degrees(edges: DataFrame, cliques: DataFrame) -> DataFrame:
     """Each node's number of different ``neighbours`` and its ``strength``, or summed weight."""
     strength = F.sum("weight").alias("strength")
-    if cliques is None:
-        return edges.groupBy("node").agg(F.count("*").alias("neighbours"), strength)
-
     # A neighbour may be met in several cliques and by a link too, so the sets are united.
     met = cliques.join(as_lookup(_bitmaps(cliques, "clique", "node")), "clique")
     reached = (
@@ -54,17 +51,22 @@ def _degrees(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
     )
 
 
-def _received(ranks: DataFrame, edges: DataFrame, cliques: DataFrame | None, n: int) -> DataFrame:
-    """What a ``node`` is passed along each edge and in each clique, and at what ``weight``."""
-    offer = F.col("offer")
-    offers = _per_node(ranks.select("node", F.expr("score / strength AS offer")), n)
-    received = edges.join(offers.withColumnRenamed("node", "neighbour"), "neighbour").select(
-        "node", "weight", (offer * F.col("weight")).alias("received")
+def _flows(edges: DataFrame, cliques: DataFrame, degrees: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two halves of a step, as the ``share`` of a ``source``'s score that goes to a ``node``.
+
+    In the first, scores move along the edges and into a pool for each clique, which is numbered
+    below zero. In the second, every member gets its clique's pool, less what it put in itself.
+    """
+    pool, one = -1 - F.col("clique"), F.lit(1)
+    outward = (
+        edges.select(F.col("neighbour").alias("source"), "node", "weight")
+        .union(cliques.select("node", pool, one))
+        .union(cliques.groupBy("node").count().select("node", "node", -F.col("count")))
+        .join(degrees.withColumnRenamed("node", "source"), "source")
+        .select("source", "node", (F.col("weight") / F.col("strength")).alias("share"))
     )
-    if cliques is None:
-        return received
-    from_the_others = F.sum(offer).over(Window.partitionBy("clique")) - offer
-    return received.union(cliques.join(offers, "node").select("node", "weight", from_the_others))
+    back = degrees.select("node", "node", one).union(cliques.select(pool, "node", one))
+    return outward, back.toDF(*outward.columns)
 
 
 def page_rank(
@@ -74,27 +76,31 @@ def page_rank(
 
     ``cliques`` stand for further links without spelling them out: every two nodes of a ``clique``
     are linked with weight 1. They have a row per member ``node``, whose ``weight`` is the number
-    of other members.
+    of other members. Nodes and cliques are not negative.
     """
+    if cliques is None:
+        cliques = links.toDF("clique", "node", "weight").limit(0)
     edges = _both_directions(checkpoint(links))
     degrees, measured = checkpoint_and_measure(_degrees(edges, cliques), n=F.count("*"))
     nodes = max(measured["n"], 1)
-    if may_broadcast(links.sparkSession, nodes * BYTES_PER_NODE):
-        # The same limit bounds a node's edges. With those in one partition, no step shuffles them.
-        edges = edges.repartition("node")
-
-    ranks = degrees.withColumn("score", F.lit(1 / nodes))
-    strength = F.sum("weight").alias("strength")
-    score = ((1 - damping) / nodes + damping * F.sum("received")).alias("score")
-    # With cliques a step reads the ranks twice, so the plan would double with every step.
-    interval = STEPS_PER_CHECKPOINT if cliques is None else 1
-    with cached(edges, fill=True):
+    holders = nodes + cliques.select("clique").distinct().count()
+    outward, back = _flows(edges, cliques, _per_node(degrees, nodes))
+    if may_broadcast(links.sparkSession, holders * BYTES_PER_NODE):
+        # The same limit bounds a node's flows. With those in one partition, no step shuffles them.
+        outward, back = outward.repartition("node"), back.repartition("node")
+
+    def received(flows: DataFrame, scores: DataFrame) -> DataFrame:
+        passed = flows.join(_per_node(scores.toDF("source", "score"), holders), "source")
+        return passed.groupBy("node").agg(F.expr("sum(share * score) AS score"))
+
+    ranks = degrees.select("node", F.lit(1 / nodes).alias("score"))
+    damped = (1 - damping) / nodes + damping * F.col("score")
+    with cached(outward, fill=True), cached(back, fill=True):
         for step in range(1, steps + 1):
-            ranks = _received(ranks, edges, cliques, nodes).groupBy("node").agg(strength, score)
-            if step % interval == 0 or step == steps:
+            ranks = received(back, received(outward, ranks)).withColumn("score", damped)
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 ranks = checkpoint(ranks)
-    scores = _per_node(ranks.select("node", "score"), nodes)
-    return degrees.join(scores, "node").select("node", "neighbours", "score")
+    return degrees.join(_per_node(ranks, nodes), "node").select("node", "neighbours", "score")
 
 
 def strongest_link_groups(links: DataFrame) -> DataFrame:

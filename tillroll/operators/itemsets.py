@@ -8,20 +8,21 @@ expanded into their combinations. Each task counts its own baskets and only coun
 import math
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import basket_counting
+from tillroll.operators.lookups import as_lookup
 from tillroll.sources.workspace import checkpoint, checkpoint_and_measure
 
 # The counters travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(basket_counting)
 
-# Bounds the broadcast of one counting pass: 32 MB for sets of four.
-CANDIDATES_PER_PASS = 1_000_000
-# Bounds the list of frequent items that is written into a filter.
-LISTED_ITEMS = 20_000
+# What one counting task holds: 32 MB of candidates with four items, and 80 MB of baskets.
+CANDIDATES_PER_TASK, ITEMS_PER_TASK = 1_000_000, 10_000_000
+PACKS_PER_TASK = 64
 # A basket longer than this is too much for one task. It is sent to several, and each counts the
 # partners of its own stripe of the items.
 LONG_BASKET, MOST_STRIPES = 4096, 256
@@ -53,47 +54,50 @@ def frequent_sets(
     baskets: DataFrame,
     min_baskets: int,
     max_size: int,
-    candidates_per_pass: int = CANDIDATES_PER_PASS,
+    candidates_per_task: int = CANDIDATES_PER_TASK,
 ) -> DataFrame:
     """All sets of 2 to ``max_size`` ``items`` that at least ``min_baskets`` ``baskets`` hold.
 
-    Sets grow one item at a time, and only those whose subsets are all frequent are counted
-    (Apriori with count distribution, Agrawal and Shafer 1996). Candidates beyond what one
-    broadcast may carry take further passes. Spark's FP-growth has no size limit and would list
-    every subset of the items that large baskets have in common.
+    Sets grow one item at a time, and only those whose subsets are all frequent are counted, on a
+    grid of tasks (Apriori with hybrid distribution, Han, Karypis and Kumar 1997). Spark's FP-growth
+    has no size limit and would list every subset of the items that large baskets have in common.
     """
-    baskets, longest = _without_rare_items(baskets, min_baskets)
+    baskets, sizes = checkpoint_and_measure(
+        _without_rare_items(baskets, min_baskets),
+        longest=F.max(F.size("items")),
+        items=F.sum(F.size("items")),
+    )
     level = checkpoint(
-        pair_counts(baskets, longest)
+        pair_counts(baskets.select("items"), sizes["longest"] or 0)
         .where((F.col("item") < F.col("partner")) & (F.col("baskets") >= min_baskets))
         .select(F.array("item", "partner").alias("items"), "baskets")
     )
     found = level
     for size in range(3, max_size + 1):
         candidates, measured = checkpoint_and_measure(_candidates(level, size), n=F.count("*"))
-        passes = math.ceil(measured["n"] / candidates_per_pass)
-        if not passes:
+        if not measured["n"]:
             break
-        turn = F.pmod(F.xxhash64("items"), F.lit(passes))
-        counted = (_count(baskets, candidates.where(turn == n), size) for n in range(passes))
-        frequent = (checkpoint(sets.where(F.col("baskets") >= min_baskets)) for sets in counted)
-        level = reduce(DataFrame.union, frequent)
+        rows = math.ceil(measured["n"] / candidates_per_task)
+        cores = baskets.sparkSession.sparkContext.defaultParallelism
+        columns = max(math.ceil(sizes["items"] / ITEMS_PER_TASK), cores // rows)
+        counted = _count(baskets, candidates, size, rows, columns)
+        level = checkpoint(counted.where(F.col("baskets") >= min_baskets))
         found = found.union(level)
     return found
 
 
-def _without_rare_items(baskets: DataFrame, min_baskets: int) -> tuple[DataFrame, float]:
-    """Drop what cannot be part of a frequent set; also return a bound on the baskets' length.
-
-    This only saves work, so it is skipped if the frequent items are too many to list.
-    """
-    baskets = baskets.where(F.size("items") >= 2)
-    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    frequent = counts.where(F.col("count") >= min_baskets).take(LISTED_ITEMS + 1)
-    if len(frequent) > LISTED_ITEMS:
-        return baskets, math.inf
-    listed = ", ".join(f"{row.item}L" for row in frequent) or "NULL"
-    return baskets.selectExpr(f"filter(items, item -> item IN ({listed})) AS items"), len(frequent)
+def _without_rare_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The numbered baskets without what cannot be part of a frequent set."""
+    shared = baskets.where(F.size("items") >= 2)
+    numbered = checkpoint(shared.select(F.monotonically_increasing_id().alias("basket"), "items"))
+    members = numbered.select("basket", F.explode("items").alias("item"))
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    return (
+        members.join(as_lookup(frequent.select("item")), "item", "left_semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") >= 2)
+    )
 
 
 def _candidates(smaller: DataFrame, size: int) -> DataFrame:
@@ -114,14 +118,26 @@ def _candidates(smaller: DataFrame, size: int) -> DataFrame:
     return extended.select(F.array_append("items", F.col("ending")).alias("items"))
 
 
-def _count(baskets: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """One pass over the baskets for at most one pass's worth of candidates."""
-    members = candidates.toArrow()["items"].combine_chunks().flatten().to_numpy()
-    sets = baskets.sparkSession.sparkContext.broadcast(members.reshape(-1, size))
-    count_sets = basket_counting.count_sets
-    counts = (
-        baskets.where(F.size("items") >= size)
-        .select("items")
-        .mapInArrow(lambda share: count_sets(share, sets.value), "items array<long>, baskets long")
+def _count(
+    baskets: DataFrame, candidates: DataFrame, size: int, rows: int, columns: int
+) -> DataFrame:
+    """Count on a grid: each task gets the candidates of its row and the baskets of its column."""
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+    def count(packs: pa.Table, share: pa.Table) -> pa.Table:
+        sets = packs["sets"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        return pa.Table.from_batches(basket_counting.count_sets(share.to_batches(10_000), sets))
+
+    packs = (
+        candidates.groupBy(F.pmod(F.xxhash64("items"), F.lit(rows * PACKS_PER_TASK)).alias("pack"))
+        .agg(F.flatten(F.collect_list("items")).alias("sets"))
+        .select("sets", (F.col("pack") % rows).alias("row"), every(columns).alias("column"))
+    )
+    shares = baskets.where(F.size("items") >= size).select(
+        "items", every(rows).alias("row"), (F.col("basket") % columns).alias("column")
     )
+    grid = packs.groupBy("row", "column").cogroup(shares.groupBy("row", "column"))
+    counts = grid.applyInArrow(count, "items array<long>, baskets long")
     return counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))

@@ -12,8 +12,6 @@ from tillroll.operators.lookups import as_lookup
 from tillroll.reports.transactions import dated
 from tillroll.sources.workspace import checkpoint, checkpoint_and_measure
 
-# This many products have at most eight million links between them.
-SMALL_CATALOGUE = 4096
 CLIQUE_SIZE = 256
 
 
@@ -60,19 +58,12 @@ class Baskets:
         pairs = itemsets.pair_counts(shared, longest=self.catalogue.count()).where(linked)
         return pairs.toDF("node", "neighbour", "weight")
 
-    def links_and_cliques(self) -> tuple[DataFrame, DataFrame | None]:
-        """The same graph, with long baskets kept as cliques unless the catalogue is small.
-
-        A small catalogue bounds the number of links however many baskets there are. With a large
-        one, a single long basket could add billions.
-        """
-        if self.catalogue.count() <= SMALL_CATALOGUE:
-            return self.links(), None
+    def links_and_cliques(self) -> tuple[DataFrame, DataFrame]:
+        """The same graph with long baskets kept as cliques, as one could add billions of links."""
         size = F.size("items")
-        shared, measured = checkpoint_and_measure(self.contents.where(size >= 2), most=F.max(size))
-        links = Baskets(shared.where(size < CLIQUE_SIZE), self.catalogue).links()
-        if (measured["most"] or 0) < CLIQUE_SIZE:
-            return links, None
+        shared = checkpoint(self.contents.where(size >= 2))
+        pairs = itemsets.pair_counts(shared.where(size < CLIQUE_SIZE), longest=CLIQUE_SIZE)
+        links = pairs.where(F.col("item") < F.col("partner")).toDF("node", "neighbour", "weight")
         numbered = shared.where(size >= CLIQUE_SIZE).select(
             "items", F.monotonically_increasing_id().alias("clique"), (size - 1).alias("weight")
         )

@@ -35,7 +35,7 @@ def read_period(spark: SparkSession, store_path: str, first: date, last: date) -
     serial = F.col("year") * 12 + F.col("month")
     in_months = serial.between(first.year * 12 + first.month, last.year * 12 + last.month)
     in_days = F.col("date").between(first.isoformat(), last.isoformat())
-    return BY_MONTH.read(spark, store_path).where(in_months & in_days)
+    return BY_MONTH.scan(spark, store_path).where(in_months & in_days)
 
 
 def store_by_customer(

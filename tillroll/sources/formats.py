@@ -54,6 +54,12 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return _replace(frame, path, format="parquet", partitionBy=list(partition_by))
 
 
+def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace those partitions of a Parquet table for which the frame has rows."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def append_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Add rows to a Parquet table and return them as stored.
 

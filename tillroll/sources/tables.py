@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,6 +19,10 @@ class MissingTableError(FileNotFoundError):
     """An input is absent, or the write that should have made it never finished."""
 
 
+class WrongColumnsError(ValueError):
+    """An input lacks declared columns, or has them with another type."""
+
+
 def schema_of(**types: str) -> StructType:
     """A schema from column names and type names; unlike DDL text it needs no session."""
     schema = StructType()
@@ -26,6 +31,11 @@ def schema_of(**types: str) -> StructType:
     return schema
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Spark knows to be empty, so that it plans no join or union with it."""
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
+
+
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     if files_per_batch:
         return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -62,13 +72,47 @@ class Table:
         if not files.exists(spark, path):
             raise MissingTableError(f"No {self.name} table at {path}")
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from any file or folder."""
+    def column_status(self, stored: StructType) -> dict[str, str]:
+        """Whether each declared column is 'ok', 'missing' or of a 'wrong_type' in a schema."""
+        types = {field.name.lower(): field.dataType.typeName() for field in stored}
+        declared = {field.name: field.dataType.typeName() for field in self.schema}
+        return {
+            name: "missing" if name not in types else "ok" if types[name] == kind else "wrong_type"
+            for name, kind in declared.items()
+        }
+
+    def require_columns(self, spark: SparkSession, path: str, exact_types: bool = False) -> None:
+        """Fail if the stored table lacks a declared column, which Spark would read as nulls.
+
+        Spark widens the types it safely can and fails on others; ``exact_types`` refuses them all.
+        """
+        try:
+            stored = spark.read.parquet(path).schema
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
+        faults = [
+            f"{name} ({status.replace('_', ' ')})"
+            for name, status in self.column_status(stored).items()
+            if status == "missing" or (exact_types and status != "ok")
+        ]
+        if faults:
+            raise WrongColumnsError(f"{path} is no {self.name} table: {', '.join(faults)}")
+
+    def scan(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read a table that is known to have these columns, without opening a file beforehand."""
         self.require(spark, path)
         if files.is_unwritten(spark, path):
             raise MissingTableError(f"The {self.name} table at {path} has not been written")
         return spark.read.schema(self.schema).parquet(path)
 
+    def read(self, spark: SparkSession, path: str, exact_types: bool = False) -> DataFrame:
+        """Read the table from any file or folder that has its columns."""
+        rows = self.scan(spark, path)
+        self.require_columns(spark, path, exact_types)
+        return rows
+
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from its place in a data folder."""
         return self.read(spark, self.path(data_dir))
@@ -78,6 +122,7 @@ class Table:
     ) -> DataFrame:
         """Read the files at a path, and those that arrive later, as a stream."""
         self.require(spark, path)
+        self.require_columns(spark, path)
         if not files.is_folder(spark, path):
             # Spark streams from folders and patterns only; this pattern matches just the file.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -105,6 +150,10 @@ FEED = Table(
 STORED_RECORDS = Table(
     "stored_records", schema_of(record_id="long", transaction_id="long", **_PURCHASE)
 )
+LOADED_FEED = Table(
+    "loaded_feed",
+    StructType([*STORED_RECORDS.schema, *schema_of(payload="string", readable="boolean")]),
+)
 CHANGES = Table(
     "transaction_changes",
     schema_of(

@@ -1,12 +1,14 @@
 """Streams give the batch answer however their input is cut up, and across stops and restarts."""
 
 import random
+import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import WORD_COUNTS, assert_matches_sql, rows_of
+from tests.compare import WORD_COUNTS, assert_matches_sql, executed_plans, rows_of
 from tests.shop import (
     NEW_YEAR,
     UNREADABLE_PAYLOADS,
@@ -162,6 +164,42 @@ def test_ingest_keeps_unreadable_records_aside_once(spark, awkward_dir, tmp_path
     assert sorted(rows_of(rejects)) == list(enumerate(UNREADABLE_PAYLOADS, start=1000))
 
 
+def test_a_huge_quantity_is_counted_and_stops_no_stream(spark, tmp_path):
+    huge = [message(n, Sale(n, quantity=2**62)) for n in (1, 2)]
+    huge.append(message(3, Sale(price=1e300, quantity=0)))
+    data_dir = write_folder(tmp_path, {FEED.name: huge})
+    for name, column in {
+        "stream_dashboard_kpis": "total_revenue",
+        "stream_daily_category_sales": "total_sales",
+        "stream_customer_segments": "total_spend",
+        "stream_product_profit": "profit",
+        "stream_weekly_top_products": "revenue",
+    }.items():
+        assert STREAMS[name](spark, data_dir).first()[column] == 10.0 * 2**63
+
+
+def test_profit_is_carried_to_the_cent_past_huge_totals(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), StreamJob(spark, str(tmp_path / "job"))
+    costs = frame(spark, [("Lamp", 7)], PRODUCT_COSTS)
+    for number, quantity in enumerate((10**17 + 1, -(10**17))):
+        add_file(inbox, [message(number, Sale(price=10.01, quantity=quantity))], FEED)
+        wait_for(sales.start_product_profit(FEED.stream(spark, inbox), costs, job))
+    assert rows_of(job.result()) == [("Lamp", 1, 10.01, 3.01)]
+
+
+def test_a_batch_of_one_day_reads_thirteen_days_of_totals(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    inbox, job = str(tmp_path / "inbox"), StreamJob(spark, str(tmp_path / "job"))
+    for days in (range(60), [20]):
+        add_file(inbox, [message(n, Sale(), NEW_YEAR + timedelta(days=n)) for n in days], FEED)
+        with executed_plans(spark) as plans:
+            wait_for(sales.start_top_products(FEED.stream(spark, inbox), job))
+    scans = re.findall("FileScan .*daily_revenue.*", "".join(plans))
+    pushed = "GreaterThanOrEqual(day,2025-01-15), LessThanOrEqual(day,2025-01-27)"
+    assert scans and all(pushed in scan for scan in scans)
+    assert job.result().where("revenue = 80").count() == 7
+
+
 def test_ingest_treats_both_zeros_as_one_price(spark, tmp_path):
     sent = [message(1, Sale(price=0.0)), message(2, Sale(price=-0.0))]
     job = StreamJob(spark, str(tmp_path / "job"))

@@ -3,6 +3,7 @@
 Sums of doubles depend on the order of the rows, so a customer near a threshold could change
 segment between two runs. Amounts are therefore added as 64-bit cents and become doubles only in
 the final report. Cents reach about 9e16 currency units; beyond that ANSI mode fails the job.
+A stream would fail again at every restart, so streams add decimals instead.
 """
 
 from pyspark.sql import Column
@@ -22,7 +23,7 @@ def to_cents(price: Column | str) -> Column:
 
 def to_currency(cents: Column | str) -> Column:
     """Cents as currency units, for output."""
-    return _column(cents) / CENTS_PER_UNIT
+    return _column(cents).cast("double") / CENTS_PER_UNIT
 
 
 def to_decimal(cents: Column | str) -> Column:
@@ -35,6 +36,17 @@ def amount_cents() -> Column:
     return to_cents("price") * F.col("quantity")
 
 
+def wide_quantity() -> Column:
+    """The quantity as a decimal, whose sums do not overflow."""
+    return F.col("quantity").cast("decimal(19,0)")
+
+
+def wide_amount_cents() -> Column:
+    """:func:`amount_cents` for any quantity. A price of 1e13 or more counts as unknown."""
+    price = F.rint(F.col("price") * float(CENTS_PER_UNIT)).try_cast("long")
+    return price.try_cast("decimal(15,0)") * wide_quantity()
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -24,8 +24,8 @@ def stream_transaction_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Store arriving records as typed transactions, without exact resends."""
-    job = _job(spark, output_dir, interval)
-    wait_for(ingest.start_ingest(_feed(spark, data_dir), job))
+    job, feed = _job(spark, output_dir, interval), _feed(spark, data_dir)
+    wait_for(ingest.start_ingest(feed, job), ingest.start_keeping_rejects(feed, job))
     return ingest.read_ingested(job)
 
 

@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 from tillroll.sources.formats import read_json_fields, write_json_object, write_parquet
-from tillroll.sources.tables import MissingTableError
+from tillroll.sources.tables import MissingTableError, no_rows
 
 LAYOUT_FILE = "table.json"
 MERGE_EVERY = 20
-REMOVED = "removed"
+REMOVED, CARRIED = "removed", "carried"
 
 
 class Versions:
@@ -51,7 +51,8 @@ class KeyedTable:
     A batch writes only its own rows, so its cost does not grow with the table, and writing the
     same batch again changes nothing. Reading takes each key from the newest batch that has it.
     Every ``merge_every`` batches are merged into a snapshot to keep reading cheap. If the rows
-    have a boolean column ``removed``, a true value takes the key out of the table.
+    have a boolean column ``removed``, a true value takes the key out of the table. A column
+    ``carried`` is seen by later batches but not by readers.
     """
 
     def __init__(self, spark: SparkSession, root: str, merge_every: int = MERGE_EVERY):
@@ -89,7 +90,7 @@ class KeyedTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as of its last finished batch, or of the last one ``before`` a number."""
-        return self._current(before).drop(REMOVED)
+        return self._current(before).drop(REMOVED, CARRIED)
 
     def with_earlier(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add ``earlier``: each key's row as it was before the batch, or null if it had none.
@@ -98,7 +99,7 @@ class KeyedTable:
         """
         # Joining on a struct lets a key with nulls find its row.
         key = F.struct(*self._key).alias("_key")
-        earlier = self.read(before=batch).select(key, F.struct("*").alias("earlier"))
+        earlier = self._current(before=batch).select(key, F.struct("*").alias("earlier"))
         return rows.select("*", key).join(earlier, "_key", "left").drop("_key")
 
     def _current(self, before: float = math.inf) -> DataFrame:
@@ -119,12 +120,14 @@ class KeyedTable:
             self._scan(self._batches.path(batch)).withColumn("_batch", F.lit(batch))
             for batch in batches
         )
-        newest = F.max_by(F.struct(*self._schema.fieldNames()), "_batch").alias("_row")
-        return reduce(DataFrame.union, numbered).groupBy(*self._key).agg(newest).select("_row.*")
+        values = [name for name in self._schema.fieldNames() if name not in self._key]
+        newest = F.max_by(F.struct(*values), "_batch").alias("_row")
+        rows = reduce(DataFrame.union, numbered).groupBy(*self._key).agg(newest)
+        return rows.select(*self._key, "_row.*").select(*self._schema.fieldNames())
 
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
-            return self._spark.range(0).select().to(self._schema)
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, folder: str, superseded_by: int) -> None:

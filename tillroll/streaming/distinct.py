@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import amount_cents, sum_if
+from tillroll.functions.money import sum_if, wide_amount_cents
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def running_totals(records: DataFrame, group: Sequence[str]) -> DataFrame:
         .agg(
             (F.grouping("customer_id") == 1).alias("is_total"),
             _is_new(),
-            F.sum(amount_cents()).alias("cents"),
+            F.sum(wide_amount_cents()).alias("cents"),
             F.count("*").alias("row_count"),
             F.count("transaction_id").alias("transactions"),
         )

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.reports.corrections import deciding_changes
-from tillroll.reports.feed import parse
+from tillroll.reports.feed import parse, readable_records
 from tillroll.reports.quality import row_faults
 from tillroll.sources import files
 from tillroll.sources.formats import write_parquet
 from tillroll.sources.tables import TRANSACTIONS
 from tillroll.sources.versioned import REMOVED
-from tillroll.sources.workspace import cached
 from tillroll.streaming.distinct import first_arrivals
 from tillroll.streaming.runner import StreamJob
 
@@ -20,25 +19,22 @@ REJECTED = "unreadable_records"
 
 
 def start_ingest(feed: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Append each different transaction to a Parquet table, and unreadable records to another.
+    """Append each different transaction to a Parquet table.
 
     Every batch adds a partition folder of its own, so a repeated batch adds nothing twice.
     """
-    # Only an unreadable record keeps its number, so resent transactions become equal rows.
-    messages = parse(feed).withColumn("record_id", F.when(~F.col("readable"), F.col("record_id")))
-    rejected = F.col("record_id").isNotNull()
 
     def save(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            outputs = {
-                STORED: batch.where(~rejected).select(*TRANSACTIONS.columns),
-                REJECTED: batch.where(rejected).select("record_id", "payload"),
-            }
-            for name, rows in outputs.items():
-                write_parquet(rows, job.path(f"{name}/batch={number}"))
-
-    new = first_arrivals(messages.select(*TRANSACTIONS.columns, "record_id", "payload"))
-    return job.on_update(new, save)
+        write_parquet(batch, job.path(f"{STORED}/batch={number}"))
+
+    return job.on_update(first_arrivals(readable_records(feed).select(*TRANSACTIONS.columns)), save)
+
+
+def start_keeping_rejects(feed: DataFrame, job: StreamJob) -> StreamingQuery:
+    """Append the unreadable records to a Parquet table. None comes twice, so this has no state."""
+    rejects = parse(feed).where(~F.col("readable")).select("record_id", "payload")
+    writer = rejects.writeStream.format("parquet").option("path", job.path(REJECTED))
+    return job.start(writer, REJECTED)
 
 
 def read_ingested(job: StreamJob) -> DataFrame:

@@ -1,17 +1,21 @@
 """Streams that keep sales figures current as purchase records arrive."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillroll.functions.dates import each_day
+from tillroll.functions.dates import each_day, from_day_number
 from tillroll.functions.labels import SEGMENT_BOUNDARIES, Boundaries, value_segment
-from tillroll.functions.money import amount_cents, sum_or_zero, to_cents, to_currency
+from tillroll.functions.money import sum_or_zero, to_currency, wide_amount_cents, wide_quantity
 from tillroll.operators.ranking import top_per_group
 from tillroll.reports.dashboard import KPI_SCHEMA, kpis_from_totals
 from tillroll.reports.feed import readable_records
 from tillroll.reports.products import unit_cost_cents
-from tillroll.reports.transactions import dated, totals
+from tillroll.reports.transactions import dated
 from tillroll.sources import files
 from tillroll.sources.formats import (
     read_json_fields,
@@ -20,6 +24,7 @@ from tillroll.sources.formats import (
     write_parquet,
 )
 from tillroll.sources.tables import schema_of
+from tillroll.sources.versioned import CARRIED
 from tillroll.sources.workspace import cached, checkpoint
 from tillroll.streaming.distinct import group_updates, running_totals
 from tillroll.streaming.runner import StreamJob
@@ -32,13 +37,16 @@ DAILY_SALES_SCHEMA = schema_of(
     num_transactions="long",
     unique_customers="long",
 )
-PROFIT_SCHEMA = schema_of(product="string", units_sold="long", revenue="double", profit="double")
+PROFIT_COLUMNS = f"""
+    product string, units_sold long, revenue double, profit double,
+    {CARRIED} struct<units: decimal(38), cost: decimal(38)>
+"""
 RANKING_SCHEMA = schema_of(last_day="date", position="integer", product="string", revenue="double")
 
 
 def _earlier(name: str) -> Column:
     """A figure from the key's row before this batch; 0 for a new key."""
-    return F.coalesce(F.col("earlier")[name], F.lit(0))
+    return F.coalesce(F.col(f"earlier.{name}"), F.lit(0))
 
 
 def start_kpis(feed: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -94,7 +102,9 @@ def start_customer_segments(
     The history is summed up once and enters the first batch as opening balances. Later batches
     touch only their own customers, and never read the history or the saved table.
     """
-    balances = totals(stored, "customer_id").select("customer_id", "cents", "transactions")
+    balances = stored.groupBy("customer_id").agg(
+        F.sum(wide_amount_cents()).alias("cents"), F.count("transaction_id").alias("transactions")
+    )
     balances_path = job.path("opening_balances")
     if not files.is_complete(job.spark, balances_path):
         write_parquet(balances, balances_path)
@@ -103,7 +113,7 @@ def start_customer_segments(
     customers = (
         job.spark.readStream.schema(balances.schema)
         .parquet(balances_path)
-        .union(readable_records(feed).select("customer_id", amount_cents(), has_id))
+        .union(readable_records(feed).select("customer_id", wide_amount_cents(), has_id))
         .groupBy("customer_id")
         .agg(
             to_currency(F.sum("cents")).alias("total_spend"),
@@ -117,39 +127,57 @@ def start_customer_segments(
 def start_product_profit(feed: DataFrame, costs: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep each product's profit, costing new sales by the list as it was when the job started.
 
-    Only a product's totals meet the cost list, not each of its records.
+    Only a product's totals meet the cost list, not each of its records. Its exact units and cost
+    are carried from batch to batch; ``units_sold`` is null while they do not fit 64 bits.
     """
-    table, costs = job.table(PROFIT_SCHEMA, ["product"]), checkpoint(costs)
-    earlier_cost = to_cents(_earlier("revenue")) - to_cents(_earlier("profit"))
-    added_cost = (F.col("units_sold") - _earlier("units_sold")) * unit_cost_cents()
+    table, costs = job.table(StructType.fromDDL(PROFIT_COLUMNS), ["product"]), checkpoint(costs)
+    units = F.col("units").cast("decimal(38)")
+    cost = _earlier(f"{CARRIED}.cost") + (units - _earlier(f"{CARRIED}.units")) * unit_cost_cents()
 
     def save(batch: DataFrame, number: int) -> None:
         rows = table.with_earlier(batch.join(costs, "product", "left"), number).select(
             "product",
-            "units_sold",
+            units.try_cast("long").alias("units_sold"),
             to_currency("cents").alias("revenue"),
-            to_currency(F.col("cents") - earlier_cost - added_cost).alias("profit"),
+            to_currency(F.col("cents") - cost).alias("profit"),
+            F.struct(units.alias("units"), cost.alias("cost")).alias(CARRIED),
         )
         table.upsert(rows, number)
 
-    complete = readable_records(feed).dropna(subset=["price", "quantity"])
-    sold = totals(complete, "product").select("product", "units_sold", "cents")
+    sold = (
+        readable_records(feed)
+        .dropna(subset=["price", "quantity"])
+        .groupBy("product")
+        .agg(F.sum(wide_quantity()).alias("units"), F.sum(wide_amount_cents()).alias("cents"))
+    )
     return job.on_update(sold, save)
 
 
+def _near(column: str, days: list[int], before: int, after: int) -> Column:
+    """Whether a date is within reach of one of the ascending days, as ranges for a scan."""
+    spans = []
+    for day in days:
+        if spans and day - before <= spans[-1][1] + 1:
+            spans[-1][1] = day + after
+        else:
+            spans.append([day - before, day + after])
+    ranges = (F.col(column).between(*map(from_day_number, span)) for span in spans)
+    return reduce(or_, ranges, F.lit(False))
+
+
 def start_top_products(
     feed: DataFrame, job: StreamJob, days: int = 7, k: int = 5
 ) -> StreamingQuery:
     """Keep the ``k`` best-selling products of every sliding period of ``days`` days of arrival.
 
     Each record is added to one daily total rather than to every period that holds it. After each
-    batch, only the periods with a changed day are ranked again.
+    batch, only the periods with a changed day are ranked again, and only their days are read.
     """
     daily = (
         readable_records(feed)
         .where(F.col("product").isNotNull())
         .groupBy(F.to_date("received_at").alias("day"), "product")
-        .agg(sum_or_zero(amount_cents()).alias("cents"))
+        .agg(sum_or_zero(wide_amount_cents()).alias("cents"))
     )
     periods = each_day("day", F.date_add("day", days - 1)).alias("last_day")
     daily_table = job.table(daily.schema, ["day", "product"], "daily_revenue")
@@ -158,8 +186,9 @@ def start_top_products(
     def save(batch: DataFrame, number: int) -> None:
         with cached(batch):
             daily_table.upsert(batch, number)
-            changed = batch.select(periods).distinct()
-            rows = daily_table.read().select("*", periods).join(changed, "last_day", "left_semi")
+            changed = sorted(batch.agg(F.collect_set(F.unix_date("day"))).first()[0])
+            nearby = daily_table.read().where(_near("day", changed, days - 1, days - 1))
+            rows = nearby.select("*", periods).where(_near("last_day", changed, 0, days - 1))
             sums = rows.groupBy("last_day", "product").agg(F.sum("cents").alias("cents"))
             best = top_per_group(sums, ["last_day"], [F.desc("cents"), F.asc("product")], k)
             revenue = to_currency("cents").alias("revenue")

@@ -53,6 +53,15 @@ def test_appending_in_place(tmp_path, capsys):
         assert json.loads(capsys.readouterr().out) == {"added": added}
 
 
+def test_updating_a_store(tmp_path, capsys):
+    feed = add_file(tmp_path / "feed", [message(1, Sale(2, price=2.5))], FEED)
+    table = add_file(tmp_path / "table", [Sale(1)])
+    assert main(["update", table, str(tmp_path / "store"), "--feed", feed]) == 0
+    assert "12.5" in capsys.readouterr().out
+    assert main(["update", feed, str(tmp_path / "store")]) == 1
+    assert "price (missing)" in capsys.readouterr().err
+
+
 def test_results_are_printed_explained_or_saved(small_dir, tmp_path, capsys):
     main(["run", "custom_row_rule", small_dir, "--rule", f"{__name__}:bulk", "--rows", "1"])
     assert "bulk: boolean" in capsys.readouterr().out

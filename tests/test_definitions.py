@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, executed_plans
 from tests.shop import Sale, write_folder
 from tillroll.plans.catalogue import all_plans, definitions
 from tillroll.reports import baskets
@@ -12,23 +12,31 @@ from tillroll.sources.tables import TRANSACTIONS
 
 PLANS, DEFINITIONS = all_plans(), definitions()
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+FIXED_ROWS = {"customer_partition_balance": 10, "input_schema_check": 28}
+
+
+def forbidden_steps(plans):
+    assert plans
+    return [plan for plan in plans if any(step in plan for step in FORBIDDEN_STEPS)]
 
 
 def compare(spark, data_dir, name):
-    result = PLANS[name](spark, data_dir)
-    steps = plan_of(result)
-    assert not [step for step in FORBIDDEN_STEPS if step in steps]
-    assert_matches_sql(result, DEFINITIONS[name], data_dir)
+    assert_matches_sql(PLANS[name](spark, data_dir), DEFINITIONS[name], data_dir)
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "blank_dir", "empty_dir"])
 def comparisons(spark, request):
-    """The outcomes of the selected comparisons. Being mostly planning, several run at once."""
+    """The outcomes of the selected comparisons. Being mostly planning, several run at once.
+
+    Every plan that they run is looked at too, those before a write or a checkpoint included.
+    """
     data_dir = request.getfixturevalue(request.param)
     selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
     names = sorted({test.callspec.params["name"] for test in selected})
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(compare, spark, data_dir, name) for name in names}
+    with executed_plans(spark) as plans, ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(compare, spark, data_dir, name) for name in names}
+    assert forbidden_steps(plans) == []
+    return outcomes
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name in DEFINITIONS])
@@ -38,10 +46,12 @@ def test_plan_matches_its_definition(comparisons, name):
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in DEFINITIONS])
 def test_other_plans_keep_their_columns_without_data(spark, blank_dir, empty_dir, name):
-    blank, empty = (PLANS[name](spark, folder) for folder in (blank_dir, empty_dir))
-    assert blank.dtypes == empty.dtypes
-    assert len(blank.collect()) <= 1
-    assert empty.collect() == []
+    with executed_plans(spark) as plans:
+        blank, empty = (PLANS[name](spark, folder) for folder in (blank_dir, empty_dir))
+        assert blank.dtypes == empty.dtypes
+        assert len(blank.collect()) <= FIXED_ROWS.get(name, 1)
+        assert len(empty.collect()) == FIXED_ROWS.get(name, 0)
+    assert forbidden_steps(plans) == []
 
 
 @pytest.mark.parametrize("month", ["0001-01", "1582-10", "9999-12"])
@@ -58,7 +68,6 @@ def test_days_at_the_ends_and_in_the_gap_of_the_calendar(spark, tmp_path, name,
 def test_ranks_are_the_same_when_long_baskets_become_cliques(
     spark, monkeypatch, awkward_dir, clique_size
 ):
-    monkeypatch.setattr(baskets, "SMALL_CATALOGUE", 0)
     monkeypatch.setattr(baskets, "CLIQUE_SIZE", clique_size)
     ranks = baskets.anchor_rank(TRANSACTIONS.load(spark, awkward_dir))
     assert_matches_sql(ranks, DEFINITIONS["anchor_product_rank"], awkward_dir)

@@ -8,22 +8,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows, plan_of, query, rows_of
-from tests.shop import NEW_YEAR, Sale, add_file, change, message
-from tillroll.jobs import (
-    cleaning,
-    customer_reports,
-    ingest,
-    layouts,
-    merge,
-    monthly_totals,
-    reporting,
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    plan_of,
+    query,
+    rows_of,
 )
+from tests.shop import NEW_YEAR, Sale, add_file, frame, message
+from tillroll.jobs import cleaning, customer_reports, ingest, layouts, reporting
 from tillroll.jobs.concurrency import side_by_side
 from tillroll.jobs.dashboard import run_dashboard
+from tillroll.jobs.store import update_store
 from tillroll.plans.catalogue import definitions
 from tillroll.sources.files import UnsafePathError
-from tillroll.sources.tables import CHANGES, FEED, TRANSACTIONS, MissingTableError
+from tillroll.sources.tables import FEED, TRANSACTIONS, MissingTableError, WrongColumnsError
 from tillroll.sources.workspace import cached
 
 # Made up for the tests: a message that was cut off.
@@ -85,13 +85,38 @@ def test_dashboard_files(spark, tmp_path):
     ]
 
 
+def test_a_wrong_input_is_refused_by_name_and_leaves_the_dashboard_alone(spark, tmp_path):
+    out, wrong = tmp_path / "out", str(tmp_path / "wrong")
+    run_dashboard(spark, add_file(tmp_path / "sales", [Sale()]), str(out))
+    before = {file: file.stat().st_mtime_ns for file in out.rglob("*")}
+    renamed = frame(spark, [Sale()]).withColumnsRenamed({"price": "unit_price", "date": "DATE"})
+    renamed.withColumn("quantity", F.col("quantity").cast("int")).write.parquet(wrong)
+    with pytest.raises(WrongColumnsError, match=r": price \(missing\), quantity \(wrong type\)$"):
+        run_dashboard(spark, wrong, str(out))
+    assert {file: file.stat().st_mtime_ns for file in out.rglob("*")} == before
+    with pytest.raises(WrongColumnsError, match="record_id .*received_at .*payload"):
+        FEED.stream(spark, wrong)
+
+
 def test_loading_replaces_the_table_and_keeps_unreadable_records(spark, tmp_path):
-    table, rejects = str(tmp_path / "table"), str(tmp_path / "rejects")
+    table = str(tmp_path / "table")
     feed = add_file(tmp_path / "feed", [message(1, Sale()), message(2, Sale()), DAMAGED], FEED)
     for _ in range(2):
-        assert ingest.load_feed(spark, feed, table, rejects) == {"stored": 2, "rejected": 1}
-    assert rows_of(TRANSACTIONS.read(spark, table)) == [Sale(), Sale()]
-    assert rows_of(spark.read.parquet(rejects)) == [(99, DAMAGED[-1])]
+        assert ingest.load_feed(spark, feed, table) == {"stored": 2, "rejected": 1}
+    assert rows_of(ingest.read_loaded(spark, table)) == [(1, *Sale()), (2, *Sale())]
+    assert rows_of(ingest.read_rejected(spark, table)) == [(99, DAMAGED[-1])]
+
+
+def test_one_parse_and_three_scans_give_all_reports(spark, awkward_dir, tmp_path):
+    out, stored_dir = str(tmp_path / "out"), str(tmp_path / "stored")
+    with executed_plans(spark) as plans:
+        reporting.run_reporting(spark, FEED.path(awkward_dir), out)
+    steps = "".join(plans)
+    assert list(map(steps.count, ("from_json", "FileScan", "InMemoryRelation"))) == [1, 4, 0]
+    stored = ingest.read_loaded(spark, f"{out}/{reporting.TABLE}").drop("record_id")
+    stored.write.parquet(TRANSACTIONS.path(stored_dir))
+    for name in reporting.REPORTS:
+        assert_matches_sql(spark.read.parquet(f"{out}/{name}"), definitions()[name], stored_dir)
 
 
 def test_appending_finishes_a_stopped_run_and_adds_nothing_twice(spark, tmp_path):
@@ -121,49 +146,11 @@ def test_appending_does_not_publish_what_a_killed_run_left_behind(spark, tmp_pat
     assert_same_rows(TRANSACTIONS.read(spark, table), [Sale(1), Sale(2)])
 
 
-def test_a_stopped_merge_leaves_the_earlier_table_and_a_rerun_completes_it(spark, tmp_path):
-    stored = add_file(tmp_path / "stored", [Sale(1), Sale(1), Sale(2), Sale(None)])
-    changes = add_file(tmp_path / "changes", [change(1, 0, Sale(1, price=5.0))], CHANGES)
-    versions = str(tmp_path / "versions")
-    merge.merge_changes(spark, stored, changes, versions)
-    earlier = [Sale(1, price=5.0), Sale(None), Sale(2)]
-
-    add_file(changes, [change(2, 1, Sale(2), cancelled=True), change(3, 1, Sale(3))], CHANGES)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(merge, "apply_changes", stopping(merge.apply_changes))
-        merge.merge_changes(spark, stored, changes, versions)
-    assert_same_rows(merge.read_merged(spark, stored, versions), earlier)
-
-    for _ in range(2):
-        merge.merge_changes(spark, stored, changes, versions)
-        assert_same_rows(merge.read_merged(spark, stored, versions), [*earlier[:2], Sale(3)])
-
-
-def test_a_refresh_rewrites_only_the_months_with_new_records(spark, tmp_path):
-    stored = add_file(tmp_path / "stored", [Sale(m, date=f"2024-0{m}-10") for m in (1, 2, 3)])
-    sent = [Sale(2, date="2024-02-10"), Sale(4, date="2024-01-31"), Sale(5, "B", date="2024-04-01")]
-    feed = add_file(tmp_path / "feed", list(map(message, range(3), sent)), FEED)
-    saved = str(tmp_path / "totals")
-    assert monthly_totals.save_monthly_totals(spark, stored, saved) == 3
-    before = data_files(saved)
-
-    for _ in range(2):
-        months = monthly_totals.refresh_monthly_totals(spark, stored, feed, saved)
-        assert months == ["2024-01", "2024-04"]
-        assert sorted(rows_of(monthly_totals.read_monthly_totals(spark, saved))) == [
-            (2024, 1, 20.0, 2, 1, 1),
-            (2024, 2, 10.0, 1, 1, 0),
-            (2024, 3, 10.0, 1, 1, 0),
-            (2024, 4, 10.0, 1, 1, 1),
-        ]
-    assert {file.parent.name for file in before & data_files(saved)} == {"month=2", "month=3"}
-
-
 def test_reporting_resumes_after_a_stop_and_starts_anew_for_a_new_feed(spark, tmp_path):
     feed = add_file(tmp_path / "feed", [message(1, Sale(price=200.0)), DAMAGED], FEED)
     out = str(tmp_path / "out")
     with pytest.raises(MissingTableError):
-        reporting.write_report(spark, out, "monthly_trend")
+        reporting.write_reports(spark, out, ["monthly_trend"])
 
     report = reporting.REPORTS["top_performers"]
     broken = report._replace(build=stopping(report.build))
@@ -247,6 +234,23 @@ def test_standardising_merges_spellings_and_then_has_nothing_left_to_do(spark, t
     assert cleaning.standardise(spark, once, twice).isEmpty()
 
 
+def test_a_cleaning_run_accounts_for_every_row(spark, tmp_path):
+    sales = [
+        Sale(1),
+        Sale(1, " cust0001", "LAMP ", date="15/03/2023"),
+        Sale(1, category="Toys"),
+        Sale(2, " ", None, " "),
+        *[Sale(3, price=-1.0, date="20230230")] * 2,
+    ]
+    table = add_file(tmp_path / "in", sales)
+    clean, refused = tmp_path / "clean", tmp_path / "refused"
+    for _ in range(2):
+        counts = cleaning.clean(spark, table, str(clean), str(refused))
+    assert counts == {"read": 6, "respelled": 2, "moved": 1, "merged": 3, "clean": 2, "refused": 1}
+    assert_same_rows(TRANSACTIONS.read(spark, str(clean)), [Sale(1), Sale(2, "", None, "")])
+    assert rows_of(spark.read.parquet(str(refused))) == [(*sales[-1], 2, "negative_price")]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -255,7 +259,7 @@ def test_standardising_merges_spellings_and_then_has_nothing_left_to_do(spark, t
         cleaning.standardise,
         layouts.store_by_month,
         layouts.store_by_customer,
-        monthly_totals.save_monthly_totals,
+        update_store,
     ],
 )
 def test_a_job_never_writes_over_its_own_input(spark, tmp_path, job):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.shop import Sale, frame
+from tests.compare import assert_same_rows, plan_of, rows_of, shuffled_rows
+from tests.shop import Sale, change, frame
+from tillroll.operators.lookups import BROADCAST_LIMIT_SETTING
 from tillroll.plans.catalogue import all_plans
 from tillroll.reports import (
     activity,
@@ -19,10 +20,11 @@ from tillroll.reports import (
     movements,
     pairs,
     periods,
+    products,
     quality,
     sql_view,
 )
-from tillroll.reports.corrections import apply_changes
+from tillroll.reports.corrections import apply_changes, flag_id_conflicts
 from tillroll.reports.rules import apply_rule
 from tillroll.reports.transactions import customer_purchases
 from tillroll.sources.tables import CHANGES, KEYED_VALUES, PRODUCT_COSTS, TRANSACTIONS
@@ -70,9 +72,23 @@ def test_the_bridge_splits_growth_into_its_causes(spark):
         Sale(price=12.0, quantity=5, date="2023-05-01"),
         Sale(product="Candle", price=3.0, date="2022-05-01"),
         Sale(product="Torch", price=7.0, date="2023-05-01"),
+        Sale(price=-1.0, date="2022-06-01"),
+        Sale(price=12.0, quantity=-1, date="2023-06-01"),
     ]
     bridge = movements.revenue_bridge(frame(spark, sales))
-    assert rows_of(bridge) == [(2023, "Lighting", 43.0, 10.0, 10.0, 7.0, -3.0, 67.0)]
+    assert rows_of(bridge) == [(2023, "Lighting", 42.0, 10.0, 10.0, 7.0, -3.0, -11.0, 55.0)]
+
+
+def test_the_bridge_leads_from_one_reported_yearly_revenue_to_the_next(spark, small_dir):
+    sales = TRANSACTIONS.load(spark, small_dir)
+    yearly = periods.quarter_category_totals(sales).where("level = 'year'").collect()
+    reported = {row.year: round(100 * row.total_sales) for row in yearly}
+    bridge = movements.revenue_bridge(sales).drop("category").toPandas()
+    years = (100 * bridge.groupby("year").sum()).round()
+    assert len(years) >= 2
+    for year, before, *parts, after in years.itertuples():
+        assert (before, after) == (reported[year - 1], reported[year])
+        assert before + sum(parts) == after
 
 
 def test_a_restatement_foretells_the_merged_tables_revenue(spark, awkward_dir):
@@ -135,6 +151,25 @@ def test_the_predicted_balance_is_that_of_a_real_repartition(spark, awkward_dir)
     assert rows_of(overall) == [(len(keys), max(keys))]
 
 
+def test_the_balance_lists_empty_partitions_too(spark):
+    balance = quality.shuffle_balance(frame(spark, [Sale(), Sale()]), "customer_id", 10)
+    assert sorted(row[0] for row in rows_of(balance)) == list(range(10))
+    assert sorted(row[1:] for row in rows_of(balance)) == [(0, 0, 0)] * 9 + [(2, 1, 2)]
+
+
+def test_hot_products_and_null_ids_stay_out_of_joins_that_cannot_broadcast(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    sales = frame(spark, [Sale(1), Sale(1, "B"), *(Sale(None, f"C{n}") for n in range(5000))])
+    changes = frame(spark, [change(1, 0, Sale(1))], CHANGES)
+    with shuffled_rows(spark) as shuffles:
+        products.profitability(sales, frame(spark, [("Lamp", 4)], PRODUCT_COSTS)).collect()
+        assert sum(row.id_conflict for row in flag_id_conflicts(sales).collect()) == 2
+        assert len(apply_changes(sales, changes).collect()) == 5001
+        assert movements.restatement(sales, changes).first().removed_rows == 2
+    assert 0 < max(shuffles) < 100
+
+
 def test_own_sql_may_use_parameters_terms_and_an_order(spark):
     sales = frame(spark, [Sale(n, price=0.1, quantity=n) for n in range(1, 5)])
     statement = """
@@ -188,7 +223,7 @@ def test_a_lookup_that_would_multiply_rows_is_refused(spark):
         ("recent_electronics_count", "category date", 1),
         ("top_performers", "product price quantity", 1),
         ("top_products_sql", "product category price quantity", 1),
-        ("product_profitability", "product price quantity", 1),
+        ("product_profitability", "product price quantity", 2),
         ("customer_segments", "transaction_id customer_id price quantity", 1),
         ("dashboard_kpis", "customer_id price quantity", 2),
         ("segment_tier_mix", "customer_id price quantity", 2),

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tillroll.jobs.dashboard import run_dashboard
 from tillroll.jobs.ingest import append_new
 from tillroll.jobs.reporting import run_reporting
+from tillroll.jobs.store import SourceChangedError, update_store
 from tillroll.plans.catalogue import all_plans
 from tillroll.reports import text
 from tillroll.session import build_session
@@ -23,6 +24,12 @@ from tillroll.streaming.text import start_word_count
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
 PLAN_OPTIONS = ("output_dir", "interval", "backtest", "statement", "rule")
+MISTAKES = (
+    tables.MissingTableError,
+    tables.WrongColumnsError,
+    files.UnsafePathError,
+    SourceChangedError,
+)
 
 
 def _list_plans() -> None:
@@ -61,6 +68,13 @@ def _append_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"added": added.count()}))
 
 
+def _update_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    messages = tables.FEED.read(spark, args.feed) if args.feed else None
+    changes = tables.CHANGES.read(spark, args.changes) if args.changes else None
+    store = update_store(spark, args.transactions, args.store_dir, messages, changes)
+    store.monthly_totals().orderBy("year", "month", ascending=False).show(12)
+
+
 def _count_words(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.incremental:
         job = StreamJob(spark, args.output_dir)
@@ -142,6 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("rejects", help="where this feed's unusable records go")
     append.set_defaults(action=_append_feed)
 
+    update = commands.add_parser("update", help="take a delivery into a store and its totals")
+    update.add_argument("transactions", help="Parquet table that the store starts from")
+    update.add_argument("store_dir", help="reuse it for every delivery")
+    update.add_argument("--feed", help="Parquet table of raw records")
+    update.add_argument("--changes", help="Parquet table of corrections and cancellations")
+    update.set_defaults(action=_update_store)
+
     words = commands.add_parser("words", help="count the words in text files")
     words.add_argument("text", help="UTF-8 text file or folder")
     words.add_argument("output_dir")
@@ -174,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.action(build_session(dict(args.conf)), args)
-    except (tables.MissingTableError, files.UnsafePathError) as error:
+    except MISTAKES as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0

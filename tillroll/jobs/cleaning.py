@@ -3,9 +3,10 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import sum_or_zero
 from tillroll.jobs.concurrency import side_by_side
 from tillroll.reports import corrections, spelling
 from tillroll.sources.files import require_apart
@@ -56,3 +57,44 @@ def standardise(spark: SparkSession, transactions_path: str, table_path: str) ->
     standard = {name: F.col(f"new_{name}") for name in spelling.TEXT_COLUMNS}
     write_parquet(rows.withColumns(standard).select(*TRANSACTIONS.columns), table_path)
     return spelling.respellings(rows)
+
+
+def clean(
+    spark: SparkSession, transactions_path: str, clean_path: str, quarantine_path: str
+) -> dict[str, int]:
+    """Standardise spellings, repair categories, merge repeats and set faulty rows aside.
+
+    Both tables count the ``copies`` behind each row, and the quarantine adds its ``reason``.
+    Returns how many input rows were read, respelled, moved to another category and merged into
+    another row, and how many rows each table got.
+    """
+    require_apart(spark, transactions_path, clean_path, quarantine_path)
+    tallies = {"copies": F.count("*"), **{n: F.count_if(n) for n in ("respelled", "moved")}}
+    merged = corrections.with_refusal_reason(
+        spelling.tidied(TRANSACTIONS.read(spark, transactions_path))
+        .groupBy(*TRANSACTIONS.columns)
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+    )
+
+    def write(rows: DataFrame, path: str) -> dict[str, int]:
+        seen = Observation()
+        rows = rows.observe(seen, *(sum_or_zero(name).alias(name) for name in tallies))
+        return {"rows": write_parquet(rows.drop("respelled", "moved"), path), **seen.get}
+
+    # Spark applies each filter before the merge, so every row is shuffled for one table only.
+    faulty = F.col("reason").isNotNull()
+    writes = {
+        "clean": partial(write, merged.where(~faulty).drop("reason"), clean_path),
+        "refused": partial(write, merged.where(faulty), quarantine_path),
+    }
+    tables = dict(side_by_side(spark, writes))
+    both = {name: tables["clean"][name] + tables["refused"][name] for name in tables["clean"]}
+    counts = {
+        "read": both["copies"],
+        "respelled": both["respelled"],
+        "moved": both["moved"],
+        "merged": both["copies"] - both["rows"],
+        **{name: tables[name]["rows"] for name in writes},
+    }
+    log.info("Cleaned the transactions: %s", counts)
+    return counts

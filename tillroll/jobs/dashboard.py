@@ -6,10 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_day
 from tillroll.jobs.concurrency import side_by_side
 from tillroll.reports import dashboard
-from tillroll.reports.transactions import regroup, totals
 from tillroll.sources.formats import read_csv, read_json_object, write_csv, write_json_object
 from tillroll.sources.tables import TRANSACTIONS
 from tillroll.sources.workspace import checkpoint
@@ -49,11 +47,10 @@ OVERVIEW_COLUMNS = {
 
 def _save_sales_reports(transactions: DataFrame, output_dir: str) -> tuple[dict, dict[str, int]]:
     """Save the top products and the trend; return the KPIs that these totals give, and counts."""
-    cells = checkpoint(totals(transactions, "product", F.month(parse_day()).alias("month")))
-    products, months = regroup(cells, "product"), regroup(cells, "month").dropna(subset="month")
+    cells = checkpoint(dashboard.product_months(transactions))
     reports = {
-        "top_products": dashboard.top_performers_from_totals(products),
-        "monthly_sales": dashboard.monthly_trend_from_totals(months),
+        "top_products": dashboard.top_performers_from_cells(cells),
+        "monthly_sales": dashboard.monthly_trend_from_cells(cells),
     }
     counts = {name: write_csv(report, f"{output_dir}/{name}") for name, report in reports.items()}
     return dashboard.kpis_from_totals(cells, customers=F.lit(None)).first().asDict(), counts
@@ -67,9 +64,10 @@ def run_dashboard(spark: SparkSession, transactions_path: str, output_dir: str)
     """Save the four reports in place of earlier ones; return their row counts and the input's.
 
     The table is never cached. It is scanned twice at the same time, for a few columns each: by
-    customer, and by product and month, which is small and serves the other three reports.
+    customer, and by product and month, which is small and serves the other three reports. An input
+    without the declared columns is refused before any earlier report is touched.
     """
-    transactions = TRANSACTIONS.read(spark, transactions_path)
+    transactions = TRANSACTIONS.read(spark, transactions_path, exact_types=True)
     halves = {
         "sales": partial(_save_sales_reports, transactions, output_dir),
         "customers": partial(_save_customer_report, transactions, output_dir),

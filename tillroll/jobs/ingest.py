@@ -1,42 +1,57 @@
-"""Storing the raw feed as typed transactions."""
+"""Storing the raw feed as typed transactions. Each payload is parsed once; nothing is cached."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.reports import feed
 from tillroll.sources.files import require_apart
 from tillroll.sources.formats import append_parquet, write_parquet
-from tillroll.sources.tables import FEED, STORED_RECORDS, TRANSACTIONS
-from tillroll.sources.workspace import cached
+from tillroll.sources.tables import FEED, LOADED_FEED, STORED_RECORDS, TRANSACTIONS
+from tillroll.sources.workspace import Scratch
 
 
-def load_feed(
-    spark: SparkSession, feed_path: str, table_path: str, rejects_path: str
-) -> dict[str, int]:
-    """Replace the table with the feed's readable records and keep the others aside."""
-    require_apart(spark, feed_path, table_path, rejects_path)
-    with cached(feed.parse(FEED.read(spark, feed_path)).drop("received_at")) as messages:
-        readable = messages.where("readable").select(*STORED_RECORDS.columns)
-        unreadable = messages.where(~F.col("readable")).select("record_id", "payload")
-        return {
-            "rejected": write_parquet(unreadable, rejects_path),
-            "stored": write_parquet(readable, table_path),
-        }
+def load_feed(spark: SparkSession, feed_path: str, table_path: str) -> dict[str, int]:
+    """Replace the table with the feed's records, the unreadable ones in a folder of their own."""
+    require_apart(spark, feed_path, table_path)
+    counted = Observation()
+    records = feed.parse(FEED.read(spark, feed_path)).select(*LOADED_FEED.columns)
+    observed = records.observe(counted, F.count_if("readable").alias("stored"))
+    rows = write_parquet(observed, table_path, ["readable"])
+    return {"stored": counted.get["stored"], "rejected": rows - counted.get["stored"]}
+
+
+def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """The readable records that :func:`load_feed` has stored."""
+    return LOADED_FEED.read(spark, table_path).where("readable").select(*STORED_RECORDS.columns)
+
+
+def read_rejected(spark: SparkSession, table_path: str) -> DataFrame:
+    """The ``record_id`` and ``payload`` of the records that :func:`load_feed` could not read."""
+    return LOADED_FEED.read(spark, table_path).where("NOT readable").select("record_id", "payload")
+
+
+@contextmanager
+def sorted_out(messages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Within the block, the records that are readable and have an id, and the others with why."""
+    reason = F.when(~F.col("readable"), "unreadable").when(F.isnull("transaction_id"), "missing_id")
+    with Scratch(messages.sparkSession, "feed") as scratch:
+        records = scratch.stage(feed.parse(messages).withColumn("reason", reason).drop("readable"))
+        yield records.where(F.isnull("reason")), records.where(F.isnotnull("reason"))
 
 
 def append_new(
     spark: SparkSession, feed_path: str, table_path: str, rejects_path: str
 ) -> DataFrame:
-    """Append the transactions that the table does not have yet, and return them as stored.
+    """Append the transactions that a plain table does not have yet, and return this run's.
 
     What is new is decided against the table itself, so a run after a stop adds just the rows that
     are still missing. Unreadable records and those without an id are kept aside.
     """
     require_apart(spark, feed_path, table_path, rejects_path)
     stored = TRANSACTIONS.read(spark, table_path)
-    with cached(feed.parse(FEED.read(spark, feed_path))) as messages:
-        usable = F.col("readable") & F.col("transaction_id").isNotNull()
-        reason = F.when(F.col("readable"), "missing_id").otherwise("unreadable")
-        rejects = messages.where(~usable).withColumn("reason", reason).drop("readable")
+    with sorted_out(FEED.read(spark, feed_path)) as (usable, rejects):
         write_parquet(rejects, rejects_path)
-        return append_parquet(feed.new_transactions(messages.where(usable), stored), table_path)
+        return append_parquet(feed.new_transactions(usable, stored), table_path)

@@ -1,49 +1,90 @@
 """The whole run from the raw feed, through the stored table, to the saved reports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import parse_day
 from tillroll.functions.money import amount_cents, sum_or_zero, to_cents, to_currency
 from tillroll.jobs.concurrency import side_by_side
-from tillroll.jobs.ingest import load_feed
+from tillroll.jobs.ingest import load_feed, read_loaded
 from tillroll.reports import activity, dashboard, periods
+from tillroll.reports.transactions import regroup, totals
 from tillroll.sources import files
 from tillroll.sources.formats import read_json_fields, write_json_object, write_parquet
-from tillroll.sources.tables import FEED, TRANSACTIONS
+from tillroll.sources.tables import FEED
+from tillroll.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 TABLE = "transactions"
-REJECTS = "unreadable_records"
 PROGRESS_FILE = "progress.json"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Report(NamedTuple):
-    """How a report is made from the transactions, and which of its columns holds revenue."""
+    """How a report is built, from the table or from ``shared`` totals, and where its revenue is."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Step
     revenue: str
+    shared: Step | None = None
+
+
+def _customer_months(transactions: DataFrame) -> DataFrame:
+    """Totals by customer, with the dated rows of dear items set apart by month."""
+    month = F.when(F.col("price") > activity.DEAR_PRICE, F.month(parse_day()))
+    return totals(transactions, "customer_id", month.alias("month"))
+
+
+def _month_over_month(cells: DataFrame) -> DataFrame:
+    return activity.month_over_month_from_totals(cells.dropna(subset="month"))
+
+
+def _kpis(cells: DataFrame) -> DataFrame:
+    return dashboard.kpis_from_totals(regroup(cells, "customer_id"), F.count("*"))
+
+
+def _segments(cells: DataFrame) -> DataFrame:
+    return dashboard.customer_segments_from_totals(regroup(cells, "customer_id"))
 
 
 REPORTS = {
     "monthly_category_summary": Report(periods.monthly_category_summary, "total_sales"),
-    "customer_month_over_month": Report(activity.month_over_month, "monthly_spend"),
-    "dashboard_kpis": Report(dashboard.kpis, "total_revenue"),
-    "top_performers": Report(dashboard.top_performers, "revenue"),
-    "monthly_trend": Report(dashboard.monthly_trend, "revenue"),
-    "customer_segments": Report(dashboard.customer_segments, "total_spend"),
+    "customer_month_over_month": Report(_month_over_month, "monthly_spend", _customer_months),
+    "dashboard_kpis": Report(_kpis, "total_revenue", _customer_months),
+    "top_performers": Report(
+        dashboard.top_performers_from_cells, "revenue", dashboard.product_months
+    ),
+    "monthly_trend": Report(
+        dashboard.monthly_trend_from_cells, "revenue", dashboard.product_months
+    ),
+    "customer_segments": Report(_segments, "total_spend", _customer_months),
 }
 
 
-def write_report(spark: SparkSession, output_dir: str, name: str) -> int:
-    """Write one report from the stored table, which must be there; return its number of rows."""
-    transactions = TRANSACTIONS.read(spark, f"{output_dir}/{TABLE}")
-    return write_parquet(REPORTS[name].build(transactions), f"{output_dir}/{name}")
+def write_reports(
+    spark: SparkSession, output_dir: str, names: Sequence[str]
+) -> Iterator[tuple[str, int]]:
+    """Write reports from the stored table, which must be there, in three scans at most.
+
+    Yields each one's name and number of rows as it is finished.
+    """
+    transactions = read_loaded(spark, f"{output_dir}/{TABLE}")
+    steps = {REPORTS[name].shared for name in names} - {None}
+    scans = {step.__name__: partial(checkpoint, step(transactions)) for step in steps}
+    shared = dict(side_by_side(spark, scans))
+
+    def write(name: str) -> int:
+        build, _, step = REPORTS[name]
+        source = shared[step.__name__] if step else transactions
+        return write_parquet(build(source), f"{output_dir}/{name}")
+
+    return side_by_side(spark, {name: partial(write, name) for name in names})
 
 
 def _finished_outputs(spark: SparkSession, output_dir: str, feed: str) -> dict[str, int]:
@@ -76,11 +117,9 @@ def run_reporting(spark: SparkSession, feed_path: str, output_dir: str) -> dict[
     if finished:
         log.info("Keeping %s from the earlier run", ", ".join(finished))
     if TABLE not in finished:
-        loaded = load_feed(spark, feed_path, f"{output_dir}/{TABLE}", f"{output_dir}/{REJECTS}")
-        finished[TABLE] = loaded["stored"]
+        finished[TABLE] = load_feed(spark, feed_path, f"{output_dir}/{TABLE}")["stored"]
         note_progress()
-    missing = {n: partial(write_report, spark, output_dir, n) for n in REPORTS if n not in finished}
-    for name, rows in side_by_side(spark, missing):
+    for name, rows in write_reports(spark, output_dir, [n for n in REPORTS if n not in finished]):
         finished[name] = rows
         note_progress()
     return {name: finished[name] for name in (TABLE, *REPORTS)}
@@ -93,7 +132,7 @@ def summarise_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
         revenue = to_currency(sum_or_zero(cents)).alias("revenue")
         return rows.agg(F.lit(name).alias("output"), F.count("*").alias("row_count"), revenue)
 
-    summaries = [summary(TABLE, TRANSACTIONS.read(spark, f"{output_dir}/{TABLE}"), amount_cents())]
+    summaries = [summary(TABLE, read_loaded(spark, f"{output_dir}/{TABLE}"), amount_cents())]
     for name, report in REPORTS.items():
         saved = spark.read.schema(f"{report.revenue} double").parquet(f"{output_dir}/{name}")
         summaries.append(summary(name, saved, to_cents(report.revenue)))

@@ -1,10 +1,13 @@
 """Checking and cleaning the data."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.jobs import cleaning
 from tillroll.reports import feed, quality
-from tillroll.sources.tables import FEED, PRODUCT_COSTS, TRANSACTIONS
+from tillroll.sources.tables import CHANGES, FEED, KEYED_VALUES, PRODUCT_COSTS, TRANSACTIONS
 from tillroll.sources.workspace import new_folder
 
 
@@ -39,6 +42,33 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_arrivals(FEED.load(spark, data_dir))
 
 
+def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the folder's tables would pass as transactions, column by column."""
+
+    def check(name: str, path: str) -> DataFrame:
+        verdicts = quality.column_check(spark.read.parquet(path), TRANSACTIONS)
+        return verdicts.select(F.lit(name).alias("table_name"), "*")
+
+    offered = (TRANSACTIONS, CHANGES, FEED, KEYED_VALUES)
+    return reduce(DataFrame.union, (check(table.name, table.path(data_dir)) for table in offered))
+
+
+def feed_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed record as new, a harmless repeat, or a conflict that an append would skip."""
+    return feed.audit(FEED.load(spark, data_dir), TRANSACTIONS.load(spark, data_dir))
+
+
+def transactions_cleaning_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Respell, repair, merge and quarantine in one run, and list the rows of both saved tables."""
+    output_dir = output_dir or new_folder(spark, "cleaning")
+    clean, refused = f"{output_dir}/clean", f"{output_dir}/quarantine"
+    cleaning.clean(spark, TRANSACTIONS.path(data_dir), clean, refused)
+    quarantined = spark.read.parquet(refused)
+    return spark.read.parquet(clean).unionByName(quarantined, allowMissingColumns=True)
+
+
 def quarantine_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -79,7 +79,7 @@ def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's yearly growth, split into price, volume, new and dropped products."""
+    """Each category's yearly growth, split into price, volume, range of products and refunds."""
     return movements.revenue_bridge(TRANSACTIONS.load(spark, data_dir))
 
 

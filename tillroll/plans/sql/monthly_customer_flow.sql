@@ -24,6 +24,6 @@ SELECT
     count(*) FILTER (kind = 'retained') AS retained_customers,
     count(*) FILTER (kind = 'returned') AS returned_customers,
     count(*) FILTER (kind = 'lapsed') AS lapsed_customers
-FROM moves
-WHERE start <= (SELECT max(day) FROM purchases)
+FROM (SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM active)
+LEFT JOIN moves USING (start)
 GROUP BY ALL

@@ -1,13 +1,18 @@
-"""Loading, updating, laying out and exporting the stored transactions."""
+"""Loading, updating, laying out and exporting the stored transactions.
+
+The four queries that update work on one store when they are given the same ``output_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_currency
-from tillroll.jobs import ingest, layouts, merge, monthly_totals
+from tillroll.jobs import ingest, layouts
+from tillroll.jobs.store import TransactionStore, update_store
+from tillroll.reports.corrections import version_history
 from tillroll.reports.transactions import totals
-from tillroll.sources import files
-from tillroll.sources.formats import read_csv, write_csv, write_parquet
-from tillroll.sources.tables import CHANGES, FEED, STORED_RECORDS, TRANSACTIONS
+from tillroll.sources.formats import read_csv, save_table, write_csv
+from tillroll.sources.tables import CHANGES, FEED, TRANSACTIONS
 from tillroll.sources.workspace import new_folder
 
 
@@ -15,40 +20,69 @@ def transaction_store_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the raw feed as a typed table, with unreadable records kept aside."""
-    output_dir = output_dir or new_folder(spark, "load")
-    table = f"{output_dir}/transactions"
-    ingest.load_feed(spark, FEED.path(data_dir), table, f"{output_dir}/unreadable_records")
-    return STORED_RECORDS.read(spark, table)
+    table = f"{output_dir or new_folder(spark, 'load')}/transactions"
+    ingest.load_feed(spark, FEED.path(data_dir), table)
+    return ingest.read_loaded(spark, table)
+
+
+def _store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TransactionStore:
+    store = TransactionStore(spark, output_dir or new_folder(spark, "store"))
+    store.follow(TRANSACTIONS.path(data_dir))
+    return store
 
 
 def feed_append_new(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the feed's new transactions to a working copy of the table, and list them."""
-    output_dir = output_dir or new_folder(spark, "append")
-    table = f"{output_dir}/transactions"
-    if not files.is_complete(spark, table):
-        write_parquet(TRANSACTIONS.load(spark, data_dir), table)
-    return ingest.append_new(spark, FEED.path(data_dir), table, f"{output_dir}/unusable_records")
+    """Append the feed's new transactions to the store, and list all that were ever appended."""
+    store = _store(spark, data_dir, output_dir)
+    store.deliver(messages=FEED.load(spark, data_dir))
+    return store.appended()
 
 
 def transactions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a new version of the table with corrections, additions and cancellations merged in."""
-    output_dir = output_dir or new_folder(spark, "merge")
-    merge.merge_changes(spark, TRANSACTIONS.path(data_dir), CHANGES.path(data_dir), output_dir)
-    return merge.read_merged(spark, TRANSACTIONS.path(data_dir), output_dir)
+    """Merge corrections, additions and cancellations into the store, and list its transactions."""
+    store = _store(spark, data_dir, output_dir)
+    store.deliver(changes=CHANGES.load(spark, data_dir))
+    return store.transactions()
 
 
 def incremental_trend_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the monthly totals once, then refresh only the months that the feed adds to."""
-    output_dir = output_dir or new_folder(spark, "monthly-totals")
-    stored, saved = TRANSACTIONS.path(data_dir), f"{output_dir}/monthly_totals"
-    if not files.is_complete(spark, saved):
-        monthly_totals.save_monthly_totals(spark, stored, saved)
-    monthly_totals.refresh_monthly_totals(spark, stored, FEED.path(data_dir), saved)
-    return monthly_totals.read_monthly_totals(spark, saved)
+    folder = output_dir or new_folder(spark, "store")
+    store = update_store(spark, TRANSACTIONS.path(data_dir), folder, FEED.load(spark, data_dir))
+    figures = ("revenue", "transactions", "unique_customers", "added_rows")
+    return store.monthly_totals().dropna(subset="year").select("year", "month", *figures)
+
+
+def _instalments(backlog: DataFrame, number: str, count: int) -> list[DataFrame]:
+    """All rows, as ``count`` consecutive ranges of their ``number``."""
+    first, last = (bound or 0 for bound in backlog.agg(F.min(number), F.max(number)).first())
+    cuts = [first + (last - first + 1) * part // count for part in range(count + 1)]
+    return [backlog.where(F.col(number).between(a, b - 1)) for a, b in zip(cuts, cuts[1:])]
+
+
+def store_update_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Work off the feed and the changes delivery by delivery, and list the saved monthly totals."""
+    folder, source = output_dir or new_folder(spark, "store"), TRANSACTIONS.path(data_dir)
+    for messages, changes in zip(
+        _instalments(FEED.load(spark, data_dir), "record_id", deliveries),
+        _instalments(CHANGES.load(spark, data_dir), "change_id", deliveries),
+    ):
+        update_store(spark, source, folder, messages, changes)
+    return TransactionStore(spark, folder).monthly_totals().drop("added_rows")
+
+
+def transaction_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save every version of every transaction with the time in which it held."""
+    history = version_history(TRANSACTIONS.load(spark, data_dir), CHANGES.load(spark, data_dir))
+    return save_table(history, f"{output_dir or new_folder(spark, 'history')}/versions")
 
 
 def month_partitioned_store(

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import each_day, from_day_number, month_start
+from tillroll.functions.dates import each_day, month_start
 from tillroll.functions.money import percent_change, sum_if, to_currency
 from tillroll.reports.transactions import by_month, by_year, dated, purchases_per, totals
-from tillroll.sources.workspace import checkpoint_and_measure
+
+DEAR_PRICE = 100
 
 
 def _monthly_spend(purchases: DataFrame) -> DataFrame:
@@ -21,11 +22,16 @@ def _monthly_spend(purchases: DataFrame) -> DataFrame:
     return purchases_per(purchases, month_start().alias("day"))
 
 
-def month_over_month(transactions: DataFrame, min_price: float = 100) -> DataFrame:
+def month_over_month(transactions: DataFrame, min_price: float = DEAR_PRICE) -> DataFrame:
     """Spend above ``min_price`` per customer and month of the year, beside their previous one."""
     dear = dated(transactions.where(F.col("price") > min_price))
+    return month_over_month_from_totals(totals(dear, "customer_id", by_month()))
+
+
+def month_over_month_from_totals(month_totals: DataFrame) -> DataFrame:
+    """:func:`month_over_month` from the totals of the dear rows by customer and month."""
     previous = F.lag("cents").over(Window.partitionBy("customer_id").orderBy("month"))
-    return totals(dear, "customer_id", by_month()).select(
+    return month_totals.select(
         "customer_id",
         "month",
         to_currency("cents").alias("monthly_spend"),
@@ -82,7 +88,8 @@ def customer_flow(purchases: DataFrame) -> DataFrame:
     """Per calendar month, the customers who are new, retained, returned after a pause, or lapsed.
 
     Lapsed are those who bought in the month before but not in this one, that is last month's
-    customers less the retained, so they need no rows of their own.
+    customers less the retained, so they need no rows of their own. Every month from the first
+    purchase to the last is listed, even if nobody bought in it.
     """
     history = Window.partitionBy("customer_id").orderBy("day")
     pause, day = F.col("pause"), F.col("day")
@@ -91,20 +98,20 @@ def customer_flow(purchases: DataFrame) -> DataFrame:
         "retained_customers": pause == 1,
         "returned_customers": pause > 1,
     }
-    months, measured = checkpoint_and_measure(
+    timeline = Window.orderBy(day)
+    last_silent_month = F.coalesce(F.add_months(F.lead(day).over(timeline), -1), day)
+    months = (
         _monthly_spend(purchases)
         .withColumn("pause", F.months_between(day, F.lag(day).over(history)))
         .groupBy("day")
-        .agg(F.count("*").alias("active"), *(F.count_if(c).alias(n) for n, c in kinds.items())),
-        latest=F.max(F.unix_date(day)),
-    )
-    carried = months.select(F.add_months(day, 1).alias("day"), F.col("active").alias("carried"))
-    lapsed = F.col("carried") - F.col("retained_customers")
-    return (
-        months.join(carried.where(day <= from_day_number(measured["latest"])), "day", "full")
-        .fillna(0)
-        .select(by_year(), by_month(), *kinds, lapsed.alias("lapsed_customers"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in kinds.items()))
+        .withColumn("span", F.sequence(day, last_silent_month, F.expr("INTERVAL 1 MONTH")))
+        .select(*kinds, F.posexplode("span").alias("silence", "day"))
+        .withColumns({n: F.when(F.col("silence") == 0, F.col(n)).otherwise(0) for n in kinds})
     )
+    active_before = F.lag(sum(map(F.col, kinds)), default=0).over(timeline)
+    lapsed = active_before - F.col("retained_customers")
+    return months.select(by_year(), by_month(), *kinds, lapsed.alias("lapsed_customers"))
 
 
 def purchase_gaps(purchases: DataFrame) -> DataFrame:

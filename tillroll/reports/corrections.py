@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import SparseLookup, as_lookup
+from tillroll.operators.ranking import with_successor
 from tillroll.reports.quality import row_faults
 from tillroll.sources.tables import PAYLOAD_SCHEMA, TRANSACTIONS
 
@@ -34,19 +35,24 @@ def flag_id_conflicts(different_rows: DataFrame) -> DataFrame:
         .agg((F.count("*") > 1).alias("id_conflict"))
         .where("id_conflict")
     )
-    flagged = different_rows.join(as_lookup(shared_ids), "transaction_id", "left")
+    flagged = SparseLookup(shared_ids, "transaction_id").join(different_rows, "left")
     return flagged.fillna(False, ["id_conflict"])
 
 
-def with_usual_category(transactions: DataFrame) -> DataFrame:
-    """Add ``new_category``: the product's most frequent category, or else the row's own."""
-    usual = (
-        transactions.where(F.col("product").isNotNull() & (F.col("category") != ""))
+def usual_categories(counts: DataFrame) -> DataFrame:
+    """Each product's most frequent category as ``usual``, from rows with a ``count``."""
+    return (
+        counts.where(F.col("product").isNotNull() & (F.col("category") != ""))
         .groupBy("product", "category")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("product")
         .agg(F.min_by("category", F.struct(-F.col("count"), "category")).alias("usual"))
     )
+
+
+def with_usual_category(transactions: DataFrame) -> DataFrame:
+    """Add ``new_category``: the product's most frequent category, or else the row's own."""
+    usual = usual_categories(transactions.withColumn("count", F.lit(1)))
     return transactions.join(as_lookup(usual), "product", "left").select(
         *transactions.columns, F.coalesce("usual", "category").alias("new_category")
     )
@@ -61,7 +67,30 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """The transactions after the changes. Applying the same changes again alters nothing."""
-    changed_ids = as_lookup(changes.select("transaction_id").distinct())
-    untouched = transactions.join(changed_ids, "transaction_id", "left_anti")
+    changed_ids = SparseLookup(changes.select("transaction_id").distinct(), "transaction_id")
+    untouched = changed_ids.join(transactions, "left_anti")
     replacements = deciding_changes(changes).where(~F.col("cancelled"))
     return untouched.select(*TRANSACTIONS.columns).union(replacements.select(*TRANSACTIONS.columns))
+
+
+def version_history(transactions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every stored row and every correction, with the time in which it held.
+
+    A stored row holds until its id's first change, and a correction from its own time until the
+    next. ``ended_by`` says whether that was a 'correction' or a 'cancellation'. The rows that
+    nothing has ended are the table after all changes.
+    """
+    change = F.struct("changed_at", "change_id", "cancelled").alias("change")
+    different = changes.select(*TRANSACTIONS.columns, change).distinct()
+    ended = with_successor(different, "transaction_id", "change")
+    corrections = ended.where("NOT change.cancelled")
+    firsts = changes.groupBy("transaction_id").agg(F.min(change).alias("successor"))
+    stored = SparseLookup(firsts, "transaction_id").join(transactions, "left")
+    cancelled = F.col("successor.cancelled")
+    return stored.unionByName(corrections, allowMissingColumns=True).select(
+        *TRANSACTIONS.columns,
+        "change.change_id",
+        F.col("change.changed_at").alias("valid_from"),
+        F.col("successor.changed_at").alias("valid_to"),
+        F.when(cancelled, "cancellation").when(~cancelled, "correction").alias("ended_by"),
+    )

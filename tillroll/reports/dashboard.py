@@ -1,14 +1,15 @@
 """The four dashboard reports: KPIs, top products, monthly trend and customer segments.
 
-The ``*_from_totals`` forms let the dashboard job feed several reports from one scan.
+The ``*_from_totals`` and ``*_from_cells`` forms let a job feed several reports from one scan.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import parse_day
 from tillroll.functions.labels import SEGMENT_BOUNDARIES, Boundaries, value_segment
 from tillroll.functions.money import percent_change, sum_or_zero, to_currency
-from tillroll.reports.transactions import by_month, dated, totals
+from tillroll.reports.transactions import by_month, dated, regroup, totals
 from tillroll.sources.tables import schema_of
 
 TOP_PRODUCTS = 5
@@ -67,11 +68,33 @@ def monthly_trend_from_totals(month_totals: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def product_months(transactions: DataFrame) -> DataFrame:
+    """Totals by product and month of the year, the cells that the next two reports share."""
+    return totals(transactions, "product", F.month(parse_day()).alias("month"))
+
+
+def top_performers_from_cells(cells: DataFrame) -> DataFrame:
+    """:func:`top_performers` from :func:`product_months`."""
+    return top_performers_from_totals(regroup(cells, "product"))
+
+
+def monthly_trend_from_cells(cells: DataFrame) -> DataFrame:
+    """:func:`monthly_trend` from :func:`product_months`."""
+    return monthly_trend_from_totals(regroup(cells, "month").dropna(subset="month"))
+
+
 def customer_segments(
     transactions: DataFrame, boundaries: Boundaries = SEGMENT_BOUNDARIES
 ) -> DataFrame:
     """Each customer's lifetime spend, purchases, mean purchase and value segment."""
-    return totals(transactions, "customer_id").select(
+    return customer_segments_from_totals(totals(transactions, "customer_id"), boundaries)
+
+
+def customer_segments_from_totals(
+    customer_totals: DataFrame, boundaries: Boundaries = SEGMENT_BOUNDARIES
+) -> DataFrame:
+    """:func:`customer_segments` from totals by customer."""
+    return customer_totals.select(
         "customer_id",
         to_currency("cents").alias("total_spend"),
         F.col("transactions").alias("num_purchases"),

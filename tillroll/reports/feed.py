@@ -1,15 +1,15 @@
 """From raw feed messages to typed purchase records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import amount_cents, sum_or_zero, to_currency
 from tillroll.functions.payloads import open_envelope, parse_envelope
-from tillroll.operators.lookups import BYTES_PER_VALUE, may_broadcast
+from tillroll.operators.lookups import SparseLookup
 from tillroll.reports.transactions import dated
 from tillroll.sources.tables import PAYLOAD_SCHEMA
-from tillroll.sources.workspace import checkpoint_and_measure
+from tillroll.sources.workspace import checkpoint
 
 
 def parse(feed: DataFrame) -> DataFrame:
@@ -41,24 +41,67 @@ def readable_records(feed: DataFrame) -> DataFrame:
     return parse(feed).where("readable").drop("readable", "payload")
 
 
+def _values() -> Column:
+    return F.struct(*PAYLOAD_SCHEMA.fieldNames())
+
+
+def _first_records(records: DataFrame) -> DataFrame:
+    """Each id with its ``first_record_id`` and that record's values as ``first``."""
+    return checkpoint(
+        records.where(F.isnotnull("transaction_id"))
+        .groupBy("transaction_id")
+        .agg(
+            F.min("record_id").alias("first_record_id"),
+            F.min_by(_values(), "record_id").alias("first"),
+        )
+    )
+
+
+def _with_ids_of(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose id came again. However large the table, the others are not shuffled."""
+    ids = SparseLookup(delivered.select("transaction_id"), "transaction_id")
+    return ids.join(stored, "left_semi")
+
+
 def new_transactions(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first of the ``records`` for each id that is not yet ``stored``.
+    """The first of the ``records`` for each id that is not yet ``stored``."""
+    delivered = _first_records(records)
+    known = _with_ids_of(delivered, stored).select("transaction_id").distinct()
+    return delivered.join(known, "transaction_id", "left_anti").select("transaction_id", "first.*")
+
 
-    If the delivered ids are few enough to broadcast, the stored ids are first narrowed to those
-    that came again, so a modest delivery is checked against a huge table without shuffling it.
+def audit(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """What an append makes of each message, so that the conflicts it would skip come to light.
+
+    The ``status`` is 'unreadable' or 'no_id' for a message that is kept aside. If the id is stored,
+    it is a 'replay' of one of that id's rows or else a 'stored_conflict'. If not, the id's first
+    record is 'new', and a later one a 'resend' of its values or else a 'resend_conflict'; these
+    three name the ``first_record_id``.
     """
-    first = F.min_by(F.struct(*PAYLOAD_SCHEMA.fieldNames()), "record_id").alias("first")
-    delivered, measured = checkpoint_and_measure(
-        records.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(first)
-        .select("transaction_id", "first.*"),
-        ids=F.count("*"),
+    # Structs compare their nulls as equal, and a null key goes around the joins.
+    usable = F.col("readable") & F.isnotnull("transaction_id")
+    sale = F.struct("transaction_id", _values().alias("values"))
+    messages = checkpoint(parse(feed).drop("received_at", "payload"))
+    delivered = _first_records(messages.where("readable"))
+    known = _with_ids_of(delivered, stored).select(sale.alias("sale"), F.lit(True).alias("replay"))
+    known = SparseLookup(known.distinct(), "sale")
+    known_ids = known.rows.select("sale.transaction_id").distinct()
+    new = delivered.join(known_ids, "transaction_id", "left_anti")
+    new = SparseLookup(new.withColumnRenamed("transaction_id", "id"), "id")
+
+    keyed = messages.withColumn("sale", F.when(usable, sale))
+    keyed = keyed.withColumn("id", F.col("sale.transaction_id"))
+    status = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.isnull("transaction_id"), "no_id")
+        .when(F.col("replay"), "replay")
+        .when(F.isnull("first_record_id"), "stored_conflict")
+        .when(F.col("record_id") == F.col("first_record_id"), "new")
+        .when(_values() == F.col("first"), "resend")
+        .otherwise("resend_conflict")
     )
-    known = stored.select("transaction_id")
-    if may_broadcast(stored.sparkSession, measured["ids"] * BYTES_PER_VALUE):
-        known = known.join(F.broadcast(delivered), "transaction_id", "left_semi")
-    return delivered.join(known.distinct(), "transaction_id", "left_anti")
+    judged = new.join(known.join(keyed, "left"), "left")
+    return judged.select("record_id", "transaction_id", status.alias("status"), "first_record_id")
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:

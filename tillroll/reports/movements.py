@@ -5,43 +5,46 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_day
 from tillroll.functions.money import amount_cents, sum_if, to_currency
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import SparseLookup
 from tillroll.reports.corrections import deciding_changes
 from tillroll.reports.transactions import by_year, dated, totals
 from tillroll.sources.workspace import checkpoint_and_measure
 
 
 def revenue_bridge(transactions: DataFrame) -> DataFrame:
-    """Each category's change in yearly revenue, split into four parts that add up to the cent.
+    """Each category's change in yearly revenue, split into five parts that add up to the cent.
 
     For products sold in both years, ``volume_effect`` values the change in units at last year's
-    mean price and ``price_effect`` is the rest. Other products are new or dropped. Only real sales
-    count, that is rows whose price and quantity are above 0.
+    mean price and ``price_effect`` is the rest. Other products are new or dropped. ``adjustments``
+    is the change in refunds and other rows whose price or quantity is not above 0.
     """
-    sales = dated(transactions).where((F.col("price") > 0) & (F.col("quantity") > 0))
-    earlier, cents, units = F.col("shift") == 1, F.col("cents"), F.col("units_sold")
+    is_sale = ((F.col("price") > 0) & (F.col("quantity") > 0)).eqNullSafe(True).alias("is_sale")
+    earlier, sold = F.col("shift") == 1, F.col("is_sale")
     # A year's totals are entered twice: in that year, and as the starting point of the next.
     products = (
-        totals(sales, by_year(), "category", "product")
+        totals(dated(transactions), by_year(), "category", "product", is_sale)
         .withColumn("shift", F.explode(F.lit([0, 1])))
         .groupBy((F.col("year") + F.col("shift")).alias("year"), "category", "product")
         .agg(
-            sum_if(earlier, cents).alias("before"),
-            sum_if(~earlier, cents).alias("after"),
-            sum_if(earlier, units).alias("units_before"),
-            sum_if(~earlier, units).alias("units_after"),
+            sum_if(sold & earlier, "cents").alias("before"),
+            sum_if(sold & ~earlier, "cents").alias("after"),
+            sum_if(sold & earlier, "units_sold").alias("units_before"),
+            sum_if(sold & ~earlier, "units_sold").alias("units_after"),
+            sum_if(~sold & earlier, "cents").alias("other_before"),
+            sum_if(~sold & ~earlier, "cents").alias("other_after"),
         )
     )
     before, after = F.col("before"), F.col("after")
     new, dropped = F.col("units_before") == 0, F.col("units_after") == 0
     volume = F.expr("cast(before AS decimal(19)) * (units_after - units_before) div units_before")
     parts = {
-        "prev_revenue": F.sum(before),
+        "prev_revenue": F.sum(before) + F.sum("other_before"),
         "price_effect": sum_if(~new & ~dropped, after - before - volume),
         "volume_effect": sum_if(~new & ~dropped, volume),
         "new_products": sum_if(new, after),
         "dropped_products": sum_if(dropped, -before),
-        "revenue": F.sum(after),
+        "adjustments": F.sum("other_after") - F.sum("other_before"),
+        "revenue": F.sum(after) + F.sum("other_after"),
     }
     bridges, years = checkpoint_and_measure(
         products.groupBy("year", "category").agg(
@@ -59,8 +62,9 @@ def restatement(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     A correction removes the stored rows and adds its own, which may lie in another month. Rows
     without a real date are listed under a null year and month.
     """
-    changed = as_lookup(changes.select("transaction_id", F.lit(True).alias("removed")).distinct())
-    stored = transactions.join(changed, "transaction_id", "left").withColumn("added", F.lit(False))
+    changed = changes.select("transaction_id", F.lit(True).alias("removed")).distinct()
+    stored = SparseLookup(changed, "transaction_id").join(transactions, "left")
+    stored = stored.withColumn("added", F.lit(False))
     new = deciding_changes(changes).where(~F.col("cancelled")).withColumn("added", F.lit(True))
     added, removed, cents, day = F.col("added"), F.col("removed"), amount_cents(), parse_day()
     before, lost, gained = (sum_if(rows, cents) for rows in (~added, removed, added))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import CENTS_PER_UNIT, amount_cents, to_cents, to_currency
+from tillroll.functions.money import CENTS_PER_UNIT, sum_if, to_cents, to_currency
 from tillroll.operators.lookups import as_lookup
 from tillroll.operators.ranking import top_per_group, with_running_totals
 from tillroll.reports.transactions import by_month, by_year, dated, regroup, spend, totals
@@ -85,19 +85,22 @@ def unit_profit(transactions: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def profitability(transactions: DataFrame, costs: DataFrame) -> DataFrame:
-    """Revenue, cost of goods, profit, margin and sales below cost per product."""
-    complete = transactions.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
-    revenue, cost = F.sum(amount_cents()), F.sum(F.col("cost_cents") * F.col("quantity"))
+    """Revenue, cost of goods, profit, margin and sales below cost per product.
+
+    Only the totals of each price meet the cost list, so a best seller weighs little in the join.
+    """
+    prices = totals(transactions.dropna(subset=["price", "quantity"]), "product", "price")
+    revenue, cost = F.sum("cents"), F.sum(F.col("cost_cents") * F.col("units_sold"))
     return (
-        with_unit_cost(complete, costs)
+        with_unit_cost(prices, costs)
         .groupBy("product")
         .agg(
-            F.sum("quantity").alias("units_sold"),
+            F.sum("units_sold").alias("units_sold"),
             to_currency(revenue).alias("revenue"),
             to_currency(cost).alias("cost_of_goods"),
             to_currency(revenue - cost).alias("profit"),
             (F.try_divide(revenue - cost, revenue) * 100).alias("margin_pct"),
-            F.count_if(to_cents("price") < F.col("cost_cents")).alias("below_cost_rows"),
+            sum_if(to_cents("price") < F.col("cost_cents"), "row_count").alias("below_cost_rows"),
         )
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import is_real_day, parse_day
 from tillroll.functions.money import amount_cents, sum_if, sum_or_zero, to_currency
 from tillroll.operators.ranking import top_per_group
+from tillroll.sources.tables import Table
 
 CUSTOMER_ID_FORMAT = r"^CUST[0-9]{4,}\z"
 USUAL_QUANTITIES = (1, 5)
@@ -97,19 +98,45 @@ def partition_sizes(frame: DataFrame) -> DataFrame:
 
 def shuffle_balance(frame: DataFrame, key: str, partitions: int) -> DataFrame:
     """What each partition would hold after ``repartition(partitions, key)``; no row is moved."""
-    partition = F.pmod(F.hash(key), F.lit(partitions)).alias("partition")
+    partition, rows = F.pmod(F.hash(key), F.lit(partitions)).alias("partition"), F.col("count")
+    empty = frame.sparkSession.range(partitions).select(F.col("id").cast("int"), F.lit(0))
     return (
         frame.groupBy(key)
         .count()
-        .groupBy(partition)
+        .select(partition, rows)
+        .union(empty)
+        .groupBy("partition")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_keys"),
-            F.max("count").alias("largest_key_rows"),
+            F.sum(rows).alias("row_count"),
+            F.count_if(rows > 0).alias("distinct_keys"),
+            F.max(rows).alias("largest_key_rows"),
         )
     )
 
 
+def column_check(offered: DataFrame, table: Table) -> DataFrame:
+    """Whether a frame, read with the columns it was stored with, can serve as a declared table.
+
+    There is a row for each declared column with its ``status`` and its ``null_rows``, which are
+    unknown for a missing one. The frame is ``accepted`` only if all columns are 'ok'.
+    """
+    statuses, rows = table.column_status(offered.schema), F.count("*")
+    stored_names = {name.lower(): name for name in offered.columns}
+
+    def verdict(name: str, status: str) -> Column:
+        nulls = F.lit(None) if status == "missing" else rows - F.count(stored_names[name])
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(status).alias("status"),
+            F.lit(set(statuses.values()) == {"ok"}).alias("accepted"),
+            rows.alias("row_count"),
+            nulls.cast("long").alias("null_rows"),
+        )
+
+    verdicts = F.array(*(verdict(name, status) for name, status in statuses.items()))
+    return offered.agg(verdicts.alias("verdicts")).select(F.inline("verdicts"))
+
+
 def reconciliation(transactions: DataFrame) -> DataFrame:
     """How much of the revenue the product, month and customer reports can each attribute."""
     dimensions = ("product", "month", "customer")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_real_day
 from tillroll.operators.lookups import as_lookup
+from tillroll.reports.corrections import usual_categories
 from tillroll.sources.workspace import checkpoint
 
 NAME_COLUMNS = ("product", "category")
@@ -23,7 +24,7 @@ DATE_FORMS = {
 def _usual_spellings(counts: DataFrame, name: str) -> DataFrame:
     """For each name, the most frequent of those that differ only in case and outer spaces."""
     trimmed = F.trim(name)
-    names = counts.where(trimmed != "").withColumn("folded", F.lower(trimmed))
+    names = counts.withColumn("folded", F.lower(trimmed))
     usual = (
         names.groupBy("folded", trimmed.alias(name))
         .agg(F.sum("count").alias("count"))
@@ -52,10 +53,47 @@ def with_standard_spelling(transactions: DataFrame) -> DataFrame:
     customer_id = F.nullif(F.upper(F.trim("customer_id")), F.lit(""))
     rows = _with_standard_date(transactions).withColumn("new_customer_id", customer_id)
     for name in NAME_COLUMNS:
-        rows = rows.join(as_lookup(_usual_spellings(counts, name)), name, "left")
+        filled = counts.where(F.trim(name) != "")
+        rows = rows.join(as_lookup(_usual_spellings(filled, name)), name, "left")
     return rows
 
 
+def _respelled(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """Replace the values that a lookup of a column and its ``new_<column>`` lists."""
+    name, new = variants.columns
+    changes = {name: F.coalesce(new, name), "respelled": F.col("respelled") | F.isnotnull(new)}
+    return rows.join(variants, name, "left").withColumns(changes).drop(new)
+
+
+def tidied(transactions: DataFrame) -> DataFrame:
+    """The rows in their usual spelling and category, flagged if ``respelled`` or ``moved``.
+
+    Customers, products and categories all take the most frequent spelling of their trimmed value,
+    and blank ones stay empty. Then each product takes its most frequent category. Both steps learn
+    from counts by customer and by product and category, so the rows themselves are joined only
+    once.
+    """
+    pairs = checkpoint(transactions.groupBy(*NAME_COLUMNS).count())
+    counts = {"customer_id": transactions.groupBy("customer_id").count()}
+    counts |= dict.fromkeys(NAME_COLUMNS, pairs)
+    new_date = F.col("new_date")
+    rows = _with_standard_date(transactions).withColumns(
+        {"date": new_date, "respelled": ~new_date.eqNullSafe(F.col("date"))}
+    )
+    pairs = pairs.withColumn("respelled", F.lit(False))
+    for name, counted in counts.items():
+        spellings = _usual_spellings(counted, name)
+        variants = as_lookup(spellings.where(F.col(name) != F.col(f"new_{name}")))
+        rows = _respelled(rows, variants)
+        pairs = _respelled(pairs, variants) if name in NAME_COLUMNS else pairs
+    category = F.coalesce("usual", "category")
+    return (
+        rows.join(as_lookup(usual_categories(pairs)), "product", "left")
+        .withColumns({"category": category, "moved": ~category.eqNullSafe(F.col("category"))})
+        .select(*transactions.columns, "respelled", "moved")
+    )
+
+
 def respellings(standardised: DataFrame) -> DataFrame:
     """Each value that :func:`with_standard_spelling` changes, and on how many rows."""
 

@@ -24,7 +24,7 @@ from tillroll.llm.tokenizer import Tokenizer, tokenizer_path
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLANKS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000▁"
-TRICKY = [*BLANKS, *"aB1.'sΣé\u0301語😀", "  ", "<|endoftext|>", "<s>"]
+TRICKY = [*BLANKS, *"aB1.,'sΣİßàíЯé\u0301語😀", "  ", "<|endoftext|>", "<s>"]
 
 
 @cache
@@ -53,7 +53,7 @@ def checksum(ids):
 @settings(deadline=None, max_examples=200)
 @given(texts=st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1))
 def test_encoding_by_pretokens_equals_encoding_whole_texts(name, texts):
-    assert loaded(name).is_separable
+    assert loaded(name).is_separable and loaded(name).takes_plain_words == (name == WORDS)
     encoded = loaded(name).encode(pa.array(texts), 7).to_arrow().to_pylist()
     assert encoded == [expected_ids(text, name) + [7] for text in texts]
 

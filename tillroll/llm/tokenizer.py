@@ -3,12 +3,14 @@
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -25,6 +27,11 @@ STRINGS_PER_CALL = 128
 CACHE_BYTES = 80 * 1024 * 1024
 # Blanks in many arrangements, to try whether a tokenizer ever looks across a pre-token's edge.
 TRIAL_TEXT = "It's one of the  best,\nin a\n\n way. \n  Of 12 345\t x\r\nï \u0301я 語 <s> ( ) .\nA "
+# Latin and Cyrillic letters that stay a single letter in lower case.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ"
+# Byte-level vocabularies write the unprintable bytes above ASCII as the letters from Ģ on.
+_UNPRINTABLE = [*range(0x80, 0xA1), 0xAD]
+BYTE_LETTERS = [ord("Ģ") + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,6 +42,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _in_calls(encode: Callable[[list[str]], list[list[int]]], pretokens: pa.Array) -> Lists:
+    strings, values, sizes = pretokens.to_numpy(False).tolist(), array("I"), array("q")
+    for start in range(0, len(strings), STRINGS_PER_CALL):
+        encoded = encode(strings[start : start + STRINGS_PER_CALL])
+        values.extend(chain.from_iterable(encoded))
+        sizes.extend(map(len, encoded))
+    return Lists(np.array(values, ID_TYPE), offsets_of(sizes))
+
+
 class Tokenizer:
     """A ``.model`` file of sentencepiece or a ``.json`` file of tokenizers.
 
@@ -105,15 +121,34 @@ class Tokenizer:
             texts = Lists(led, offsets_of(content.sizes + filled)).to_binary()
         return Pretokens.of(texts, cut=self.is_separable)
 
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        """Normalise words together and give each to the model, sparing the library's splitting."""
+        text = self._library.normalizer.normalize_str(" ".join(words))
+        spelled = text.encode().decode("latin-1").translate(BYTE_LETTERS).split()
+        return [[t.id for t in tokens] for tokens in map(self._library.model.tokenize, spelled)]
+
+    @cached_property
+    def takes_plain_words(self) -> bool:
+        """Whether the model gets a word of letters whole, as bytes and without its blank."""
+        if self.is_sentencepiece or not self.is_separable or self._library.normalizer is None:
+            return False
+        added = self._library.get_added_tokens_decoder().values()
+        if any(re.fullmatch(rf"[\s{LETTERS}]+", token.content) for token in added):
+            return False
+        letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x500))))
+        trial = [*letters, "".join(letters), " word", "\nWord", " camelCase"]
+        return self._encode_plain(trial) == self._encode(trial)
+
     def encode_pretokens(self, pretokens: pa.Array) -> Lists:
         """The ids of each pre-token, straight from the library."""
-        encode = self._encode_within if self.is_separable else self._encode
-        strings, values, sizes = pretokens.to_numpy(False).tolist(), array("I"), array("q")
-        for start in range(0, len(strings), STRINGS_PER_CALL):
-            encoded = encode(strings[start : start + STRINGS_PER_CALL])
-            values.extend(chain.from_iterable(encoded))
-            sizes.extend(map(len, encoded))
-        return Lists(np.array(values, ID_TYPE), offsets_of(sizes))
+        if not self.takes_plain_words:
+            return _in_calls(self._encode_within if self.is_separable else self._encode, pretokens)
+        is_plain = pc.match_substring_regex(pretokens, f"^[ \n]?[{LETTERS}]+$")
+        others = _in_calls(self._encode, pretokens.filter(pc.invert(is_plain)))
+        plain = _in_calls(self._encode_plain, pretokens.filter(is_plain))
+        places = np.argsort(np.argsort(is_plain.to_numpy(False), kind="stable"))
+        both = pa.concat_arrays([others.to_binary(), plain.to_binary()])
+        return Lists.from_binary(both.take(places), ID_TYPE)
 
     @cached_property
     def _cache(self) -> IdCache:

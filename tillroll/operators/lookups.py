@@ -64,7 +64,7 @@ class SparseLookup:
         (self.rows, self._size), self._key = _measured(frame), key
 
     def join(self, large: DataFrame, how: str) -> DataFrame:
-        """A ``left``, ``left_semi`` or ``left_anti`` join of the large table with this lookup."""
+        """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with this lookup."""
         key, lookup = self._key, broadcast_if_small(self.rows, self._size)
         if may_broadcast(large.sparkSession, self._size):
             return large.join(lookup, key, how)
@@ -76,7 +76,7 @@ class SparseLookup:
         sieved = large.join(F.broadcast(words), word == F.col("_word"), "left")
         may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
         joined = sieved.where(may_match).drop(*words.columns).join(lookup, key, how)
-        if how == "left_semi":
+        if how in ("inner", "left_semi"):
             return joined
         others = sieved.where(~may_match).drop(*words.columns)
         return joined.unionByName(others, allowMissingColumns=True)

@@ -125,7 +125,8 @@ def test_the_store_returns_odd_rows_in_order_and_any_single_token(spark, tmp_pat
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     rows, folder = odd_rows() + [(n, prose(n, n)) for n in range(10, 40)], str(tmp_path / "store")
     token_store.write_token_store(frame_of(spark, rows), folder, tokenizer_path(WORDS), 2)
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))
+    rows.sort(key=lambda row: zlib.crc32((row[1] or "").encode()))
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0))
     ids = [library_ids(text) + [2] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     stored = rows_of(token_store.read_token_store(spark, folder).orderBy("start"))

@@ -29,15 +29,16 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer_file: str, en
     """Encode every document, append ``end_id`` to it and write a new store.
 
     A null or empty text is the end id alone, and a very long one a segment of its own. Null ids
-    come first, and rows that share an id are all stored, in order of their text. Other columns are
-    ignored. An empty table gives an empty store, and an existing store is never overwritten.
+    come first, and rows that share an id are all stored, in order of their text's CRC-32. Other
+    columns are ignored. An empty table gives an empty store, and an existing store is never
+    overwritten.
     """
     ordered = (
         documents.select(document_id(), document_text())
         # The further keys let the rows of one id, and even identical rows, fill several files.
         .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange("doc_id", "text", "origin")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange("doc_id", F.crc32("text"), "origin")
+        .sortWithinPartitions("doc_id", F.crc32("text"))
         .drop("origin")
     )
     segments = token_runs.encode_runs(ordered, tokenizer_file, end_id, _record, direct_codes.SCHEMA)

@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType
 from tillroll.llm.kernels.arrays import slices
 from tillroll.shipping import ship_library
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 1024 * 1024
 # Even an empty row needs room for its result.
 BYTES_PER_ROW = 512
 ONE_ROW = BYTES_PER_ROW
@@ -22,6 +23,16 @@ _SIZED_TYPES = pa.string(), pa.binary(), pa.large_string(), pa.large_binary()
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, keep the batches sent to Python small.
+
+    By default they grow to 64 MB, of which each running task holds several copies outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The rows in order, in chunks of at most ``limit`` bytes of text or else of a single row."""
     for batch in batches:
@@ -40,7 +51,7 @@ def map_partitions(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn the chunks of each partition into any number of rows, given as columns by name."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +78,7 @@ def column_function(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[..., Column]:
     """A function of columns from one that takes arrays and gives a value for each row."""
-    ship_library(spark)
+    _prepare(spark)
     kind = to_arrow_type(DataType.fromDDL(return_type))
 
     def run(*columns: pa.Array) -> pa.Array:

@@ -14,6 +14,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.kernels.arrays import Lists, mix, offsets_of
 from tillroll.llm.kernels.darts import signatures
 from tillroll.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from tillroll.operators.lookups import BROADCAST_LIMIT_SETTING
 
 
 def plain_components(nodes, links):
@@ -61,8 +62,9 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert sorted(rows_of(found)) == [(n, min(own)) for n, own in groups.items() if n != min(own)]
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.6])
-def test_classes_equal_those_of_all_pairs(spark, threshold):
+@pytest.mark.parametrize("threshold, broadcast_limit", [(0.8, 10**7), (0.6, 0)])
+def test_classes_equal_those_of_all_pairs(spark, configure, threshold, broadcast_limit):
+    configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
     base, passage, words = prose("base", 200), prose("passage", 120), prose("drift", 500).split()
     texts = [edited(base, n, 1 + n % 6) for n in range(60)]
     texts += [f"{passage} {prose(n, 4 + 2 * n)}" for n in range(50)]

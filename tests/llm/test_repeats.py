@@ -12,6 +12,7 @@ from tests.llm.corpus import edited, frame_of, odd_rows, prose, rows_in
 from tillroll.llm import queries, suffix_index
 from tillroll.llm.repeats import remove_repeats, without_repeats
 from tillroll.llm.suffix_index import SuffixIndex
+from tillroll.operators.lookups import BROADCAST_LIMIT_SETTING
 
 
 def plain_removal(rows, length=200):
@@ -47,7 +48,7 @@ def test_repeats_of_every_shape_are_removed_to_the_byte(spark, configure):
 
 
 def test_chance_repeats_in_a_tiny_alphabet(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300", BROADCAST_LIMIT_SETTING: "0"})
     chance = random.Random(4)
     rows = [(n, "".join(chance.choices("ab", k=chance.randrange(300)))) for n in range(100)]
     found = remove_repeats(frame_of(spark, rows), min_length=21, batches=3)

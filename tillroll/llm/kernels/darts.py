@@ -11,12 +11,14 @@ weight are visited, so a signature costs that many darts plus one cell per eleme
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 from tillroll.llm.kernels.arrays import Lists, mix, owners_of, ranges, tagged
 
 LEVELS = 64
+ELEMENTS_PER_STEP = 100_000
 _REGION_SEEDS = mix(np.arange(1, LEVELS**2 + 1, dtype=np.uint64)).reshape(LEVELS, LEVELS)
 # The number of darts in a cell, by 16 bits of its hash: a Poisson distribution with mean one.
 _DARTS_IN_CELL = np.searchsorted(
@@ -53,6 +55,20 @@ def _hits(
     return owner[hit], rank[hit], (darts[hit] & 0xFFFFFFFF).view(np.int64)
 
 
+def _regions(
+    elements: np.ndarray, weights: np.ndarray, limits: np.ndarray
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each region with the numbers of the elements that reach into it, a bounded few at a time."""
+    across = 0
+    while len(elements := elements[weights[elements] > 2**across - 1]):
+        reaching, up = elements, 0
+        while len(reaching := reaching[limits[reaching] > 2**up - 1]):
+            for start in range(0, len(reaching), ELEMENTS_PER_STEP):
+                yield across, up, reaching[start : start + ELEMENTS_PER_STEP]
+            up += 1
+        across += 1
+
+
 def signatures(sets: Lists, weights: np.ndarray, length: int) -> np.ndarray:
     """For each set, the rank of the earliest dart in each coordinate; infinity for an empty set.
 
@@ -64,15 +80,10 @@ def signatures(sets: Lists, weights: np.ndarray, length: int) -> np.ndarray:
     darts, pending = length * (math.log(length) + 2), np.arange(len(owners))
     while len(pending):
         limits = darts / totals[owners]
-        wide, across = pending, 0
-        while len(wide := wide[weights[wide] > 2**across - 1]):
-            high, up = wide, 0
-            while len(high := high[limits[high] > 2**up - 1]):
-                hit, rank, bits = _hits(sets.values[high], weights[high], limits[high], across, up)
-                coordinate = (bits * length) >> 32
-                np.minimum.at(earliest.ravel(), owners[high][hit] * length + coordinate, rank)
-                up += 1
-            across += 1
+        for across, up, some in _regions(pending, weights, limits):
+            hit, rank, bits = _hits(sets.values[some], weights[some], limits[some], across, up)
+            coordinate = (bits * length) >> 32
+            np.minimum.at(earliest.ravel(), owners[some][hit] * length + coordinate, rank)
         # A set with a coordinate that no dart has reached looks twice as far.
         pending, darts = pending[np.isinf(earliest).any(axis=1)[owners[pending]]], 2 * darts
     return earliest

@@ -28,7 +28,7 @@ from tillroll.llm.kernels import darts
 from tillroll.llm.kernels.arrays import Lists, mix, offsets_of, structs
 from tillroll.llm.kernels.shingles import SHINGLE_WORDS, Bags, shingles
 from tillroll.llm.tasks import Columns, column_function, map_chunks
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import SparseLookup, as_lookup
 from tillroll.sources.workspace import Scratch
 
 MIN_SIMILARITY = 0.8
@@ -135,7 +135,7 @@ def _texts(documents: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFr
     """The ``text`` of every ``node`` that shares a bucket."""
     needed = nodes.join(members.select("node").distinct(), "node").select("digest", "node")
     texts = documents.select(text_digest().alias("digest"), document_text())
-    return texts.join(as_lookup(needed), "digest").select("node", "text").distinct()
+    return SparseLookup(needed, "digest").join(texts, "inner").select("node", "text").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

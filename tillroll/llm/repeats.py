@@ -20,7 +20,7 @@ from tillroll.llm.expressions import byte_range, let, merged_spans, replace_span
 from tillroll.llm.kernels import arrays
 from tillroll.llm.suffix_index import MIN_LENGTH, SuffixIndex
 from tillroll.llm.tasks import Columns, map_partitions
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import SparseLookup
 from tillroll.sources.workspace import Scratch, new_folder, stage
 
 BATCHES = 4
@@ -88,7 +88,8 @@ def repeated_spans(index: SuffixIndex, since: int = 0) -> DataFrame:
     """
     matches = index.matches()
     if since:
-        matches = matches.join(as_lookup(index.matches(since).select("group").distinct()), "group")
+        groups = index.matches(since).select("group").distinct()
+        matches = SparseLookup(groups, "group").join(matches, "left_semi")
     with Scratch(index.spark, "repeats") as scratch:
         with Scratch(index.spark, "contexts") as shorter_lived:
             contexts = shorter_lived.stage(_contexts(index.texts(), matches, index.min_length))
@@ -117,8 +118,8 @@ def without_repeats(index: SuffixIndex, since: int = 0) -> DataFrame:
     """
     spans = F.coalesce("spans", F.array())
     return (
-        index.texts(since)
-        .join(as_lookup(repeated_spans(index, since)), "doc_key", "left")
+        SparseLookup(repeated_spans(index, since), "doc_key")
+        .join(index.texts(since), "left")
         .select(
             "doc_id",
             F.length("content").cast("long").alias("n_bytes"),

@@ -20,7 +20,7 @@ from tillroll.llm.expressions import document_id, document_text
 from tillroll.llm.kernels.arrays import hashes_of, structs
 from tillroll.llm.kernels.folding import fold
 from tillroll.llm.tasks import Columns, column_function, map_chunks
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import SparseLookup
 from tillroll.sources.workspace import Scratch
 
 # Common English insults and threats, weighted by how rarely they are meant harmlessly.
@@ -203,10 +203,11 @@ def fit_lexicon(
     does not turn its harmless words into terms.
     """
     known = labels.select(document_id(), F.col("toxic").cast("boolean")).dropna()
-    verdicts = as_lookup(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
+    verdicts = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     with Scratch(documents.sparkSession, "lexicon") as scratch:
         texts = documents.select(document_id(), document_text())
-        examples = scratch.stage(texts.join(verdicts, "doc_id").drop("doc_id"))
+        labelled = SparseLookup(verdicts, "doc_id").join(texts, "inner")
+        examples = scratch.stage(labelled.drop("doc_id"))
         contexts = map_chunks(examples, _contexts, "word string, context long, toxic boolean")
         counts = (
             contexts.where(F.col("word") != "")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import packing, token_store, toxicity
 from tillroll.llm.decontamination import find_benchmark_items
+from tillroll.llm.fingerprints import fingerprint_documents
 from tillroll.llm.licenses import scan_licenses
 from tillroll.llm.near_duplicates import near_duplicate_classes
 from tillroll.llm.pii import find_personal_data
@@ -21,6 +22,11 @@ COMMON_KINDS = ("email", "ip", "card", "phone")
 FOLDS = 5
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, by what is rare in this corpus."""
+    return fingerprint_documents(load(spark, data_dir))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a checksum of the common kinds."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.catalogue import with_shared_terms
 
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 WORD_COUNTS = with_shared_terms("SELECT word, count(*) AS count FROM words GROUP BY word")
 
 

@@ -12,9 +12,10 @@ import logging
 import math
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from uuid import uuid4
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +37,7 @@ from tillroll.sources.workspace import checkpoint_and_measure
 log = logging.getLogger(__name__)
 
 ROWS_PER_RANGE = 100_000_000
-TABLE, PENDING, TOTALS, REJECTS = "transactions", "pending", "monthly_totals", "unusable_records"
+TABLE, TOTALS, REJECTS = "transactions", "monthly_totals", "unusable_records"
 SOURCE_FILES, PROGRESS_FILE = "source_files", "progress.json"
 # ``period`` is yyyyMM, or 0 without a real date. Rows without an id are in range -1.
 PARTITIONS = ("id_range", "period")
@@ -67,6 +68,7 @@ class Progress:
     loads: int = 0
     cuts: list[float] = field(default_factory=list)
     highest_id: float = -(2.0**64)
+    pending_folder: str = ""
     pending_partitions: list[int] = field(default_factory=list)
     stale_periods: list[int] = field(default_factory=list)
 
@@ -75,6 +77,10 @@ def _among(value: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{value} IN ({', '.join(map(str, numbers)) or 'NULL'})")
 
 
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def _precedence() -> Column:
     kind = F.when(F.isnotnull("change_id"), 2).when(F.isnull("record_id"), 1).otherwise(0)
     return F.struct(kind.alias("kind"), "changed_at", "change_id", F.bitwise_not("record_id"))
@@ -175,9 +181,13 @@ class TransactionStore:
             return no_rows(self._spark, TABLE_SCHEMA)
         rows, pending = self._read(TABLE, TABLE_SCHEMA), self._progress.pending_partitions
         if pending:
-            rows = rows.where(~_among(_PARTITION, pending)).union(self._read(PENDING, TABLE_SCHEMA))
+            rows = rows.where(~_among(_PARTITION, pending)).union(self._pending_rows())
         return rows
 
+    def _pending_rows(self) -> DataFrame:
+        folder = self._path(self._progress.pending_folder)
+        return self._spark.read.schema(TABLE_SCHEMA).parquet(folder)
+
     def _note(self, **progress) -> None:
         noted = replace(self._progress, **progress)
         write_json_object(self._spark, asdict(noted), self._path(PROGRESS_FILE))
@@ -214,21 +224,24 @@ class TransactionStore:
         """Store the offered rows that have precedence, in place of their ids' stored rows."""
         self._finish_pending()
         if beyond is None:
-            beyond = offers.agg(*(c.alias(name) for name, c in self._beyond().items())).first()
+            beyond = offers.agg(*_named(self._beyond())).first()
         offers, ranges = self._partitioned(offers, beyond)
         if self._progress == Progress():
-            write_parquet(offers.hint("rebalance", *PARTITIONS), self._path(TABLE), PARTITIONS)
-            periods = self._read(TABLE, TABLE_SCHEMA).agg(F.collect_set("period")).first()[0]
-            return self._note(stale_periods=sorted(periods), **ranges, **progress)
-
-        partitions, periods = self._stage_partitions(offers)
+            seen = Observation()
+            rows = offers.hint("rebalance", *PARTITIONS).observe(seen, *_named(_touched()))
+            write_parquet(rows, self._path(TABLE), PARTITIONS)
+            return self._note(stale_periods=sorted(seen.get["periods"]), **ranges, **progress)
+
+        folder = f"pending-{uuid4().hex}"
+        partitions, periods = self._stage_partitions(offers, self._path(folder))
+        progress |= {"pending_folder": folder, "pending_partitions": partitions}
         stale = sorted({*self._progress.stale_periods, *periods})
-        self._note(pending_partitions=partitions, stale_periods=stale, **ranges, **progress)
+        self._note(stale_periods=stale, **ranges, **progress)
         if partitions:
             self._finish_pending()
-            files.remove_folder(self._spark, self._path(PENDING))
+            files.remove_folder(self._spark, self._path(folder))
 
-    def _stage_partitions(self, offers: DataFrame) -> tuple[list[int], list[int]]:
+    def _stage_partitions(self, offers: DataFrame, path: str) -> tuple[list[int], list[int]]:
         """Write the new content of the partitions that change; return them and their periods."""
         stored, own, held = self._rows(), _precedence(), F.col("held")
         ids = SparseLookup(offers.select("transaction_id", "id_range").distinct(), "transaction_id")
@@ -236,7 +249,7 @@ class TransactionStore:
         rivals = (
             ids.join(stored.where(_among("id_range", ranges)), "left_semi")
             .groupBy("transaction_id")
-            .agg(F.max(own).alias("held"), *(c.alias(name) for name, c in _touched().items()))
+            .agg(F.max(own).alias("held"), *_named(_touched()))
         )
         # Rows of the source table do not displace each other.
         wins = held.isNull() | (own > held) | ((own == held) & (own["kind"] == 1))
@@ -255,13 +268,13 @@ class TransactionStore:
             blanks = [(True, *divmod(partition, PERIODS)) for partition in partitions]
             blanks = self._spark.createDataFrame(blanks, ["hidden", *PARTITIONS])
             new = winners.to(TABLE_SCHEMA).union(blanks.to(TABLE_SCHEMA))
-            write_parquet(kept.union(new.hint("rebalance", *PARTITIONS)), self._path(PENDING))
+            write_parquet(kept.union(new.hint("rebalance", *PARTITIONS)), path)
         return partitions, [*touched["periods"], *touched["old_periods"]]
 
     def _finish_pending(self) -> None:
         """Put staged partitions in place. Until that is noted, readers take them from the stage."""
         if self._progress.pending_partitions:
-            replace_partitions(self._read(PENDING, TABLE_SCHEMA), self._path(TABLE), PARTITIONS)
+            replace_partitions(self._pending_rows(), self._path(TABLE), PARTITIONS)
             self._note(pending_partitions=[])
 
 

@@ -6,7 +6,7 @@ Every link is given once, and nodes are whole numbers.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import BYTES_PER_VALUE, as_lookup, broadcast_if_small, may_broadcast
+from tillroll.operators.lookups import BYTES_PER_VALUE, as_lookup, broadcast_if_small
 from tillroll.sources.workspace import cached, checkpoint, checkpoint_and_measure
 
 STEPS_PER_CHECKPOINT = 2
@@ -51,24 +51,6 @@ def _degrees(edges: DataFrame, cliques: DataFrame) -> DataFrame:
     )
 
 
-def _flows(edges: DataFrame, cliques: DataFrame, degrees: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two halves of a step, as the ``share`` of a ``source``'s score that goes to a ``node``.
-
-    In the first, scores move along the edges and into a pool for each clique, which is numbered
-    below zero. In the second, every member gets its clique's pool, less what it put in itself.
-    """
-    pool, one = -1 - F.col("clique"), F.lit(1)
-    outward = (
-        edges.select(F.col("neighbour").alias("source"), "node", "weight")
-        .union(cliques.select("node", pool, one))
-        .union(cliques.groupBy("node").count().select("node", "node", -F.col("count")))
-        .join(degrees.withColumnRenamed("node", "source"), "source")
-        .select("source", "node", (F.col("weight") / F.col("strength")).alias("share"))
-    )
-    back = degrees.select("node", "node", one).union(cliques.select(pool, "node", one))
-    return outward, back.toDF(*outward.columns)
-
-
 def page_rank(
     links: DataFrame, steps: int, damping: float, cliques: DataFrame | None = None
 ) -> DataFrame:
@@ -77,30 +59,42 @@ def page_rank(
     ``cliques`` stand for further links without spelling them out: every two nodes of a ``clique``
     are linked with weight 1. They have a row per member ``node``, whose ``weight`` is the number
     of other members. Nodes and cliques are not negative.
+
+    A step has two halves. Scores first flow along the links and into a pool for each clique, which
+    is numbered below zero. Then every member gets its clique's pool, less what it put in itself.
     """
     if cliques is None:
         cliques = links.toDF("clique", "node", "weight").limit(0)
-    edges = _both_directions(checkpoint(links))
-    degrees, measured = checkpoint_and_measure(_degrees(edges, cliques), n=F.count("*"))
-    nodes = max(measured["n"], 1)
-    holders = nodes + cliques.select("clique").distinct().count()
-    outward, back = _flows(edges, cliques, _per_node(degrees, nodes))
-    if may_broadcast(links.sparkSession, holders * BYTES_PER_NODE):
-        # The same limit bounds a node's flows. With those in one partition, no step shuffles them.
-        outward, back = outward.repartition("node"), back.repartition("node")
-
-    def received(flows: DataFrame, scores: DataFrame) -> DataFrame:
-        passed = flows.join(_per_node(scores.toDF("source", "score"), holders), "source")
-        return passed.groupBy("node").agg(F.expr("sum(share * score) AS score"))
-
-    ranks = degrees.select("node", F.lit(1 / nodes).alias("score"))
-    damped = (1 - damping) / nodes + damping * F.col("score")
-    with cached(outward, fill=True), cached(back, fill=True):
-        for step in range(1, steps + 1):
-            ranks = received(back, received(outward, ranks)).withColumn("score", damped)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                ranks = checkpoint(ranks)
-    return degrees.join(_per_node(ranks, nodes), "node").select("node", "neighbours", "score")
+    node, pool, one = F.col("node"), -1 - F.col("clique"), F.lit(1)
+    # A node receives from each other node once at most, so its flows may share a partition.
+    outward = (
+        _both_directions(links)
+        .union(cliques.select(pool, node, one))
+        .union(cliques.groupBy(node).count().select(node, node, -F.col("count")))
+        .repartition(node)
+    )
+    with cached(outward, fill=True):
+        edges = outward.where((node >= 0) & (node != F.col("neighbour")))
+        degrees, measured = checkpoint_and_measure(_degrees(edges, cliques), n=F.count("*"))
+        nodes = max(measured["n"], 1)
+        holders = nodes + cliques.select("clique").distinct().count()
+        back = degrees.select(node, node.alias("neighbour")).union(cliques.select(node, pool))
+        back = back.withColumn("weight", one).join(_per_node(degrees, nodes), "node")
+
+        def received(flows: DataFrame, offers: DataFrame, *kept: str) -> DataFrame:
+            passed = flows.join(_per_node(offers.toDF("neighbour", "offer"), holders), "neighbour")
+            return passed.groupBy(node, *kept).agg(F.expr("sum(weight * offer) AS score"))
+
+        ranks = degrees.withColumn("score", F.lit(1 / nodes))
+        damped = (1 - damping) / nodes + damping * F.col("score")
+        with cached(back.repartition(node), fill=True) as back:
+            for step in range(1, steps + 1):
+                halfway = received(outward, ranks.selectExpr("node", "score / strength"))
+                ranks = received(back, halfway, "neighbours", "strength")
+                ranks = ranks.withColumn("score", damped)
+                if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                    ranks = checkpoint(ranks)
+    return ranks.drop("strength")
 
 
 def strongest_link_groups(links: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ by :func:`tillroll.reports.transactions.customer_purchases`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import each_day, month_start
+from tillroll.functions.dates import each_day, from_day_number, month_start
 from tillroll.functions.money import percent_change, sum_if, to_currency
 from tillroll.reports.transactions import by_month, by_year, dated, purchases_per, totals
+from tillroll.sources.workspace import checkpoint
 
 DEAR_PRICE = 100
 
@@ -44,7 +45,6 @@ def spend_drops(purchases: DataFrame) -> DataFrame:
 
     Each month with spend looks at the month after it, so silent months need no rows of their own.
     """
-    latest = purchases.select(F.max("day")).scalar()
     history = Window.partitionBy("customer_id").orderBy("day")
     month_after = F.add_months("day", 1)
     bought_again = F.lead("day").over(history) == month_after
@@ -55,7 +55,9 @@ def spend_drops(purchases: DataFrame) -> DataFrame:
         month_after.alias("day"),
     )
     halved = (F.col("before") > 0) & (2 * F.col("after") <= F.col("before"))
-    return following.where(halved & (F.col("day") <= latest)).select(
+    seen, beyond_the_data = Observation(), F.max(F.unix_date("day")).alias("end")
+    drops = checkpoint(following.observe(seen, beyond_the_data).where(halved))
+    return drops.where(F.col("day") < from_day_number(seen.get["end"])).select(
         "customer_id",
         by_year(),
         by_month(),

@@ -77,9 +77,9 @@ def tidied(transactions: DataFrame) -> DataFrame:
     counts = {"customer_id": transactions.groupBy("customer_id").count()}
     counts |= dict.fromkeys(NAME_COLUMNS, pairs)
     new_date = F.col("new_date")
-    rows = _with_standard_date(transactions).withColumns(
-        {"date": new_date, "respelled": ~new_date.eqNullSafe(F.col("date"))}
-    )
+    # A generator keeps later filters from spelling the date's long expression out again.
+    rows = _with_standard_date(transactions).withColumn("new_date", F.explode(F.array(new_date)))
+    rows = rows.withColumns({"date": new_date, "respelled": ~new_date.eqNullSafe(F.col("date"))})
     pairs = pairs.withColumn("respelled", F.lit(False))
     for name, counted in counts.items():
         spellings = _usual_spellings(counted, name)

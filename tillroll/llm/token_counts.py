@@ -22,6 +22,8 @@ from tillroll.llm.tokenizer import Tokenizer
 
 TABLE_ENTRIES = 1 << 16
 SLOTS_PER_ENTRY, LONGEST_KEY = 4, 32
+# Summaries are merged in a tree, this many at a time.
+FAN_IN = 8
 SUMMARY_COLUMNS = "summary array<struct<pretoken: string, count: long>>"
 
 
@@ -91,8 +93,9 @@ def fit_length_table(
         )
 
     summaries = summarise(documents.select(document_text()), tally)
-    for mergers in (math.isqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))), 1):
-        summaries = summarise(summaries.repartition(mergers), unpack)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for level in range(1, math.ceil(math.log(partitions + 1, FAN_IN)) + 1):
+        summaries = summarise(summaries.repartition(math.ceil(partitions / FAN_IN**level)), unpack)
     frequent = summaries.toArrow()["summary"].combine_chunks().flatten().field("pretoken")
     lengths = tokenizer.value.encode_pretokens(frequent).sizes
     tokenizer.destroy()

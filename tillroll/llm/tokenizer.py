@@ -24,7 +24,7 @@ from tillroll.shipping import ship_library
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 STRINGS_PER_CALL = 128
-CACHE_BYTES = 80 * 1024 * 1024
+CACHE_BYTES = 32 * 1024 * 1024
 # Blanks in many arrangements, to try whether a tokenizer ever looks across a pre-token's edge.
 TRIAL_TEXT = "It's one of the  best,\nin a\n\n way. \n  Of 12 345\t x\r\nï \u0301я 語 <s> ( ) .\nA "
 # Latin and Cyrillic letters that stay a single letter in lower case.

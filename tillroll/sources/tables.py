@@ -33,7 +33,7 @@ def schema_of(**types: str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that Spark knows to be empty, so that it plans no join or union with it."""
-    return spark.range(0).select().to(schema.toNullable()).limit(0)
+    return spark.range(0).select().to(schema.toNullable()).where(F.lit(False))
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -46,6 +46,31 @@ def test_terms_count_as_whole_words_outside_exceptions(spark):
     assert [row.weight for row in scored.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_a_stem_counts_once_where_nothing_longer_begins(spark):
+    weights = {"scum*": 1, "scumb*": 2, "scumbag": 4, "you scumbag": 8, "*": 16}
+    cases = {
+        "scum, 5CUMMY": 2,
+        "scumball": 2,
+        "you scumbag": 12,
+        "descum scu": 0,
+        "scumble scummy pond scums": 1,
+    }
+    lexicon = Lexicon(weights, ["scumble", "pond scum*"])
+    scored = score_toxicity(frame_of(spark, list(enumerate(cases))), lexicon)
+    assert [row.weight for row in scored.orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_rare_forms_teach_their_stem_but_frequent_terms_do_not(spark):
+    rare = [f"grawlix{ending}" for ending in "abcdefghijklmnopqrst"]
+    insults = rare + ["jarna", "jarne", "jarni"] * 15
+    rows = [(n, f"{prose(n, 40)} {word}") for n, word in enumerate(insults + [""] * 400)]
+    labels = labels_of(spark, [(n, int(n < len(insults))) for n, _ in rows])
+    lexicon = fit_lexicon(frame_of(spark, rows), labels, Lexicon({}))
+    assert set(lexicon.weights) == {"grawlix*", "jarna", "jarne", "jarni"}
+    unseen = frame_of(spark, [(1, prose(1, 40) + " grawlixy"), (2, prose(2, 40) + " jarnu")])
+    assert [row.doc_id for row in drop_toxic(unseen, lexicon).collect()] == [2]
+
+
 def test_an_insult_weighs_less_in_a_longer_text_and_odd_rows_are_clean(spark):
     rows = odd_rows() + [(20, "You are an 1d10t."), (21, prose(1, 500) + " idiot")]
     scores = rows_of(score_toxicity(frame_of(spark, rows)).select("doc_id", "score"))
@@ -76,7 +101,7 @@ def test_held_out_accuracy_from_labels_alone(spark, large_dir):
     lexicon = fit_lexicon(documents, labels.where(~queries.is_held_out()), Lexicon({}))
     judged = score_toxicity(documents, lexicon).join(labels.where(queries.is_held_out()), "doc_id")
     outcomes = Counter((row.toxic, row.score >= 0.5) for row in judged.collect())
-    assert outcomes[1, True] >= 0.85 * (outcomes[1, True] + outcomes[1, False])
+    assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.01 * outcomes[0, False]
 
 

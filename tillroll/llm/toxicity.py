@@ -1,8 +1,9 @@
 """Toxicity by a weighted lexicon.
 
-Texts and terms are folded alike, an Aho-Corasick automaton finds the terms as whole words, and a
-term inside an exception phrase does not count. The summed weight and its density in the text give
-the score. Terms, weights and that last step can be learned from labelled documents.
+Texts and terms are folded alike, an Aho-Corasick automaton finds the terms as whole words or as
+stems that begin a word, and a term inside an exception phrase does not count. The summed weight and
+its density in the text give the score. Terms, weights and that last step can be learned from
+labelled documents.
 """
 
 from collections.abc import Mapping, Sequence
@@ -49,8 +50,11 @@ HARMLESS = (
     "ugly duckling",
 )
 
+STEM_MARK = "*"
 MAX_TERMS = 100_000
-MIN_TOXIC_SHARE, MIN_EVIDENCE = 0.8, 12.0
+MIN_TOXIC_SHARE, MIN_EVIDENCE = 0.6, 12.0
+# A learned stem has this many letters, and toxic texts go on from it in this many ways or more.
+SHORTEST_STEM, LONGEST_STEM, MIN_ENDINGS = 4, 10, 3
 CONTEXT_ERROR = 0.15
 # How firmly the fitted coefficients are held to those of the starting lexicon.
 PRIOR_STRENGTH = 0.1
@@ -61,6 +65,9 @@ CHUNK_BYTES = 1024 * 1024
 class Lexicon:
     """Terms with positive ``weights``, the phrases that are ``exceptions``, and the scale.
 
+    A term that ends in ``*`` is a stem: ``idiot*`` also finds "idiotic". It counts only for a word
+    at which no longer stem and no whole term begins.
+
     The log odds of toxicity are the ``coefficients`` times 1, ``log(1 + weight)`` and
     ``log(1 + weight per 100 words)``. By default one strong insult makes a sentence toxic, but not
     a page.
@@ -71,12 +78,18 @@ class Lexicon:
     coefficients: Sequence[float] = (-3.0, 1.0, 2.0)
 
 
+def _patterns(terms: list[str]) -> list[str]:
+    """The terms as they stand in a folded text. A stem lacks the space that would end its word."""
+    pairs = zip(terms, fold(terms))
+    return [folded[:-1] if term.endswith(STEM_MARK) else folded for term, folded in pairs]
+
+
 class _Matcher:
     """A lexicon on its way to the workers, each of which builds the automaton once."""
 
     def __init__(self, lexicon: Lexicon):
-        self.phrases = dict(zip(fold(list(lexicon.weights)), lexicon.weights.values()))
-        self.phrases.update(dict.fromkeys(fold(list(lexicon.exceptions))))
+        self.phrases = dict(zip(_patterns(list(lexicon.weights)), lexicon.weights.values()))
+        self.phrases.update(dict.fromkeys(_patterns(list(lexicon.exceptions))))
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -98,7 +111,8 @@ class _Matcher:
                 hits[recent:] = [hit for hit in hits[recent:] if hit[0] < start]
             elif end != excused_end:
                 hits.append((end - length, end, weight))
-        return [weight for _, _, weight in hits]
+        longest = {start: end for start, end, _ in hits}
+        return [weight for start, end, weight in hits if text[end] == " " or end == longest[start]]
 
     def measure(self, texts: pa.Array) -> pa.Array:
         """Each text's numbers of words and of matches, and the matches' summed weight."""
@@ -159,8 +173,25 @@ def _contexts(chunk: pa.RecordBatch) -> Columns:
     }
 
 
+def _stems(counts: DataFrame) -> DataFrame:
+    """The counts of words, added up for each stem at which those of toxic texts branch."""
+    word, letters = F.col("word"), F.col("letters")
+    lengths = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length(word), F.lit(LONGEST_STEM)))
+    # The following letters are noted in 64 bits, which keeps the aggregate's state fixed in size.
+    following = F.expr("IF(toxic > 0, shiftleft(1L, ascii(substr(word, letters + 1, 1)) % 64), 0)")
+    return (
+        counts.where(F.length(word) >= SHORTEST_STEM)
+        .withColumn("letters", F.explode(lengths))
+        .groupBy(F.concat(F.left(word, letters), F.lit(STEM_MARK)))
+        .agg(F.sum("toxic"), F.sum("clean"), F.bit_count(F.bit_or(following)))
+        .toDF("word", "toxic", "clean", "endings")
+        .where(F.col("endings") >= MIN_ENDINGS)
+        .drop("endings")
+    )
+
+
 def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words that lean to toxic texts far more than chance explains, weighted by how much."""
+    """The terms that lean to toxic texts far more than chance explains, weighted by how much."""
     toxic, clean = F.col("toxic"), F.col("clean")
     totals = counts.agg(F.sum(toxic), F.sum(clean)).first()
     if not all(totals):
@@ -169,8 +200,9 @@ def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
     evidence = toxic * F.log(share / usual) + F.coalesce(
         clean * F.log((1 - share) / (1 - usual)), F.lit(0.0)
     )
-    telling = (share >= max(MIN_TOXIC_SHARE, usual)) & (evidence >= MIN_EVIDENCE)
-    best = counts.where(telling).orderBy(evidence.desc(), "word").limit(max_terms)
+    telling = (share >= max(MIN_TOXIC_SHARE, (1 + usual) / 2)) & (evidence >= MIN_EVIDENCE)
+    terms = counts.union(_stems(counts.where(~telling))).where(telling)
+    best = terms.orderBy(evidence.desc(), "word").limit(max_terms)
     return dict(best.select("word", share).collect())
 
 
@@ -194,13 +226,15 @@ def _fit_coefficients(examples: DataFrame, lexicon: Lexicon) -> tuple[float, ...
 def fit_lexicon(
     documents: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_terms: int = MAX_TERMS
 ) -> Lexicon:
-    """Add the ``max_terms`` most telling words of the labelled documents, and fit the scale.
+    """Add the ``max_terms`` most telling words and stems of the labelled texts; fit the scale.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, and an id labelled
     both ways is toxic. Without any label the lexicon stays as it is.
 
     A word counts once for each different word that precedes it. So a toxic text with many copies
-    does not turn its harmless words into terms.
+    does not turn its harmless words into terms. Forms of a word that are each too rare to tell
+    are pooled under their stem. Words that are terms by themselves lend it no weight, so they cast
+    no suspicion on others that merely begin like them.
     """
     known = labels.select(document_id(), F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))

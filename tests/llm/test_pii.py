@@ -96,6 +96,20 @@ def test_masking_changes_nothing_but_the_spans(spark):
     assert Counter(rows_of(masked)) == Counter((*row, *CLASHING) for row in expected)
 
 
+def test_what_follows_a_number_does_not_hide_it(spark):
+    cases = {
+        "BE68 5390 0754 7034 BIC ABCDBEBB": "<IBAN> BIC ABCDBEBB",
+        "AT611904300234573201 100 EUR": "<IBAN> 100 EUR",
+        "ES91 2100 0418 4502 0005 1332 BE68 5390 0754 7034": "<IBAN> <IBAN>",
+        "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
+        "4111 1111 1111 1111 12/29, thanks": "<DATEDCARD>, thanks",
+        "3782-822463-10005 01/2031": "<DATEDCARD>",
+        "4111 1111 1111 1112 12/29": "4111 1111 1111 1112 12/29",
+    }
+    masked = mask_personal_data(frame_of(spark, list(enumerate(cases)))).orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == list(cases.values())
+
+
 def test_the_corpus_is_searched_without_python_or_a_shuffle(spark, medium_dir):
     found = queries.personal_data(spark, medium_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(found))

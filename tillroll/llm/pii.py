@@ -23,6 +23,14 @@ from tillroll.llm.expressions import (
 CONTEXT_BYTES = 40
 SUPPORT, DOUBT = 0.3, 0.2
 MIN_SCORE = 0.5
+# The countries whose bank account numbers end with a full group of four, by that length.
+IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    32: "LC",
+}
 
 
 def _digits(value: Column) -> Column:
@@ -59,6 +67,16 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(12, 19), passes_luhn(_digits(value)))
 
 
+def _iban_pattern() -> str:
+    """A short group ends a number. Where there is none, its country's length keeps out a "BIC"."""
+    of_known_length = "|".join(
+        rf"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    of_any_length = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{of_known_length}|{of_any_length})\b"
+
+
 @dataclass(frozen=True)
 class Recogniser:
     """One kind of personal data.
@@ -113,11 +131,20 @@ RECOGNISERS = (
     ),
     Recogniser(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         score=0.8,
         support="iban bank account transfer konto compte cuenta",
         valid=passes_mod_97,
     ),
+    # The plain pattern for cards runs on into the month of expiry, which spoils the checksum.
+    Recogniser(
+        "datedcard",
+        r"[0-9](?<![0-9].)(?:[ -]?[0-9]){14,15} (?:0[1-9]|1[0-2])/(?:20)?[0-9]{2}(?![0-9])",
+        score=0.7,
+        support="card credit debit visa mastercard amex cvv karte carte tarjeta",
+        needs="/",
+        valid=lambda value: _is_card(F.regexp_replace(value, " [^ ]*$", "")),
+    ),
     # These two have no checksum, so they count only beside a supporting word.
     Recogniser(
         "ssn",

@@ -234,6 +234,12 @@ def test_standardising_merges_spellings_and_then_has_nothing_left_to_do(spark, t
     assert cleaning.standardise(spark, once, twice).isEmpty()
 
 
+def test_standardising_scans_the_table_twice(spark, awkward_dir, tmp_path):
+    with executed_plans(spark) as plans:
+        cleaning.standardise(spark, TRANSACTIONS.path(awkward_dir), str(tmp_path / "out")).collect()
+    assert sum(plan.count("FileScan parquet") for plan in plans) == 2
+
+
 def test_a_cleaning_run_accounts_for_every_row(spark, tmp_path):
     sales = [
         Sale(1),

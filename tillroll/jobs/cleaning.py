@@ -53,10 +53,10 @@ def repair_categories(spark: SparkSession, transactions_path: str, table_path: s
 def standardise(spark: SparkSession, transactions_path: str, table_path: str) -> DataFrame:
     """Write the table with one spelling for each name and date; return the values that changed."""
     require_apart(spark, transactions_path, table_path)
-    rows = spelling.with_standard_spelling(TRANSACTIONS.read(spark, transactions_path))
-    standard = {name: F.col(f"new_{name}") for name in spelling.TEXT_COLUMNS}
-    write_parquet(rows.withColumns(standard).select(*TRANSACTIONS.columns), table_path)
-    return spelling.respellings(rows)
+    transactions = TRANSACTIONS.read(spark, transactions_path)
+    changes = spelling.respellings(transactions)
+    write_parquet(spelling.standardised(transactions, changes), table_path)
+    return changes
 
 
 def clean(

@@ -43,19 +43,54 @@ def _with_standard_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("new_date", F.coalesce(real, "date"))
 
 
-def with_standard_spelling(transactions: DataFrame) -> DataFrame:
-    """Add ``new_<column>`` for each text column.
+def _with_standard_id_and_date(rows: DataFrame) -> DataFrame:
+    customer_id = F.nullif(F.upper(F.trim("customer_id")), F.lit(""))
+    return _with_standard_date(rows).withColumn("new_customer_id", customer_id)
+
+
+def respellings(transactions: DataFrame) -> DataFrame:
+    """Each value that has a more standard spelling, and on how many rows, from a single scan.
 
     Customer ids are trimmed and put in capitals, names take their most frequent spelling, and
     blank ones become null. A date is rewritten only if that makes it a real day.
     """
-    counts = checkpoint(transactions.groupBy(*NAME_COLUMNS).count())
-    customer_id = F.nullif(F.upper(F.trim("customer_id")), F.lit(""))
-    rows = _with_standard_date(transactions).withColumn("new_customer_id", customer_id)
+    column, old, new = F.col("column_name"), F.col("old_value"), F.col("new_value")
+
+    def change(name: str) -> Column:
+        # A name's spelling is open until all names are counted.
+        standard = F.lit(None).cast("string") if name in NAME_COLUMNS else F.col(f"new_{name}")
+        cells = F.lit(name).alias("column_name"), F.col(name).alias("old_value")
+        differs = ~standard.eqNullSafe(F.col(name))
+        return F.when(differs, F.struct(*cells, standard.alias("new_value")))
+
+    counts = checkpoint(
+        _with_standard_id_and_date(transactions)
+        .select(F.inline(F.array(*map(change, TEXT_COLUMNS))))
+        .where(column.isNotNull())
+        .groupBy(column, old, new)
+        .count()
+    )
+    changes = counts.where(~column.isin(*NAME_COLUMNS))
     for name in NAME_COLUMNS:
-        filled = counts.where(F.trim(name) != "")
-        rows = rows.join(as_lookup(_usual_spellings(filled, name)), name, "left")
-    return rows
+        names = counts.where(column == name).drop("new_value")
+        usual = _usual_spellings(names.where(F.trim(old) != ""), "old_value")
+        usual = usual.toDF("old_value", "new_value")
+        changes = changes.unionByName(names.join(usual, "old_value", "left"))
+    return checkpoint(changes.where(~old.eqNullSafe(new)).withColumnRenamed("count", "row_count"))
+
+
+def standardised(transactions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The transactions after their :func:`respellings`."""
+    rows = _with_standard_id_and_date(transactions)
+    for name in NAME_COLUMNS:
+        variants = changes.where(F.col("column_name") == name).select(
+            F.col("old_value").alias(name), F.struct("new_value").alias("change")
+        )
+        standard = F.when(F.isnull("change"), F.col(name)).otherwise(F.col("change.new_value"))
+        rows = rows.join(as_lookup(variants), name, "left")
+        rows = rows.withColumn(f"new_{name}", standard).drop("change")
+    rows = rows.withColumns({name: F.col(f"new_{name}") for name in TEXT_COLUMNS})
+    return rows.select(*transactions.columns)
 
 
 def _respelled(rows: DataFrame, variants: DataFrame) -> DataFrame:
@@ -92,19 +127,3 @@ def tidied(transactions: DataFrame) -> DataFrame:
         .withColumns({"category": category, "moved": ~category.eqNullSafe(F.col("category"))})
         .select(*transactions.columns, "respelled", "moved")
     )
-
-
-def respellings(standardised: DataFrame) -> DataFrame:
-    """Each value that :func:`with_standard_spelling` changes, and on how many rows."""
-
-    def change(name: str) -> Column:
-        old, new = F.col(name), F.col(f"new_{name}")
-        cells = (F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
-        return F.when(~old.eqNullSafe(new), F.struct(*cells))
-
-    return (
-        standardised.select(F.inline(F.array(*map(change, TEXT_COLUMNS))))
-        .where(F.col("column_name").isNotNull())
-        .groupBy("column_name", "old_value", "new_value")
-        .agg(F.count("*").alias("row_count"))
-    )

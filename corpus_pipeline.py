@@ -3,10 +3,12 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage's result is written as Parquet and read again as the next one's input. Given the same
-output folder, a run that was stopped goes on after its last finished stage.
+output folder, a run that was stopped goes on after its last finished stage. A stage whose inputs
+have changed since is made anew, and so are all after it.
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,11 @@ from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.pii import mask_personal_data
 from tillroll.llm.queries import trained_lexicon, training_sequences
-from tillroll.llm.tables import load
+from tillroll.llm.tables import NEEDED_COLUMNS, load
 from tillroll.llm.toxicity import drop_toxic
 from tillroll.session import build_session
 from tillroll.sources import files
-from tillroll.sources.formats import write_parquet
+from tillroll.sources.formats import read_json_fields, write_json_object, write_parquet
 from tillroll.sources.workspace import new_folder, releasing_shuffles
 
 
@@ -69,12 +71,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     are handed on up to the packing, and an empty table gives no sequences.
     """
     output_dir, docs = output_dir or new_folder(spark, "corpus"), load(spark, sf_dir)
+    inputs = [files.fingerprint(spark, f"{sf_dir}/{table}.parquet") for table in NEEDED_COLUMNS]
     for number, (name, stage) in enumerate(STAGES, 1):
-        path = f"{output_dir}/{number}-{name}"
-        if not files.is_complete(spark, path):
-            result = stage(spark, docs, sf_dir)
+        path, note = f"{output_dir}/{number}-{name}", f"{output_dir}/progress/{name}.json"
+        made = read_json_fields(spark, note)
+        if made.get("inputs") != inputs or not files.is_complete(spark, path):
+            result, made = stage(spark, docs, sf_dir), {"inputs": inputs, "version": uuid4().hex}
+            # A stop after the write must not leave new rows under the old note.
+            write_json_object(spark, {}, note)
             with releasing_shuffles(spark):
                 write_parquet(result, path)
+            write_json_object(spark, made, note)
+        inputs = [made["version"]]
         docs = spark.read.parquet(path)
     return docs
 

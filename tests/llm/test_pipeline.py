@@ -40,7 +40,7 @@ def test_each_stage_works_on_what_the_last_kept_and_a_run_resumes(spark, tmp_pat
     assert written < set(out.rglob("part-*"))
 
     source = spark.read.parquet(f"{data_dir}/documents.parquet")
-    stages = [spark.read.parquet(str(path)) for path in sorted(out.iterdir())[:-1]]
+    stages = [spark.read.parquet(str(path)) for path in sorted(out.glob("?-*"))[:-1]]
     assert all(stage.dtypes == source.dtypes for stage in stages)
     ids = [frame.select("doc_id") for frame in (source, *stages)]
     gone = [rows_of(a.exceptAll(b).orderBy("doc_id")) for a, b in zip(ids, ids[1:])]
@@ -54,6 +54,26 @@ def test_each_stage_works_on_what_the_last_kept_and_a_run_resumes(spark, tmp_pat
     assert sorted(documents) == sorted(library_ids(row.text) + [1] for row in stages[3].collect())
 
 
+def test_a_rerun_repeats_just_the_stages_whose_inputs_have_changed(spark, tmp_path, monkeypatch):
+    data_dir, out, ran = data_folder(spark, tmp_path / "in", PLANTED), tmp_path / "out", []
+    stages = [(name, lambda _, docs, __, name=name: ran.append(name) or docs) for name in "abc"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    def rerun():
+        ran.clear()
+        return corpus_pipeline.run(spark, data_dir, str(out)).count(), "".join(ran)
+
+    assert [rerun(), rerun()] == [(6, "abc"), (6, "")]
+    (out / "2-b" / "_SUCCESS").unlink()
+    assert rerun() == (6, "bc")
+    documents = f"{data_dir}/documents.parquet"
+    spark.read.parquet(documents).write.parquet(documents, mode="append")
+    assert rerun() == (12, "abc")
+    benchmark = f"{data_dir}/benchmark.parquet"
+    spark.read.parquet(benchmark).write.parquet(benchmark, mode="append")
+    assert rerun() == (12, "abc")
+
+
 def test_an_empty_corpus_gives_no_sequences_and_no_plan_pairs_all_rows(spark, tmp_path):
     with executed_plans(spark) as plans:
         assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []

@@ -26,22 +26,42 @@ from tillroll.sources.workspace import new_folder, releasing_shuffles
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon, fitted to the folder's labels, finds toxic."""
+    """Drop the documents that the lexicon, fitted to the folder's labels, finds toxic.
+
+    A null or empty text scores like any without a match, a very long one is read whole, and a score
+    of exactly 0.5 goes. Repeated rows share their fate. Null ids and other columns play no part in
+    a score and are handed on. An empty table stays empty.
+    """
     return drop_toxic(docs, trained_lexicon(docs, sf_dir))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Null and empty texts are one class, and very long ones are compared whole. Null ids come last,
+    and of repeated rows or tied ids one stays. Other columns are handed on, whatever their names.
+    An empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Null and empty texts stay, a very long one is searched whole, and a containment right at the
+    threshold goes. Repeated rows share their fate. Null ids and other columns are handed on,
+    whatever their names. An empty table stays empty, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. A column ``n_chars`` changes as much as the text's length."""
+    """Replace personal data by tags. A column ``n_chars`` changes as much as the text's length.
+
+    Every row stays, with its id and other columns. Null and empty texts and a null ``n_chars`` are
+    left as they are, a very long text is searched whole, and spans that overlap get one tag. An
+    empty table stays empty.
+    """
     if "n_chars" not in docs.columns:
         return mask_personal_data(docs)
     length = F.coalesce(F.length("text"), F.lit(0))
@@ -50,7 +70,11 @@ def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of token ids, with a record of whose ids lie where."""
+    """Pack all documents into sequences of token ids, with a record of whose ids lie where.
+
+    A null or empty text is a lone end id, and a very long one fills many sequences. Repeated rows
+    and null ids are packed like any other. Other columns end here, and an empty table gives none.
+    """
     return training_sequences(docs)
 
 

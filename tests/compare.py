@@ -77,7 +77,7 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
 
 def later_events(spark: SparkSession) -> Callable[[str], Iterator[dict]]:
     """A function that gives the events of one kind that Spark logs from now on."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("*.inprogress")
 
     def settle() -> None:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)

@@ -105,6 +105,24 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     result.extend(by_stage.values())
 
 
+@contextmanager
+def held_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the rows read by each task that sorted or hashed them.
+
+    Tasks that reduced their rows to a tenth or less have held little, and are left out.
+    """
+    events, result = later_events(spark), []
+    yield result
+    for task in events("TaskEnd"):
+        metrics = task["Task Metrics"]
+        read = metrics["Input Metrics"]["Records Read"]
+        read += metrics["Shuffle Read Metrics"]["Total Records Read"]
+        written = metrics["Output Metrics"]["Records Written"]
+        written += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        if metrics["Peak Execution Memory"] and 10 * written > read:
+            result.append(read)
+
+
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """After the block, the list holds the plan of each of its actions, writes and checkpoints."""

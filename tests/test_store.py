@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows, rows_of, shuffled_rows
+from tests.compare import assert_same_rows, held_rows, rows_of, shuffled_rows
 from tests.shop import NEW_YEAR, Sale, add_file, change, frame, message, write_folder
 from tillroll.jobs import ingest, store
 from tillroll.jobs.store import SourceChangedError, TransactionStore, update_store
 from tillroll.operators.lookups import BROADCAST_LIMIT_SETTING
 from tillroll.plans import storage
+from tillroll.sources.sizing import TASK_ROWS_SETTING
 from tillroll.sources.tables import CHANGES, FEED, TRANSACTIONS
 
 STORED = [Sale(1), Sale(1), Sale(2, date="2023-01-05"), Sale(3, date="n/a"), Sale(None), Sale(None)]
@@ -118,6 +119,43 @@ def test_a_small_delivery_moves_and_rewrites_little(spark, configure, tmp_path):
     assert {file.parent.name for file in before - data_files(folder)} == {"period=202302"}
 
 
+def test_tasks_that_rewrite_the_table_do_not_grow_with_it(spark, configure, tmp_path):
+    sales = [Sale(n) for n in range(400 * spark.sparkContext.defaultParallelism)]
+    for start in range(0, len(sales), 100):
+        source = add_file(tmp_path / "source", sales[start : start + 100])
+    changes = frame(spark, [change(1, 0, sales[0], cancelled=True)], CHANGES)
+    configure({TASK_ROWS_SETTING: "100"})
+    with held_rows(spark) as held, shuffled_rows(spark) as shuffles:
+        kept = TransactionStore(spark, str(tmp_path / "store"))
+        kept.follow(source)
+    assert max(held) <= 200 and max(shuffles) < len(sales) / 10
+
+    write = store.replace_partitions
+
+    def watched(*arguments):
+        with held_rows(spark) as own:
+            write(*arguments)
+        rewritten.extend(own)
+
+    rewritten = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(store, "replace_partitions", watched)
+        kept.deliver(changes=changes)
+    assert max(rewritten) <= 200
+    assert_same_rows(kept.transactions(), sales[1:])
+
+
+def test_a_source_with_all_months_in_every_file_is_stored_in_few_files(spark, configure, tmp_path):
+    sales = [Sale(n, date=f"{2020 + n // 12}-{1 + n % 12:02}-10") for n in range(24)]
+    for _ in range(24):
+        source = add_file(tmp_path / "source", sales)
+    configure({"spark.sql.files.minPartitionNum": "24"})
+    kept = TransactionStore(spark, str(tmp_path / "store"))
+    kept.follow(source)
+    assert len(data_files(tmp_path / "store" / store.TABLE)) == 24
+    assert_same_rows(kept.transactions(), sales * 24)
+
+
 def test_the_update_queries_share_a_store_and_follow_their_source(spark, tmp_path):
     tables = {
         TRANSACTIONS.name: [Sale(1)],

@@ -31,12 +31,17 @@ from tillroll.sources.formats import (
     write_json_object,
     write_parquet,
 )
+from tillroll.sources.sizing import rows_per_task, sized_tasks
 from tillroll.sources.tables import TRANSACTIONS, no_rows, schema_of
 from tillroll.sources.workspace import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_RANGE = 100_000_000
+# The first copy is shuffled only if that leaves this many times fewer files.
+SCATTER_LIMIT = 8
+# Totals hold a few numbers per customer rather than whole rows, so their tasks can be larger.
+TOTALS_TASK_FACTOR = 4
 TABLE, TOTALS, REJECTS = "transactions", "monthly_totals", "unusable_records"
 SOURCE_FILES, PROGRESS_FILE = "source_files", "progress.json"
 # ``period`` is yyyyMM, or 0 without a real date. Rows without an id are in range -1.
@@ -92,6 +97,14 @@ def _touched() -> dict[str, Column]:
     return {"partitions": partitions, "periods": F.collect_set(visible_period)}
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """The rows, shuffled by partition if writing them as they lie would leave many small files."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), *PARTITIONS).distinct()
+    fewest = F.count_distinct("task") + F.count_distinct(*PARTITIONS)
+    scattered = pieces.agg(F.count("*") > SCATTER_LIMIT * fewest).first()[0]
+    return rows.hint("rebalance", *PARTITIONS) if scattered else rows
+
+
 class TransactionStore:
     """The store in a folder. It has one writer at a time, and any step may be run again."""
 
@@ -155,15 +168,16 @@ class TransactionStore:
         self._finish_pending()
         periods, shown = self._progress.stale_periods, ~F.col("hidden")
         if periods:
-            months = self._rows().where(_among("period", periods)).groupBy("period")
-            totals = months.agg(
+            rows = self._rows().where(_among("period", periods))
+            totals = rows.groupBy("period").agg(
                 F.count_if(shown).alias("row_count"),
                 F.count_if(shown & F.isnotnull("transaction_id")).alias("transactions"),
                 to_currency(sum_if(shown, amount_cents())).alias("revenue"),
                 F.count_distinct(F.when(shown, F.col("customer_id"))).alias("unique_customers"),
                 F.count("record_id").alias("added_rows"),
             )
-            replace_partitions(totals, self._path(TOTALS), ["period"])
+            with sized_tasks(self._spark, rows.count() // TOTALS_TASK_FACTOR):
+                replace_partitions(totals, self._path(TOTALS), ["period"])
             self._note(stale_periods=[])
         log.info("Refreshed %d months in %s", len(periods), self._path(TOTALS))
         return periods
@@ -171,6 +185,10 @@ class TransactionStore:
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
+    def _file_options(self) -> dict:
+        """Files are kept small enough for one task to sort by partition without spilling."""
+        return {"compression": "zstd", "maxRecordsPerFile": rows_per_task(self._spark)}
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if not files.exists(self._spark, self._path(name)):
             return no_rows(self._spark, schema)
@@ -228,8 +246,9 @@ class TransactionStore:
         offers, ranges = self._partitioned(offers, beyond)
         if self._progress == Progress():
             seen = Observation()
-            rows = offers.hint("rebalance", *PARTITIONS).observe(seen, *_named(_touched()))
-            write_parquet(rows, self._path(TABLE), PARTITIONS)
+            with sized_tasks(self._spark, offers.count()):
+                rows = _gathered(offers).observe(seen, *_named(_touched()))
+                write_parquet(rows, self._path(TABLE), PARTITIONS, self._file_options())
             return self._note(stale_periods=sorted(seen.get["periods"]), **ranges, **progress)
 
         folder = f"pending-{uuid4().hex}"
@@ -268,13 +287,16 @@ class TransactionStore:
             blanks = [(True, *divmod(partition, PERIODS)) for partition in partitions]
             blanks = self._spark.createDataFrame(blanks, ["hidden", *PARTITIONS])
             new = winners.to(TABLE_SCHEMA).union(blanks.to(TABLE_SCHEMA))
-            write_parquet(kept.union(new.hint("rebalance", *PARTITIONS)), path)
+            content = kept.union(new.hint("rebalance", *PARTITIONS))
+            write_parquet(content, path, (), self._file_options())
         return partitions, [*touched["periods"], *touched["old_periods"]]
 
     def _finish_pending(self) -> None:
         """Put staged partitions in place. Until that is noted, readers take them from the stage."""
         if self._progress.pending_partitions:
-            replace_partitions(self._pending_rows(), self._path(TABLE), PARTITIONS)
+            rows = self._pending_rows()
+            with sized_tasks(self._spark, rows.count()):
+                replace_partitions(rows, self._path(TABLE), PARTITIONS, self._file_options())
             self._note(pending_partitions=[])
 
 

@@ -6,7 +6,7 @@ A write replaces earlier output, but refuses a path that holds anything else.
 import json
 import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +49,19 @@ def _replace(frame: DataFrame, path: str, **options) -> int:
     return rows
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def write_parquet(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None
+) -> int:
     """Write a Parquet table and return its number of rows."""
-    return _replace(frame, path, format="parquet", partitionBy=list(partition_by))
+    return _replace(frame, path, format="parquet", partitionBy=list(partition_by), **(options or {}))
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    frame: DataFrame, path: str, partition_by: Sequence[str], options: Mapping | None = None
+) -> None:
     """Replace those partitions of a Parquet table for which the frame has rows."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.options(**(options or {})).partitionBy(*partition_by).parquet(path)
 
 
 def append_parquet(frame: DataFrame, path: str) -> DataFrame:

@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, query, rows_of
-from tests.shop import Sale, frame
+from tests.compare import assert_same_rows, held_rows, query, rows_of
+from tests.shop import Sale, add_file, frame
 from tillroll.functions.labels import PRICE_TIERS
 from tillroll.models import clusters, forecast, outlook, price_tiers, recommendations
 from tillroll.reports.transactions import dated, totals
+from tillroll.sources.sizing import TASK_ROWS_SETTING
 from tillroll.sources.tables import TRANSACTIONS
 
 AT_THE_CUTOFF = """
@@ -269,6 +270,19 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     assert_same_rows(recommendations.recommend(frame(spark, sales * 2)), expected)
 
 
+def test_tasks_that_recommend_do_not_grow_with_the_history(spark, configure, tmp_path):
+    for part in range(4 * spark.sparkContext.defaultParallelism):
+        sales = [Sale(n, f"C{part}-{n // 2}", f"P{n % 7}", f"K{n % 7 % 2}") for n in range(100)]
+        table = add_file(tmp_path / "sales", sales)
+    history = TRANSACTIONS.read(spark, table)
+    expected = rows_of(recommendations.recommend(history))
+    configure({TASK_ROWS_SETTING: "100"})
+    with held_rows(spark) as held:
+        recommendations.recommend(history).write.parquet(saved := str(tmp_path / "saved"))
+    assert max(held) <= 200
+    assert_same_rows(spark.read.parquet(saved), expected)
+
+
 @pytest.mark.parametrize(
     ("predict", "held_out_from", "outcome"),
     [

@@ -12,10 +12,12 @@ is exactly that of scoring the whole catalogue for everyone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import from_day_number
 from tillroll.operators.lookups import as_lookup
 from tillroll.operators.ranking import top_per_group, with_running_totals
 from tillroll.reports.transactions import dated
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.sizing import sized_tasks, tasks_for
+from tillroll.sources.workspace import checkpoint_and_measure
 
 # A category's list is numbered by a hash of its name, since numbers aggregate without a sort.
 SHOP_LIST, UNCATEGORISED_LIST = 0, 1
@@ -53,11 +55,12 @@ def recommend(history: DataFrame, k: int = 5, prior: float = 3.0) -> DataFrame:
     ``prior`` is how many owned products the shop's general taste weighs against the customer's.
     """
     category = F.when(F.col("category").isNotNull(), F.xxhash64("category"))
-    owned = checkpoint(
-        history.dropna(subset=["customer_id", "product"])
-        .groupBy("customer_id", "product")
-        .agg(F.min(category).alias("category"))
-    )
+    spark, history = history.sparkSession, history.dropna(subset=["customer_id", "product"])
+    with sized_tasks(spark, history.count()):
+        owned, measured = checkpoint_and_measure(
+            history.groupBy("customer_id", "product").agg(F.min(category).alias("category")),
+            rows=F.count("*"),
+        )
     bestsellers = as_lookup(_bestsellers(owned))
 
     taken = F.size("taken")
@@ -66,7 +69,8 @@ def recommend(history: DataFrame, k: int = 5, prior: float = 3.0) -> DataFrame:
     scores = (
         owned.join(bestsellers, "product")
         # One shuffle serves all the steps below; the catalogue bounds a customer's rows.
-        .repartition("customer_id")
+        # It is sized for the candidates, of which each owned product may bring ``k``.
+        .repartition(tasks_for(spark, measured["rows"] * k), "customer_id")
         .groupBy("customer_id", "list")
         .agg(F.collect_list("rank").alias("taken"))
         .withColumn("rank", F.explode(first_free))
@@ -81,5 +85,6 @@ def recommend(history: DataFrame, k: int = 5, prior: float = 3.0) -> DataFrame:
 def recommend_before(transactions: DataFrame, days: int = 180, k: int = 5) -> DataFrame:
     """What would have been recommended ``days`` before the latest purchase."""
     purchases = dated(transactions, "customer_id", "product")
-    cutoff = purchases.select(F.date_sub(F.max("day"), days)).scalar()
+    latest = purchases.agg(F.unix_date(F.max("day"))).first()[0]
+    cutoff = F.date_sub(from_day_number(latest), days)
     return recommend(purchases.where(F.col("day") <= cutoff), k)

@@ -12,6 +12,7 @@ from tests.compare import (
     assert_matches_sql,
     assert_same_rows,
     executed_plans,
+    held_rows,
     plan_of,
     query,
     rows_of,
@@ -23,6 +24,7 @@ from tillroll.jobs.dashboard import run_dashboard
 from tillroll.jobs.store import update_store
 from tillroll.plans.catalogue import definitions
 from tillroll.sources.files import UnsafePathError
+from tillroll.sources.sizing import TASK_ROWS_SETTING
 from tillroll.sources.tables import FEED, TRANSACTIONS, MissingTableError, WrongColumnsError
 from tillroll.sources.workspace import cached
 
@@ -257,6 +259,33 @@ def test_a_cleaning_run_accounts_for_every_row(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(refused))) == [(*sales[-1], 2, "negative_price")]
 
 
+def sales_with_a_frequent_row(spark, folder):
+    """A table in which every third row is the same, with its other rows and that row's copies."""
+    sales = [Sale(n) for n in range(400 * spark.sparkContext.defaultParallelism)]
+    for start in range(0, len(sales), 100):
+        table = add_file(folder, sales[start : start + 100] + [Sale(0, quantity=2)] * 50)
+    return table, sales, len(sales) // 2
+
+
+def test_tasks_that_remove_repeats_do_not_grow_with_the_table(spark, configure, tmp_path):
+    table, sales, copies = sales_with_a_frequent_row(spark, tmp_path / "sales")
+    configure({TASK_ROWS_SETTING: "150"})
+    with held_rows(spark) as held:
+        different = cleaning.deduplicate(spark, table, str(tmp_path / "out"))
+    assert max(held) <= 300 + copies // 50
+    expected = [(*sale, 1, sale.transaction_id == 0) for sale in sales]
+    assert_same_rows(different, [*expected, (*Sale(0, quantity=2), copies, True)])
+
+
+def test_tasks_of_a_cleaning_run_do_not_grow_with_the_table(spark, configure, tmp_path):
+    table, sales, copies = sales_with_a_frequent_row(spark, tmp_path / "sales")
+    configure({TASK_ROWS_SETTING: "150"})
+    with held_rows(spark) as held:
+        counts = cleaning.clean(spark, table, str(tmp_path / "clean"), str(tmp_path / "refused"))
+    assert max(held) <= 300 + copies // 50
+    assert (counts["clean"], counts["merged"]) == (len(sales) + 1, copies - 1)
+
+
 @pytest.mark.parametrize(
     "job",
     [

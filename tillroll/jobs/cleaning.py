@@ -11,6 +11,7 @@ from tillroll.jobs.concurrency import side_by_side
 from tillroll.reports import corrections, spelling
 from tillroll.sources.files import require_apart
 from tillroll.sources.formats import save_table, write_parquet
+from tillroll.sources.sizing import sized_tasks
 from tillroll.sources.tables import TRANSACTIONS
 
 log = logging.getLogger(__name__)
@@ -36,8 +37,10 @@ def quarantine(
 def deduplicate(spark: SparkSession, transactions_path: str, table_path: str) -> DataFrame:
     """Write each different row once; return the written rows with their id conflicts flagged."""
     require_apart(spark, transactions_path, table_path)
-    different_rows = corrections.without_repeats(TRANSACTIONS.read(spark, transactions_path))
-    return corrections.flag_id_conflicts(save_table(different_rows, table_path))
+    transactions = TRANSACTIONS.read(spark, transactions_path)
+    with sized_tasks(spark, transactions.count()):
+        different_rows = save_table(corrections.without_repeats(transactions), table_path)
+        return corrections.flag_id_conflicts(different_rows)
 
 
 def repair_categories(spark: SparkSession, transactions_path: str, table_path: str) -> DataFrame:
@@ -70,8 +73,9 @@ def clean(
     """
     require_apart(spark, transactions_path, clean_path, quarantine_path)
     tallies = {"copies": F.count("*"), **{n: F.count_if(n) for n in ("respelled", "moved")}}
+    transactions = TRANSACTIONS.read(spark, transactions_path)
     merged = corrections.with_refusal_reason(
-        spelling.tidied(TRANSACTIONS.read(spark, transactions_path))
+        spelling.tidied(transactions)
         .groupBy(*TRANSACTIONS.columns)
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
     )
@@ -87,7 +91,8 @@ def clean(
         "clean": partial(write, merged.where(~faulty).drop("reason"), clean_path),
         "refused": partial(write, merged.where(faulty), quarantine_path),
     }
-    tables = dict(side_by_side(spark, writes))
+    with sized_tasks(spark, transactions.count()):
+        tables = dict(side_by_side(spark, writes))
     both = {name: tables["clean"][name] + tables["refused"][name] for name in tables["clean"]}
     counts = {
         "read": both["copies"],
